@@ -65,14 +65,19 @@ def whole_stars(value: Column) -> Column:
     return F.floor(clamp(quantize(value)) + 0.5).cast("double")
 
 
-def dot_product(left: Column, right: Column, length: int) -> Column:
-    """The dot product of two arrays of known length, unrolled because lambdas are interpreted."""
-    return sum((left[index] * right[index] for index in range(1, length)), left[0] * right[0])
+def dot_product(left: Column, right: Column) -> Column:
+    """The dot product of two arrays of the same length."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def power_of_two(exponent: Column) -> Column:
+    """The 64-bit integer in which only the numbered bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), exponent)
 
 
 def power_of_two_below(count: Column) -> Column:
     """The largest power of two that is not above a positive integer."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(count)) - 1)
+    return power_of_two(F.length(F.bin(count)) - 1)
 
 
 def sum_modulo(left: Column, right: Column, modulus: int) -> Column:

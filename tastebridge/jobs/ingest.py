@@ -13,7 +13,7 @@ from tastebridge.sources.rating_files import (
     TAB_SEPARATED,
     LineLayout,
     is_valid,
-    load_ratings,
+    load_each,
     parse_lines,
     rating_line,
     write_line_folders,
@@ -25,8 +25,8 @@ def read_folders(
     spark: SparkSession, inputs: Mapping[str, str], layout: LineLayout = TAB_SEPARATED, strict: bool = False
 ) -> DataFrame:
     """``folder, user_id, item_id, rating`` for the valid lines of each named input."""
-    ratings = {name: load_ratings(spark, path, layout, strict).ratings for name, path in inputs.items()}
-    return side_by_side("folder", ratings)
+    loaded = load_each(spark, inputs.values(), layout, strict)
+    return side_by_side("folder", {name: one.ratings for name, one in zip(inputs, loaded)})
 
 
 def load_into_table(

@@ -24,8 +24,7 @@ class RatingStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        precedence = [F.col("event_id").isNotNull(), F.col("updated_at"), F.col("event_id"), F.col("rating")]
-        self.table = KeyedTable(spark, path, CELL, precedence)
+        self.table = KeyedTable(spark, path, CELL, ["event_id IS NOT NULL", "updated_at", "event_id", "rating"])
 
     def seed(self, ratings: DataFrame) -> None:
         """Store each cell's usable rating with the latest ``rated_at``, ties to the largest."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastebridge.models.transfer import predict_with_transfer
@@ -16,7 +15,7 @@ from tastebridge.operators.cross_domain import (
     real_entries,
     transfer_ratings,
 )
-from tastebridge.sources.rating_files import TAB_SEPARATED, LineLayout, load_ratings
+from tastebridge.sources.rating_files import TAB_SEPARATED, LineLayout, load_each
 from tastebridge.sources.tables import KeyedTable, StoredTable
 
 
@@ -36,17 +35,15 @@ def predict_across_files(
     Lines hold a product, a customer and a rating; in ``layout`` the product takes the place of the user.
     The rules say which products are sources and targets; without them the input a product occurs in does.
     """
-    source, target, held_out = (
-        load_ratings(spark, path, layout, strict).ratings.toDF(*PRODUCT_CELL, "rating")
-        for path in (source_path, target_path, test_path)
-    )
+    loaded = load_each(spark, [source_path, target_path, test_path], layout, strict)
+    source, target, held_out = (one.ratings.toDF(*PRODUCT_CELL, "rating") for one in loaded)
     predictions = predict_with_transfer(source, target, held_out, is_source, is_target)
     return StoredTable(spark, output_path).replace(predictions)
 
 
 def target_profile_table(spark: SparkSession, path: str, schema: StructType | None = None) -> KeyedTable:
     """The enriched target matrix. A real rating outranks any copy, and among equals the larger rating wins."""
-    return KeyedTable(spark, path, PRODUCT_CELL, [~F.col("transferred"), F.col("rating")], schema)
+    return KeyedTable(spark, path, PRODUCT_CELL, ["NOT transferred", "rating"], schema)
 
 
 def store_target_profile(source: DataFrame, target: DataFrame, table_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tastebridge.functions.numeric import dot_product
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ranking import running_totals
 from tastebridge.operators.ratings import CELL
-from tastebridge.session import tile_rows
+from tastebridge.session import concurrently, tile_rows
 from tastebridge.sources.scratch import materialize, shared_folder
 
 _MAX_CELLS_PER_BLOCK = 5_000_000
@@ -22,16 +22,15 @@ _MIN_CELLS_PER_BLOCK = 25_000
 
 @dataclass(frozen=True)
 class Vectors:
-    """``user_id, user_vector`` and ``item_id, item_vector``, all of length ``rank``."""
+    """``user_id, user_vector`` and ``item_id, item_vector``."""
 
     users: DataFrame
     items: DataFrame
-    rank: int
 
     def with_affinity(self, rows: DataFrame) -> DataFrame:
         """Add the dot product of each row's two vectors as ``affinity``; 0 if either is unknown."""
         joined = split_join(split_join(rows, self.users, ["user_id"], "left"), self.items, ["item_id"], "left")
-        affinity = F.zeroifnull(dot_product(F.col("user_vector"), F.col("item_vector"), self.rank))
+        affinity = F.zeroifnull(dot_product(F.col("user_vector"), F.col("item_vector")))
         return joined.select(*rows.columns, affinity.alias("affinity"))
 
 
@@ -57,20 +56,21 @@ class Factorization:
         if not size:
             nothing = F.array().cast("array<double>")
             users, items = (cells.select(axis, nothing.alias(_vector_name(axis))) for axis in CELL)
-            return Vectors(users, items, self.rank)
+            return Vectors(users, items)
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
-        numbers = {axis: materialize(_number_ids(cells, axis)) for axis in CELL}
+        numbers = dict(zip(CELL, concurrently(spark, lambda axis: _number_ids(cells, axis), CELL)))
         numbered = cells
-        for axis, other in (CELL, reversed(CELL)):
-            number = (F.col("first") + F.pmod(F.xxhash64(other), F.col("shards"))).cast("int")
+        for axis in CELL:
+            # Hashing both ids deals each id's cells out differently, which keeps all shards in one latent space.
+            number = (F.col("first") + F.pmod(F.xxhash64(*CELL), F.col("shards"))).cast("int")
             numbered = split_join(numbered, numbers[axis], [axis]).withColumn(f"{axis}_number", number)
             numbered = numbered.drop("first", "shards")
         fitted = self._solver(size, spark.sparkContext.defaultParallelism).fit(materialize(numbered.drop(*CELL)))
-        users = self._pool(numbers["user_id"], fitted.userFactors, "user_id")
-        items = self._pool(numbers["item_id"], fitted.itemFactors, "item_id")
-        return Vectors(materialize(users), materialize(items), self.rank)
+        factors = {"user_id": fitted.userFactors, "item_id": fitted.itemFactors}
+        users, items = concurrently(spark, lambda axis: self._pool(numbers[axis], factors[axis], axis), CELL)
+        return Vectors(users, items)
 
     def _solver(self, size: int, cores: int) -> ALS:
         blocks = max(math.ceil(size / _MAX_CELLS_PER_BLOCK), min(cores, math.ceil(size / _MIN_CELLS_PER_BLOCK)))
@@ -93,13 +93,13 @@ class Factorization:
         pool = F.sum if self.implicit else F.avg
         vector = F.array(*(pool(F.col("features")[index]) for index in range(self.rank)))
         shards = numbers.select(axis, F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)).alias("id"))
-        return shards.join(factors, "id").groupBy(axis).agg(vector.alias(_vector_name(axis)))
+        return materialize(shards.join(factors, "id").groupBy(axis).agg(vector.alias(_vector_name(axis))))
 
 
 def _number_ids(cells: DataFrame, axis: str) -> DataFrame:
     """Give each id ``shards`` consecutive numbers, starting at ``first``."""
     shards = cells.groupBy(axis).agg(F.ceil(F.count("*") / tile_rows(cells.sparkSession) ** 2).alias("shards"))
-    return running_totals(shards, [], [axis], {"first": F.col("shards")})
+    return materialize(running_totals(shards, [], [axis], {"first": F.col("shards")}))
 
 
 def _vector_name(axis: str) -> str:

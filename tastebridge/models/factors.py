@@ -45,8 +45,7 @@ class FactorModel:
             "user_vectors": self.vectors.users,
             "item_vectors": self.vectors.items,
         }
-        bundle = StoredBundle(self.biases.users.sparkSession, path)
-        bundle.replace(tables, mean=self.biases.mean, rank=self.vectors.rank)
+        StoredBundle(self.biases.users.sparkSession, path).replace(tables, mean=self.biases.mean)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
@@ -54,7 +53,7 @@ class FactorModel:
         tables, notes = StoredBundle(spark, path).read()
         return cls(
             Biases(notes["mean"], tables["user_biases"], tables["item_biases"]),
-            Vectors(tables["user_vectors"], tables["item_vectors"], notes["rank"]),
+            Vectors(tables["user_vectors"], tables["item_vectors"]),
         )
 
 

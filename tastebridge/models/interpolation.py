@@ -36,7 +36,7 @@ class InterpolationModel:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, k: int = 20, ridge: float = 5.0) -> InterpolationModel:
+    def fit(cls, ratings: DataFrame, k: int = 10, ridge: float = 5.0) -> InterpolationModel:
         """Regress each item's deviations on those of its ``k`` most correlated items, all weights at once.
 
         Spark sums the normal equations over the raters, so an item is solved from at most k² numbers however

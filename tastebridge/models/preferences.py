@@ -6,11 +6,13 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastebridge.functions.numeric import clamp, dot_product, quantize
+from tastebridge.functions.numeric import clamp, quantize
 from tastebridge.models.factorization import Factorization, Vectors
 from tastebridge.operators.edges import both_directions, top_k_edges
 from tastebridge.operators.joins import split_join
@@ -37,8 +39,7 @@ class PreferenceModel:
     @classmethod
     def fit(cls, ratings: DataFrame, solver: Factorization = IMPLICIT_FEEDBACK) -> PreferenceModel:
         matrix = RatingMatrix.of(ratings)
-        confidence = clamp(F.col("total") / F.col("n")) * _CONFIDENCE_PER_STAR
-        return cls(matrix, solver.fit(matrix.cells.select(*CELL, confidence.alias("value"))))
+        return cls(matrix, solver.fit(matrix.cells.select(*CELL, _confidence().alias("value"))))
 
     def recommend(self, n: int = 10, popular: DataFrame | None = None) -> DataFrame:
         """``user_id, item_id, score, rank``: ``n`` unrated items for every user, fewer only if fewer exist.
@@ -64,12 +65,12 @@ class PreferenceModel:
     def cluster_users(self, clusters: int | None = None, seed: int = 0) -> DataFrame:
         """``user_id, cluster, members``: k-means groups of the users' taste directions, and the size of each.
 
-        A cluster is named after its smallest user id. By default there are about √(users / 2).
+        A taste is the weighted mean of the vectors of the user's items; the fitted user vectors would stress what
+        sets similar users apart. A cluster is named after its smallest user id. By default there are √(users / 2).
         """
-        vector = F.col("user_vector")
-        with_norm = self.vectors.users.withColumn("norm", F.sqrt(dot_product(vector, vector, self.vectors.rank)))
-        direction = F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, F.col("norm"))))
-        points = materialize(with_norm.select("user_id", array_to_vector(direction).alias("features")))
+        picks = split_join(self.matrix.cells, self.vectors.items, ["item_id"]).groupBy("user_id")
+        tastes = picks.agg(Summarizer.mean(array_to_vector(F.col("item_vector")), _confidence()).alias("taste"))
+        points = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes).drop("taste"))
         users = points.count()
         clusters = min(clusters or math.isqrt(users // 2), users, _MAX_CLUSTERS)
         if clusters < 2:
@@ -79,3 +80,7 @@ class PreferenceModel:
         assigned = materialize(assigned.select("user_id", "label"))
         groups = assigned.groupBy("label").agg(F.min("user_id").alias("cluster"), F.count("*").alias("members"))
         return split_join(assigned, groups, ["label"]).drop("label")
+
+
+def _confidence() -> Column:
+    return clamp(F.col("total") / F.col("n")) * _CONFIDENCE_PER_STAR

@@ -11,6 +11,7 @@ from tastebridge.operators.evaluation import absolute_error, side_by_side
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ratings import in_roles
 from tastebridge.operators.scoring import PREDICTION
+from tastebridge.session import concurrently
 from tastebridge.sources.scratch import materialize
 
 
@@ -45,7 +46,8 @@ def transfer_gain(source: DataFrame, target: DataFrame, held_out: DataFrame) ->
             F.avg(F.when(F.col("shared"), absolute_error())).alias("shared_mae"),
         )
 
-    return side_by_side("model", {"with_transfer": report(enriched), "target_only": report(real)})
+    with_transfer, target_only = concurrently(source.sparkSession, report, [enriched, real])
+    return side_by_side("model", {"with_transfer": with_transfer, "target_only": target_only})
 
 
 def _predict(settings: Neighborhood, training: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class Crowd:
         return found.select(*CELL, "rater", "n", "total", _implied("user_id", "rater").alias("sim"))
 
     def leading_paths(self, starts: NodeSet, onward: DataFrame, k: int) -> DataFrame:
-        """``src, dst, sim`` for paths that take an implied edge from ``src`` to a hub, then one of its ``onward`` edges.
+        """``src, dst, sim`` for paths along an implied edge from ``src`` to a hub, then one of its ``onward`` edges.
 
         ``onward`` is a result of ``expansion.hub_leaders``. The best path to each of the ``k`` best ends of a
         start is among those returned. Each end has one best hub, which serves all starts except those whose
@@ -88,9 +88,9 @@ class Crowd:
         strongest = _best_first(F.col("hub_lean") * F.col("onward"))
         best_routes = materialize(first_per_key(routes, [*group, "dst"], [strongest, "hub"]))
 
-        seekers = starts(self._as("src"), "src").withColumn("side", _side_of("src"))
+        seekers = materialize(starts(self._as("src"), "src").withColumn("side", _side_of("src")))
         barred = materialize(split_join(self._not_implied("src", "hub"), seekers, ["src"]))
-        diverted = split_join(barred, best_routes, ["hub", *group]).select(*seekers.columns, "dst")
+        diverted = materialize(split_join(barred, best_routes, ["hub", *group]).select(*seekers.columns, "dst"))
         closed = diverted.select(*ENDS).union(seekers.select("src", "src"))
         usual = first_available(seekers, best_routes, closed, group, [strongest, "dst"], k)
 

@@ -53,7 +53,7 @@ def held_out_likes(training: DataFrame, held_out: DataFrame) -> DataFrame:
 
 
 def ranking_report(lists: DataFrame, likes: DataFrame, n: int) -> DataFrame:
-    """One row that judges the first ``n`` of ranked ``lists`` against ``likes``.
+    """One row that measures the first ``n`` of ranked ``lists`` against ``likes``.
 
     ``users`` counts those who have a like and ``hits`` the listed likes. ``precision``, ``recall`` and ``ndcg``
     are means over those users; one without a list scores 0.

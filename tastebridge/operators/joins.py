@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.session import tile_rows
+from tastebridge.sources.scratch import materialize
 
 _INPUT_ROWS_PER_TASK = 1_000_000
 _OUTPUT_ROWS_PER_TASK = 16_000_000
 _MAX_TASKS = 200_000
+# Up to this many tiles, forming the pairs of crowded keys is cheaper than any way around them.
+_AFFORDABLE_TILES = 16
 
 
 def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,13 +39,14 @@ def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 class JoinSize:
     """What a many-to-many join would cost, measured from row counts before any pair is formed.
 
-    ``crowded`` lists the keys with more than a tile of rows on either side, with their ``left_rows`` and
-    ``right_rows``; ``crowded_pairs`` is their part of all ``pairs``.
+    A key is *crowded* if it has more than a tile of rows on either side; ``crowded_pairs`` is the part of
+    all ``pairs`` that such keys cause.
     """
 
-    crowded: DataFrame
-    input_rows: float
+    _crowded_counts: DataFrame
+    input_rows: int
     pairs: float
+    crowded_keys: int
     crowded_pairs: float
 
     @classmethod
@@ -59,14 +64,23 @@ class JoinSize:
         is_crowded = F.greatest("left_rows", "right_rows") > tile_rows(left.sparkSession)
         pairs = F.col("left_rows").cast("double") * F.col("right_rows")
         totals = counts.agg(
-            F.sum(F.col("left_rows") + F.col("right_rows")), F.sum(pairs), F.sum(F.when(is_crowded, pairs))
+            F.sum(F.col("left_rows") + F.col("right_rows")),
+            F.sum(pairs),
+            F.count_if(is_crowded),
+            F.sum(F.when(is_crowded, pairs)),
         ).first()
         return cls(counts.filter(is_crowded), *(total or 0 for total in totals))
 
+    @cached_property
+    def crowded(self) -> DataFrame:
+        """The crowded keys with their ``left_rows`` and ``right_rows``, stored so that Spark knows how few they are."""
+        return materialize(self._crowded_counts)
+
     @property
     def lopsided(self) -> bool:
-        """Whether crowded keys cause most of the pairs, so that it pays to work around them."""
-        return self.crowded_pairs > self.pairs / 2
+        """Whether crowded keys cause so many of the pairs that it pays to work around them."""
+        affordable = _AFFORDABLE_TILES * tile_rows(self._crowded_counts.sparkSession) ** 2
+        return self.crowded_pairs > max(self.pairs / 2, affordable)
 
     @property
     def tasks(self) -> int:
@@ -85,7 +99,7 @@ def tiled_join(
     be cheap to compute.
     """
     size = size or JoinSize.measure(left, right, keys)
-    if size.crowded_pairs:
+    if size.crowded_keys:
         left = _assign_tiles(split_join(left, size.crowded, keys, "left"), spread[0], "left", "right")
         right = _assign_tiles(split_join(right, size.crowded, keys, "left"), spread[1], "right", "left")
         keys = [*keys, "left_block", "right_block"]
@@ -97,11 +111,12 @@ def tiled_join(
 
 
 def _assign_tiles(rows: DataFrame, spread: str, own: str, other: str) -> DataFrame:
-    """Put each row in one block of its own side, and repeat it for every block of the other side."""
+    """Put each row in one block of its own side, and repeat it for every block of the other side, if any."""
     tile = tile_rows(rows.sparkSession)
     own_blocks, other_blocks = (F.greatest(F.ceil(F.col(f"{side}_rows") / tile), F.lit(1)) for side in (own, other))
     return (
-        rows.withColumn(f"{own}_block", F.pmod(F.xxhash64(spread), own_blocks))
+        rows.filter(~F.col(f"{other}_rows").eqNullSafe(0))
+        .withColumn(f"{own}_block", F.pmod(F.xxhash64(spread), own_blocks))
         .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
         .drop("left_rows", "right_rows")
     )

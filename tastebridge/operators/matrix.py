@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastebridge.functions.numeric import cosine, deviation, quantize
+from tastebridge.functions.numeric import cosine, deviation, power_of_two, quantize
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
 from tastebridge.operators.ranking import top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, usable
@@ -18,6 +18,7 @@ from tastebridge.sources.scratch import materialize
 Cell = Column | Mapping[str, Column]
 
 _MEASURES = ("n", "total", "squares")
+_SIGNATURE_WORDS = 4
 
 
 def raw_cells(ratings: DataFrame) -> DataFrame:
@@ -101,12 +102,13 @@ class RatingMatrix:
         """:meth:`pair_sums` for the pairs that share at least ``min_overlap`` items.
 
         Such a pair still meets after each of the two sets aside ``min_overlap - 1`` items, so the raters of
-        the most popular items need not be paired at all (prefix filtering; Chaudhuri et al., ICDE 2006).
+        the most popular items need not be paired at all (prefix filtering; Chaudhuri et al., ICDE 2006). Of the
+        pairs that do meet, those whose signatures rule out the overlap are dropped before the shuffle.
         """
-        if min_overlap > 1 and self.size.lopsided:
-            active = self.cells.groupBy("user_id").count().filter(F.col("count") >= min_overlap)
-            cells = split_join(self.cells, active, ["user_id"], "left_semi")
-            sums = AnchoredMatrix.of(cells, self.size, min(min_overlap - 1, AnchoredMatrix.MAX_ANCHORS)).pair_sums()
+        if min_overlap > 1 and self.size.crowded_keys:
+            cells = split_join(self.cells, _signatures(self.cells).filter(F.col("items") >= min_overlap), ["user_id"])
+            anchored = AnchoredMatrix.of(cells, self.size, min(min_overlap - 1, AnchoredMatrix.MAX_ANCHORS))
+            sums = anchored.pair_sums(only_if=_overlap_ceiling() >= min_overlap)
         else:
             sums = self.pair_sums()
         return sums.filter(F.col("overlap") >= min_overlap).drop("implied")
@@ -128,11 +130,11 @@ class AnchoredMatrix:
     count: int
 
     @classmethod
-    def of(cls, cells: DataFrame, size: JoinSize, count: int = 1, eligible: Column | None = None) -> AnchoredMatrix:
+    def of(cls, cells: DataFrame, size: JoinSize, count: int = 1, eligible: Column | bool = True) -> AnchoredMatrix:
         """Anchor each user on the most popular of their crowded items whose cells are ``eligible``."""
         crowded = size.crowded.select("item_id", F.col("left_rows").alias("raters"))
         cells = split_join(cells, crowded, ["item_id"], "left")
-        candidates = cells.filter(F.col("raters").isNotNull() & (F.lit(True) if eligible is None else eligible))
+        candidates = cells.filter(F.col("raters").isNotNull() & eligible)
         anchors = (
             top_n(candidates, ["user_id"], [F.desc("raters"), "item_id"], count)
             .groupBy("user_id")
@@ -151,8 +153,8 @@ class AnchoredMatrix:
         anchors = self.cells.filter("is_anchor")
         return anchors.select("user_id", F.col("item_id").alias("anchor"), lean(cell).alias("lean")).dropna()
 
-    def pair_sums(self) -> DataFrame:
-        """Complete sums for the pairs ``src < dst`` that share more than anchors.
+    def pair_sums(self, only_if: Column | bool = True) -> DataFrame:
+        """Complete sums for the pairs ``src < dst`` that share more than anchors, and pass a test on the two users.
 
         ``implied`` is the similarity that the pair would have from the first anchor of ``src`` alone, if any.
         """
@@ -166,7 +168,7 @@ class AnchoredMatrix:
             anchor = F.get("src_anchors", slot)
             place = F.array_position("dst_anchors.item_id", anchor["item_id"]).cast("int") - 1
             matched |= {f"src_anchor_{slot}": anchor, f"dst_anchor_{slot}": F.get("dst_anchors", place)}
-        met = met.filter(F.col("src") < F.col("dst")).withColumns(matched)
+        met = met.filter((F.col("src") < F.col("dst")) & only_if).withColumns(matched)
         shared = [pair_terms(F.col(f"src_anchor_{slot}"), F.col(f"dst_anchor_{slot}")) for slot in range(self.count)]
 
         # Every row of a pair carries the same anchors; max takes their terms once.
@@ -178,6 +180,20 @@ class AnchoredMatrix:
         return met.groupBy("src", "dst").agg(*sums, implied.alias("implied"))
 
 
+def _signatures(cells: DataFrame) -> DataFrame:
+    """Each user's number of ``items``, and a few 64-bit words in which every one of them sets a bit."""
+    word = F.pmod(F.xxhash64("item_id"), _SIGNATURE_WORDS)
+    bit = power_of_two(F.pmod(F.hash("item_id"), 64))
+    words = [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(f"bits_{at}") for at in range(_SIGNATURE_WORDS)]
+    return cells.groupBy("user_id").agg(F.count("*").alias("items"), *words)
+
+
+def _overlap_ceiling() -> Column:
+    """The most items that two users can share: each bit in which they differ is an item that only one has."""
+    unshared = sum(F.expr(f"bit_count(src_bits_{at} ^ dst_bits_{at})") for at in range(_SIGNATURE_WORDS))
+    return (F.col("src_items") + F.col("dst_items") - unshared) / 2
+
+
 def _side(cells: DataFrame, end: str) -> DataFrame:
     """Name the cells after one end of an edge: ``user_id`` becomes ``end``, and the values get it as a prefix."""
     return cells.toDF(*({"user_id": end, "item_id": "item_id"}.get(name, f"{end}_{name}") for name in cells.columns))

@@ -17,16 +17,17 @@ from tastebridge.sources.scratch import materialize, release
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component, members``: the smallest id and the size of each node's component, ignoring direction.
 
-    Every node merges into whichever of itself and its neighbours has the smallest hash, and the merged graph
-    is treated likewise until no edge is left. That takes a logarithmic number of steps even on one long chain
-    (randomised contraction; Bögeholz et al., ICDE 2020).
+    Every node picks whichever of itself and its neighbours has the smallest hash, and merges into that node's
+    pick. The merged graph is treated likewise until no edge is left, which takes a logarithmic number of steps
+    even on one long chain (randomised contraction; Bögeholz et al., ICDE 2020).
     """
     remaining = materialize(edges.select(*ENDS))
     levels = []
     for seed in count():
         choices = both_directions(remaining).select("src", F.explode(F.array(*ENDS)).alias("label"))
-        merges = choices.groupBy(F.col("src").alias("node"))
-        levels.append(materialize(merges.agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))))
+        pick = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+        picks = choices.groupBy(F.col("src").alias("node")).agg(pick.alias("label"))
+        levels.append(materialize(_follow_merges(picks, picks)))
         contracted = materialize(_relabel_edges(remaining, levels[-1]))
         release(remaining)
         remaining = contracted

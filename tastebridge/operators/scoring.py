@@ -32,7 +32,7 @@ def contributors(cases: DataFrame, matrix: RatingMatrix, edges: DataFrame, undir
     """
     keys = cases.select(*CELL).distinct()
     raters = matrix.cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
-    if not matrix.size.crowded_pairs:
+    if not matrix.size.crowded_keys:
         return _with_edge(split_join(keys, raters, ["item_id"]), edges, undirected)
 
     keys = materialize(keys)

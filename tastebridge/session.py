@@ -1,14 +1,22 @@
-"""The Spark session of the command line, and the one setting that the library adds to Spark's."""
+"""Starting a Spark session, reading the library's one setting from it, and sharing it between threads."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Input = TypeVar("Input")
+Result = TypeVar("Result")
+
 TILE_ROWS_SETTING = "spark.tastebridge.tileRows"
 DEFAULT_TILE_ROWS = 1000
 
+_MAX_CONCURRENT_STEPS = 8
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,3 +38,13 @@ def tile_rows(spark: SparkSession) -> int:
     The value shapes plans only; no exact result depends on it.
     """
     return int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
+def concurrently(spark: SparkSession, step: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
+    """Run independent steps side by side, so that the jobs of one fill the executors that another leaves idle.
+
+    Each inherits the caller's job group and scratch scope. Results come in the order of ``inputs``.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), one) for one in inputs]
+        return [future.result() for future in started]

@@ -26,3 +26,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; further columns in the files are never read."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def watch_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the declared schema of the table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))

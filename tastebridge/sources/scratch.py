@@ -61,6 +61,8 @@ def scratch_scope() -> Iterator[None]:
 def read_stored(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Scan Parquet folders of a known schema; :func:`materialize` will not copy the result again."""
     rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+    if rows.columns != schema.names:
+        rows = rows.select(schema.names)
     _stored[rows] = None
     return rows
 

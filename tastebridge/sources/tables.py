@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ranking import first_per_key
+from tastebridge.session import concurrently
 from tastebridge.sources.filesystem import Folder, FreshFolder
 from tastebridge.sources.scratch import read_stored
 
@@ -107,10 +108,10 @@ class _ParquetTable(VersionedFolder):
         version = self.published()
         return read_stored(self.spark, StructType.fromJson(version.notes["schema"]), *self.locations(version))
 
-    def _write(self, rows: DataFrame, keep_parts: bool, batch: int | None = None) -> None:
+    def _write(self, rows: DataFrame, keep_parts: bool, batch: int | None = None, **notes: Any) -> None:
         previous, part = self.current(), self.new_part()
         rows.write.parquet(part.path)
-        notes = {**previous.notes, "schema": rows.schema.jsonValue()}
+        notes = {**previous.notes, **notes, "schema": rows.schema.jsonValue()}
         if batch is not None:
             notes["batch"] = batch
         self.commit(previous, [*previous.parts, part.name] if keep_parts else [part.name], **notes)
@@ -123,6 +124,8 @@ class StoredTable(_ParquetTable):
     """
 
     def read(self) -> DataFrame:
+        if "key" in self.current().notes:
+            raise TypeError(f"{self.path} holds a KeyedTable; open it with open_table")
         return self._scan()
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
@@ -130,7 +133,7 @@ class StoredTable(_ParquetTable):
         previous, part = self.current(), self.new_part()
         rows.write.partitionBy(*partition_by).parquet(part.path)
         self.commit(previous, [part.name], schema=rows.schema.jsonValue(), **notes)
-        return self.read().select(rows.columns) if partition_by else self.read()
+        return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``. A numbered batch is added once, however often it is offered."""
@@ -142,8 +145,8 @@ class KeyedTable(_ParquetTable):
     """A Parquet table with one row per key, kept current by merging changes into it.
 
     A merge writes the changes only, so it costs the size of the batch and not that of the table. Reading
-    keeps each key's row with the greatest ``precedence``, then the one merged last. Once more than
-    ``max_parts`` batches have piled up they are folded into one.
+    keeps each key's row with the greatest ``precedence`` (SQL expressions), then the one merged last. Once
+    more than ``max_parts`` batches have piled up they are folded into one.
     """
 
     def __init__(
@@ -151,7 +154,7 @@ class KeyedTable(_ParquetTable):
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        precedence: Sequence[Column] = (),
+        precedence: Sequence[str] = (),
         schema: StructType | None = None,
         max_parts: int = 16,
     ):
@@ -171,16 +174,16 @@ class KeyedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which hold each key once, as the whole table."""
-        self._write(self._marked(rows), keep_parts=False)
+        self._write_changes(rows, F.lit(False), keep_parts=False)
 
-    def merge(self, changes: DataFrame, delete: Column | None = None, batch: int | None = None) -> None:
+    def merge(self, changes: DataFrame, delete: Column | bool = False, batch: int | None = None) -> None:
         """Insert or update the keys of ``changes``, and delete those whose row satisfies ``delete``.
 
         Without a precedence, ``changes`` must hold each key once. A numbered batch is merged only once.
         """
         if self.has_batch(batch):
             return
-        self._write(self._marked(changes, delete), keep_parts=True, batch=batch)
+        self._write_changes(changes, F.lit(delete).eqNullSafe(True), keep_parts=True, batch=batch)
         if len(self.current().parts) > self._max_parts:
             self.compact()
 
@@ -189,15 +192,21 @@ class KeyedTable(_ParquetTable):
         rows = self._deciding(self._scan())
         self._write(rows if self._precedence else rows.filter(~F.col("_deleted")), keep_parts=False)
 
-    def _marked(self, rows: DataFrame, delete: Column | None = None) -> DataFrame:
-        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        return rows.withColumns({"_deleted": deleted, "_version": F.lit(self.current().number + 1).cast("long")})
+    def _write_changes(self, rows: DataFrame, deleted: Column, keep_parts: bool, batch: int | None = None) -> None:
+        marked = rows.withColumns({"_deleted": deleted, "_version": F.lit(self.current().number + 1).cast("long")})
+        self._write(marked, keep_parts, batch, key=self.key, precedence=self._precedence)
 
     def _deciding(self, rows: DataFrame) -> DataFrame:
         if not self._precedence and len(self.current().parts) <= 1:
             return rows
-        order = [column.desc() for column in (*self._precedence, F.col("_version"))]
-        return first_per_key(rows, self.key, order)
+        return first_per_key(rows, self.key, [F.expr(value).desc() for value in (*self._precedence, "_version")])
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable:
+    """The table that some job published at ``path``, whichever kind it is."""
+    table = StoredTable(spark, path)
+    notes = table.published().notes
+    return KeyedTable(spark, path, notes["key"], notes["precedence"]) if "key" in notes else table
 
 
 class StoredBundle(VersionedFolder):
@@ -205,8 +214,7 @@ class StoredBundle(VersionedFolder):
 
     def replace(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
         previous, part = self.current(), self.new_part()
-        for name, rows in tables.items():
-            rows.write.parquet(f"{part.path}/{name}")
+        concurrently(self.spark, lambda name: tables[name].write.parquet(f"{part.path}/{name}"), tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self.commit(previous, [part.name], schemas=schemas, **notes)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,11 +12,6 @@ from tastebridge.sources.tables import KeyedTable, StoredTable
 from tastebridge.streaming.runner import StreamJob, added_to, start_batches
 
 
-def watch_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text files that land in a folder, as a stream with the column ``line``."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(path)).toDF("line")
-
-
 def ingest_lines(
     lines: DataFrame, folder: str, layout: LineLayout = TAB_SEPARATED, interval: str | None = None
 ) -> StreamJob:
@@ -38,4 +33,4 @@ def ingest_lines(
         increments = valid.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         means.merge(added_to(means, increments).withColumn("mean", F.col("total") / F.col("n")), batch=number)
 
-    return StreamJob(start_batches(parsed, folder, apply, interval), means)
+    return StreamJob(start_batches(parsed, folder, apply, interval, compute_once=True), means)

@@ -34,7 +34,8 @@ def log_predictions(events: DataFrame, model: NeighborhoodModel, folder: str, in
     def apply(batch: DataFrame, number: int) -> None:
         table.append(model.predict(batch).select(schema.names), batch=number)
 
-    return StreamJob(start_batches(first_deliveries(usable(events), *CELL, "rating"), folder, apply, interval), table)
+    ratings = first_deliveries(usable(events), *CELL, "rating")
+    return StreamJob(start_batches(ratings, folder, apply, interval, compute_once=True), table)
 
 
 def report_daily_errors(events: DataFrame, training: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -61,4 +62,4 @@ def report_daily_errors(events: DataFrame, training: DataFrame, folder: str, int
         report.merge(added_to(report, increments).withColumns(errors), batch=number)
 
     cases = first_deliveries(as_cases(events), *CELL, "actual", "event_time")
-    return StreamJob(start_batches(cases, folder, apply, interval), report)
+    return StreamJob(start_batches(cases, folder, apply, interval, compute_once=True), report)

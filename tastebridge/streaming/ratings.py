@@ -27,13 +27,13 @@ _SIMILARITIES = (
 
 def maintain_current_ratings(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep ``user_id, item_id, rating, event_id, event_time`` for every rating that stands."""
-    order = [F.col(name) for name in EVENT_ORDER]
-    table = KeyedTable(events.sparkSession, f"{folder}/ratings", CELL, order, events.select(*EVENT).schema)
+    events = events.select(*EVENT)
+    table = KeyedTable(events.sparkSession, f"{folder}/ratings", CELL, EVENT_ORDER, events.schema)
 
     def apply(batch: DataFrame, number: int) -> None:
         table.merge(deciding_events(batch), delete=is_withdrawal(), batch=number)
 
-    return StreamJob(start_batches(events.select(*EVENT), folder, apply, interval), table)
+    return StreamJob(start_batches(events, folder, apply, interval), table)
 
 
 def maintain_item_means(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:

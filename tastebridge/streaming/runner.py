@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,19 +37,23 @@ class StreamJob:
 
 
 def start_batches(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    interval: str | None,
+    compute_once: bool = False,
 ) -> StreamingQuery:
     """Call ``apply`` with the new or updated rows of each micro-batch and its number.
 
     After a failure the same batch comes again, so ``apply`` must pass the number on to the tables it writes.
-    The rows are stored first: stateful steps then run exactly once however often ``apply`` reads them, and its
-    queries run in the caller's session, where adaptive execution is on.
+    ``compute_once`` stores the rows first, and any stream with state needs it: the state then advances
+    however often ``apply`` reads the rows, and its queries regain adaptive execution in the caller's session.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(materialize(rows, spark), number)
+            apply(materialize(rows, spark) if compute_once else rows, number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -38,4 +38,4 @@ def maintain_trending_items(
         unchanged = listed.join(updated, ["window_start", "item_id"], "left_anti").drop("rank")
         lists.merge(top_n(updated.union(unchanged), ["window_start"], [F.desc("n"), "item_id"], n), batch=number)
 
-    return StreamJob(start_batches(counts, folder, apply, interval), lists)
+    return StreamJob(start_batches(counts, folder, apply, interval, compute_once=True), lists)
