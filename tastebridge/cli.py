@@ -18,9 +18,9 @@ from tastebridge.models.neighborhood import Neighborhood, NeighborhoodModel
 from tastebridge.models.preferences import PreferenceModel
 from tastebridge.operators import recommend
 from tastebridge.operators.cross_domain import DomainRule, has_prefix
-from tastebridge.operators.evaluation import side_by_side
 from tastebridge.operators.scoring import PREDICTION
 from tastebridge.operators.similarity import Metric, top_k_neighbors
+from tastebridge.operators.unions import labeled_union
 from tastebridge.plans.catalog import QUERIES
 from tastebridge.session import build_session
 from tastebridge.sources.dataset import watch_table
@@ -153,11 +153,14 @@ def _evaluate(spark: SparkSession, args: Namespace) -> None:
     evaluate_files(spark, args.training, args.test, args.metric, args.k, args.item_based, _layout(args), args.strict)
 
 
-@_command("cross-domain", _paths("source", "target", "test", "output"), _domain_options, _layout_options, _STRICT)
+@_command(
+    "cross-domain", _paths("source", "target", "test", "output"), _domain_options, _NEIGHBORS, _layout_options, _STRICT
+)
 def _cross_domain(spark: SparkSession, args: Namespace) -> None:
     """Predict a target domain's test files with ratings transferred from a source domain."""
     rules = _domain_rule(args.source_ids, args.source_prefixes), _domain_rule(args.target_ids, args.target_prefixes)
-    predict_across_files(spark, args.source, args.target, args.test, args.output, *rules, _layout(args), args.strict)
+    paths = args.source, args.target, args.test, args.output
+    predict_across_files(spark, *paths, *rules, args.k, _layout(args), args.strict)
 
 
 @_command("load", _paths("table"), _INPUTS, _layout_options, _STRICT)
@@ -169,7 +172,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 @_command("quarantine", _paths("table"), _INPUTS, _layout_options)
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Write the bad lines of rating files to a table, with their reasons."""
-    lines = side_by_side("folder", {name: read_lines(spark, path) for name, path in args.inputs})
+    lines = labeled_union("folder", {name: read_lines(spark, path) for name, path in args.inputs})
     quarantine_bad_lines(lines, args.table, _layout(args))
 
 

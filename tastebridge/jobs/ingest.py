@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebridge.operators.evaluation import side_by_side
 from tastebridge.operators.events import hold_out_latest
+from tastebridge.operators.unions import labeled_union
 from tastebridge.sources.rating_files import (
     TAB_SEPARATED,
     LineLayout,
@@ -26,7 +26,7 @@ def read_folders(
 ) -> DataFrame:
     """``folder, user_id, item_id, rating`` for the valid lines of each named input."""
     loaded = load_each(spark, inputs.values(), layout, strict)
-    return side_by_side("folder", {name: one.ratings for name, one in zip(inputs, loaded)})
+    return labeled_union("folder", {name: one.ratings for name, one in zip(inputs, loaded)})
 
 
 def load_into_table(
@@ -47,7 +47,7 @@ def quarantine_bad_lines(lines: DataFrame, quarantine_path: str, layout: LineLay
     """
     rejects = parse_lines(lines, layout).filter(~is_valid()).select(*lines.columns, "reason")
     rejects = StoredTable(lines.sparkSession, quarantine_path).replace(rejects)
-    rows = side_by_side("is_reject", {False: lines.select("folder"), True: rejects.select("folder")})
+    rows = labeled_union("is_reject", {False: lines.select("folder"), True: rejects.select("folder")})
     counts = rows.groupBy("folder").agg(F.count_if(~F.col("is_reject")), F.count_if("is_reject"))
     for folder, total, rejected in sorted(counts.collect()):
         print(f"{folder}: {total - rejected} valid lines, {rejected} rejected")

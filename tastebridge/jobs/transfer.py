@@ -27,6 +27,7 @@ def predict_across_files(
     output_path: str,
     is_source: DomainRule | None = None,
     is_target: DomainRule | None = None,
+    k: int = 0,
     layout: LineLayout = TAB_SEPARATED,
     strict: bool = False,
 ) -> DataFrame:
@@ -34,10 +35,11 @@ def predict_across_files(
 
     Lines hold a product, a customer and a rating; in ``layout`` the product takes the place of the user.
     The rules say which products are sources and targets; without them the input a product occurs in does.
+    ``k`` is the customers' neighbour count, 0 for all.
     """
     loaded = load_each(spark, [source_path, target_path, test_path], layout, strict)
     source, target, held_out = (one.ratings.toDF(*PRODUCT_CELL, "rating") for one in loaded)
-    predictions = predict_with_transfer(source, target, held_out, is_source, is_target)
+    predictions = predict_with_transfer(source, target, held_out, is_source, is_target, k)
     return StoredTable(spark, output_path).replace(predictions)
 
 

@@ -16,8 +16,12 @@ from tastebridge.operators.profiles import from_profiles
 from tastebridge.operators.ratings import CELL, mean_ratings, swap_roles
 from tastebridge.operators.scoring import as_cases, tally, vote, weighted_scores
 from tastebridge.operators.similarity import Metric, SimilarityGraph, similar_pairs
+from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import StoredBundle
 
+_MAX_BROADCAST_CASES = 2_000_000
+_SMALL_BATCH_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Neighborhood:
@@ -111,6 +115,27 @@ class NeighborhoodModel:
         scores = nearest.agg(tally(vote(F.col("sim"))).alias("score"), F.max("rank").alias("neighbors"))
         return self._finish(cases, scores).fillna({"neighbors": 0})
 
+    def narrowed_to(self, cases: DataFrame) -> NeighborhoodModel:
+        """The part of a saved model that a small batch of cases needs, so that the rest is scanned but not shuffled.
+
+        Gives the whole model if the cases are too many to broadcast, or would need much of it anyway.
+        """
+        if cases.count() > min(_MAX_BROADCAST_CASES, self.matrix.cell_count * _SMALL_BATCH_SHARE):
+            return self
+        cases = self.settings.orient(cases)
+
+        def needed(rows: DataFrame, column: str, axis: str, how: str = "left_semi") -> DataFrame:
+            return rows.join(F.broadcast(cases.select(axis).distinct().toDF(column)), column, how).select(rows.columns)
+
+        if isinstance(self.graph, SimilarityGraph):
+            by_src, rest = (needed(self.graph.pairs, "src", "user_id", how) for how in ("left_semi", "left_anti"))
+            graph = SimilarityGraph(by_src.union(needed(rest, "dst", "user_id")), self.graph.leans).stored()
+        else:
+            graph = needed(self.graph, "dst", "user_id")
+        key = self.settings.baseline_key
+        matrix = RatingMatrix(materialize(needed(self.matrix.cells, "item_id", "item_id")))
+        return NeighborhoodModel(self.settings, needed(self.means, key, key), matrix, graph)
+
     def with_baseline(self, cases: DataFrame) -> DataFrame:
         """The cases, in the model's roles, that have a ``baseline``."""
         return split_join(cases, self.means, [self.settings.baseline_key])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tastebridge.models.neighborhood import Neighborhood
 from tastebridge.operators.cross_domain import PRODUCT_CELL, DomainRule, enrich_target
-from tastebridge.operators.evaluation import absolute_error, side_by_side
+from tastebridge.operators.evaluation import absolute_error
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ratings import in_roles
 from tastebridge.operators.scoring import PREDICTION
+from tastebridge.operators.unions import labeled_union
 from tastebridge.session import concurrently
 from tastebridge.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def transfer_gain(source: DataFrame, target: DataFrame, held_out: DataFrame) ->
         )
 
     with_transfer, target_only = concurrently(source.sparkSession, report, [enriched, real])
-    return side_by_side("model", {"with_transfer": with_transfer, "target_only": target_only})
+    return labeled_union("model", {"with_transfer": with_transfer, "target_only": target_only})
 
 
 def _predict(settings: Neighborhood, training: DataFrame, held_out: DataFrame) -> DataFrame:

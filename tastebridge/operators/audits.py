@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import MAX_RATING, MIN_RATING, is_finite
 from tastebridge.operators.cross_domain import product_ratings
-from tastebridge.operators.evaluation import side_by_side
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.ratings import CELL, has_ids, usable
 from tastebridge.operators.similarity import SimilarityGraph
+from tastebridge.operators.unions import labeled_union
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -75,7 +75,7 @@ def domain_overlap(source: DataFrame, target: DataFrame) -> DataFrame:
     Beside the number of ``ids`` stand their rows in each domain, and the ``bridged_rows`` among those, whose
     customer rates in both domains. Only bridged rows can link the domains.
     """
-    rows = side_by_side("in_source", {True: product_ratings(source), False: product_ratings(target)})
+    rows = labeled_union("in_source", {True: product_ratings(source), False: product_ratings(target)})
     in_each = [F.count_if("in_source").alias("source_rows"), F.count_if(~F.col("in_source")).alias("target_rows")]
     presence = F.when(F.col("target_rows") == 0, "source").when(F.col("source_rows") == 0, "target").otherwise("both")
 
@@ -91,6 +91,6 @@ def domain_overlap(source: DataFrame, target: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("source_rows", "target_rows", "bridged_rows")]
         return entities.groupBy(presence.alias("presence")).agg(F.count("*").alias("ids"), *totals)
 
-    return side_by_side(
+    return labeled_union(
         "entity", {"customer": summary(customers.withColumn("bridged_rows", bridged)), "product": summary(products)}
     )

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +37,6 @@ def error_report(predictions: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
-def side_by_side(label: str, reports: Mapping[object, DataFrame]) -> DataFrame:
-    """Stack reports of the same shape, with their keys in a leading column ``label``."""
-    return reduce(DataFrame.union, (report.select(F.lit(key).alias(label), "*") for key, report in reports.items()))
-
-
 def held_out_likes(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """The distinct liked held-out cells that a list could hit: of users known from training, and unrated there."""
     rated = usable(training).select(*CELL).distinct()

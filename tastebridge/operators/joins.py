@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize
 
-_INPUT_ROWS_PER_TASK = 1_000_000
+_INPUT_ROWS_PER_TASK = 500_000
 _OUTPUT_ROWS_PER_TASK = 16_000_000
 _MAX_TASKS = 200_000
 # Up to this many tiles, forming the pairs of crowded keys is cheaper than any way around them.

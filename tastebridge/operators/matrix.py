@@ -75,6 +75,10 @@ class RatingMatrix:
         """The cost of pairing up the raters of every item."""
         return JoinSize.measure(self.cells, self.cells, ["item_id"])
 
+    @property
+    def cell_count(self) -> int:
+        return self.size.input_rows // 2
+
     def around(self, cases: DataFrame) -> RatingMatrix:
         """The part of the matrix that can influence a prediction for one of ``cases``."""
 

@@ -98,4 +98,5 @@ def _repeat(rows: DataFrame, count: str, row_id: Sequence[str]) -> DataFrame:
     last = F.col(count) - 1
     pages = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(page))))
     positions = F.sequence("_start", F.least(F.col("_start") + (page - 1), last))
-    return pages.repartition(*row_id, "_start").withColumn("position", F.explode(positions))
+    dealt = pages.repartition(rows.sparkSession.sparkContext.defaultParallelism, *row_id, "_start")
+    return dealt.withColumn("position", F.explode(positions))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tastebridge.functions.numeric import quantize
 from tastebridge.operators import audits, profiles, ratings
 from tastebridge.operators.cross_domain import PRODUCT_CELL
-from tastebridge.operators.evaluation import side_by_side
 from tastebridge.operators.events import current_ratings
 from tastebridge.operators.ratings import CELL
+from tastebridge.operators.unions import labeled_union
 from tastebridge.plans import sql
 from tastebridge.plans.inputs import holdout_split
 from tastebridge.sources.dataset import read_table
@@ -121,7 +121,7 @@ def rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = {
         name: audits.audit_ratings(read_table(spark, data_dir, name), ids) for name, ids in AUDITED_TABLES.items()
     }
-    return side_by_side("table_name", reports)
+    return labeled_union("table_name", reports)
 
 
 RATING_AUDIT_SQL = " UNION ALL ".join(

@@ -32,6 +32,11 @@ def build_session(name: str = "tastebridge", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tile_rows(spark: SparkSession) -> int:
     """The number of rows above which one key counts as crowded and its work is split between tasks.
 

@@ -30,6 +30,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size_in_bytes(self) -> int:
+        return self._files.getContentSummary(self._root).getLength()
+
     def make_subfolder(self, name: str) -> str:
         self._files.mkdirs(self._entry(name))
         return f"{self.path}/{name}"
@@ -65,3 +68,6 @@ class FreshFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._root)

@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tastebridge.session import is_local
 from tastebridge.sources.filesystem import FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tastebridge-"))
     return context.getCheckpointDir()
@@ -68,12 +69,17 @@ def read_stored(spark: SparkSession, schema: StructType, *paths: str) -> DataFra
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, in ``spark`` or else in their own session."""
+    """Compute ``rows`` once and return a scan of the result, in ``spark`` or else in their own session.
+
+    The files last until the enclosing :func:`scratch_scope` ends, or without one until the application does.
+    """
     if rows in _stored:
         return rows
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder.path)
+    if _open_scope.get() is None:
+        folder.remove_at_exit()
     scan = read_stored(spark, rows.schema, folder.path)
     _stored[scan] = folder
     return scan

@@ -23,9 +23,12 @@ from tastebridge.session import concurrently
 from tastebridge.sources.filesystem import Folder, FreshFolder
 from tastebridge.sources.scratch import read_stored
 
+MAX_PARTS = 16
+
 
 class NotPublishedError(LookupError):
-    """The folder holds no complete version."""
+    def __init__(self, path: str):
+        super().__init__(f"{path} holds no complete version")
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class VersionedFolder:
         """The current version, which must exist."""
         version = self.current()
         if not version.number:
-            raise NotPublishedError(f"{self.path} holds no complete version")
+            raise NotPublishedError(self.path)
         return version
 
     def locations(self, version: Version) -> list[str]:
@@ -94,51 +97,63 @@ class VersionedFolder:
 
 
 class _ParquetTable(VersionedFolder):
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    """Given a ``schema``, a table reads as empty before its first write; without one, that is an error."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, max_parts: int = MAX_PARTS):
         super().__init__(spark, path)
         self._initial_schema = schema
+        self._max_parts = max_parts
 
-    def has_batch(self, batch: int | None) -> bool:
-        """Whether the numbered batch is in the table already. Batch numbers must ascend."""
-        return batch is not None and batch <= self.current().notes.get("batch", -1)
-
-    def _scan(self) -> DataFrame:
-        if self._initial_schema is not None and not self.current().number:
-            return read_stored(self.spark, self._initial_schema)
+    def compact(self, first: int = 0) -> None:
+        """Fold the parts from the ``first`` on into one, which changes no row."""
         version = self.published()
-        return read_stored(self.spark, StructType.fromJson(version.notes["schema"]), *self.locations(version))
+        rows = self._scan(Version(version.number, version.parts[first:], version.notes))
+        self._write(self._folded(rows, is_whole=not first), version.parts[:first], **version.notes)
+
+    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return rows
+
+    def _scan(self, version: Version) -> DataFrame:
+        if version.number:
+            return read_stored(self.spark, StructType.fromJson(version.notes["schema"]), *self.locations(version))
+        if self._initial_schema is None:
+            raise NotPublishedError(self.path)
+        return read_stored(self.spark, self._initial_schema)
 
-    def _write(self, rows: DataFrame, keep_parts: bool, batch: int | None = None, **notes: Any) -> None:
+    def _write(self, rows: DataFrame, kept: Sequence[str] = (), partition_by: Sequence[str] = (), **notes: Any) -> None:
         previous, part = self.current(), self.new_part()
-        rows.write.parquet(part.path)
-        notes = {**previous.notes, **notes, "schema": rows.schema.jsonValue()}
-        if batch is not None:
-            notes["batch"] = batch
-        self.commit(previous, [*previous.parts, part.name] if keep_parts else [part.name], **notes)
+        rows.write.partitionBy(*partition_by).parquet(part.path)
+        self.commit(previous, [*kept, part.name], **{**notes, "schema": rows.schema.jsonValue()})
 
+    def _add_part(self, rows: DataFrame, batch: int | None, **notes: Any) -> None:
+        current = self.current()
+        last_batch = current.notes.get("batch", -1)
+        if batch is not None and batch <= last_batch:
+            return
+        self._write(rows, current.parts, batch=last_batch if batch is None else batch, **notes)
+        if len(self.current().parts) > self._max_parts:
+            # A part is left alone while it outweighs all newer ones, so old rows are seldom rewritten.
+            sizes = [Folder(self.spark, part).size_in_bytes() for part in self.locations(self.current())]
+            self.compact(next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2))
 
-class StoredTable(_ParquetTable):
-    """A Parquet table that is replaced as a whole or appended to.
 
-    Given a ``schema`` it reads as empty before its first write; without one, reading it then is an error.
-    """
+class StoredTable(_ParquetTable):
+    """A Parquet table that is replaced as a whole or appended to."""
 
     def read(self) -> DataFrame:
-        if "key" in self.current().notes:
+        version = self.current()
+        if "key" in version.notes:
             raise TypeError(f"{self.path} holds a KeyedTable; open it with open_table")
-        return self._scan()
+        return self._scan(version)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Publish ``rows`` as the whole table, and return them as read back from it."""
-        previous, part = self.current(), self.new_part()
-        rows.write.partitionBy(*partition_by).parquet(part.path)
-        self.commit(previous, [part.name], schema=rows.schema.jsonValue(), **notes)
+        self._write(rows, partition_by=partition_by, **notes)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``. A numbered batch is added once, however often it is offered."""
-        if not self.has_batch(batch):
-            self._write(rows, keep_parts=True, batch=batch)
+        """Add ``rows``. Of batches with ascending numbers each is added once, however often it is offered."""
+        self._add_part(rows, batch)
 
 
 class KeyedTable(_ParquetTable):
@@ -146,7 +161,7 @@ class KeyedTable(_ParquetTable):
 
     A merge writes the changes only, so it costs the size of the batch and not that of the table. Reading
     keeps each key's row with the greatest ``precedence`` (SQL expressions), then the one merged last. Once
-    more than ``max_parts`` batches have piled up they are folded into one.
+    more than ``max_parts`` batches have piled up, the small ones are folded together.
     """
 
     def __init__(
@@ -156,51 +171,48 @@ class KeyedTable(_ParquetTable):
         key: Sequence[str],
         precedence: Sequence[str] = (),
         schema: StructType | None = None,
-        max_parts: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
         if schema is not None:
             schema = StructType(list(schema)).add("_deleted", "boolean").add("_version", "long")
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_parts)
         self.key = list(key)
         self._precedence = list(precedence)
-        self._max_parts = max_parts
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows of the table; with ``matching``, a frame of some key columns, only those it names."""
-        rows = self._scan()
+        version = self.current()
+        rows = self._scan(version)
         if matching is not None:
             rows = split_join(rows, matching, matching.columns, "left_semi")
-        return self._deciding(rows).filter(~F.col("_deleted")).drop("_deleted", "_version")
+        if self._precedence or len(version.parts) > 1:
+            rows = self._deciding(rows)
+        return rows.filter(~F.col("_deleted")).drop("_deleted", "_version")
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which hold each key once, as the whole table."""
-        self._write_changes(rows, F.lit(False), keep_parts=False)
+        self._write(self._marked(rows, False), key=self.key, precedence=self._precedence)
 
     def merge(self, changes: DataFrame, delete: Column | bool = False, batch: int | None = None) -> None:
         """Insert or update the keys of ``changes``, and delete those whose row satisfies ``delete``.
 
-        Without a precedence, ``changes`` must hold each key once. A numbered batch is merged only once.
+        Without a precedence, ``changes`` must hold each key once. Of batches with ascending numbers each is
+        merged once, however often it is offered.
         """
-        if self.has_batch(batch):
-            return
-        self._write_changes(changes, F.lit(delete).eqNullSafe(True), keep_parts=True, batch=batch)
-        if len(self.current().parts) > self._max_parts:
-            self.compact()
+        self._add_part(self._marked(changes, delete), batch, key=self.key, precedence=self._precedence)
 
-    def compact(self) -> None:
-        """Fold all parts into one. Under a precedence deletions are kept, to outrank older changes that come late."""
-        rows = self._deciding(self._scan())
-        self._write(rows if self._precedence else rows.filter(~F.col("_deleted")), keep_parts=False)
-
-    def _write_changes(self, rows: DataFrame, deleted: Column, keep_parts: bool, batch: int | None = None) -> None:
-        marked = rows.withColumns({"_deleted": deleted, "_version": F.lit(self.current().number + 1).cast("long")})
-        self._write(marked, keep_parts, batch, key=self.key, precedence=self._precedence)
+    def _marked(self, rows: DataFrame, delete: Column | bool) -> DataFrame:
+        version = F.lit(self.current().number + 1).cast("long")
+        return rows.withColumns({"_deleted": F.lit(delete).eqNullSafe(True), "_version": version})
 
     def _deciding(self, rows: DataFrame) -> DataFrame:
-        if not self._precedence and len(self.current().parts) <= 1:
-            return rows
         return first_per_key(rows, self.key, [F.expr(value).desc() for value in (*self._precedence, "_version")])
 
+    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        # A deletion has to stay while it hides an older part, or may outrank an older change that comes late.
+        deciding = self._deciding(rows)
+        return deciding.filter(~F.col("_deleted")) if is_whole and not self._precedence else deciding
+
 
 def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable:
     """The table that some job published at ``path``, whichever kind it is."""

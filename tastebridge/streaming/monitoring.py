@@ -14,7 +14,7 @@ from tastebridge.operators.ratings import CELL, mean_ratings, usable
 from tastebridge.operators.scoring import as_cases
 from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import KeyedTable, StoredTable
-from tastebridge.streaming.runner import StreamJob, added_to, first_deliveries, start_batches
+from tastebridge.streaming.runner import StreamJob, added_to, first_deliveries, start_stateful_batches
 
 _PREDICTIONS = "event_id BIGINT, user_id BIGINT, item_id BIGINT, prediction DOUBLE, actual DOUBLE, fallback BOOLEAN"
 _DAILY_ERRORS = (
@@ -32,10 +32,10 @@ def log_predictions(events: DataFrame, model: NeighborhoodModel, folder: str, in
     table = StoredTable(events.sparkSession, f"{folder}/predictions", schema)
 
     def apply(batch: DataFrame, number: int) -> None:
-        table.append(model.predict(batch).select(schema.names), batch=number)
+        table.append(model.narrowed_to(batch).predict(batch).select(schema.names), batch=number)
 
     ratings = first_deliveries(usable(events), *CELL, "rating")
-    return StreamJob(start_batches(ratings, folder, apply, interval, compute_once=True), table)
+    return StreamJob(start_stateful_batches(ratings, folder, apply, interval), table)
 
 
 def report_daily_errors(events: DataFrame, training: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -62,4 +62,4 @@ def report_daily_errors(events: DataFrame, training: DataFrame, folder: str, int
         report.merge(added_to(report, increments).withColumns(errors), batch=number)
 
     cases = first_deliveries(as_cases(events), *CELL, "actual", "event_time")
-    return StreamJob(start_batches(cases, folder, apply, interval, compute_once=True), report)
+    return StreamJob(start_stateful_batches(cases, folder, apply, interval), report)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tastebridge.operators.joins import tiled_join
 from tastebridge.operators.ratings import CELL
 from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import KeyedTable
-from tastebridge.streaming.runner import StreamJob, added_to, start_batches
+from tastebridge.streaming.runner import BatchHandler, StreamJob, added_to, start_batches
 
 _MEANS = "item_id BIGINT, n BIGINT, total DOUBLE, mean DOUBLE"
 _SIMILARITIES = (
@@ -70,7 +70,7 @@ def maintain_item_similarities(events: DataFrame, folder: str, interval: str | N
 
 
 def _follow_changes(
-    events: DataFrame, folder: str, scope: Sequence[str], apply: Callable[[DataFrame, int], None], interval: str | None
+    events: DataFrame, folder: str, scope: Sequence[str], apply: BatchHandler, interval: str | None
 ) -> StreamingQuery:
     """Call ``apply`` with the cells that share their ``scope`` columns with an event of the batch.
 

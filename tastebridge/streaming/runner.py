@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastebridge.session import is_local
 from tastebridge.sources.scratch import materialize, scratch_scope
 from tastebridge.sources.tables import KeyedTable, StoredTable
 
-# State that is never evicted has to live on disk rather than on the executors' heaps.
+BatchHandler = Callable[[DataFrame, int], None]
+
+_starting = Lock()
+
+# State that is never evicted belongs on disk, not on the executors' heaps. A session's own choices win.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,42 +42,51 @@ class StreamJob:
         return self.table.read()
 
 
-def start_batches(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[DataFrame, int], None],
-    interval: str | None,
-    compute_once: bool = False,
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, folder: str, apply: BatchHandler, interval: str | None) -> StreamingQuery:
     """Call ``apply`` with the new or updated rows of each micro-batch and its number.
 
     After a failure the same batch comes again, so ``apply`` must pass the number on to the tables it writes.
-    ``compute_once`` stores the rows first, and any stream with state needs it: the state then advances
-    however often ``apply`` reads the rows, and its queries regain adaptive execution in the caller's session.
     """
-    spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(materialize(rows, spark) if compute_once else rows, number)
+            apply(rows, number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
-        return writer.foreachBatch(on_batch).start()
+    return writer.foreachBatch(on_batch).start()
+
+
+def start_stateful_batches(stream: DataFrame, folder: str, apply: BatchHandler, interval: str | None) -> StreamingQuery:
+    """:func:`start_batches` for a stream that deduplicates or aggregates.
+
+    Each batch is stored before ``apply`` sees it. The state then advances exactly once however often the rows
+    are read, and queries on them run in the caller's session, where adaptive execution is not switched off.
+    """
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    if is_local(spark):
+        # Every partition opens a store of its own, and one machine gains nothing from more stores than cores.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with _while_starting(spark, settings):
+        return start_batches(stream, folder, lambda rows, number: apply(materialize(rows, spark), number), interval)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session just long enough for a starting query to copy them."""
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:

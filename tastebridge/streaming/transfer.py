@@ -13,7 +13,7 @@ from tastebridge.operators.cross_domain import (
     real_entries,
     transfer_ratings,
 )
-from tastebridge.operators.evaluation import side_by_side
+from tastebridge.operators.unions import labeled_union
 from tastebridge.streaming.runner import StreamJob, start_batches
 
 
@@ -25,7 +25,7 @@ def maintain_target_profile(
     The table's precedence decides between real ratings and copies, so the order of arrival does not matter.
     """
     table = target_profile_table(source.sparkSession, f"{folder}/target_profile", real_entries(target).schema)
-    both = side_by_side("in_source", {True: product_ratings(source), False: product_ratings(target)})
+    both = labeled_union("in_source", {True: product_ratings(source), False: product_ratings(target)})
 
     def apply(batch: DataFrame, number: int) -> None:
         copies = copied_entries(transfer_ratings(batch.filter("in_source"), matches))

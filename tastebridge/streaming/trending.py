@@ -10,7 +10,7 @@ from tastebridge.functions.dates import utc_day
 from tastebridge.functions.numeric import is_finite
 from tastebridge.operators.ranking import top_n
 from tastebridge.sources.tables import KeyedTable
-from tastebridge.streaming.runner import StreamJob, first_deliveries, start_batches
+from tastebridge.streaming.runner import StreamJob, first_deliveries, start_stateful_batches
 
 _LISTS = "window_start DATE, item_id BIGINT, n BIGINT, mean DOUBLE, rank INT"
 
@@ -38,4 +38,4 @@ def maintain_trending_items(
         unchanged = listed.join(updated, ["window_start", "item_id"], "left_anti").drop("rank")
         lists.merge(top_n(updated.union(unchanged), ["window_start"], [F.desc("n"), "item_id"], n), batch=number)
 
-    return StreamJob(start_batches(counts, folder, apply, interval, compute_once=True), lists)
+    return StreamJob(start_stateful_batches(counts, folder, apply, interval), lists)

@@ -128,6 +128,16 @@ def test_fitting_for_a_few_cases_predicts_them_exactly():
     assert_rows(part.predict(cases), whole.predict(cases), tolerance=1e-10)
 
 
+@pytest.mark.parametrize("settings", [Neighborhood(item_based=True), Neighborhood(k=20)], ids=["complete", "pruned"])
+def test_a_model_narrowed_to_a_small_batch_predicts_it_exactly(settings, tiny_tiles):
+    model = settings.fit(frame(skewed_rows(random.Random(12), 700, range(60), range(60))))
+    cases = frame([(30, 5, 3), (3, 40, 3), (59, 0, 3)])
+    narrowed = model.narrowed_to(cases)
+    assert narrowed.matrix.cell_count < model.matrix.cell_count / 2
+    assert_rows(narrowed.predict(cases), model.predict(cases), tolerance=1e-10)
+    assert model.narrowed_to(frame(SPARSE)) is model
+
+
 def test_the_estimated_error_is_exact_for_a_full_sample_and_close_for_half(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     ((cases, _, _, error),) = rows_of(run_sql(MAE_REPORT_SQL, data_dir))

@@ -36,7 +36,7 @@ def test_an_unpublished_table_is_an_error_unless_it_has_a_schema(spark, tmp_path
 
 def test_a_numbered_batch_is_appended_once(spark, tmp_path):
     for batch in (0, 1, 1, 0):
-        StoredTable(spark, tmp_path).append(values((batch, 0, 0)), batch=batch)
+        StoredTable(spark, tmp_path, max_parts=1).append(values((batch, 0, 0)), batch=batch)
     assert_rows(StoredTable(spark, tmp_path).read(), [(0, 0, 0), (1, 0, 0)])
 
 
@@ -73,6 +73,16 @@ def test_merges_insert_update_and_delete(spark, tmp_path, max_parts):
         StoredTable(spark, tmp_path).read()
 
 
+def test_small_parts_are_folded_without_rewriting_a_large_one(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_parts=2)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value", "0L AS at"))
+    (large,) = table.current().parts
+    table.merge(values((1, None, 0)), delete=True)
+    table.merge(values((2, 20, 0)))
+    assert len(table.current().parts) == 2 and table.current().parts[0] == large
+    assert_rows(table.read().filter("key IN (1, 2)"), [(2, 20, 0)])
+
+
 def test_a_deletion_outranks_older_changes_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], precedence=["at"])
     table.merge(values((1, None, 5), (2, None, 5)), delete=F.col("value").isNull())
