@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.session import tile_rows
@@ -112,11 +112,14 @@ def tiled_join(
 
 def _assign_tiles(rows: DataFrame, spread: str, own: str, other: str) -> DataFrame:
     """Put each row in one block of its own side, and repeat it for every block of the other side, if any."""
-    tile = tile_rows(rows.sparkSession)
-    own_blocks, other_blocks = (F.greatest(F.ceil(F.col(f"{side}_rows") / tile), F.lit(1)) for side in (own, other))
+
+    def blocks(side: str) -> Column:
+        needed = F.ceil(F.col(f"{side}_rows") / tile_rows(rows.sparkSession))
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_TASKS))
+
     return (
         rows.filter(~F.col(f"{other}_rows").eqNullSafe(0))
-        .withColumn(f"{own}_block", F.pmod(F.xxhash64(spread), own_blocks))
-        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        .withColumn(f"{own}_block", F.pmod(F.xxhash64(spread), blocks(own)))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
         .drop("left_rows", "right_rows")
     )

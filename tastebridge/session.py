@@ -20,6 +20,8 @@ _MAX_CONCURRENT_STEPS = 8
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 partitions Spark reports average block sizes, which would hide a hot key from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.

@@ -91,7 +91,7 @@ class VersionedFolder:
             self._written_here.pop(name).remove()
 
     def superseded(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention job to act on."""
+        """Data folders that the current version does not use, for a retention job to act on between writes."""
         unused = set(Folder(self.spark, self.path).names()) - set(self.current().parts)
         return [f"{self.path}/{name}" for name in sorted(unused) if name.startswith("data-")]
 
@@ -108,7 +108,7 @@ class _ParquetTable(VersionedFolder):
         """Fold the parts from the ``first`` on into one, which changes no row."""
         version = self.published()
         rows = self._scan(Version(version.number, version.parts[first:], version.notes))
-        self._write(self._folded(rows, is_whole=not first), version.parts[:first], **version.notes)
+        self._write(self._folded(rows, is_whole=not first), version, version.notes, kept=version.parts[:first])
 
     def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
         return rows
@@ -120,17 +120,24 @@ class _ParquetTable(VersionedFolder):
             raise NotPublishedError(self.path)
         return read_stored(self.spark, self._initial_schema)
 
-    def _write(self, rows: DataFrame, kept: Sequence[str] = (), partition_by: Sequence[str] = (), **notes: Any) -> None:
-        previous, part = self.current(), self.new_part()
+    def _write(
+        self,
+        rows: DataFrame,
+        previous: Version,
+        notes: Mapping[str, Any],
+        kept: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        part = self.new_part()
         rows.write.partitionBy(*partition_by).parquet(part.path)
         self.commit(previous, [*kept, part.name], **{**notes, "schema": rows.schema.jsonValue()})
 
-    def _add_part(self, rows: DataFrame, batch: int | None, **notes: Any) -> None:
+    def _add_part(self, rows: DataFrame, batch: int | None, notes: Mapping[str, Any]) -> None:
         current = self.current()
         last_batch = current.notes.get("batch", -1)
         if batch is not None and batch <= last_batch:
             return
-        self._write(rows, current.parts, batch=last_batch if batch is None else batch, **notes)
+        self._write(rows, current, {**notes, "batch": last_batch if batch is None else batch}, kept=current.parts)
         if len(self.current().parts) > self._max_parts:
             # A part is left alone while it outweighs all newer ones, so old rows are seldom rewritten.
             sizes = [Folder(self.spark, part).size_in_bytes() for part in self.locations(self.current())]
@@ -148,12 +155,12 @@ class StoredTable(_ParquetTable):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Publish ``rows`` as the whole table, and return them as read back from it."""
-        self._write(rows, partition_by=partition_by, **notes)
+        self._write(rows, self.current(), notes, partition_by=partition_by)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``. Of batches with ascending numbers each is added once, however often it is offered."""
-        self._add_part(rows, batch)
+        self._add_part(rows, batch, notes={})
 
 
 class KeyedTable(_ParquetTable):
@@ -178,6 +185,7 @@ class KeyedTable(_ParquetTable):
         super().__init__(spark, path, schema, max_parts)
         self.key = list(key)
         self._precedence = list(precedence)
+        self._definition = {"key": self.key, "precedence": self._precedence}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows of the table; with ``matching``, a frame of some key columns, only those it names."""
@@ -191,7 +199,7 @@ class KeyedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which hold each key once, as the whole table."""
-        self._write(self._marked(rows, False), key=self.key, precedence=self._precedence)
+        self._write(self._marked(rows, False), self.current(), self._definition)
 
     def merge(self, changes: DataFrame, delete: Column | bool = False, batch: int | None = None) -> None:
         """Insert or update the keys of ``changes``, and delete those whose row satisfies ``delete``.
@@ -199,7 +207,7 @@ class KeyedTable(_ParquetTable):
         Without a precedence, ``changes`` must hold each key once. Of batches with ascending numbers each is
         merged once, however often it is offered.
         """
-        self._add_part(self._marked(changes, delete), batch, key=self.key, precedence=self._precedence)
+        self._add_part(self._marked(changes, delete), batch, self._definition)
 
     def _marked(self, rows: DataFrame, delete: Column | bool) -> DataFrame:
         version = F.lit(self.current().number + 1).cast("long")
