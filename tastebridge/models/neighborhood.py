@@ -78,7 +78,7 @@ class Neighborhood:
 
     def _graph(self, matrix: RatingMatrix) -> SimilarityGraph | DataFrame:
         if not self.k and self.expansions <= 0:
-            return SimilarityGraph.of(matrix)
+            return SimilarityGraph.for_scoring(matrix)
         edges = SimilarityGraph.of(matrix).nearest(self.k) if self.k else both_directions(similar_pairs(matrix))
         return expand(edges.select(*ENDS, "sim"), self.expansions)
 
@@ -106,17 +106,20 @@ class NeighborhoodModel:
     def predict_from_nearest_raters(self, held_out: DataFrame, k: int) -> DataFrame:
         """Textbook k-NN: like :meth:`predict`, hearing only the ``k`` raters of the item most similar to the user.
 
-        Raters need a positive similarity; ``neighbors`` counts those heard. The model needs a complete graph.
+        Raters need a positive similarity; ``neighbors`` counts those heard.
         """
-        if not isinstance(self.graph, SimilarityGraph):
-            raise ValueError("the nearest raters are chosen from the complete graph; fit with k=0 and no expansions")
         cases = self.settings.orient(as_cases(held_out))
-        nearest = self.graph.nearest_raters(cases, self.matrix, k).groupBy(*CELL)
+        nearest = self.rankable_graph().nearest_raters(cases, self.matrix, k).groupBy(*CELL)
         scores = nearest.agg(tally(vote(F.col("sim"))).alias("score"), F.max("rank").alias("neighbors"))
         return self._finish(cases, scores).fillna({"neighbors": 0})
 
+    def rankable_graph(self) -> SimilarityGraph:
+        """The complete graph of the training ratings in the form that can be ranked, built anew if need be."""
+        is_at_hand = isinstance(self.graph, SimilarityGraph) and self.graph.can_rank
+        return self.graph if is_at_hand else SimilarityGraph.of(self.matrix)
+
     def narrowed_to(self, cases: DataFrame) -> NeighborhoodModel:
-        """The part of a saved model that a small batch of cases needs, so that the rest is scanned but not shuffled.
+        """The part of a saved model needed to predict a small batch, so that the rest is scanned but not shuffled.
 
         Gives the whole model if the cases are too many to broadcast, or would need much of it anyway.
         """
@@ -129,7 +132,7 @@ class NeighborhoodModel:
 
         if isinstance(self.graph, SimilarityGraph):
             by_src, rest = (needed(self.graph.pairs, "src", "user_id", how) for how in ("left_semi", "left_anti"))
-            graph = SimilarityGraph(by_src.union(needed(rest, "dst", "user_id")), self.graph.leans).stored()
+            graph = SimilarityGraph(by_src.union(needed(rest, "dst", "user_id")), self.graph.anchors).stored()
         else:
             graph = needed(self.graph, "dst", "user_id")
         key = self.settings.baseline_key
@@ -148,7 +151,7 @@ class NeighborhoodModel:
     def save(self, path: str) -> None:
         """Publish the model in a folder, in place of any earlier one. It becomes visible only once complete."""
         if isinstance(self.graph, SimilarityGraph):
-            graph = {"pairs": self.graph.pairs, "leans": self.graph.leans}
+            graph = {"pairs": self.graph.pairs, "anchors": self.graph.anchors}
         else:
             graph = {"neighbors": self.graph}
         tables = {"means": self.means, "centered_ratings": self.matrix.cells, **graph}
@@ -159,7 +162,7 @@ class NeighborhoodModel:
     def load(cls, spark: SparkSession, path: str) -> NeighborhoodModel:
         """Open the latest complete model in a folder; raises ``NotPublishedError`` if there is none."""
         tables, settings = StoredBundle(spark, path).read()
-        graph = tables["neighbors"] if "neighbors" in tables else SimilarityGraph(tables["pairs"], tables.get("leans"))
+        graph = SimilarityGraph(tables["pairs"], tables.get("anchors")) if "pairs" in tables else tables["neighbors"]
         return cls(Neighborhood(**settings), tables["means"], RatingMatrix(tables["centered_ratings"]), graph)
 
 

@@ -1,9 +1,8 @@
-"""The edges among the raters of a blockbuster, used without being listed.
+"""The strongest edges among the raters of a blockbuster, found without listing the others.
 
 An item with n raters links n² pairs, and nearly all of those pairs share nothing else. Their similarity
 is then the product of two numbers, each user's *lean* on the item (see ``matrix.lean``). One row per
-rater thus stands for the whole clique: sums over it become sums per lean, and its strongest edges are
-found at the ends of one sorted list.
+rater thus stands for the whole clique, whose strongest edges are found at the ends of one sorted list.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import every_sign, quantize, sign
 from tastebridge.operators.edges import ENDS, NodeSet, both_directions
-from tastebridge.operators.joins import split_join, tiled_join
+from tastebridge.operators.joins import split_join
 from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.ranking import first_available, first_per_key
 from tastebridge.operators.ratings import CELL
-from tastebridge.operators.scoring import contributors, vote
+from tastebridge.operators.scoring import contributors
 from tastebridge.sources.scratch import materialize
 
 
@@ -49,26 +48,11 @@ class Crowd:
         edges = found.select(*ENDS, (F.col("src_lean") * F.col("dst_lean")).alias("cosine"))
         return edges.distinct() if every_side else edges
 
-    def votes(self, cases: DataFrame, matrix: RatingMatrix) -> DataFrame:
-        """The votes that each case gets from the other members of its user's crowd, as if all edges were implied.
-
-        Raters of equal lean vote as one, and users of equal lean get the same result.
-        """
-        askers, raters = self._askers(cases), self._raters(matrix)
-        group = ["item_id", "anchor"]
-        sim = _implied("user_id", "rater")
-        blocs = raters.groupBy(*group, "rater_lean").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        audiences = askers.select(*group, "user_id_lean").distinct()
-        met = tiled_join(audiences, materialize(blocs), group, ("user_id_lean", "rater_lean"))
-        results = met.groupBy(audiences.columns).agg(*(F.sum(value).alias(name) for name, value in vote(sim).items()))
-        received = split_join(askers, results, audiences.columns).select(*CELL, *vote(sim))
-
-        own = askers.withColumn("rater_lean", F.col("user_id_lean")).join(matrix.cells, list(CELL))
-        return received.union(own.select(*CELL, *(-value for value in vote(sim).values())))
-
     def leading_raters(self, cases: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
         """For each case, the ``k`` raters of its item with the strongest implied edges to its user."""
-        seekers, raters = self._askers(cases).withColumn("side", _side_of("user_id")), self._raters(matrix)
+        askers = split_join(cases.select(*CELL).distinct(), self._as("user_id"), ["user_id"])
+        seekers = materialize(askers.withColumn("side", _side_of("user_id")))
+        raters = split_join(matrix.raters(), self._as("rater"), ["rater"])
         group = ["item_id", "anchor", "side"]
         pool = split_join(raters, seekers.select(*group).distinct(), ["item_id", "anchor"])
         taken = materialize(contributors(cases, matrix, self._not_implied("src", "dst")).select(*CELL, "rater"))
@@ -106,13 +90,6 @@ class Crowd:
         """The ordered pairs within a crowd that have no implied edge: listed pairs, and each member with itself."""
         return both_directions(self.listed).union(self.members.select("user_id", "user_id")).toDF(one, other)
 
-    def _askers(self, cases: DataFrame) -> DataFrame:
-        return materialize(split_join(cases.select(*CELL).distinct(), self._as("user_id"), ["user_id"]))
-
-    def _raters(self, matrix: RatingMatrix) -> DataFrame:
-        cells = matrix.cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
-        return split_join(cells, self._as("rater"), ["rater"])
-
 
 def _implied(one: str, other: str) -> Column:
     return quantize(F.col(f"{one}_lean") * F.col(f"{other}_lean"))

@@ -17,6 +17,9 @@ from tastebridge.sources.scratch import materialize
 
 Cell = Column | Mapping[str, Column]
 
+# Each anchor widens every row of the self-join; a user's further crowded items are paired in tiles.
+MAX_ANCHORS = 4
+
 _MEASURES = ("n", "total", "squares")
 _SIGNATURE_WORDS = 4
 
@@ -79,6 +82,10 @@ class RatingMatrix:
     def cell_count(self) -> int:
         return self.size.input_rows // 2
 
+    def raters(self) -> DataFrame:
+        """``rater, item_id, n, total``: the cells, named for a join to rows that have a ``user_id`` of their own."""
+        return self.cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
+
     def around(self, cases: DataFrame) -> RatingMatrix:
         """The part of the matrix that can influence a prediction for one of ``cases``."""
 
@@ -111,7 +118,7 @@ class RatingMatrix:
         """
         if min_overlap > 1 and self.size.crowded_keys:
             cells = split_join(self.cells, _signatures(self.cells).filter(F.col("items") >= min_overlap), ["user_id"])
-            anchored = AnchoredMatrix.of(cells, self.size, min(min_overlap - 1, AnchoredMatrix.MAX_ANCHORS))
+            anchored = AnchoredMatrix.of(cells, self.size, min_overlap - 1)
             sums = anchored.pair_sums(only_if=_overlap_ceiling() >= min_overlap)
         else:
             sums = self.pair_sums()
@@ -120,70 +127,78 @@ class RatingMatrix:
 
 @dataclass(frozen=True)
 class AnchoredMatrix:
-    """A matrix in which each user has set aside up to ``count`` crowded items, their *anchors*.
+    """A matrix in which each user has set aside a few crowded items, their *anchors*.
 
     Two users are not paired on an item that is an anchor of both. Instead every cell carries its user's
-    anchors, and a pair that meets on any other item picks up the shared ones from there. So only the
-    pairs that share nothing but anchors are left out, and the sums of all others are complete.
+    ``anchors``, a struct with one cell or null per slot, and a pair that meets on any other item picks up
+    the shared ones from there. So only the pairs that share nothing but anchors are left out, and the sums
+    of all others are complete.
     """
 
-    # Each anchor widens every row of the join; further crowded items are paired in tiles as usual.
-    MAX_ANCHORS = 4
-
     cells: DataFrame
-    count: int
 
     @classmethod
-    def of(cls, cells: DataFrame, size: JoinSize, count: int = 1, eligible: Column | bool = True) -> AnchoredMatrix:
-        """Anchor each user on the most popular of their crowded items whose cells are ``eligible``."""
+    def of(cls, cells: DataFrame, size: JoinSize, count: int = 1) -> AnchoredMatrix:
+        """Anchor each user on the ``count`` most popular of their items that are crowded according to ``size``."""
+        count = max(1, min(count, size.crowded_keys, MAX_ANCHORS))
         crowded = size.crowded.select("item_id", F.col("left_rows").alias("raters"))
         cells = split_join(cells, crowded, ["item_id"], "left")
-        candidates = cells.filter(F.col("raters").isNotNull() & eligible)
-        anchors = (
-            top_n(candidates, ["user_id"], [F.desc("raters"), "item_id"], count)
-            .groupBy("user_id")
-            .agg(F.collect_list(F.struct("item_id", *_MEASURES)).alias("anchors"))
-        )
+        ranked = top_n(cells.dropna(subset="raters"), ["user_id"], [F.desc("raters"), "item_id"], count)
+        cell = F.struct("item_id", *_MEASURES)
+        slots = {f"slot_{rank}": F.max(F.when(F.col("rank") == rank, cell)) for rank in range(1, count + 1)}
+        anchors = F.struct(*(anchor.alias(slot) for slot, anchor in slots.items())).alias("anchors")
+        anchored = split_join(cells, ranked.groupBy("user_id").agg(anchors), ["user_id"], "left")
         marks = {
             "is_crowded": F.col("raters").isNotNull(),
-            "is_anchor": F.array_contains("anchors.item_id", F.col("item_id")).eqNullSafe(True),
+            "is_anchor": F.col("item_id").isin([slot["item_id"] for slot in anchor_slots(anchored)]).eqNullSafe(True),
         }
-        anchored = split_join(cells, anchors, ["user_id"], "left").withColumns(marks).drop("raters")
-        return cls(materialize(anchored), count)
+        return cls(materialize(anchored.withColumns(marks).drop("raters")))
 
-    def leans(self) -> DataFrame:
-        """``user_id, anchor, lean`` for each anchor on which its user's values are not all 0."""
-        cell = {name: F.col(name) for name in _MEASURES}
-        anchors = self.cells.filter("is_anchor")
-        return anchors.select("user_id", F.col("item_id").alias("anchor"), lean(cell).alias("lean")).dropna()
+    def anchors(self) -> DataFrame:
+        """``user_id, anchors`` for each user who has any."""
+        first = anchor_slots(self.cells)[0]
+        return self.cells.filter(F.col("item_id") == first["item_id"]).select("user_id", "anchors")
 
     def pair_sums(self, only_if: Column | bool = True) -> DataFrame:
         """Complete sums for the pairs ``src < dst`` that share more than anchors, and pass a test on the two users.
 
-        ``implied`` is the similarity that the pair would have from the first anchor of ``src`` alone, if any.
+        ``implied`` is the similarity that the pair would have from its shared anchors alone, if any.
         """
         # Joining on whether the partner's cell is an anchor keeps anchor cells from ever meeting each other.
         meets = F.when(F.col("src_is_crowded") & ~F.col("src_is_anchor"), F.array(F.lit(False), F.lit(True)))
         left = _side(self.cells, "src").withColumn("dst_is_anchor", F.explode(meets.otherwise(F.array(F.lit(False)))))
         met = tiled_join(left, _side(self.cells, "dst"), ["item_id", "dst_is_anchor"], ("src", "dst"))
+        met = with_anchor_sums(met.filter((F.col("src") < F.col("dst")) & only_if))
 
-        matched = {}
-        for slot in range(self.count):
-            anchor = F.get("src_anchors", slot)
-            place = F.array_position("dst_anchors.item_id", anchor["item_id"]).cast("int") - 1
-            matched |= {f"src_anchor_{slot}": anchor, f"dst_anchor_{slot}": F.get("dst_anchors", place)}
-        met = met.filter((F.col("src") < F.col("dst")) & only_if).withColumns(matched)
-        shared = [pair_terms(F.col(f"src_anchor_{slot}"), F.col(f"dst_anchor_{slot}")) for slot in range(self.count)]
-
-        # Every row of a pair carries the same anchors; max takes their terms once.
-        sums = [
-            (F.sum(term) + F.max(sum(F.zeroifnull(terms[name]) for terms in shared))).alias(name)
-            for name, term in pair_terms(_cell("src"), _cell("dst")).items()
-        ]
-        implied = F.max(quantize(lean(F.col("src_anchor_0")) * lean(F.col("dst_anchor_0"))))
+        terms = pair_terms(_cell("src"), _cell("dst"))
+        # Every row of a pair carries the same anchor sums; max takes them once.
+        shared = {name: F.max(f"anchor_{name}") for name in terms}
+        sums = [(F.sum(term) + shared[name]).alias(name) for name, term in terms.items()]
+        implied = quantize(cosine(shared["dot"], shared["sq_src"], shared["sq_dst"]))
         return met.groupBy("src", "dst").agg(*sums, implied.alias("implied"))
 
 
+def anchor_slots(rows: DataFrame, column: str = "anchors") -> list[Column]:
+    """The cells in a column of anchors, most popular first."""
+    return [F.col(column)[slot] for slot in rows.schema[column].dataType.names]
+
+
+def with_anchor_sums(pairs: DataFrame) -> DataFrame:
+    """Add the sums of :func:`pair_terms` over the items in both ``src_anchors`` and ``dst_anchors``.
+
+    They are named ``anchor_dot`` and so on; ``first_shared`` is the most popular of those items.
+    """
+    own, theirs = anchor_slots(pairs, "src_anchors"), anchor_slots(pairs, "dst_anchors")
+    matches = {
+        f"_match_{at}": F.coalesce(*(F.when(other["item_id"] == cell["item_id"], other) for other in theirs))
+        for at, cell in enumerate(own)
+    }
+    terms = [pair_terms(cell, F.col(match)) for cell, match in zip(own, matches)]
+    sums = {f"anchor_{name}": sum(F.zeroifnull(slot[name]) for slot in terms) for name in terms[0]}
+    first_shared = F.coalesce(*(F.col(match)["item_id"] for match in matches))
+    return pairs.withColumns(matches).withColumns({**sums, "first_shared": first_shared}).drop(*matches)
+
+
 def _signatures(cells: DataFrame) -> DataFrame:
     """Each user's number of ``items``, and a few 64-bit words in which every one of them sets a bit."""
     word = F.pmod(F.xxhash64("item_id"), _SIGNATURE_WORDS)

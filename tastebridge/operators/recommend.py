@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import LIKED_RATING, quantize
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
+from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.ranking import first_available, first_per_key, top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, swap_roles, usable
 from tastebridge.operators.scoring import tally, vote
@@ -29,7 +30,7 @@ def from_similar_users(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap
     matrix = Metric.PEARSON.matrix(ratings)
     neighbors = supported_neighbors(matrix, k, min_overlap, positive_only=True)
     neighbors = materialize(neighbors.selectExpr("src AS user_id", "dst AS rater", "sim"))
-    opinions = _neighbor_opinions(neighbors, matrix.cells, n)
+    opinions = _neighbor_opinions(neighbors, matrix, n)
     lifts = opinions.groupBy(*CELL).agg(tally(vote(F.col("sim"))).alias("lift"))
     unrated = lifts.join(matrix.cells, list(CELL), "left_anti")
     scores = split_join(unrated, mean_ratings(ratings, "user_id"), ["user_id"])
@@ -37,14 +38,14 @@ def from_similar_users(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap
     return top_n(scores, ["user_id"], [F.desc("score"), "item_id"], n)
 
 
-def _neighbor_opinions(neighbors: DataFrame, cells: DataFrame, n: int) -> DataFrame:
+def _neighbor_opinions(neighbors: DataFrame, matrix: RatingMatrix, n: int) -> DataFrame:
     """The cells of each user's neighbours, on all items that can be among the user's ``n`` best.
 
     Someone who rated nearly everything is the neighbour of many, and would send each of them the whole
     catalogue. But an item that only this neighbour rated is scored by that rating alone. So a user takes
     from their most prolific neighbour the items that others rated too, and the best ``n`` of the rest.
     """
-    profiles = cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
+    cells, profiles = matrix.cells, matrix.raters()
     size = JoinSize.measure(neighbors, profiles, ["rater"])
     if not size.lopsided:
         return tiled_join(neighbors, profiles, ["rater"], CELL, size)

@@ -30,8 +30,7 @@ def contributors(cases: DataFrame, matrix: RatingMatrix, edges: DataFrame, undir
     Raters are the default, since that reads the edges only once. When crowded items would dominate, each
     case takes the shorter of its two lists.
     """
-    keys = cases.select(*CELL).distinct()
-    raters = matrix.cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
+    keys, raters = cases.select(*CELL).distinct(), matrix.raters()
     if not matrix.size.crowded_keys:
         return _with_edge(split_join(keys, raters, ["item_id"]), edges, undirected)
 

@@ -13,10 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import cosine, is_finite, quantize
+from tastebridge.operators.blocs import bloc_votes
 from tastebridge.operators.crowd import Crowd
 from tastebridge.operators.edges import ENDS, NodeSet, all_nodes, both_directions, check_neighbor_count, top_k_edges
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
-from tastebridge.operators.matrix import AnchoredMatrix, RatingMatrix, centered_cell, pair_terms, raw_cells
+from tastebridge.operators.matrix import (
+    MAX_ANCHORS,
+    AnchoredMatrix,
+    RatingMatrix,
+    anchor_slots,
+    centered_cell,
+    lean,
+    pair_terms,
+    raw_cells,
+)
 from tastebridge.operators.ranking import top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, usable
 from tastebridge.operators.scoring import contributors, tally, vote, weighted_scores
@@ -49,29 +59,45 @@ class SimilarityGraph:
     """The complete similarity graph, in a form that a blockbuster does not blow up.
 
     ``pairs`` lists edges once, as ``src < dst`` with ``overlap``, ``cosine`` and ``sim``. If crowded items
-    would account for most pairs, users who share nothing but their most popular item are not listed.
-    ``leans`` implies their edges (see :mod:`crowd`), and every method takes those into account.
+    would account for most pairs, users who share nothing but their most popular items are not listed.
+    Their ``anchors`` imply those edges, and every method takes them into account: scores by way of
+    :mod:`blocs`, rankings by way of :mod:`crowd`.
     """
 
     pairs: DataFrame
-    leans: DataFrame | None = None
+    anchors: DataFrame | None = None
 
     @classmethod
     def of(cls, matrix: RatingMatrix) -> SimilarityGraph:
+        """The graph with at most one anchor per user, which can be ranked as well as scored."""
+        graph = cls.for_scoring(matrix, anchors=1)
+        return graph if graph.anchors is None else graph.stored()
+
+    @classmethod
+    def for_scoring(cls, matrix: RatingMatrix, anchors: int = MAX_ANCHORS) -> SimilarityGraph:
+        """The graph with several anchors per user, which lists fewer pairs but may only offer :meth:`scores`."""
         if not matrix.size.lopsided:
             return cls(with_similarity(matrix.pair_sums()))
-        anchored = AnchoredMatrix.of(matrix.cells, matrix.size)
-        return cls(materialize(with_similarity(anchored.pair_sums())), anchored.leans())
+        anchored = AnchoredMatrix.of(matrix.cells, matrix.size, anchors)
+        return cls(with_similarity(anchored.pair_sums()), anchored.anchors())
+
+    @property
+    def can_rank(self) -> bool:
+        return self.anchors is None or len(anchor_slots(self.anchors)) == 1
 
     @property
     def crowd(self) -> Crowd | None:
-        if self.leans is None:
+        if self.anchors is None:
             return None
-        return Crowd(self.leans, self.pairs.filter(F.col("implied").isNotNull()).select(*ENDS))
+        if not self.can_rank:
+            raise ValueError("a graph with several anchors per user cannot be ranked; use SimilarityGraph.of")
+        (anchor,) = anchor_slots(self.anchors)
+        members = self.anchors.select("user_id", anchor["item_id"].alias("anchor"), lean(anchor).alias("lean"))
+        return Crowd(members.dropna(), self.pairs.filter(F.col("implied").isNotNull()).select(*ENDS))
 
     def stored(self) -> SimilarityGraph:
         """The same graph, computed once for a caller who uses it several times."""
-        return SimilarityGraph(materialize(self.pairs), self.leans)
+        return SimilarityGraph(materialize(self.pairs), self.anchors)
 
     def listed_edges(self) -> DataFrame:
         return both_directions(self.pairs.select(*ENDS, "overlap", "cosine", "sim"))
@@ -82,7 +108,7 @@ class SimilarityGraph:
         With ``every_side`` they also include its ``k`` weakest and those to the ``k`` smallest ids.
         """
         listed = among(self.listed_edges(), "dst")
-        if self.leans is None:
+        if self.anchors is None:
             return listed
         implied = self.crowd.leading_edges(k, among, every_side)
         return listed.unionByName(implied.withColumns({"overlap": F.lit(1), "sim": quantize(F.col("cosine"))}))
@@ -93,19 +119,19 @@ class SimilarityGraph:
 
     def scores(self, cases: DataFrame, matrix: RatingMatrix) -> DataFrame:
         """``scoring.weighted_scores`` over all edges."""
-        if self.leans is None:
+        if self.anchors is None:
             return weighted_scores(cases, matrix, self.pairs, undirected=True)
-        # The crowd votes as if none of its pairs were listed, so each listed pair takes its implied vote back.
+        # The blocs vote as if none of their pairs were listed, so each listed pair takes its implied vote back.
         true, assumed = vote(F.col("sim")), vote(F.zeroifnull("implied"))
         listed = contributors(cases, matrix, self.pairs, undirected=True)
         votes = listed.select(*CELL, *((true[name] - assumed[name]).alias(name) for name in true))
-        votes = votes.unionByName(self.crowd.votes(cases, matrix))
+        votes = votes.unionByName(bloc_votes(cases, matrix, self.anchors))
         return votes.groupBy(*CELL).agg(tally({name: F.col(name) for name in true}).alias("score"))
 
     def nearest_raters(self, cases: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
         """For each case, the ``k`` raters of its item with the largest positive similarity to its user."""
         found = contributors(cases, matrix, self.pairs, undirected=True).select(*CELL, "rater", "n", "total", "sim")
-        if self.leans is not None:
+        if self.anchors is not None:
             found = found.unionByName(self.crowd.leading_raters(cases, matrix, k))
         return top_n(found.filter(F.col("sim") > 0), CELL, [F.desc("sim"), "rater"], k)
 
@@ -175,8 +201,7 @@ def overlap_weighted_neighbors(matrix: RatingMatrix, k: int, full_trust: int) ->
 def whole_vector_pairs(ratings: DataFrame, threshold: float) -> DataFrame:
     """``src < dst`` and ``sim`` for the users whose whole rating vectors have a cosine of ``threshold`` or more.
 
-    Unrated cells count as 0 and repeated ratings as their mean. Two unit vectors cannot reach the threshold
-    through one coordinate whose squares are both below it, so such cells of crowded items are not paired.
+    Unrated cells count as 0 and repeated ratings as their mean.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -185,11 +210,22 @@ def whole_vector_pairs(ratings: DataFrame, threshold: float) -> DataFrame:
     unit = F.try_divide("value", "norm")
     cells = split_join(values, norms, ["user_id"]).withColumns({"n": F.lit(1), "total": unit, "squares": unit * unit})
     matrix = RatingMatrix(materialize(cells.drop("value", "norm")))
-    if matrix.size.lopsided:
-        sums = AnchoredMatrix.of(matrix.cells, matrix.size, eligible=quantize(F.col("squares")) < threshold).pair_sums()
-    else:
-        sums = matrix.pair_sums()
-    return sums.select(*ENDS, quantize(F.col("dot")).alias("sim")).filter(F.col("sim") >= threshold)
+    dots = _dots_beside_blockbusters(matrix, threshold) if matrix.size.lopsided else matrix.pair_sums()
+    return dots.select(*ENDS, quantize(F.col("dot")).alias("sim")).filter(F.col("sim") >= threshold)
+
+
+def _dots_beside_blockbusters(unit_vectors: RatingMatrix, threshold: float) -> DataFrame:
+    """``src, dst, dot`` for at least the pairs that reach ``threshold``.
+
+    Unit vectors that share only their anchor reach it only if each does so in that one coordinate.
+    """
+    anchored = AnchoredMatrix.of(unit_vectors.cells, unit_vectors.size)
+    heavy = anchored.cells.filter(F.col("is_anchor") & (quantize(F.abs("total")) >= threshold))
+    left, right = (heavy.select(*CELL, "total").toDF(end, "item_id", f"{end}_total") for end in ENDS)
+    product = F.col("src_total") * F.col("dst_total")
+    met = tiled_join(left, right, ["item_id"], ENDS).filter(F.col("src") < F.col("dst"))
+    on_anchor = met.filter(quantize(product) >= threshold).select(*ENDS, product.alias("on_anchor"))
+    return anchored.pair_sums().join(on_anchor, list(ENDS), "full").withColumn("dot", F.coalesce("dot", "on_anchor"))
 
 
 def similarity_percentiles(edges: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -115,7 +115,7 @@ def test_a_saved_model_keeps_the_edges_that_a_blockbuster_implies(spark, tmp_pat
     request.getfixturevalue("tiny_tiles")
     Neighborhood("adjusted_cosine").fit(training).save(tmp_path)
     loaded = NeighborhoodModel.load(spark, tmp_path)
-    assert loaded.graph.leans is not None
+    assert loaded.graph.anchors is not None
     assert_rows(loaded.predict(cases), expected, tolerance=1e-10)
 
 

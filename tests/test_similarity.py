@@ -1,10 +1,12 @@
 import random
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tastebridge.operators.edges import top_k_edges
-from tastebridge.operators.similarity import co_rating_stats, similarities, top_k_neighbors
+from tastebridge.operators.similarity import co_rating_stats, similarities, top_k_neighbors, whole_vector_pairs
 from tastebridge.plans import sql
 from tastebridge.plans.similarity import approx_similarity_quantiles
 from tests.samples import DENSE, SPARSE, UNUSABLE, skewed_rows
@@ -65,6 +67,17 @@ def test_neighbors_do_not_depend_on_row_order_or_partitions(request):
     assert_rows(top_k_neighbors(frame(ratings[::-1]).repartition(5), "adjusted_cosine", k=3), expected, tolerance=0)
 
 
+def test_whole_vectors_may_be_close_through_a_blockbuster_alone(tiny_tiles):
+    rng = random.Random(13)
+    vectors = np.zeros((40, 30))
+    for vector in vectors:
+        vector[[0, *rng.sample(range(1, 30), 2)]] = rng.choices([-3, 1, 2, 5], k=3)
+    ratings = [(user, item, value) for (user, item), value in np.ndenumerate(vectors) if value]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = [(a, b, round(unit[a] @ unit[b], 9)) for a, b in combinations(range(40), 2)]
+    assert_rows(whole_vector_pairs(frame(ratings), 0.5), [pair for pair in cosines if pair[2] >= 0.5])
+
+
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_root):
     data_dir = data_root / "sf0.01"
     supported = run_sql(f"SELECT sim FROM {sql.PEARSON_GRAPH} WHERE src < dst AND overlap >= 2", data_dir)

@@ -68,6 +68,20 @@ def test_the_raters_of_a_blockbuster_are_not_paired(spark):
     assert_rows(graph.nearest(2).filter("src = 100"), [(100, 1, 1, 1), (100, 2, 1, 2)])
 
 
+def test_scores_need_no_pairs_beside_two_blockbusters(spark):
+    raters = 30_000
+    users = spark.range(raters).withColumnRenamed("id", "user_id")
+    first = users.selectExpr("user_id", "-1L AS item_id", "if(user_id % 2 = 0, 3D, 4D) AS rating")
+    second = users.selectExpr("user_id", "-2L AS item_id", "if(user_id % 2 = 0, 4D, 3D) AS rating")
+    matrix = Metric.COSINE.matrix(first.union(second))
+    graph = SimilarityGraph.for_scoring(matrix)
+    assert graph.pairs.isEmpty()
+
+    # User 0 has a similarity of 1 to the other even users, and of 24/25 to the odd ones.
+    even, odd = raters / 2 - 1, raters / 2 * 24 / 25
+    assert_rows(graph.scores(frame([(0, -1, 3)]), matrix), [(0, -1, (3 * even + 4 * odd) / (even + odd))], 1e-12)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_continue_across_slices(keys, many_partitions):
     rng = random.Random(0)
