@@ -1,9 +1,9 @@
 import pytest
 
 from tastebridge.cli import main
-from tastebridge.sources.tables import StoredTable
+from tastebridge.sources.tables import open_table
 from tests.samples import SOURCE, SPARSE, SPARSE_CASES, TARGET, TARGET_CASES, TARGET_PREDICTIONS
-from tests.support import EVENTS, assert_rows, event, hour, write_lines, write_parquet
+from tests.support import EVENTS, PRODUCT_RATINGS, assert_rows, event, hour, write_lines, write_parquet
 
 
 def run(*arguments) -> None:
@@ -20,21 +20,21 @@ def test_evaluate_with_another_layout(tmp_path, capsys):
 def test_cross_domain_with_id_ranges(spark, tmp_path):
     inputs = [write_lines(tmp_path / f"{at}.tsv", rows) for at, rows in enumerate([SOURCE, TARGET, TARGET_CASES])]
     run("cross-domain", *inputs, tmp_path / "out", "--source-ids", 0, 1000, "--target-ids", 1000, 9999)
-    assert_rows(StoredTable(spark, tmp_path / "out").read(), TARGET_PREDICTIONS)
+    assert_rows(open_table(spark, tmp_path / "out").read(), TARGET_PREDICTIONS)
 
 
 def test_load_train_and_score_feed_each_other(spark, tmp_path):
     run("load", tmp_path / "ratings", f"train={write_lines(tmp_path / 'train', SPARSE)}")
     run("train", tmp_path / "ratings", tmp_path / "model", "-k", 1)
     run("score", tmp_path / "model", write_parquet(tmp_path / "cases.parquet", SPARSE_CASES[:1]), tmp_path / "out")
-    assert_rows(StoredTable(spark, tmp_path / "out").read(), [(1, 13, 2, 2, False)])
+    assert_rows(open_table(spark, tmp_path / "out").read(), [(1, 13, 2, 2, False)])
 
 
 def test_quarantine_reports_each_input(spark, tmp_path, capsys):
     good, bad = write_lines(tmp_path / "good", SPARSE), write_lines(tmp_path / "bad", ["1\t2\t3", "1\t2"])
     run("quarantine", tmp_path / "out", f"good={good}", f"bad={bad}")
     assert capsys.readouterr().out == "bad: 1 valid lines, 1 rejected\ngood: 13 valid lines, 0 rejected\n"
-    assert_rows(StoredTable(spark, tmp_path / "out").read(), [("bad", "1\t2", "short")])
+    assert_rows(open_table(spark, tmp_path / "out").read(), [("bad", "1\t2", "short")])
 
 
 def test_upsert_and_export(spark, tmp_path):
@@ -50,6 +50,53 @@ def test_a_published_result_is_plain_parquet(spark, tmp_path, capsys):
     assert_rows(lists.select("user_id", "item_id"), [(1, 13), (2, 14), (3, 12), (4, 10), (5, 11)])
 
 
+def test_neighbors_feed_the_expansion(spark, tmp_path):
+    run("neighbors", write_parquet(tmp_path / "ratings.parquet", SPARSE), tmp_path / "edges", "-k", 2)
+    run("expand", tmp_path / "edges", tmp_path / "expanded")
+    raised = open_table(spark, tmp_path / "expanded").read().filter("src = 1 AND dst = 3")
+    assert_rows(raised, [(1, 3, 0.577350 * -0.739600)])
+
+
+def test_refresh_graph_builds_and_then_updates(spark, tmp_path):
+    new = [(4, 13, 5)]
+    run("refresh-graph", tmp_path / "graph", write_parquet(tmp_path / "old.parquet", SPARSE))
+    everything = write_parquet(tmp_path / "all.parquet", SPARSE + new)
+    run("refresh-graph", tmp_path / "graph", everything, "--changed", write_parquet(tmp_path / "new.parquet", new))
+    assert_rows(open_table(spark, tmp_path / "graph").read().filter("src = 4").select("dst"), [(1,), (2,), (3,)])
+
+
+def test_split_files_can_be_streamed_in(spark, tmp_path, capsys):
+    log = write_parquet(tmp_path / "log.parquet", [event(item, 1, item, item, at=item) for item in range(1, 6)], EVENTS)
+    run("split", log, tmp_path / "split")
+    paths = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    run("stream-files", paths["train"], tmp_path / "job")
+    assert_rows(open_table(spark, tmp_path / "job" / "user_means").read(), [(1, 4, 10, 2.5)])
+
+
+def test_streams_of_events(spark, tmp_path):
+    events, training = tmp_path / "events", write_parquet(tmp_path / "training.parquet", SPARSE)
+    events.mkdir()
+    write_parquet(events / "first.parquet", [event(7, 1, 13, 2, at=0)], EVENTS)
+    run("train", training, tmp_path / "model")
+    run("stream-events", "item-means", events, tmp_path / "means")
+    run("stream-predictions", tmp_path / "model", events, tmp_path / "log")
+    run("stream-errors", training, events, tmp_path / "report")
+    assert_rows(open_table(spark, tmp_path / "means" / "item_means").read(), [(13, 1, 2, 2)])
+    assert_rows(open_table(spark, tmp_path / "log" / "predictions").read(), [(7, 1, 13, 3, 2, False)])
+    errors = open_table(spark, tmp_path / "report" / "daily_errors").read()
+    assert_rows(errors.select("user_mae", "item_mae"), [(2, 0.5)])
+
+
+def test_stream_profile(spark, tmp_path):
+    matches = write_parquet(tmp_path / "matches.parquet", [(1, 1001)], "source_id BIGINT, target_id BIGINT")
+    for name, rows in {"source": [(1, 10, 5), (1, 11, 4)], "target": [(1001, 10, 2)]}.items():
+        (tmp_path / name).mkdir()
+        write_parquet(tmp_path / name / "first.parquet", rows, PRODUCT_RATINGS)
+    run("stream-profile", matches, tmp_path / "source", tmp_path / "target", tmp_path / "job")
+    profile = open_table(spark, tmp_path / "job" / "target_profile").read()
+    assert_rows(profile, [(1001, 10, 2, False), (1001, 11, 4, True)])
+
+
 def test_query_shows_its_first_rows(data_root, capsys):
     run("query", "user_means", data_root / "sf0.001")
     assert "user_id" in capsys.readouterr().out
