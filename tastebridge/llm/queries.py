@@ -6,24 +6,83 @@ and ``labels`` (doc_id, quality, toxic), each as a ``<name>.parquet`` file or fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import base64
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebridge.llm import mixing, quality, simhash
+from tastebridge.llm import (
+    decontamination,
+    html_extraction,
+    licenses,
+    lm_scoring,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    url_filter,
+)
+from tastebridge.llm.pii_patterns import BASE_KINDS
+from tastebridge.llm.url_filter import ALLOW, BLOCK, Rule
+from tastebridge.llm.warc_reader import read_warc
+from tastebridge.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from tastebridge.operators.joins import split_join
+from tastebridge.sources.scratch import materialize, scratch_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+# Words that give away gambling, drug, adult, advertising and spam hosts.
+UNWANTED_HOST_TERMS = ("casino", "bets", "poker", "pills", "pharma", "adult", "porn", "xxx", "ads", "spam", "warez")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a document repeats a benchmark item, a few substituted words allowed."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_overlaps(docs, benchmark)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of what the patterns found."""
+
+    def joined(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+    return pii.find_personal_data(docs, pii.bootstrap_detector(docs)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good and not toxic; lower scores are closer."""
+    target = read_corpus_table(spark, data_dir, "labels").filter((F.col("quality") == 1) & (F.col("toxic") == 0))
+    return lm_scoring.cross_entropy_difference(read_corpus_table(spark, data_dir, "documents"), target)
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is kept given its own rule failures and those of its source."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -31,8 +90,74 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed", "host_rate", "host_blocked")
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    extracted = html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL: by ``URL_RULES``, or else by trees that learned from telltale host names."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = url_filter.fit_url_model(url_filter.label_by_terms(pages, UNWANTED_HOST_TERMS))
+    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources, in name order, weigh 5, 2 and 1 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names (``base_labels``) or names and spells out (``labels``).
+
+    ``score`` is the share of literal wording in the best template match, and 0 without one.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.literal_share"), F.lit(0.0)).alias("score"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and report on what is read back. A revisit gets size and digest from the record it names."""
+
+    @F.arrow_udf("string")
+    def base32(digests: pa.Array) -> pa.Array:
+        return pa.array([base64.b32encode(digest).decode() for digest in digests.to_pylist()], pa.string())
+
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archives = scratch_folder(spark, "archives")
+    write_warc(pages, archives.path)
+    field = F.col("fields").getItem
+    summaries = read_warc(spark, archives.path).select(
+        field(PAGE_ID_FIELD.lower()).cast(pages.schema["page_id"].dataType).alias("page_id"),
+        "record_type",
+        F.coalesce(field("warc-refers-to"), field("warc-record-id")).alias("stored_in"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.unhex(F.sha1("payload")).alias("sha1"),
+    )
+    records = materialize(summaries)
+    archives.remove()
+
+    is_revisit = F.col("record_type") == "revisit"
+    responses = records.filter(~is_revisit).drop("record_type").withColumnRenamed("page_id", "original").distinct()
+    return split_join(records.select("page_id", "record_type", "stored_in"), responses, ["stored_in"]).select(
+        "page_id",
+        "payload_bytes",
+        base32("sha1").alias("payload_digest"),
+        "record_type",
+        F.when(is_revisit, F.col("original")).alias("refers_to"),
+    )

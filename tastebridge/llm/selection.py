@@ -1,4 +1,4 @@
-"""Carrying decisions made on a narrow table back to the documents themselves.
+"""Choosing rows: samples to train on, and decisions made on a narrow table carried back to the documents.
 
 Documents are matched by their id together with a hash of their content. A null id, or one that two different
 documents share, therefore never makes one document answer for another.
@@ -44,3 +44,13 @@ class DocumentKey:
             return docs
         repeats = docs.join(repeated, self.of(docs) == repeated["doc_id"], "left_semi")
         return self.drop(docs, repeated).union(repeats.dropDuplicates(["doc_id", *self.content]))
+
+
+def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows to fit a model on: those with the smallest hashes, so the same ones in every run.
+
+    A filter on the hash comes first, so that the rows ranked do not grow with the number of partitions.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.filter(draw < share * 2.0**63).orderBy(draw).limit(max_rows)
