@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +32,22 @@ def quantize(value: Column, decimals: int = 9) -> Column:
     return F.rint(value * scale * _JUST_ABOVE_ONE) / scale + 0.0
 
 
+def quantize_array(values: np.ndarray) -> np.ndarray:
+    """:func:`quantize` inside a task, to the last bit."""
+    return np.rint(values * 1e9 * _JUST_ABOVE_ONE) / 1e9 + 0.0
+
+
+def leading_columns(scores: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``counts`` largest scores above minus infinity, ties to the first column."""
+    width = scores.shape[1]
+    counts = np.minimum(counts, width)
+    arranged = np.sort(scores, axis=1) if counts.ndim else np.partition(scores, width - counts, axis=1)
+    lowest = np.maximum(arranged[np.arange(len(scores)), width - counts], -np.finfo(float).max)[:, None]
+    above, level = scores > lowest, scores == lowest
+    open_places = counts - above.sum(axis=1)
+    return np.nonzero(above | level & (level.cumsum(axis=1, dtype=np.int32) <= open_places[:, None]))
+
+
 def deviation(value: Column, expected: Column) -> Column:
     """``value - expected``, or exactly 0 where the two differ by floating-point noise alone.
 

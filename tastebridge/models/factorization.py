@@ -1,23 +1,25 @@
-"""Latent vectors for users and items with ids of any type, learned by MLlib's alternating least squares."""
+"""Latent vectors for users and items with ids of any type, learned by alternating least squares."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastebridge.functions.numeric import dot_product
+from tastebridge.functions.vectors import as_matrix, as_vectors, vector_sum
 from tastebridge.operators.joins import split_join
-from tastebridge.operators.ranking import running_totals
 from tastebridge.operators.ratings import CELL
 from tastebridge.session import concurrently, tile_rows
-from tastebridge.sources.scratch import materialize, shared_folder
+from tastebridge.sources.scratch import materialize, release
 
-_MAX_CELLS_PER_BLOCK = 5_000_000
-_MIN_CELLS_PER_BLOCK = 25_000
+_CELLS_PER_BLOCK = 20_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,30 @@ class Vectors:
         return joined.select(*rows.columns, affinity.alias("affinity"))
 
 
+@dataclass(frozen=True)
+class _Side:
+    """The cells as ``id, other, value``, dealt into blocks by ``id``. A crowded id ``is_split`` over several."""
+
+    cells: DataFrame
+    has_split_ids: bool
+
+    @classmethod
+    def of(cls, cells: DataFrame, axis: str, other: str) -> _Side:
+        cells = cells.select(F.col(axis).alias("id"), F.col(other).alias("other"), "value")
+        shards = cells.groupBy("id").agg(F.ceil(F.count("*") / tile_rows(cells.sparkSession)).alias("shards"))
+        crowded = materialize(shards.filter(F.col("shards") > 1))
+        shard = F.pmod(F.xxhash64("other"), "shards")
+        block = F.pmod(F.xxhash64("id", shard), F.lit(cells.count() // _CELLS_PER_BLOCK + 1))
+        dealt = split_join(cells, crowded, ["id"], "left").withColumns({"block": block, "is_split": shard.isNotNull()})
+        return cls(materialize(dealt.drop("shards")), not crowded.isEmpty())
+
+
 @dataclass(frozen=True)
 class Factorization:
-    """Settings of the solver. ``implicit`` reads values as confidence that a cell is 1 and takes all others as 0."""
+    """Settings of the solver. ``implicit`` reads values as confidence that a cell is 1 and takes all others as 0.
+
+    Each id's penalty is ``regularization`` times its number of cells (Zhou et al., AAIM 2008).
+    """
 
     rank: int = 16
     iterations: int = 8
@@ -44,63 +67,92 @@ class Factorization:
     implicit: bool = False
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.regularization) <= 0:
+            raise ValueError("rank, iterations and regularization must be positive")
+
     def fit(self, cells: DataFrame) -> Vectors:
         """Factorise distinct ``user_id, item_id, value`` cells.
 
-        The solver wants 32-bit ids and keeps all cells of an id in one task. So ids are numbered first, and
-        one with very many cells is dealt out to several numbers whose vectors are pooled afterwards.
+        Every vector solves the normal equations of all its id's cells. Those of a crowded id are summed in many
+        tasks and solved once, so how the work is split does not change the result.
         """
-        spark = cells.sparkSession
         cells = materialize(cells)
-        size = cells.count()
-        if not size:
-            nothing = F.array().cast("array<double>")
-            users, items = (cells.select(axis, nothing.alias(_vector_name(axis))) for axis in CELL)
-            return Vectors(users, items)
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-        numbers = dict(zip(CELL, concurrently(spark, lambda axis: _number_ids(cells, axis), CELL)))
-        numbered = cells
-        for axis in CELL:
-            # Hashing both ids deals each id's cells out differently, which keeps all shards in one latent space.
-            number = (F.col("first") + F.pmod(F.xxhash64(*CELL), F.col("shards"))).cast("int")
-            numbered = split_join(numbered, numbers[axis], [axis]).withColumn(f"{axis}_number", number)
-            numbered = numbered.drop("first", "shards")
-        fitted = self._solver(size, spark.sparkContext.defaultParallelism).fit(materialize(numbered.drop(*CELL)))
-        factors = {"user_id": fitted.userFactors, "item_id": fitted.itemFactors}
-        users, items = concurrently(spark, lambda axis: self._pool(numbers[axis], factors[axis], axis), CELL)
-        return Vectors(users, items)
-
-    def _solver(self, size: int, cores: int) -> ALS:
-        blocks = max(math.ceil(size / _MAX_CELLS_PER_BLOCK), min(cores, math.ceil(size / _MIN_CELLS_PER_BLOCK)))
-        return ALS(
-            userCol="user_id_number",
-            itemCol="item_id_number",
-            ratingCol="value",
-            rank=self.rank,
-            maxIter=self.iterations,
-            regParam=self.regularization,
-            implicitPrefs=self.implicit,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-            seed=self.seed,
-        )
-
-    def _pool(self, numbers: DataFrame, factors: DataFrame, axis: str) -> DataFrame:
-        # Explicit shards each estimate the whole vector; implicit ones take the others' cells for 0, so they add up.
-        pool = F.sum if self.implicit else F.avg
-        vector = F.array(*(pool(F.col("features")[index]) for index in range(self.rank)))
-        shards = numbers.select(axis, F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)).alias("id"))
-        return materialize(shards.join(factors, "id").groupBy(axis).agg(vector.alias(_vector_name(axis))))
-
-
-def _number_ids(cells: DataFrame, axis: str) -> DataFrame:
-    """Give each id ``shards`` consecutive numbers, starting at ``first``."""
-    shards = cells.groupBy(axis).agg(F.ceil(F.count("*") / tile_rows(cells.sparkSession) ** 2).alias("shards"))
-    return materialize(running_totals(shards, [], [axis], {"first": F.col("shards")}))
-
-
-def _vector_name(axis: str) -> str:
-    return axis.replace("_id", "_vector")
+        by_user, by_item = concurrently(cells.sparkSession, lambda axes: _Side.of(cells, *axes), [CELL, CELL[::-1]])
+        scale = math.sqrt(3 / self.rank) / 2**63
+        start = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(index), "id") * scale for index in range(self.rank)))
+        users = items = materialize(by_user.cells.select("id").distinct().withColumn("vector", start))
+        for _ in range(self.iterations):
+            spent = users, items
+            items = materialize(self._best_response(by_item, users))
+            users = materialize(self._best_response(by_user, items))
+            for vectors in spent:
+                release(vectors)
+        return Vectors(users.toDF("user_id", "user_vector"), items.toDF("item_id", "item_vector"))
+
+    def _best_response(self, side: _Side, fixed: DataFrame) -> DataFrame:
+        """``id, vector``: the least-squares vectors of one side, given those of the other."""
+        solver = _LeastSquares(self.rank, self.regularization, _gram(fixed, self.rank) if self.implicit else None)
+
+        def solve_block(block: pa.Table) -> pa.Table:
+            return solver.solve_block(block)
+
+        @F.arrow_udf("array<double>")
+        def solve_sums(sums: pa.Array) -> pa.Array:
+            return as_vectors(solver.solve(as_matrix(sums)))
+
+        schema = StructType([side.cells.schema["id"], *StructType.fromDDL("is_split boolean, vector array<double>")])
+        met = split_join(side.cells, fixed.toDF("other", "vector"), ["other"]).drop("other")
+        results = met.groupBy("block").applyInArrow(solve_block, schema)
+        if not side.has_split_ids:
+            return results.drop("is_split")
+        results = materialize(results)
+        pooled = results.filter("is_split").groupBy("id").agg(vector_sum(F.col("vector")).alias("sums"))
+        return results.filter("NOT is_split").drop("is_split").union(pooled.select("id", solve_sums("sums")))
+
+
+@dataclass(frozen=True)
+class _LeastSquares:
+    """The arithmetic inside tasks. For implicit feedback, ``unrated`` is the matrix that all cells add as zeros."""
+
+    rank: int
+    regularization: float
+    unrated: np.ndarray | None
+
+    def solve_block(self, cells: pa.Table) -> pa.Table:
+        """``id, is_split, vector``; for a split id, ``vector`` holds this block's share of its sums."""
+        ids, sums = self._normal_equations(cells.sort_by("id"))
+        whole = ~ids["is_split"].to_numpy()
+        solved = ids.filter(whole).append_column("vector", as_vectors(self.solve(sums[whole])))
+        return pa.concat_tables([solved, ids.filter(~whole).append_column("vector", as_vectors(sums[~whole]))])
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        matrices, sides, counts = np.split(sums, [self.rank**2, -1], axis=1)
+        penalties = self.regularization * counts[:, :, None] * np.eye(self.rank)
+        systems = matrices.reshape(-1, self.rank, self.rank) + penalties + (0 if self.unrated is None else self.unrated)
+        return np.linalg.solve(systems, sides[:, :, None])[:, :, 0]
+
+    def _normal_equations(self, cells: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """The ids of sorted cells, and for each in one row: its matrix, its right-hand side and its cell count."""
+        starts = np.flatnonzero(np.diff(cells["id"].combine_chunks().dictionary_encode().indices, prepend=-1))
+        counts = np.diff(starts, append=len(cells))
+        vectors, values = as_matrix(cells["vector"]), cells["value"].to_numpy()[:, None]
+        weighted, targets = (vectors, values) if self.unrated is None else (vectors * values, values + 1)
+        matrices = [weighted[start : start + n].T @ vectors[start : start + n] for start, n in zip(starts, counts)]
+        sums = [np.reshape(matrices, (len(starts), -1)), np.add.reduceat(vectors * targets, starts), counts[:, None]]
+        return cells.select(["id", "is_split"]).take(starts), np.hstack(sums)
+
+
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of all vectors' outer products."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["vector"])
+            yield pa.record_batch({"place": np.arange(rank * rank), "product": (matrix.T @ matrix).ravel()})
+
+    gram = np.zeros(rank * rank)
+    parts = vectors.select("vector").mapInArrow(multiply, "place long, product double")
+    for place, total in parts.groupBy("place").agg(F.sum("product")).collect():
+        gram[place] = total
+    return gram.reshape(rank, rank)

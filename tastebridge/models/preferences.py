@@ -5,28 +5,24 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastebridge.functions.numeric import clamp, quantize
+from tastebridge.functions.numeric import clamp
+from tastebridge.models.clustering import k_means
 from tastebridge.models.factorization import Factorization, Vectors
-from tastebridge.operators.edges import both_directions, top_k_edges
+from tastebridge.models.retrieval import best_items
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.matrix import RatingMatrix
-from tastebridge.operators.ranking import top_n
-from tastebridge.operators.ratings import CELL, swap_roles
-from tastebridge.operators.recommend import best_unrated, most_rated
+from tastebridge.operators.ratings import CELL
 from tastebridge.sources.scratch import materialize
 
 IMPLICIT_FEEDBACK = Factorization(rank=32, iterations=5, regularization=0.05, implicit=True)
 
 _CONFIDENCE_PER_STAR = 8.0
-# K-means sends its centres to every task.
-_MAX_CLUSTERS = 1024
 
 
 @dataclass(frozen=True)
@@ -41,26 +37,9 @@ class PreferenceModel:
         matrix = RatingMatrix.of(ratings)
         return cls(matrix, solver.fit(matrix.cells.select(*CELL, _confidence().alias("value"))))
 
-    def recommend(self, n: int = 10, popular: DataFrame | None = None) -> DataFrame:
-        """``user_id, item_id, score, rank``: ``n`` unrated items for every user, fewer only if fewer exist.
-
-        Scoring every item for every user would be a cross join. The vectors instead rank a shortlist: the items
-        most often rated together with the user's own, and the ``popular`` list (``recommend.most_rated``).
-        """
-        cells = self.matrix.cells
-        if popular is None:
-            popular = most_rated(cells.withColumnRenamed("total", "rating"), n)
-        shortlist = self._companions(2 * n).select(*CELL).union(popular.select(*CELL)).distinct()
-        scored = self.vectors.with_affinity(shortlist).select(*CELL, quantize(F.col("affinity")).alias("score"))
-        return top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
-
-    def _companions(self, count: int) -> DataFrame:
-        cells = self.matrix.cells
-        together = RatingMatrix(swap_roles(cells)).overlapping_pair_sums(2).select("src", "dst", "overlap")
-        lists = top_k_edges(both_directions(together), count, weight="overlap")
-        reached = split_join(cells.selectExpr("user_id", "item_id AS src"), lists, ["src"])
-        scores = reached.groupBy("user_id", F.col("dst").alias("item_id")).agg(F.sum("overlap").alias("score"))
-        return best_unrated(scores, cells, count)
+    def recommend(self, n: int = 10) -> DataFrame:
+        """``user_id, item_id, score, rank``: every user's ``n`` best unrated items, fewer only if fewer exist."""
+        return best_items(self.vectors, self.matrix.cells, n)
 
     def cluster_users(self, clusters: int | None = None, seed: int = 0) -> DataFrame:
         """``user_id, cluster, members``: k-means groups of the users' taste directions, and the size of each.
@@ -72,12 +51,8 @@ class PreferenceModel:
         tastes = picks.agg(Summarizer.mean(array_to_vector(F.col("item_vector")), _confidence()).alias("taste"))
         points = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes).drop("taste"))
         users = points.count()
-        clusters = min(clusters or math.isqrt(users // 2), users, _MAX_CLUSTERS)
-        if clusters < 2:
-            assigned = points.withColumn("label", F.lit(0))
-        else:
-            assigned = KMeans(k=clusters, seed=seed, maxIter=15, predictionCol="label").fit(points).transform(points)
-        assigned = materialize(assigned.select("user_id", "label"))
+        labelled = k_means(points, min(clusters or math.isqrt(users // 2), users), seed)
+        assigned = materialize(labelled.select("user_id", "label"))
         groups = assigned.groupBy("label").agg(F.min("user_id").alias("cluster"), F.count("*").alias("members"))
         return split_join(assigned, groups, ["label"]).drop("label")
 

@@ -5,16 +5,22 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tastebridge.models.blend import blend_report, least_squares
-from tastebridge.models.factorization import Factorization
+from tastebridge.models.clustering import k_means
+from tastebridge.models.factorization import Factorization, Vectors
 from tastebridge.models.factors import FactorModel
 from tastebridge.models.interpolation import InterpolationModel
 from tastebridge.models.preferences import PreferenceModel
+from tastebridge.models.retrieval import best_items
 from tastebridge.operators.evaluation import mae
+from tastebridge.operators.ratings import CELL
 from tastebridge.plans import learned, sql
 from tastebridge.plans.predictions import PREDICT_ITEM_MEAN_SQL, PREDICT_USER_MEAN_SQL
 from tastebridge.plans.recommendations import RECOMMEND_MOST_RATED_SQL, factor_recommendations
+from tastebridge.sources.dataset import read_table
 from tests.samples import SPARSE, SPARSE_CASES, UNUSABLE, skewed_rows
 from tests.support import assert_rows, frame, rows_of, run_sql, write_dataset
 
@@ -54,11 +60,66 @@ def test_an_untrained_factor_model_still_scores_every_case():
 def test_the_shards_of_an_id_converge_on_one_good_vector(tiny_tiles):
     cells = [(f"u{user}", item, (1 + user % 3) * (item - 1.5) / 2) for user in range(45) for item in range(4)]
     table = frame(cells, "user_id STRING, item_id BIGINT, value DOUBLE")
-    vectors = Factorization(rank=2, iterations=40, regularization=0.01).fit(table)
+    vectors = Factorization(rank=2, regularization=0.01).fit(table)
     assert vectors.items.count() == 4
     assert mae(vectors.with_affinity(table).selectExpr("affinity AS prediction", "value AS actual")).first().mae < 0.1
 
 
+def test_factor_predictions_do_not_depend_on_how_ids_are_split(request):
+    rng = random.Random(14)
+    training, cases = (frame(skewed_rows(rng, size, range(40), range(25))) for size in (300, 60))
+    whole = rows_of(FactorModel.fit(training).predict(cases))
+    request.getfixturevalue("tiny_tiles")
+    assert_rows(FactorModel.fit(training).predict(cases), whole, tolerance=1e-9)
+
+
+def test_implicit_vectors_solve_their_weighted_least_squares(tiny_tiles):
+    rng = np.random.default_rng(0)
+    confidence = rng.integers(1, 9, (12, 7)) * (rng.random((12, 7)) < 0.7)
+    cells = frame([(*cell, value) for cell, value in np.ndenumerate(confidence) if value]).toDF(*CELL, "value")
+    vectors = Factorization(rank=3, iterations=2, regularization=0.1, implicit=True).fit(cells)
+    users, items = (np.array([vector for _, vector in rows_of(side)]) for side in (vectors.users, vectors.items))
+    for vector, row in zip(users, confidence, strict=True):
+        system = items.T * (1 + row) @ items + 0.1 * np.count_nonzero(row) * np.eye(3)
+        assert vector == pytest.approx(np.linalg.solve(system, items.T @ ((1 + row) * (row > 0))))
+
+
+def top_by_brute_force(vectors: Vectors, rated: set, n: int) -> list[tuple]:
+    items, item_vectors = zip(*rows_of(vectors.items))
+    lists = []
+    for user, vector in rows_of(vectors.users):
+        scored = sorted(zip(-np.round(np.array(item_vectors) @ vector, 9), items))
+        unrated = ((item, -float(score)) for score, item in scored if (user, item) not in rated)
+        lists += [(user, *entry, rank) for rank, entry in zip(range(1, n + 1), unrated)]
+    return lists
+
+
+def test_the_ball_tree_finds_the_exact_lists_through_several_levels(tiny_tiles):
+    rng = np.random.default_rng(1)
+    items = [*rng.normal(size=(150, 3)).tolist(), *[[1.0, 2.0, 1.0]] * 20]
+    users = [[0.0] * 3, *rng.normal(size=(40, 3)).tolist()]
+    rated = {(user, item) for user in range(1, 41) for item in range(170) if rng.random() < (user / 40) ** 4}
+    sides = {"user": users, "item": items}
+    vectors = Vectors(*(frame(enumerate(sides[s]), f"{s}_id BIGINT, {s}_vector ARRAY<DOUBLE>") for s in sides))
+    found = best_items(vectors, frame(rated, "user_id BIGINT, item_id BIGINT"), n=5, fan_out=12)
+    assert_rows(found, top_by_brute_force(vectors, rated, 5))
+
+
+def test_factor_lists_are_the_exact_top_ten_and_owe_their_hits_to_the_vectors(spark, data_dir):
+    rated = set(rows_of(run_sql(f"SELECT user_id, item_id FROM {sql.TRAINING}", data_dir)))
+    liked = set(rows_of(run_sql(f"SELECT user_id, item_id FROM {sql.HELD_OUT} WHERE rating >= 4", data_dir)))
+    model = PreferenceModel.fit(read_table(spark, data_dir, "train_ratings"))
+    lists = rows_of(model.recommend(10))
+    assert_rows(lists, top_by_brute_force(model.vectors, rated, 10))
+
+    noise = F.expr("transform(item_vector, (_, place) -> hash(item_id, place) / 2147483648D)")
+    random_items = model.vectors.items.withColumn("item_vector", noise)
+    untrained = PreferenceModel(model.matrix, Vectors(model.vectors.users, random_items))
+    rivals = (lists, run_sql(RECOMMEND_MOST_RATED_SQL, data_dir), untrained.recommend(10))
+    learned_hits, popular_hits, random_hits = (len(liked & {row[:2] for row in rows_of(each)}) for each in rivals)
+    assert learned_hits > popular_hits > random_hits
+
+
 def test_learned_weights_solve_each_items_ridge_regression():
     model = InterpolationModel.fit(frame(skewed_rows(random.Random(9), 250, range(30), range(12))), k=3, ridge=2.0)
     deviations = defaultdict(dict)
@@ -118,3 +179,9 @@ def test_clusters_recover_planted_tastes(spark, tmp_path):
     ratings = [(user, 100 * (user % 3) + item, 5) for user in range(24) for item in rng.sample(range(8), 7)]
     clusters = learned.taste_clusters(spark, write_dataset(tmp_path, {"train_ratings": ratings + UNUSABLE}))
     assert_rows(clusters, [(user, user % 3, 8) for user in range(24)])
+
+
+def test_more_clusters_than_one_fit_can_hold_are_all_delivered(spark):
+    points = spark.range(3000).withColumn("features", array_to_vector(F.array(F.sin("id"), F.cos(F.col("id") ** 2))))
+    labels = k_means(points, 1100, iterations=2).select("label").collect()
+    assert len(labels) == 3000 and {row.label for row in labels} == set(range(1100))
