@@ -22,8 +22,8 @@ def audit_ratings(ratings: DataFrame, ids: Sequence[str] = CELL) -> DataFrame:
     """One row that counts a table's unusable rows, off-scale ratings and repeated keys, and sizes its self-join.
 
     ``ids`` are the compared column and the one it is compared over. ``largest_group`` is the most usable rows
-    under one value of the latter, and ``row_pairs`` the ordered pairs of rows that share one; it stops at the
-    largest bigint. The table is read once and rolled up by cell, by group and overall.
+    under one value of the latter, and ``row_pairs`` the ordered pairs of rows that share one; the query fails if
+    they exceed a bigint. The table is read once and rolled up by cell, by group and overall.
     """
     rating = F.when(has_ids(ids) & is_finite(F.col("rating")), F.col("rating"))
     cells = ratings.groupBy(*ids).agg(
@@ -38,10 +38,11 @@ def audit_ratings(ratings: DataFrame, ids: Sequence[str] = CELL) -> DataFrame:
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in cells.columns if name not in (*ids, "n")]
     groups = cells.groupBy(ids[1]).agg(*counts, F.sum("n").alias("n"))
     row_pairs = F.zeroifnull(F.sum(F.col("n").cast("decimal(19, 0)") * (F.col("n") - 1)))
+    overflow = F.raise_error(F.concat(F.lit("row_pairs does not fit a bigint: "), row_pairs.cast("string")))
     return groups.agg(
         *counts,
         F.zeroifnull(F.max("n")).alias("largest_group"),
-        F.least(row_pairs, F.lit(_LARGEST_BIGINT)).cast("bigint").alias("row_pairs"),
+        F.when(row_pairs > _LARGEST_BIGINT, overflow).otherwise(row_pairs).cast("bigint").alias("row_pairs"),
     )
 
 
@@ -53,8 +54,8 @@ def audit_holdout(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """
     cases = usable(held_out).groupBy(*CELL).agg(F.count("*").alias("cases"))
     # With every rating set to 1, a case has a score exactly if it has a neighbour.
-    matrix = RatingMatrix.of(usable(training).withColumn("rating", F.lit(1.0)))
-    marked = cases.join(SimilarityGraph.of(matrix).scores(cases, matrix), list(CELL), "left")
+    matrix = RatingMatrix.of(usable(training).select(*CELL).distinct().withColumn("rating", F.lit(1.0)))
+    marked = cases.join(SimilarityGraph.for_scoring(matrix).scores(cases, matrix), list(CELL), "left")
     for mark, keys in (("in_training", CELL), ("known_user", ["user_id"]), ("known_item", ["item_id"])):
         marked = split_join(marked, matrix.cells.select(*keys, F.lit(True).alias(mark)).distinct(), keys, "left")
     new_user, new_item = F.col("known_user").isNull(), F.col("known_item").isNull()

@@ -1,7 +1,9 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 
+from tastebridge.operators import audits
 from tastebridge.operators.audits import audit_holdout, audit_ratings
 from tastebridge.operators.profiles import from_profiles, invert_profiles, to_profile_pages, to_profiles
 from tastebridge.operators.ratings import center, mean_ratings, swap_roles
@@ -65,6 +67,12 @@ def test_rating_audit_counts_each_kind_of_dirt():
     }
 
 
+def test_rating_audit_fails_rather_than_misreport_its_pairs(monkeypatch):
+    monkeypatch.setattr(audits, "_LARGEST_BIGINT", 11)
+    with pytest.raises(PySparkException, match="row_pairs does not fit a bigint: 12"):
+        audit_ratings(frame([(user, 1, 3) for user in range(4)])).collect()
+
+
 def test_holdout_audit_tells_all_statuses_apart():
     statuses = {
         (1, 10): "leaked",
