@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.operators.edges import ENDS, both_directions
-from tastebridge.operators.events import deciding_events, is_withdrawal
-from tastebridge.operators.ranking import first_per_key
+from tastebridge.operators.events import deciding_events, is_withdrawal, latest_ratings
 from tastebridge.operators.ratings import CELL, usable
 from tastebridge.operators.similarity import Metric, similarities, with_similarity
 from tastebridge.sources.scratch import materialize
@@ -28,7 +27,7 @@ class RatingStore:
 
     def seed(self, ratings: DataFrame) -> None:
         """Store each cell's usable rating with the latest ``rated_at``, ties to the largest."""
-        latest = first_per_key(usable(ratings), CELL, [F.desc("rated_at"), F.desc("rating")])
+        latest = latest_ratings(ratings)
         self.table.merge(latest.selectExpr(*CELL, "rating", "bigint(NULL) AS event_id", "rated_at AS updated_at"))
 
     def merge(self, events: DataFrame) -> None:
@@ -58,7 +57,7 @@ class PearsonGraphStore:
         """
         users = materialize(changed.select("user_id").distinct())
         pair = [F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")]
-        new = with_similarity(Metric.PEARSON.matrix(ratings).pair_sums_of(users))
+        new = with_similarity(Metric.PEARSON.matrix(ratings).pair_sums(users))
         old = self.table.read(matching=users.toDF("src")).groupBy(*pair).agg(F.max("sim").alias("old_sim"))
         compared = old.join(new.select(*pair, F.col("sim").alias("new_sim")), list(ENDS), "full")
         affected = both_directions(materialize(compared))

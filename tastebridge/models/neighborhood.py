@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from tastebridge.functions.numeric import quantize, whole_stars
 from tastebridge.operators.edges import ENDS, both_directions, check_neighbor_count, clean_edges
 from tastebridge.operators.expansion import expand
 from tastebridge.operators.joins import split_join
-from tastebridge.operators.matrix import RatingMatrix
+from tastebridge.operators.matrix import RatingMatrix, anchor_slots
 from tastebridge.operators.profiles import from_profiles
 from tastebridge.operators.ratings import CELL, mean_ratings, swap_roles
 from tastebridge.operators.scoring import as_cases, tally, vote, weighted_scores
-from tastebridge.operators.similarity import Metric, SimilarityGraph, similar_pairs
+from tastebridge.operators.similarity import Metric, SimilarityGraph, anchors_for_ranking, similar_pairs
+from tastebridge.sources.lookup import pruned_to, sorted_copy
 from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import StoredBundle
 
@@ -63,9 +65,9 @@ class Neighborhood:
         if only_for is not None and (self.k or self.expansions):
             raise ValueError("a pruned or expanded graph depends on all users; it cannot be fitted in part")
         means, matrix = self._summarize(ratings)
-        if only_for is not None:
-            matrix = matrix.around(self.orient(only_for))
-        return NeighborhoodModel(self, means, matrix, self._graph(matrix))
+        if only_for is None:
+            return NeighborhoodModel(self, means, matrix, self._graph(matrix))
+        return NeighborhoodModel(self, means, matrix, SimilarityGraph.for_scoring(matrix, users=self.orient(only_for)))
 
     def fit_along(self, ratings: DataFrame, edges: DataFrame) -> NeighborhoodModel:
         """Like :meth:`fit`, taking the similarities from a supplied graph just as it is."""
@@ -114,30 +116,44 @@ class NeighborhoodModel:
         return self._finish(cases, scores).fillna({"neighbors": 0})
 
     def rankable_graph(self) -> SimilarityGraph:
-        """The complete graph of the training ratings in the form that can be ranked, built anew if need be."""
-        is_at_hand = isinstance(self.graph, SimilarityGraph) and self.graph.can_rank
-        return self.graph if is_at_hand else SimilarityGraph.of(self.matrix)
+        """The complete graph of the training ratings in the form that is best to rank, built anew if need be."""
+        if not isinstance(self.graph, SimilarityGraph):
+            return SimilarityGraph.of(self.matrix)
+        if self.graph.anchors is None:
+            return self.graph
+        wanted = min(anchors_for_ranking(self.matrix), self.matrix.size.crowded_keys)
+        is_at_hand = len(anchor_slots(self.graph.anchors)) == wanted
+        return self.graph.stored() if is_at_hand else SimilarityGraph.of(self.matrix)
 
     def narrowed_to(self, cases: DataFrame) -> NeighborhoodModel:
-        """The part of a saved model needed to predict a small batch, so that the rest is scanned but not shuffled.
+        """The part of the model needed to predict a small batch, fetched from copies that are sorted by key.
 
-        Gives the whole model if the cases are too many to broadcast, or would need much of it anyway.
+        The rest is never shuffled, and for a few hundred cases not even read. Gives the whole model if the cases are
+        too many to broadcast, or would need much of it anyway.
         """
         if cases.count() > min(_MAX_BROADCAST_CASES, self.matrix.cell_count * _SMALL_BATCH_SHARE):
             return self
         cases = self.settings.orient(cases)
 
-        def needed(rows: DataFrame, column: str, axis: str, how: str = "left_semi") -> DataFrame:
-            return rows.join(F.broadcast(cases.select(axis).distinct().toDF(column)), column, how).select(rows.columns)
+        def needed(rows: DataFrame, column: str, axis: str) -> DataFrame:
+            ids = cases.select(axis).distinct().toDF(column)
+            return pruned_to(rows, ids).join(F.broadcast(ids), column, "left_semi").select(rows.columns)
 
+        means, cells, edges = self._sorted_tables
+        graph = needed(edges, "dst", "user_id")
         if isinstance(self.graph, SimilarityGraph):
-            by_src, rest = (needed(self.graph.pairs, "src", "user_id", how) for how in ("left_semi", "left_anti"))
-            graph = SimilarityGraph(by_src.union(needed(rest, "dst", "user_id")), self.graph.anchors).stored()
-        else:
-            graph = needed(self.graph, "dst", "user_id")
+            pairs = graph.withColumns({"src": F.least(*ENDS), "dst": F.greatest(*ENDS)}).dropDuplicates(list(ENDS))
+            graph = SimilarityGraph(pairs, self.graph.anchors).stored()
         key = self.settings.baseline_key
-        matrix = RatingMatrix(materialize(needed(self.matrix.cells, "item_id", "item_id")))
-        return NeighborhoodModel(self.settings, needed(self.means, key, key), matrix, graph)
+        matrix = RatingMatrix(materialize(needed(cells, "item_id", "item_id")))
+        return NeighborhoodModel(self.settings, needed(means, key, key), matrix, graph)
+
+    @cached_property
+    def _sorted_tables(self) -> list[DataFrame]:
+        """The means, the cells by item, and the edges by the user whom they inform; built once, on first need."""
+        edges = both_directions(self.graph.pairs) if isinstance(self.graph, SimilarityGraph) else self.graph
+        tables = {self.means: self.settings.baseline_key, self.matrix.cells: "item_id", edges: "dst"}
+        return [sorted_copy(rows, column) for rows, column in tables.items()]
 
     def with_baseline(self, cases: DataFrame) -> DataFrame:
         """The cases, in the model's roles, that have a ``baseline``."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.models.neighborhood import Neighborhood
-from tastebridge.operators.cross_domain import PRODUCT_CELL, DomainRule, enrich_target
+from tastebridge.operators.cross_domain import PRODUCT_CELL, DomainRule, enrich_target, product_ratings
 from tastebridge.operators.evaluation import absolute_error
 from tastebridge.operators.joins import split_join
-from tastebridge.operators.ratings import in_roles
+from tastebridge.operators.ratings import CELL, in_roles
+from tastebridge.operators.recommend import from_all_neighbors
 from tastebridge.operators.scoring import PREDICTION
 from tastebridge.operators.unions import labeled_union
 from tastebridge.session import concurrently
@@ -33,6 +34,20 @@ def predict_with_transfer(
     return _predict(settings, materialize(enrich_target(source, target, is_source, is_target)), held_out)
 
 
+def recommend_with_transfer(source: DataFrame, target: DataFrame, n: int = 10) -> DataFrame:
+    """``customer_id, product_id, score, transferred, rank``: each customer's ``n`` best target products.
+
+    Scores are unrounded Pearson predictions on the enriched target matrix. A product that the customer rated in
+    either domain is left out; one that only holds a copy of their rating is listed as ``transferred``.
+    """
+    roles = ("customer_id", "product_id")
+    enriched = materialize(enrich_target(source, target))
+    rated = product_ratings(source).union(product_ratings(target)).select(*roles).distinct().toDF(*CELL)
+    lists = from_all_neighbors(in_roles(enriched, *roles), rated, n).toDF(*roles, "score", "rank")
+    flagged = lists.join(enriched, list(roles), "left").fillna({"transferred": False})
+    return flagged.select(*roles, "score", "transferred", "rank")
+
+
 def transfer_gain(source: DataFrame, target: DataFrame, held_out: DataFrame) -> DataFrame:
     """``model, cases, mae, shared_mae`` with and without transfer; ``shared_mae`` covers the cases both score."""
     enriched = materialize(enrich_target(source, target))

@@ -7,14 +7,16 @@ users who ask about it and are alike form one *audience*. Only blocs and audienc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import cosine, quantize
 from tastebridge.operators.joins import split_join, tiled_join
-from tastebridge.operators.matrix import RatingMatrix, anchor_slots, lean, with_anchor_sums
+from tastebridge.operators.matrix import RatingMatrix, anchor_slots, lean, once_per_anchor, with_anchor_sums
 from tastebridge.operators.ratings import CELL
-from tastebridge.operators.scoring import vote
+from tastebridge.operators.scoring import summed, vote
 from tastebridge.sources.scratch import materialize
 
 
@@ -24,23 +26,69 @@ def bloc_votes(cases: DataFrame, matrix: RatingMatrix, anchors: DataFrame) -> Da
     askers = split_join(cases.select(*CELL).distinct(), anchors.toDF("user_id", "dst_anchors"), ["user_id"])
     askers = materialize(askers)
     audiences = askers.groupBy("item_id", "dst_anchors").agg(F.min("user_id").alias("audience"))
-    raters = split_join(matrix.cells, anchors.toDF("user_id", "src_anchors"), ["user_id"])
-    blocs = raters.groupBy("item_id", "src_anchors").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-
-    sides = _once_per_anchor(audiences, "dst_anchors"), _once_per_anchor(materialize(blocs), "src_anchors")
-    met = with_anchor_sums(tiled_join(*sides, ["item_id", "anchor"], ("audience", "src_anchors")))
-    votes = vote(quantize(cosine(F.col("anchor_dot"), F.col("anchor_sq_src"), F.col("anchor_sq_dst"))))
-    results = (
-        met.filter(F.col("anchor") == F.col("first_shared"))
-        .groupBy("item_id", "audience")
-        .agg(*(F.sum(value).alias(name) for name, value in votes.items()))
-        .join(audiences, ["item_id", "audience"])
-    )
+    met = _meetings(audiences, _blocs(matrix, anchors), "audience", ["item_id"])
+    votes = vote(F.col("sim"))
+    results = met.groupBy("item_id", "audience").agg(*summed(votes)).join(audiences, ["item_id", "audience"])
     received = split_join(askers, results, ["item_id", "dst_anchors"]).select(*CELL, *votes)
+    return received.union(_own_voices(askers, matrix).select(*CELL, *(-value for value in votes.values())))
 
-    # A user who rated the very item is in one of its blocs, but is not their own neighbour.
-    own = with_anchor_sums(askers.withColumn("src_anchors", F.col("dst_anchors")).join(matrix.cells, list(CELL)))
-    return received.union(own.select(*CELL, *(-value for value in votes.values())))
+
+def audience_votes(matrix: RatingMatrix, anchors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The votes of :func:`bloc_votes` on every item at once, without listing them for each user.
+
+    Returns each ``user_id`` with their ``audience``, the votes on each ``audience, item_id``, and for each rated cell
+    the votes that take its user's own voice out again.
+    """
+    members = _without_scale(anchors).toDF("user_id", "dst_anchors")
+    audiences = materialize(members.groupBy("dst_anchors").agg(F.min("user_id").alias("audience")))
+    votes = vote(F.col("sim"))
+    met = _meetings(audiences, _blocs(matrix, members), "audience", [])
+    own = _own_voices(split_join(matrix.cells.select(*CELL), members, ["user_id"]), matrix)
+    return (
+        materialize(split_join(members, audiences, ["dst_anchors"]).drop("dst_anchors")),
+        materialize(met.groupBy("audience", "item_id").agg(*summed(votes))),
+        own.select(*CELL, *((-value).alias(name) for name, value in votes.items())),
+    )
+
+
+def bloc_effects(
+    cases: DataFrame, matrix: RatingMatrix, anchors: DataFrame, effects: Mapping[str, Column]
+) -> DataFrame:
+    """Rows that add up to each ``rater``'s ``effects`` on all cases, if users shared only anchors.
+
+    An effect is an expression on the columns of a case and on the ``sim``, ``n`` and ``total`` of one rater. Raters
+    who are alike in their anchors and in their cell on the item have equal effects, which are computed once.
+    """
+    anchors = _without_scale(anchors)
+    askers = materialize(split_join(cases, anchors.toDF("user_id", "dst_anchors"), ["user_id"]))
+    bloc = ["item_id", "src_anchors", "n", "total"]
+    raters = split_join(matrix.raters(), anchors.toDF("rater", "src_anchors"), ["rater"])
+    met = _meetings(askers, materialize(raters.select(*bloc).distinct()), "user_id", ["item_id"])
+    caused = split_join(raters, met.groupBy(*bloc).agg(*summed(effects)), bloc).select("rater", *effects)
+    return caused.union(_own_voices(askers, matrix).select("user_id", *(-effect for effect in effects.values())))
+
+
+def _blocs(matrix: RatingMatrix, anchors: DataFrame) -> DataFrame:
+    raters = split_join(matrix.cells, anchors.toDF("user_id", "src_anchors"), ["user_id"])
+    blocs = raters.groupBy("item_id", "src_anchors")
+    return materialize(blocs.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+
+
+def _meetings(askers: DataFrame, blocs: DataFrame, asker_id: str, keys: Sequence[str]) -> DataFrame:
+    """Each asker beside each bloc under the same ``keys`` that shares an anchor with it, with their ``sim``."""
+    sides = once_per_anchor(askers, "dst_anchors"), once_per_anchor(blocs, "src_anchors")
+    met = _with_sim(tiled_join(*sides, [*keys, "anchor"], (asker_id, "src_anchors")))
+    return met.filter(F.col("anchor") == F.col("first_shared"))
+
+
+def _own_voices(askers: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """A user who rated the very item is in one of its blocs, but is not their own neighbour."""
+    return _with_sim(askers.withColumn("src_anchors", F.col("dst_anchors")).join(matrix.cells, list(CELL)))
+
+
+def _with_sim(pairs: DataFrame) -> DataFrame:
+    exact = cosine(F.col("anchor_dot"), F.col("anchor_sq_src"), F.col("anchor_sq_dst"))
+    return with_anchor_sums(pairs).withColumn("sim", quantize(exact))
 
 
 def _without_scale(anchors: DataFrame) -> DataFrame:
@@ -50,8 +98,3 @@ def _without_scale(anchors: DataFrame) -> DataFrame:
     reduced = F.col("anchors").withField("slot_1", unit.withField("squares", F.lit(1.0)))
     is_single = others[0].isNull() if others else F.lit(True)
     return anchors.withColumn("anchors", F.when(is_single, reduced).otherwise(F.col("anchors")))
-
-
-def _once_per_anchor(rows: DataFrame, column: str) -> DataFrame:
-    items = F.array(*(slot["item_id"] for slot in anchor_slots(rows, column)))
-    return rows.withColumn("anchor", F.explode(items)).filter(F.col("anchor").isNotNull())

@@ -101,7 +101,7 @@ class DomainBridge:
         leaders = materialize(hub_leaders(self.graph.candidates(k + 1, self.targets, every_side=True), k))
         direct = leaders.filter(F.col("side") == 1).selectExpr("hub AS src", "dst", "onward AS sim")
         offers = [self.sources(direct, "src"), leading_offers(self.sources(self.graph.listed_edges(), "dst"), leaders)]
-        if crowd := self.graph.crowd:
+        if crowd := self.graph.crowd():
             offers.append(crowd.leading_paths(self.sources, leaders, k))
         return top_k_edges(strongest_edges(*offers), k).withColumnsRenamed(_AS_LINKS)
 

@@ -34,7 +34,7 @@ class Crowd:
     listed: DataFrame
 
     def leading_edges(self, k: int, among: NodeSet, every_side: bool) -> DataFrame:
-        """``src, dst, cosine`` for each member's ``k`` strongest implied edges to the nodes ``among``.
+        """``src, dst, overlap, cosine`` for each member's ``k`` strongest implied edges to the nodes ``among``.
 
         ``every_side`` adds the ``k`` weakest, and the ``k`` that lead to the smallest ids.
         """
@@ -45,7 +45,7 @@ class Crowd:
             seekers = seekers.withColumn("side", _side_of("src"))
         pool = among(self._as("dst"), "dst").withColumn("side", every_sign())
         found = first_available(seekers, pool, taken, ["anchor", "side"], [_best_first(F.col("dst_lean")), "dst"], k)
-        edges = found.select(*ENDS, (F.col("src_lean") * F.col("dst_lean")).alias("cosine"))
+        edges = found.select(*ENDS, F.lit(1).alias("overlap"), (F.col("src_lean") * F.col("dst_lean")).alias("cosine"))
         return edges.distinct() if every_side else edges
 
     def leading_raters(self, cases: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:

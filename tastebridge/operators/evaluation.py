@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import LIKED_RATING
 from tastebridge.operators.joins import split_join
+from tastebridge.operators.ranking import running_totals
 from tastebridge.operators.ratings import CELL, usable
+from tastebridge.operators.unions import labeled_union
+from tastebridge.sources.scratch import materialize
 
 
 def absolute_error(estimate: Column | str = "prediction") -> Column:
@@ -66,3 +70,31 @@ def ranking_report(lists: DataFrame, likes: DataFrame, n: int) -> DataFrame:
         F.avg(F.col("hits") / F.col("likes")).alias("recall"),
         F.avg(F.col("gain") / ideal_gain).alias("ndcg"),
     )
+
+
+def exposure_report(lists: Mapping[str, DataFrame], training: DataFrame) -> DataFrame:
+    """One row for each named ``model`` on the popularity bias of its ranked lists.
+
+    ``users`` have a list, and ``items`` are in one; ``coverage`` is their share of the catalogue. ``gini`` runs from 0,
+    if all items are listed equally often, towards 1. ``novelty`` is the mean of log2(users / raters) over all entries.
+    """
+    rated = usable(training).select(*CELL).distinct()
+    items = materialize(rated.groupBy("item_id").agg(F.count("*").alias("raters")))
+    catalogue, all_users = items.count(), rated.select("user_id").distinct().count()
+    entries = labeled_union("model", {name: rows.select("item_id", "rank") for name, rows in lists.items()})
+    shown = entries.groupBy("model", "item_id").agg(
+        F.count("*").alias("exposure"), F.count_if(F.col("rank") == 1).alias("firsts")
+    )
+    exposure, totals = F.col("exposure"), {"items_below": F.lit(1), "exposure_below": F.col("exposure")}
+    ordered = running_totals(materialize(shown.join(items, "item_id")), ["model"], ["exposure", "item_id"], totals)
+    # In ascending order, an item's differences to all listed items before it follow from two running totals.
+    between_listed = F.sum(exposure.cast("double") * F.col("items_below") - F.col("exposure_below"))
+    measures = {
+        "users": F.zeroifnull(F.sum("firsts")),
+        "items": F.count("*"),
+        "coverage": F.try_divide(F.nullifzero(F.count("*")), F.lit(catalogue)),
+        "gini": F.try_divide(between_listed / F.sum(exposure) + (catalogue - F.count("*")), F.lit(catalogue)),
+        "novelty": F.sum(exposure * F.log2(all_users / F.col("raters"))) / F.sum(exposure),
+    }
+    aggregates = [value.alias(name) for name, value in measures.items()]
+    return labeled_union("model", {name: ordered.filter(F.col("model") == name).agg(*aggregates) for name in lists})

@@ -38,6 +38,17 @@ def current_ratings(events: DataFrame) -> DataFrame:
     return deciding_events(events).filter(~is_withdrawal())
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each cell's usable rating with the latest ``rated_at``, ties to the largest."""
+    return first_per_key(usable(ratings), CELL, [F.desc("rated_at"), F.desc("rating")])
+
+
+def after_events(cells: DataFrame, events: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating``: one rating for each of ``cells``, as added to, changed and withdrawn by events."""
+    untouched = cells.join(events.select(*CELL).distinct(), list(CELL), "left_anti")
+    return untouched.select(*CELL, "rating").union(current_ratings(events).select(*CELL, "rating"))
+
+
 def hold_out_latest(events: DataFrame, one_in: int) -> DataFrame:
     """The current ratings with a ``folder``: ``test`` for each user's latest ``n // one_in``, else ``train``."""
     if one_in < 2:

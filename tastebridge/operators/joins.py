@@ -40,7 +40,7 @@ class JoinSize:
     """What a many-to-many join would cost, measured from row counts before any pair is formed.
 
     A key is *crowded* if it has more than a tile of rows on either side; ``crowded_pairs`` is the part of
-    all ``pairs`` that such keys cause.
+    all ``pairs`` that such keys cause, and ``peak_pairs`` the most that one key does.
     """
 
     _crowded_counts: DataFrame
@@ -48,6 +48,7 @@ class JoinSize:
     pairs: float
     crowded_keys: int
     crowded_pairs: float
+    peak_pairs: float
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> JoinSize:
@@ -68,6 +69,7 @@ class JoinSize:
             F.sum(pairs),
             F.count_if(is_crowded),
             F.sum(F.when(is_crowded, pairs)),
+            F.max(pairs),
         ).first()
         return cls(counts.filter(is_crowded), *(total or 0 for total in totals))
 

@@ -86,28 +86,14 @@ class RatingMatrix:
         """``rater, item_id, n, total``: the cells, named for a join to rows that have a ``user_id`` of their own."""
         return self.cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
 
-    def around(self, cases: DataFrame) -> RatingMatrix:
-        """The part of the matrix that can influence a prediction for one of ``cases``."""
+    def pair_sums(self, users: DataFrame | None = None) -> DataFrame:
+        """The sums of :func:`pair_terms` for every pair of users ``src < dst`` who share an item.
 
-        def reached(axis: str, through: str) -> DataFrame:
-            adjacent = split_join(self.cells, cases.select(through).distinct(), [through], "left_semi")
-            return adjacent.select(axis).union(cases.select(axis)).distinct()
-
-        cells = split_join(self.cells, reached("item_id", through="user_id"), ["item_id"], "left_semi")
-        cells = split_join(cells, reached("user_id", through="item_id"), ["user_id"], "left_semi")
-        return RatingMatrix(materialize(cells))
-
-    def pair_sums(self) -> DataFrame:
-        """The sums of :func:`pair_terms` for every pair of users ``src < dst`` who share an item."""
-        met = tiled_join(_side(self.cells, "src"), _side(self.cells, "dst"), ["item_id"], ("src", "dst"), self.size)
-        return _sum_pairs(met.filter(F.col("src") < F.col("dst")))
-
-    def pair_sums_of(self, users: DataFrame) -> DataFrame:
-        """Like :meth:`pair_sums` for the pairs with one of ``users`` in them; each comes once, in either direction."""
-        chosen = users.select("user_id", F.lit(True).alias("chosen")).distinct()
-        cells = split_join(self.cells, chosen, ["user_id"], "left")
-        met = tiled_join(_side(cells.filter("chosen"), "src"), _side(cells, "dst"), ["item_id"], ("src", "dst"))
-        return _sum_pairs(met.filter(F.col("dst_chosen").isNull() | (F.col("src") < F.col("dst"))))
+        Given ``users``, only the pairs with one of them are formed; each comes once, in either direction.
+        """
+        left, right, once = _sides(self.cells, users)
+        met = tiled_join(left, right, ["item_id"], ("src", "dst"), self.size if users is None else None)
+        return _sum_pairs(met.filter(once))
 
     def overlapping_pair_sums(self, min_overlap: int) -> DataFrame:
         """:meth:`pair_sums` for the pairs that share at least ``min_overlap`` items.
@@ -159,16 +145,17 @@ class AnchoredMatrix:
         first = anchor_slots(self.cells)[0]
         return self.cells.filter(F.col("item_id") == first["item_id"]).select("user_id", "anchors")
 
-    def pair_sums(self, only_if: Column | bool = True) -> DataFrame:
-        """Complete sums for the pairs ``src < dst`` that share more than anchors, and pass a test on the two users.
+    def pair_sums(self, users: DataFrame | None = None, only_if: Column | bool = True) -> DataFrame:
+        """Like :meth:`RatingMatrix.pair_sums`, for the pairs that share more than anchors and pass a test.
 
         ``implied`` is the similarity that the pair would have from its shared anchors alone, if any.
         """
         # Joining on whether the partner's cell is an anchor keeps anchor cells from ever meeting each other.
         meets = F.when(F.col("src_is_crowded") & ~F.col("src_is_anchor"), F.array(F.lit(False), F.lit(True)))
-        left = _side(self.cells, "src").withColumn("dst_is_anchor", F.explode(meets.otherwise(F.array(F.lit(False)))))
-        met = tiled_join(left, _side(self.cells, "dst"), ["item_id", "dst_is_anchor"], ("src", "dst"))
-        met = with_anchor_sums(met.filter((F.col("src") < F.col("dst")) & only_if))
+        left, right, once = _sides(self.cells, users)
+        left = left.withColumn("dst_is_anchor", F.explode(meets.otherwise(F.array(F.lit(False)))))
+        met = tiled_join(left, right, ["item_id", "dst_is_anchor"], ("src", "dst"))
+        met = with_anchor_sums(met.filter(once & only_if))
 
         terms = pair_terms(_cell("src"), _cell("dst"))
         # Every row of a pair carries the same anchor sums; max takes them once.
@@ -183,6 +170,12 @@ def anchor_slots(rows: DataFrame, column: str = "anchors") -> list[Column]:
     return [F.col(column)[slot] for slot in rows.schema[column].dataType.names]
 
 
+def once_per_anchor(rows: DataFrame, column: str) -> DataFrame:
+    """Repeat each row for every item in a column of anchors, as ``anchor``."""
+    items = F.array(*(slot["item_id"] for slot in anchor_slots(rows, column)))
+    return rows.withColumn("anchor", F.explode(items)).filter(F.col("anchor").isNotNull())
+
+
 def with_anchor_sums(pairs: DataFrame) -> DataFrame:
     """Add the sums of :func:`pair_terms` over the items in both ``src_anchors`` and ``dst_anchors``.
 
@@ -213,6 +206,16 @@ def _overlap_ceiling() -> Column:
     return (F.col("src_items") + F.col("dst_items") - unshared) / 2
 
 
+def _sides(cells: DataFrame, users: DataFrame | None) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides of the self-join, with only ``users`` on the left, and the test that keeps each pair once."""
+    ascending = F.col("src") < F.col("dst")
+    if users is None:
+        return _side(cells, "src"), _side(cells, "dst"), ascending
+    chosen = materialize(users.select("user_id", F.lit(True).alias("chosen")).distinct())
+    cells = split_join(cells, chosen, ["user_id"], "left")
+    return _side(cells.filter("chosen"), "src"), _side(cells, "dst"), F.col("dst_chosen").isNull() | ascending
+
+
 def _side(cells: DataFrame, end: str) -> DataFrame:
     """Name the cells after one end of an edge: ``user_id`` becomes ``end``, and the values get it as a prefix."""
     return cells.toDF(*({"user_id": end, "item_id": "item_id"}.get(name, f"{end}_{name}") for name in cells.columns))

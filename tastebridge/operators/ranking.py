@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastebridge.operators.joins import split_join
-from tastebridge.session import tile_rows
+from tastebridge.session import shuffle_tasks, tile_rows
 from tastebridge.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -98,5 +98,5 @@ def _repeat(rows: DataFrame, count: str, row_id: Sequence[str]) -> DataFrame:
     last = F.col(count) - 1
     pages = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(page))))
     positions = F.sequence("_start", F.least(F.col("_start") + (page - 1), last))
-    dealt = pages.repartition(rows.sparkSession.sparkContext.defaultParallelism, *row_id, "_start")
+    dealt = pages.repartition(shuffle_tasks(rows.sparkSession), *row_id, "_start")
     return dealt.withColumn("position", F.explode(positions))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +67,24 @@ def vote(sim: Column) -> dict[str, Column]:
     }
 
 
+def cast_votes() -> dict[str, Column]:
+    """The parts of a :func:`vote` that already stand in columns of their names."""
+    return {name: F.col(name) for name in ("weighted", "weight", "voters")}
+
+
+def summed(values: Mapping[str, Column]) -> list[Column]:
+    """Aggregates that sum each of some named values, such as votes, under its own name."""
+    return [F.sum(value).alias(name) for name, value in values.items()]
+
+
+def outcome(votes: Mapping[str, Column]) -> Column:
+    """Σ sim·x / Σ |sim| from summed votes; null if no similarity is non-zero."""
+    return F.when(votes["voters"] > 0, F.try_divide(votes["weighted"], votes["weight"]))
+
+
 def tally(votes: dict[str, Column]) -> Column:
-    """The aggregate Σ sim·x / Σ |sim| over votes; null if no similarity is non-zero."""
-    return F.when(F.sum(votes["voters"]) > 0, F.try_divide(F.sum(votes["weighted"]), F.sum(votes["weight"])))
+    """:func:`outcome` as an aggregate over single votes."""
+    return outcome({name: F.sum(value) for name, value in votes.items()})
 
 
 def weighted_scores(cases: DataFrame, matrix: RatingMatrix, edges: DataFrame, undirected: bool = False) -> DataFrame:

@@ -29,9 +29,13 @@ from tastebridge.operators.matrix import (
 )
 from tastebridge.operators.ranking import top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, usable
-from tastebridge.operators.scoring import contributors, tally, vote, weighted_scores
+from tastebridge.operators.scoring import cast_votes, contributors, tally, vote
+from tastebridge.operators.tiled_crowd import TiledCrowd
 from tastebridge.sources.scratch import materialize
 
+# Shuffling and storing a pair costs about as much as ranking this many inside a task.
+_LISTED_PAIR_COST = 100
+
 
 class Metric(StrEnum):
     COSINE = "cosine"
@@ -61,7 +65,7 @@ class SimilarityGraph:
     ``pairs`` lists edges once, as ``src < dst`` with ``overlap``, ``cosine`` and ``sim``. If crowded items
     would account for most pairs, users who share nothing but their most popular items are not listed.
     Their ``anchors`` imply those edges, and every method takes them into account: scores by way of
-    :mod:`blocs`, rankings by way of :mod:`crowd`.
+    :mod:`blocs`, rankings by way of :mod:`crowd` or :mod:`tiled_crowd`.
     """
 
     pairs: DataFrame
@@ -69,31 +73,34 @@ class SimilarityGraph:
 
     @classmethod
     def of(cls, matrix: RatingMatrix) -> SimilarityGraph:
-        """The graph with at most one anchor per user, which can be ranked as well as scored."""
-        graph = cls.for_scoring(matrix, anchors=1)
+        """The graph with the number of anchors that is cheapest to rank."""
+        graph = cls.for_scoring(matrix, anchors_for_ranking(matrix))
         return graph if graph.anchors is None else graph.stored()
 
     @classmethod
-    def for_scoring(cls, matrix: RatingMatrix, anchors: int = MAX_ANCHORS) -> SimilarityGraph:
-        """The graph with several anchors per user, which lists fewer pairs but may only offer :meth:`scores`."""
-        if not matrix.size.lopsided:
-            return cls(with_similarity(matrix.pair_sums()))
-        anchored = AnchoredMatrix.of(matrix.cells, matrix.size, anchors)
-        return cls(with_similarity(anchored.pair_sums()), anchored.anchors())
-
-    @property
-    def can_rank(self) -> bool:
-        return self.anchors is None or len(anchor_slots(self.anchors)) == 1
+    def for_scoring(
+        cls, matrix: RatingMatrix, anchors: int = MAX_ANCHORS, users: DataFrame | None = None
+    ) -> SimilarityGraph:
+        """The graph with up to so many ``anchors`` for each user; the more there are, the fewer pairs it lists.
 
-    @property
-    def crowd(self) -> Crowd | None:
+        Given ``users``, it is complete only around those.
+        """
+        source = AnchoredMatrix.of(matrix.cells, matrix.size, anchors) if matrix.size.lopsided else matrix
+        pairs = with_similarity(source.pair_sums(users))
+        if users is not None:
+            pairs = pairs.withColumns({"src": F.least(*ENDS), "dst": F.greatest(*ENDS)})
+        return cls(pairs, None if source is matrix else source.anchors())
+
+    def crowd(self, full_trust: int = 1) -> Crowd | TiledCrowd | None:
+        """The implied edges, if any, ranked with a discount for resting on fewer than ``full_trust`` items."""
         if self.anchors is None:
             return None
-        if not self.can_rank:
-            raise ValueError("a graph with several anchors per user cannot be ranked; use SimilarityGraph.of")
-        (anchor,) = anchor_slots(self.anchors)
+        listed = self.pairs.filter(F.col("implied").isNotNull()).select(*ENDS)
+        anchor, *others = anchor_slots(self.anchors)
+        if others:
+            return TiledCrowd(self.anchors, listed, full_trust)
         members = self.anchors.select("user_id", anchor["item_id"].alias("anchor"), lean(anchor).alias("lean"))
-        return Crowd(members.dropna(), self.pairs.filter(F.col("implied").isNotNull()).select(*ENDS))
+        return Crowd(members.dropna(), listed)
 
     def stored(self) -> SimilarityGraph:
         """The same graph, computed once for a caller who uses it several times."""
@@ -102,40 +109,57 @@ class SimilarityGraph:
     def listed_edges(self) -> DataFrame:
         return both_directions(self.pairs.select(*ENDS, "overlap", "cosine", "sim"))
 
-    def candidates(self, k: int, among: NodeSet = all_nodes, every_side: bool = False) -> DataFrame:
-        """Directed edges to the nodes ``among`` that include each node's ``k`` strongest of every overlap.
+    def candidates(
+        self, k: int, among: NodeSet = all_nodes, every_side: bool = False, full_trust: int = 1
+    ) -> DataFrame:
+        """Directed edges to the nodes ``among`` that include each node's ``k`` strongest.
 
-        With ``every_side`` they also include its ``k`` weakest and those to the ``k`` smallest ids.
+        An edge over fewer than ``full_trust`` items has that share of its similarity as its strength. With
+        ``every_side`` they also include each node's ``k`` weakest and those to the ``k`` smallest ids.
         """
         listed = among(self.listed_edges(), "dst")
         if self.anchors is None:
             return listed
-        implied = self.crowd.leading_edges(k, among, every_side)
-        return listed.unionByName(implied.withColumns({"overlap": F.lit(1), "sim": quantize(F.col("cosine"))}))
+        implied = self.crowd(full_trust).leading_edges(k, among, every_side)
+        return listed.unionByName(implied.withColumn("sim", quantize(F.col("cosine"))))
 
     def nearest(self, k: int) -> DataFrame:
         """``src, dst, sim, rank`` for each node's ``k`` largest signed similarities; ``k`` must be positive."""
         return top_n(self.candidates(k).select(*ENDS, "sim"), ["src"], [F.desc("sim"), "dst"], k)
 
+    def listed_votes(self) -> list[Column]:
+        """What a contributor adds along a listed edge. Blocs vote as if no pair were listed, so that is taken back."""
+        true = vote(F.col("sim"))
+        if self.anchors is None:
+            return [value.alias(name) for name, value in true.items()]
+        return [(true[name] - assumed).alias(name) for name, assumed in vote(F.zeroifnull("implied")).items()]
+
+    def votes(self, cases: DataFrame, matrix: RatingMatrix) -> DataFrame:
+        """Rows of ``user_id, item_id`` and a ``scoring.vote`` that add up to each case's votes over all edges."""
+        listed = contributors(cases, matrix, self.pairs, undirected=True).select(*CELL, *self.listed_votes())
+        return listed if self.anchors is None else listed.unionByName(bloc_votes(cases, matrix, self.anchors))
+
     def scores(self, cases: DataFrame, matrix: RatingMatrix) -> DataFrame:
         """``scoring.weighted_scores`` over all edges."""
-        if self.anchors is None:
-            return weighted_scores(cases, matrix, self.pairs, undirected=True)
-        # The blocs vote as if none of their pairs were listed, so each listed pair takes its implied vote back.
-        true, assumed = vote(F.col("sim")), vote(F.zeroifnull("implied"))
-        listed = contributors(cases, matrix, self.pairs, undirected=True)
-        votes = listed.select(*CELL, *((true[name] - assumed[name]).alias(name) for name in true))
-        votes = votes.unionByName(bloc_votes(cases, matrix, self.anchors))
-        return votes.groupBy(*CELL).agg(tally({name: F.col(name) for name in true}).alias("score"))
+        return self.votes(cases, matrix).groupBy(*CELL).agg(tally(cast_votes()).alias("score"))
 
     def nearest_raters(self, cases: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
         """For each case, the ``k`` raters of its item with the largest positive similarity to its user."""
         found = contributors(cases, matrix, self.pairs, undirected=True).select(*CELL, "rater", "n", "total", "sim")
         if self.anchors is not None:
-            found = found.unionByName(self.crowd.leading_raters(cases, matrix, k))
+            found = found.unionByName(self.crowd().leading_raters(cases, matrix, k))
         return top_n(found.filter(F.col("sim") > 0), CELL, [F.desc("sim"), "rater"], k)
 
 
+def anchors_for_ranking(matrix: RatingMatrix) -> int:
+    """One anchor ranks the top item's raters in linear time, but lists the pairs of all further crowded items.
+
+    Several list none of those, but rank all crowds in quadratic time. So one is best if the top item dwarfs the rest.
+    """
+    size = matrix.size
+    return MAX_ANCHORS if (size.crowded_pairs - size.peak_pairs) * _LISTED_PAIR_COST > size.crowded_pairs else 1
+
+
 def co_rating_stats(ratings: DataFrame) -> DataFrame:
     """``pairs, dot, sq_src, sq_dst`` of the raw ratings, for each ordered pair of users who share an item."""
     return both_directions(RatingMatrix.of(ratings).pair_sums().drop("overlap"), ("sq_src", "sq_dst"))
@@ -194,8 +218,8 @@ def overlap_weighted_neighbors(matrix: RatingMatrix, k: int, full_trust: int) ->
     This is the significance weighting of Herlocker et al. (SIGIR 1999).
     """
     weight = quantize(F.col("cosine") * F.least("overlap", F.lit(full_trust)) / full_trust)
-    weighted = SimilarityGraph.of(matrix).candidates(k).select(*ENDS, "overlap", weight.alias("weight"))
-    return top_n(weighted, ["src"], [F.desc("weight"), "dst"], k)
+    candidates = SimilarityGraph.of(matrix).candidates(k, full_trust=full_trust)
+    return top_n(candidates.select(*ENDS, "overlap", weight.alias("weight")), ["src"], [F.desc("weight"), "dst"], k)
 
 
 def whole_vector_pairs(ratings: DataFrame, threshold: float) -> DataFrame:

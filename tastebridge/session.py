@@ -47,6 +47,11 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The tasks for a shuffle whose work is far larger than its input: as many as the session is sized for."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, step: Callable[[Input], Result], inputs: Iterable[Input]) -> list[Result]:
     """Run independent steps side by side, so that the jobs of one fill the executors that another leaves idle.
 

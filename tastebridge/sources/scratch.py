@@ -68,7 +68,7 @@ def read_stored(spark: SparkSession, schema: StructType, *paths: str) -> DataFra
     return rows
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **write_options: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, in ``spark`` or else in their own session.
 
     The files last until the enclosing :func:`scratch_scope` ends, or without one until the application does.
@@ -77,7 +77,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         return rows
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.options(**write_options).parquet(folder.path)
     if _open_scope.get() is None:
         folder.remove_at_exit()
     scan = read_stored(spark, rows.schema, folder.path)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from itertools import count
+from itertools import count, permutations
 from pathlib import Path
 from unittest.mock import patch
 
@@ -44,6 +46,18 @@ def mirrored(pairs: Mapping[tuple, float]) -> list[tuple]:
     return [edge for (a, b), value in pairs.items() for edge in ((a, b, value), (b, a, value))]
 
 
+def pearson_edges(ratings: Iterable[tuple]) -> Iterator[tuple]:
+    """``src, dst, overlap, cosine`` in plain Python."""
+    rows = defaultdict(list)
+    for user, item, rating in ratings:
+        rows[user].append((item, rating))
+    means = {user: sum(rating for _, rating in own) / len(own) for user, own in rows.items()}
+    for a, b in permutations(rows, 2):
+        met = [(item, x - means[a], y - means[b]) for item, x in rows[a] for other, y in rows[b] if item == other]
+        if norms := sum(x * x for _, x, _ in met) * sum(y * y for _, _, y in met):
+            yield a, b, len({item for item, _, _ in met}), sum(x * y for _, x, y in met) / math.sqrt(norms)
+
+
 def hour(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=number)
 
@@ -109,6 +123,24 @@ def _same_row(left: tuple, right: tuple, tolerance: float) -> bool:
     return len(left) == len(right) and all(map(same, left, right))
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """When the block ends, has the rows that this thread's jobs have ``read``, ``shuffled`` and ``written`` in it."""
+    context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield rows
+    finally:
+        context.removeJobTag(tag)
+    scala_context = context._jsc.sc()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala_context.statusTracker().getJobIdsForTag(tag))
+    # Spark forgets skipped stages first, and they have moved no rows.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(scala_context.statusStore().lastStageAttempt, stages):
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

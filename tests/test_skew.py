@@ -1,16 +1,17 @@
 """The building blocks for hot keys give exact results, and really do spread or avoid the work."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastebridge.operators import similarity
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
 from tastebridge.operators.ranking import first_available, running_totals, top_n
 from tastebridge.operators.ratings import center
 from tastebridge.operators.similarity import Metric, SimilarityGraph
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, counting_rows, frame, pearson_edges
 
 
 def test_adaptive_execution_splits_a_blockbuster_when_centring(spark, configure):
@@ -68,6 +69,46 @@ def test_the_raters_of_a_blockbuster_are_not_paired(spark):
     assert_rows(graph.nearest(2).filter("src = 100"), [(100, 1, 1, 1), (100, 2, 1, 2)])
 
 
+@pytest.mark.parametrize("blockbusters", [1, 2, 3])
+def test_rankings_beside_blockbusters_equal_brute_force(blockbusters, tiny_tiles, monkeypatch):
+    monkeypatch.setattr(similarity, "anchors_for_ranking", lambda matrix: blockbusters)
+    rng, users = random.Random(blockbusters), [f"u{number}" for number in range(70)]
+    ratings = [
+        (user, item, rng.randint(1, 5))
+        for user in users
+        for item in rng.choices(range(-blockbusters, 0), k=blockbusters + 1) + rng.sample(range(60), 2)
+    ]
+    edges = list(pearson_edges(ratings))
+    matrix = Metric.PEARSON.matrix(frame(ratings, "user_id STRING, item_id BIGINT, rating DOUBLE"))
+    graph = SimilarityGraph.of(matrix)
+
+    def first_four(rows: list[tuple]) -> list[tuple]:
+        """Rows start with src and dst, and end with the value to rank by."""
+        by_src = groupby(sorted(rows, key=lambda row: (row[0], -row[-1], row[1])), key=lambda row: row[0])
+        return [(*row, rank) for _, own in by_src for rank, row in zip(range(1, 5), own)]
+
+    assert_rows(graph.nearest(4), first_four([(a, b, round(cosine, 9)) for a, b, _, cosine in edges]), 0)
+    weighted = [(a, b, overlap, round(cosine * min(overlap, 3) / 3, 9)) for a, b, overlap, cosine in edges]
+    assert_rows(similarity.overlap_weighted_neighbors(matrix, k=4, full_trust=3), first_four(weighted), 0)
+    raters = {user for user, item, _ in ratings if item == -1}
+    heard = [(a, b, round(cosine, 9)) for a, b, _, cosine in edges if b in raters and round(cosine, 9) > 0]
+    cases = frame([(user, -1) for user in users], "user_id STRING, item_id BIGINT")
+    assert_rows(graph.nearest_raters(cases, matrix, 4).select("user_id", "rater", "sim", "rank"), first_four(heard), 0)
+
+
+@pytest.mark.parametrize("blockbusters", [2, 3])
+def test_ranking_beside_several_blockbusters_neither_stores_nor_shuffles_their_pairs(spark, blockbusters):
+    raters = 6000
+    picks = f"explode(array_append(sequence({-blockbusters}L, -1L), id DIV 2)) AS item_id"
+    ratings = spark.range(raters).selectExpr("id AS user_id", picks)
+    matrix = Metric.PEARSON.matrix(ratings.withColumn("rating", F.expr("1D + pmod(hash(user_id, item_id), 5)")))
+    with counting_rows(spark) as moved:
+        graph = SimilarityGraph.of(matrix)
+        assert 9 * raters < graph.nearest(10).count() <= 10 * raters
+    assert graph.pairs.count() <= raters // 2
+    assert moved["shuffled"] + moved["written"] < 100 * raters
+
+
 def test_scores_need_no_pairs_beside_two_blockbusters(spark):
     raters = 30_000
     users = spark.range(raters).withColumnRenamed("id", "user_id")
