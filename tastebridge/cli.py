@@ -9,15 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tastebridge.functions.text import ID_TYPES
-from tastebridge.jobs.evaluate import evaluate_files
+from tastebridge.jobs.encode import KeyEncoder
+from tastebridge.jobs.evaluate import evaluate_expansions, evaluate_files
 from tastebridge.jobs.expand import expand_to_table
-from tastebridge.jobs.ingest import load_into_table, quarantine_bad_lines, write_time_split
+from tastebridge.jobs.ingest import load_into_table, quarantine_bad_lines, write_dense_core, write_time_split
 from tastebridge.jobs.maintain import PearsonGraphStore, RatingStore
-from tastebridge.jobs.transfer import predict_across_files
+from tastebridge.jobs.promote import retrain_and_promote
+from tastebridge.jobs.transfer import predict_across_files, publish_target_lists
 from tastebridge.models.neighborhood import Neighborhood, NeighborhoodModel
 from tastebridge.models.preferences import PreferenceModel
 from tastebridge.operators import recommend
 from tastebridge.operators.cross_domain import DomainRule, has_prefix
+from tastebridge.operators.ratings import swap_roles
 from tastebridge.operators.scoring import PREDICTION
 from tastebridge.operators.similarity import Metric, top_k_neighbors
 from tastebridge.operators.unions import labeled_union
@@ -26,7 +29,8 @@ from tastebridge.session import build_session
 from tastebridge.sources.dataset import watch_table
 from tastebridge.sources.rating_files import LineLayout, read_lines, watch_lines
 from tastebridge.sources.scratch import scratch_scope
-from tastebridge.sources.tables import NotPublishedError, StoredTable, open_table
+from tastebridge.sources.tables import StoredTable, open_table
+from tastebridge.sources.versions import NotPublishedError, VersionedFolder
 from tastebridge.streaming.files import ingest_lines
 from tastebridge.streaming.monitoring import log_predictions, report_daily_errors
 from tastebridge.streaming.ratings import maintain_current_ratings, maintain_item_means, maintain_item_similarities
@@ -134,23 +138,40 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _publish(rows: DataFrame, path: str) -> None:
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    print(*table.locations(table.current()))
+    StoredTable(rows.sparkSession, path).replace(rows)
+    _print_location(rows.sparkSession, path)
+
+
+def _print_location(spark: SparkSession, path: str) -> None:
+    """Say where other tools find the plain files of an output."""
+    output = VersionedFolder(spark, path)
+    print(*output.locations(output.published()))
 
 
 _STRICT = _option("--strict", action="store_true", help="fail on a bad line instead of skipping it")
 _METRIC = _option("--metric", choices=[metric.value for metric in Metric], default=Metric.PEARSON)
 _NEIGHBORS = _option("-k", type=_count, default=0, help="neighbours to keep (default: 0, all of them)")
 _ITEM_BASED = _option("--item-based", action="store_true", help="exchange users and items")
+_EXPANSIONS = _option("--expansions", type=_count, default=0, help="rounds of densifying the graph (default: 0)")
+_LIST_LENGTH = _option("-n", type=_count, default=10, help="the length of each list (default: 10)")
 _INPUTS = _option("inputs", nargs="+", type=_named_path, metavar="NAME=PATH")
 _INTERVAL = _option("--interval", help="keep running, with a batch this often, such as '1 minute'")
 
 
-@_command("evaluate", _paths("training", "test"), _METRIC, _NEIGHBORS, _ITEM_BASED, _layout_options, _STRICT)
+@_command(
+    "evaluate", _paths("training", "test"), _METRIC, _NEIGHBORS, _EXPANSIONS, _ITEM_BASED, _layout_options, _STRICT
+)
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Print a neighbourhood model's error on rating files beside its baseline's."""
-    evaluate_files(spark, args.training, args.test, args.metric, args.k, args.item_based, _layout(args), args.strict)
+    model = args.metric, args.k, args.item_based
+    evaluate_files(spark, args.training, args.test, *model, _layout(args), args.strict, args.expansions)
+
+
+@_command("compare-expansions", _paths("training", "test"), _METRIC, _NEIGHBORS, _EXPANSIONS, _layout_options, _STRICT)
+def _compare_expansions(spark: SparkSession, args: Namespace) -> None:
+    """Print the coverage and error after each round of expansion, comparing users and comparing items."""
+    model = args.metric, args.k, args.expansions
+    evaluate_expansions(spark, args.training, args.test, *model, _layout(args), args.strict)
 
 
 @_command(
@@ -161,12 +182,21 @@ def _cross_domain(spark: SparkSession, args: Namespace) -> None:
     rules = _domain_rule(args.source_ids, args.source_prefixes), _domain_rule(args.target_ids, args.target_prefixes)
     paths = args.source, args.target, args.test, args.output
     predict_across_files(spark, *paths, *rules, args.k, _layout(args), args.strict)
+    _print_location(spark, args.output)
+
+
+@_command("cross-domain-lists", _paths("source", "target", "output"), _LIST_LENGTH)
+def _cross_domain_lists(spark: SparkSession, args: Namespace) -> None:
+    """Publish target products for each customer, from the rating tables of both domains."""
+    publish_target_lists(_read(spark, args.source), _read(spark, args.target), args.output, args.n)
+    _print_location(spark, args.output)
 
 
 @_command("load", _paths("table"), _INPUTS, _layout_options, _STRICT)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load rating files into a typed table."""
     load_into_table(spark, dict(args.inputs), args.table, _layout(args), args.strict)
+    _print_location(spark, args.table)
 
 
 @_command("quarantine", _paths("table"), _INPUTS, _layout_options)
@@ -183,26 +213,49 @@ def _split(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {path}")
 
 
-@_command("neighbors", _paths("ratings", "output"), _METRIC, _NEIGHBORS)
+@_command(
+    "core",
+    _paths("events", "output"),
+    _option("--min-per-user", type=_count, default=5),
+    _option("--min-per-item", type=_count, default=5),
+)
+def _core(spark: SparkSession, args: Namespace) -> None:
+    """Write the current ratings among which every user and item has a minimum, as a training file."""
+    print(write_dense_core(_read(spark, args.events), args.output, args.min_per_user, args.min_per_item))
+
+
+@_command("encode", _paths("ratings", "folder"))
+def _encode(spark: SparkSession, args: Namespace) -> None:
+    """Write ratings under text keys as a file of integer ids, extending the dictionaries in the folder."""
+    print(KeyEncoder(spark, args.folder).write_ratings(_read(spark, args.ratings)))
+
+
+@_command("neighbors", _paths("ratings", "output"), _METRIC, _NEIGHBORS, _ITEM_BASED)
 def _neighbors(spark: SparkSession, args: Namespace) -> None:
-    """Publish each user's most similar users."""
-    _publish(top_k_neighbors(_read(spark, args.ratings), args.metric, args.k), args.output)
+    """Publish each user's most similar users, or each item's most similar items."""
+    ratings = _read(spark, args.ratings)
+    _publish(top_k_neighbors(swap_roles(ratings) if args.item_based else ratings, args.metric, args.k), args.output)
 
 
 @_command("expand", _paths("edges", "output"), _option("--iterations", type=int, default=1))
 def _expand(spark: SparkSession, args: Namespace) -> None:
     """Densify a similarity graph through shared neighbours, resuming an earlier run."""
     expand_to_table(_read(spark, args.edges), args.iterations, args.output)
+    _print_location(spark, args.output)
 
 
-@_command(
-    "train", _paths("ratings", "model"), _METRIC, _NEIGHBORS, _ITEM_BASED, _option("--expansions", type=int, default=0)
-)
+@_command("train", _paths("ratings", "model"), _METRIC, _NEIGHBORS, _ITEM_BASED, _EXPANSIONS)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a neighbourhood model and save it."""
     Neighborhood(args.metric, args.k, args.item_based, args.expansions).fit(_read(spark, args.ratings)).save(args.model)
 
 
+@_command("retrain", _paths("ratings", "events", "folder"))
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retrain with an event log, and replace the model in FOLDER/model only if the new one does better."""
+    retrain_and_promote(_read(spark, args.ratings), _read(spark, args.events), args.folder).show()
+
+
 @_command("score", _paths("model", "cases", "output"))
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Publish a saved model's predictions for held-out ratings."""
@@ -214,7 +267,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     "recommend",
     _paths("ratings", "output"),
     _option("--method", choices=_RECOMMENDERS, default="items"),
-    _option("-n", type=_count, default=10, help="items per user"),
+    _LIST_LENGTH,
 )
 def _recommend(spark: SparkSession, args: Namespace) -> None:
     """Publish a list of unrated items for every user."""
@@ -281,6 +334,15 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     open_table(spark, args.table).read().write.format(args.format).save(args.output)
 
 
+@_command("versions", _paths("output"))
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders of an output: the current ones, and the superseded ones that may be deleted."""
+    output = VersionedFolder(spark, args.output)
+    for state, paths in (("current", output.locations(output.published())), ("superseded", output.superseded())):
+        for path in paths:
+            print(f"{state}\t{path}")
+
+
 @_command(
     "query",
     _option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s"),

@@ -7,18 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebridge.operators.events import hold_out_latest
+from tastebridge.operators.cores import dense_core
+from tastebridge.operators.events import current_ratings, hold_out_latest
 from tastebridge.operators.unions import labeled_union
 from tastebridge.sources.rating_files import (
     TAB_SEPARATED,
+    LineFolders,
     LineLayout,
     is_valid,
     load_each,
     parse_lines,
     rating_line,
-    write_line_folders,
 )
-from tastebridge.sources.tables import StoredTable, VersionedFolder
+from tastebridge.sources.tables import StoredTable
 
 
 def read_folders(
@@ -57,11 +58,18 @@ def quarantine_bad_lines(lines: DataFrame, quarantine_path: str, layout: LineLay
 def write_time_split(events: DataFrame, output_path: str, one_in: int = 5) -> dict[str, str]:
     """Write the log's current ratings as tab-separated files, holding out each user's latest; return the two paths.
 
-    The ``train`` and ``test`` folders are published together, in place of those of any earlier run.
+    ``<output_path>/train`` and ``<output_path>/test`` are published together, in place of those of any earlier run.
     """
-    output = VersionedFolder(events.sparkSession, output_path)
-    previous, part = output.current(), output.new_part()
     lines = hold_out_latest(events, one_in).select("folder", rating_line().alias("line"))
-    paths = write_line_folders(lines, part.path, ["train", "test"])
-    output.commit(previous, [part.name])
-    return paths
+    return LineFolders(events.sparkSession, output_path).replace(lines, ["train", "test"])
+
+
+def write_rating_file(ratings: DataFrame, output_path: str, name: str) -> str:
+    """Publish ratings as tab-separated lines under ``<output_path>/<name>``, in place of any earlier ones."""
+    lines = ratings.select(F.lit(name).alias("folder"), rating_line().alias("line"))
+    return LineFolders(ratings.sparkSession, output_path).replace(lines, [name])[name]
+
+
+def write_dense_core(events: DataFrame, output_path: str, min_per_user: int = 5, min_per_item: int = 5) -> str:
+    """Write the dense core of the log's current ratings as the training file ``<output_path>/train``."""
+    return write_rating_file(dense_core(current_ratings(events), min_per_user, min_per_item), output_path, "train")

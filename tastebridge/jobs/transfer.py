@@ -1,11 +1,11 @@
-"""Cross-domain jobs: predicting from files of two domains, and storing the enriched target matrix."""
+"""Cross-domain jobs: predicting from files of two domains, and storing the enriched target matrix and its lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastebridge.models.transfer import predict_with_transfer
+from tastebridge.models.transfer import predict_with_transfer, recommend_with_transfer
 from tastebridge.operators.cross_domain import (
     PRODUCT_CELL,
     DomainBridge,
@@ -16,6 +16,7 @@ from tastebridge.operators.cross_domain import (
     transfer_ratings,
 )
 from tastebridge.sources.rating_files import TAB_SEPARATED, LineLayout, load_each
+from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import KeyedTable, StoredTable
 
 
@@ -49,9 +50,17 @@ def target_profile_table(spark: SparkSession, path: str, schema: StructType | No
 
 
 def store_target_profile(source: DataFrame, target: DataFrame, table_path: str) -> DataFrame:
-    """Merge the target's ratings and then the copies from the source into a table; return its rows."""
+    """Store the target's ratings, merge the copies from the source into them, and return the table's rows.
+
+    Each run starts from the real ratings alone, so that copies made for a match that no longer holds disappear.
+    """
+    matches = materialize(DomainBridge.between(source, target).best_matches())
     table = target_profile_table(source.sparkSession, table_path)
-    table.merge(best_entries(real_entries(target)))
-    matches = DomainBridge.between(source, target).best_matches()
+    table.replace(best_entries(real_entries(target)))
     table.merge(best_entries(copied_entries(transfer_ratings(source, matches))))
     return table.read()
+
+
+def publish_target_lists(source: DataFrame, target: DataFrame, output_path: str, n: int = 10) -> DataFrame:
+    """Replace a table with ``n`` target products for each customer, and return its rows."""
+    return StoredTable(source.sparkSession, output_path).replace(recommend_with_transfer(source, target, n))

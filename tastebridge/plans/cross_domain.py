@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import quantize
-from tastebridge.jobs.transfer import predict_across_files, store_target_profile
+from tastebridge.jobs.transfer import predict_across_files, publish_target_lists, store_target_profile
 from tastebridge.models.transfer import predict_with_transfer, transfer_gain
 from tastebridge.operators import cross_domain
 from tastebridge.operators.audits import domain_overlap
@@ -154,6 +154,27 @@ TRANSFER_GAIN_REPORT_SQL = f"""
 )
 
 
+def cross_domain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish ten target products for each customer, scored on the enriched target matrix."""
+    return publish_target_lists(*domains(spark, data_dir), scratch_folder(spark, "lists").path, n=10)
+
+
+CROSS_DOMAIN_RECOMMENDATIONS_SQL = f"""
+    WITH enriched AS {_enriched(_SOURCE, _TARGET)},
+         deviations AS {sql.centered(sql.usable("enriched", "customer_id", "product_id"), "user_id")},
+         scored AS (
+             SELECT e.dst AS customer_id, r.item_id AS product_id,
+                    round(m.mean + sum(e.sim * r.x) / sum(abs(e.sim)), 9) AS score
+             FROM {sql.graph("(FROM deviations)")} e JOIN deviations r ON r.user_id = e.src
+             JOIN {sql.means("deviations", "user_id")} m ON m.user_id = e.dst
+             WHERE e.sim <> 0 GROUP BY e.dst, r.item_id, m.mean),
+         unrated AS (
+             SELECT customer_id, product_id, score, coalesce(transferred, false) AS transferred
+             FROM scored LEFT JOIN enriched USING (customer_id, product_id)
+             ANTI JOIN {_pooled(_SOURCE, _TARGET)} ON user_id = product_id AND item_id = customer_id)
+    SELECT * FROM {sql.top("unrated", "customer_id", "score DESC, product_id", 10)}"""
+
+
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five target products for each customer who has only rated in the source domain."""
     return cross_domain.cold_start_recommendations(*domains(spark, data_dir), links=5, n=5)

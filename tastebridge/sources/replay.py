@@ -33,7 +33,8 @@ def replay_lines(lines: DataFrame, order: Sequence[str], batches: int = DEFAULT_
 def _replay(rows: DataFrame, order: Sequence[str], batches: int, file_format: str, columns: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    ordered = rows.repartitionByRange(batches * spark.sparkContext.defaultParallelism, *order).select(*columns)
+    files = max(batches * spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    ordered = rows.repartitionByRange(files, *order).select(*columns)
     ordered.write.format(file_format).save(folder.path)
     names = folder.names()
     # The file source takes the oldest files first, and tasks do not finish in the order of their ranges.

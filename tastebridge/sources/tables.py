@@ -1,99 +1,34 @@
-"""Outputs that change atomically.
-
-Spark's ``overwrite`` mode deletes the old result before the new one exists. Here every write goes to
-a new subfolder, and becomes visible when a small numbered manifest names it. A job that stops half way
-leaves the previous version readable, and running it again completes the change. One job at a time
-may write to a folder.
-"""
+"""Parquet tables that are replaced, appended to or merged into, each change as one new version."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastebridge.operators.joins import split_join
 from tastebridge.operators.ranking import first_per_key
 from tastebridge.session import concurrently
-from tastebridge.sources.filesystem import Folder, FreshFolder
+from tastebridge.sources.filesystem import Folder
+from tastebridge.sources.lookup import SMALL_PAGES, look_up
+from tastebridge.sources.rating_files import LineFolders
 from tastebridge.sources.scratch import read_stored
+from tastebridge.sources.versions import NotPublishedError, Version, VersionedFolder
 
 MAX_PARTS = 16
 
 
-class NotPublishedError(LookupError):
-    def __init__(self, path: str):
-        super().__init__(f"{path} holds no complete version")
-
-
-@dataclass(frozen=True)
-class Version:
-    """The subfolders that make up one state of a folder, and its writer's notes. Number 0 means unpublished."""
-
-    number: int = 0
-    parts: Sequence[str] = ()
-    notes: dict[str, Any] = field(default_factory=dict)
-
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint and its table do not belong together, so going on would lose or repeat rows."""
 
-class VersionedFolder:
-    """A folder whose content is whatever its latest manifest lists."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/_versions")
-        self._latest = Version()
-        self._written_here: dict[str, FreshFolder] = {}
+class Batch(NamedTuple):
+    """A micro-batch: the id of its streaming query, and its number from 0."""
 
-    @staticmethod
-    def _manifest(number: int) -> str:
-        return f"{number:010d}.json"
-
-    def current(self) -> Version:
-        number = self._latest.number or max((int(name[:10]) for name in self._manifests.names()), default=0)
-        while self._manifests.has(self._manifest(number + 1)):
-            number += 1
-        if number != self._latest.number:
-            self._latest = Version(number, **json.loads(self._manifests.read_text(self._manifest(number))))
-        return self._latest
-
-    def published(self) -> Version:
-        """The current version, which must exist."""
-        version = self.current()
-        if not version.number:
-            raise NotPublishedError(self.path)
-        return version
-
-    def locations(self, version: Version) -> list[str]:
-        """The plain data folders of a version, for other tools to read."""
-        return [f"{self.path}/{part}" for part in version.parts]
-
-    def new_part(self) -> FreshFolder:
-        """A subfolder to write to; readers ignore it until :meth:`commit` lists it."""
-        part = FreshFolder(self.spark, self.path, "data")
-        self._written_here[part.name] = part
-        return part
-
-    def commit(self, previous: Version, parts: Sequence[str], **notes: Any) -> None:
-        """Publish ``parts`` as the successor of ``previous``.
-
-        Parts that this object wrote and that neither version lists are removed. Those of earlier runs stay.
-        """
-        manifest = json.dumps({"parts": list(parts), "notes": notes})
-        self._manifests.create_text(self._manifest(previous.number + 1), manifest)
-        self._latest = Version(previous.number + 1, **json.loads(manifest))
-        for name in self._written_here.keys() - {*parts, *previous.parts}:
-            self._written_here.pop(name).remove()
-
-    def superseded(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention job to act on between writes."""
-        unused = set(Folder(self.spark, self.path).names()) - set(self.current().parts)
-        return [f"{self.path}/{name}" for name in sorted(unused) if name.startswith("data-")]
+    stream: str
+    number: int
 
 
 class _ParquetTable(VersionedFolder):
@@ -113,6 +48,9 @@ class _ParquetTable(VersionedFolder):
     def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
         return rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _scan(self, version: Version) -> DataFrame:
         if version.number:
             return read_stored(self.spark, StructType.fromJson(version.notes["schema"]), *self.locations(version))
@@ -129,15 +67,22 @@ class _ParquetTable(VersionedFolder):
         partition_by: Sequence[str] = (),
     ) -> None:
         part = self.new_part()
-        rows.write.partitionBy(*partition_by).parquet(part.path)
+        self._writer(rows).partitionBy(*partition_by).parquet(part.path)
         self.commit(previous, [*kept, part.name], **{**notes, "schema": rows.schema.jsonValue()})
 
-    def _add_part(self, rows: DataFrame, batch: int | None, notes: Mapping[str, Any]) -> None:
+    def _add_part(self, rows: DataFrame, batch: Batch | None, notes: Mapping[str, Any]) -> None:
         current = self.current()
-        last_batch = current.notes.get("batch", -1)
-        if batch is not None and batch <= last_batch:
-            return
-        self._write(rows, current, {**notes, "batch": last_batch if batch is None else batch}, kept=current.parts)
+        stream, number = current.notes.get("stream"), current.notes.get("batch", -1)
+        if batch:
+            if stream not in (None, batch.stream) or batch.number not in (number, number + 1):
+                raise CheckpointMismatchError(
+                    f"{self.path} ends with {Batch(stream, number)} and cannot take {batch}; "
+                    "restore the matching checkpoint, or start again in a new folder"
+                )
+            if batch.number == number:
+                return
+            stream, number = batch
+        self._write(rows, current, {**notes, "stream": stream, "batch": number}, kept=current.parts)
         if len(self.current().parts) > self._max_parts:
             # A part is left alone while it outweighs all newer ones, so old rows are seldom rewritten.
             sizes = [Folder(self.spark, part).size_in_bytes() for part in self.locations(self.current())]
@@ -158,8 +103,8 @@ class StoredTable(_ParquetTable):
         self._write(rows, self.current(), notes, partition_by=partition_by)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``. Of batches with ascending numbers each is added once, however often it is offered."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows``. A ``batch`` must follow the table's last one, or else be that one again and is skipped."""
         self._add_part(rows, batch, notes={})
 
 
@@ -168,7 +113,8 @@ class KeyedTable(_ParquetTable):
 
     A merge writes the changes only, so it costs the size of the batch and not that of the table. Reading
     keeps each key's row with the greatest ``precedence`` (SQL expressions), then the one merged last. Once
-    more than ``max_parts`` batches have piled up, the small ones are folded together.
+    more than ``max_parts`` batches have piled up, the small ones are folded together. Parts are sorted by key, so
+    that looking up a few keys reads a few pages.
     """
 
     def __init__(
@@ -188,11 +134,11 @@ class KeyedTable(_ParquetTable):
         self._definition = {"key": self.key, "precedence": self._precedence}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of the table; with ``matching``, a frame of some key columns, only those it names."""
+        """The rows of the table; with ``matching``, a frame of the leading key columns, only those it names."""
         version = self.current()
         rows = self._scan(version)
         if matching is not None:
-            rows = split_join(rows, matching, matching.columns, "left_semi")
+            rows = look_up(rows, matching)
         if self._precedence or len(version.parts) > 1:
             rows = self._deciding(rows)
         return rows.filter(~F.col("_deleted")).drop("_deleted", "_version")
@@ -201,11 +147,11 @@ class KeyedTable(_ParquetTable):
         """Publish ``rows``, which hold each key once, as the whole table."""
         self._write(self._marked(rows, False), self.current(), self._definition)
 
-    def merge(self, changes: DataFrame, delete: Column | bool = False, batch: int | None = None) -> None:
+    def merge(self, changes: DataFrame, delete: Column | bool = False, batch: Batch | None = None) -> None:
         """Insert or update the keys of ``changes``, and delete those whose row satisfies ``delete``.
 
-        Without a precedence, ``changes`` must hold each key once. Of batches with ascending numbers each is
-        merged once, however often it is offered.
+        Without a precedence, ``changes`` must hold each key once. A ``batch`` must follow the table's last one,
+        or else be that one again and is skipped.
         """
         self._add_part(self._marked(changes, delete), batch, self._definition)
 
@@ -213,19 +159,24 @@ class KeyedTable(_ParquetTable):
         version = F.lit(self.current().number + 1).cast("long")
         return rows.withColumns({"_deleted": F.lit(delete).eqNullSafe(True), "_version": version})
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self.key).write.options(**SMALL_PAGES)
+
     def _deciding(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, [F.expr(value).desc() for value in (*self._precedence, "_version")])
 
     def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
         # A deletion has to stay while it hides an older part, or may outrank an older change that comes late.
-        deciding = self._deciding(rows)
+        deciding = self._deciding(rows.repartitionByRange(*self.key))
         return deciding.filter(~F.col("_deleted")) if is_whole and not self._precedence else deciding
 
 
-def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable:
+def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable | LineFolders:
     """The table that some job published at ``path``, whichever kind it is."""
     table = StoredTable(spark, path)
     notes = table.published().notes
+    if "folders" in notes:
+        return LineFolders(spark, path)
     return KeyedTable(spark, path, notes["key"], notes["precedence"]) if "key" in notes else table
 
 

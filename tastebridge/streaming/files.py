@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tastebridge.operators.ratings import CELL
 from tastebridge.sources.rating_files import TAB_SEPARATED, LineLayout, is_valid, parse_lines
 from tastebridge.sources.scratch import materialize
-from tastebridge.sources.tables import KeyedTable, StoredTable
+from tastebridge.sources.tables import Batch, KeyedTable, StoredTable
 from tastebridge.streaming.runner import StreamJob, added_to, start_batches
 
 
@@ -27,12 +27,12 @@ def ingest_lines(
     schema = StructType.fromDDL(f"user_id {layout.user_type}, n BIGINT, total DOUBLE, mean DOUBLE")
     means = KeyedTable(spark, f"{folder}/user_means", ["user_id"], schema=schema)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch)
-        valid = batch.filter(is_valid()).select(*CELL, "rating")
-        ratings.append(valid, batch=number)
-        quarantine.append(batch.filter(~is_valid()).select("line", "reason"), batch=number)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        rows = materialize(rows)
+        valid = rows.filter(is_valid()).select(*CELL, "rating")
+        ratings.append(valid, batch=batch)
+        quarantine.append(rows.filter(~is_valid()).select("line", "reason"), batch=batch)
         increments = valid.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        means.merge(added_to(means, increments).withColumn("mean", F.col("total") / F.col("n")), batch=number)
+        means.merge(added_to(means, increments).withColumn("mean", F.col("total") / F.col("n")), batch=batch)
 
     return StreamJob(start_batches(parsed, folder, apply, interval), means)

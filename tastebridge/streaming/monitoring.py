@@ -13,7 +13,7 @@ from tastebridge.operators.joins import split_join
 from tastebridge.operators.ratings import CELL, mean_ratings, usable
 from tastebridge.operators.scoring import as_cases
 from tastebridge.sources.scratch import materialize
-from tastebridge.sources.tables import KeyedTable, StoredTable
+from tastebridge.sources.tables import Batch, KeyedTable, StoredTable
 from tastebridge.streaming.runner import StreamJob, added_to, first_deliveries, start_stateful_batches
 
 _PREDICTIONS = "event_id BIGINT, user_id BIGINT, item_id BIGINT, prediction DOUBLE, actual DOUBLE, fallback BOOLEAN"
@@ -31,8 +31,8 @@ def log_predictions(events: DataFrame, model: NeighborhoodModel, folder: str, in
     schema = StructType.fromDDL(_PREDICTIONS)
     table = StoredTable(events.sparkSession, f"{folder}/predictions", schema)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        table.append(model.narrowed_to(batch).predict(batch).select(schema.names), batch=number)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        table.append(model.narrowed_to(rows).predict(rows).select(schema.names), batch=batch)
 
     ratings = first_deliveries(usable(events), *CELL, "rating")
     return StreamJob(start_stateful_batches(ratings, folder, apply, interval), table)
@@ -50,7 +50,7 @@ def report_daily_errors(events: DataFrame, training: DataFrame, folder: str, int
         for axis in ("user", "item")
     }
 
-    def apply(cases: DataFrame, number: int) -> None:
+    def apply(cases: DataFrame, batch: Batch) -> None:
         for axis, table in means.items():
             cases = split_join(cases, table, [f"{axis}_id"], "left")
         increments = cases.groupBy(utc_day(F.col("event_time")).alias("event_day")).agg(
@@ -59,7 +59,7 @@ def report_daily_errors(events: DataFrame, training: DataFrame, folder: str, int
             *(F.sum(absolute_error(axis)).alias(f"{axis}_error") for axis in means),
         )
         errors = {f"{axis}_mae": F.try_divide(f"{axis}_error", f"{axis}_cases") for axis in means}
-        report.merge(added_to(report, increments).withColumns(errors), batch=number)
+        report.merge(added_to(report, increments).withColumns(errors), batch=batch)
 
     cases = first_deliveries(as_cases(events), *CELL, "actual", "event_time")
     return StreamJob(start_stateful_batches(cases, folder, apply, interval), report)

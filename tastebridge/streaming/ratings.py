@@ -15,7 +15,7 @@ from tastebridge.operators.events import EVENT, EVENT_ORDER, deciding_events, is
 from tastebridge.operators.joins import tiled_join
 from tastebridge.operators.ratings import CELL
 from tastebridge.sources.scratch import materialize
-from tastebridge.sources.tables import KeyedTable
+from tastebridge.sources.tables import Batch, KeyedTable
 from tastebridge.streaming.runner import BatchHandler, StreamJob, added_to, start_batches
 
 _MEANS = "item_id BIGINT, n BIGINT, total DOUBLE, mean DOUBLE"
@@ -30,8 +30,8 @@ def maintain_current_ratings(events: DataFrame, folder: str, interval: str | Non
     events = events.select(*EVENT)
     table = KeyedTable(events.sparkSession, f"{folder}/ratings", CELL, EVENT_ORDER, events.schema)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        table.merge(deciding_events(batch), delete=is_withdrawal(), batch=number)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        table.merge(deciding_events(rows), delete=is_withdrawal(), batch=batch)
 
     return StreamJob(start_batches(events, folder, apply, interval), table)
 
@@ -40,12 +40,12 @@ def maintain_item_means(events: DataFrame, folder: str, interval: str | None = N
     """Keep the number ``n``, the ``total`` and the ``mean`` of each item's current ratings."""
     means = KeyedTable(events.sparkSession, f"{folder}/item_means", ["item_id"], schema=StructType.fromDDL(_MEANS))
 
-    def apply(cells: DataFrame, number: int) -> None:
+    def apply(cells: DataFrame, batch: Batch) -> None:
         added = F.count("new") - F.count("old")
         gained = F.sum(F.zeroifnull("new") - F.zeroifnull("old"))
         increments = cells.filter("differs").groupBy("item_id").agg(added.alias("n"), gained.alias("total"))
         updated = added_to(means, increments).withColumn("mean", F.try_divide("total", "n"))
-        means.merge(updated, delete=F.col("n") == 0, batch=number)
+        means.merge(updated, delete=F.col("n") == 0, batch=batch)
 
     return StreamJob(_follow_changes(events, folder, CELL, apply, interval), means)
 
@@ -62,9 +62,9 @@ def maintain_item_similarities(events: DataFrame, folder: str, interval: str | N
     has_norms = (F.col("nonzero_src") > 0) & (F.col("nonzero_dst") > 0)
     sim = F.when(has_norms, quantize(cosine(F.col("dot"), F.col("sq_src"), F.col("sq_dst"))))
 
-    def apply(cells: DataFrame, number: int) -> None:
+    def apply(cells: DataFrame, batch: Batch) -> None:
         updated = added_to(pairs, materialize(_pair_increments(cells))).withColumn("sim", sim)
-        pairs.merge(updated, delete=F.col("overlap") == 0, batch=number)
+        pairs.merge(updated, delete=F.col("overlap") == 0, batch=batch)
 
     return StreamJob(_follow_changes(events, folder, ["user_id"], apply, interval), pairs)
 
@@ -83,14 +83,14 @@ def _follow_changes(
     def as_struct(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*CELL, F.struct(*EVENT_ORDER, "rating").alias(name))
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        before = as_struct(known.read(matching=batch.select(*scope).distinct()), "before")
-        met = before.join(as_struct(deciding_events(batch), "arrived"), list(CELL), "full")
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        before = as_struct(known.read(matching=rows.select(*scope).distinct()), "before")
+        met = before.join(as_struct(deciding_events(rows), "arrived"), list(CELL), "full")
         met = materialize(met.select(*CELL, "before", F.greatest("before", "arrived").alias("after")))
         old, new = F.col("before.rating"), F.col("after.rating")
-        apply(met.select(*CELL, old.alias("old"), new.alias("new"), (~old.eqNullSafe(new)).alias("differs")), number)
+        apply(met.select(*CELL, old.alias("old"), new.alias("new"), (~old.eqNullSafe(new)).alias("differs")), batch)
         superseding = met.filter(~F.col("after.event_id").eqNullSafe(F.col("before.event_id")))
-        known.merge(superseding.select(*CELL, "after.*").select(*EVENT), batch=number)
+        known.merge(superseding.select(*CELL, "after.*").select(*EVENT), batch=batch)
 
     return start_batches(events, folder, on_batch, interval)
 

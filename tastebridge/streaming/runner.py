@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastebridge.session import is_local
+from tastebridge.sources.filesystem import Folder
 from tastebridge.sources.scratch import materialize, scratch_scope
-from tastebridge.sources.tables import KeyedTable, StoredTable
+from tastebridge.sources.tables import Batch, KeyedTable, StoredTable
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 _starting = Lock()
 
@@ -43,16 +45,18 @@ class StreamJob:
 
 
 def start_batches(stream: DataFrame, folder: str, apply: BatchHandler, interval: str | None) -> StreamingQuery:
-    """Call ``apply`` with the new or updated rows of each micro-batch and its number.
+    """Call ``apply`` with the new or updated rows of each micro-batch and its identity.
 
-    After a failure the same batch comes again, so ``apply`` must pass the number on to the tables it writes.
+    After a failure the same batch comes again, so ``apply`` must pass the identity on to the tables it writes.
+    They refuse it if the checkpoint was lost or replaced since they last changed.
     """
+    checkpoint = Folder(stream.sparkSession, f"{folder}/checkpoint")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(rows, number)
+            apply(rows, Batch(json.loads(checkpoint.read_text("metadata"))["id"], number))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(on_batch).start()
 
@@ -69,7 +73,7 @@ def start_stateful_batches(stream: DataFrame, folder: str, apply: BatchHandler,
         # Every partition opens a store of its own, and one machine gains nothing from more stores than cores.
         settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     with _while_starting(spark, settings):
-        return start_batches(stream, folder, lambda rows, number: apply(materialize(rows, spark), number), interval)
+        return start_batches(stream, folder, lambda rows, batch: apply(materialize(rows, spark), batch), interval)
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from tastebridge.operators.cross_domain import (
     transfer_ratings,
 )
 from tastebridge.operators.unions import labeled_union
+from tastebridge.sources.tables import Batch
 from tastebridge.streaming.runner import StreamJob, start_batches
 
 
@@ -27,8 +28,8 @@ def maintain_target_profile(
     table = target_profile_table(source.sparkSession, f"{folder}/target_profile", real_entries(target).schema)
     both = labeled_union("in_source", {True: product_ratings(source), False: product_ratings(target)})
 
-    def apply(batch: DataFrame, number: int) -> None:
-        copies = copied_entries(transfer_ratings(batch.filter("in_source"), matches))
-        table.merge(best_entries(real_entries(batch.filter(~F.col("in_source"))).union(copies)), batch=number)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        copies = copied_entries(transfer_ratings(rows.filter("in_source"), matches))
+        table.merge(best_entries(real_entries(rows.filter(~F.col("in_source"))).union(copies)), batch=batch)
 
     return StreamJob(start_batches(both, folder, apply, interval), table)

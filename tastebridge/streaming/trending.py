@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tastebridge.functions.dates import utc_day
 from tastebridge.functions.numeric import is_finite
 from tastebridge.operators.ranking import top_n
-from tastebridge.sources.tables import KeyedTable
+from tastebridge.sources.tables import Batch, KeyedTable
 from tastebridge.streaming.runner import StreamJob, first_deliveries, start_stateful_batches
 
 _LISTS = "window_start DATE, item_id BIGINT, n BIGINT, mean DOUBLE, rank INT"
@@ -33,9 +33,9 @@ def maintain_trending_items(
         .select(utc_day(F.col("window.start")).alias("window_start"), "item_id", "n", "mean")
     )
 
-    def apply(updated: DataFrame, number: int) -> None:
+    def apply(updated: DataFrame, batch: Batch) -> None:
         listed = lists.read(matching=updated.select("window_start").distinct())
         unchanged = listed.join(updated, ["window_start", "item_id"], "left_anti").drop("rank")
-        lists.merge(top_n(updated.union(unchanged), ["window_start"], [F.desc("n"), "item_id"], n), batch=number)
+        lists.merge(top_n(updated.union(unchanged), ["window_start"], [F.desc("n"), "item_id"], n), batch=batch)
 
     return StreamJob(start_stateful_batches(counts, folder, apply, interval), lists)

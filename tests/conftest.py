@@ -40,6 +40,8 @@ def tidy_scratch():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,6 +78,15 @@ def tiny_tile_session(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def compiling_session(spark):
+    """A third session, which generates code as production sessions do."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", True)
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    return session
+
+
 @pytest.fixture
 def many_partitions(configure):
     """Keeps small inputs spread over several partitions, and joins them by shuffling."""

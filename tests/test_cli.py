@@ -17,10 +17,11 @@ def test_evaluate_with_another_layout(tmp_path, capsys):
     assert "model MAE 0.94935" in capsys.readouterr().out
 
 
-def test_cross_domain_with_id_ranges(spark, tmp_path):
+def test_cross_domain_with_id_ranges(spark, tmp_path, capsys):
     inputs = [write_lines(tmp_path / f"{at}.tsv", rows) for at, rows in enumerate([SOURCE, TARGET, TARGET_CASES])]
     run("cross-domain", *inputs, tmp_path / "out", "--source-ids", 0, 1000, "--target-ids", 1000, 9999)
     assert_rows(open_table(spark, tmp_path / "out").read(), TARGET_PREDICTIONS)
+    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), TARGET_PREDICTIONS)
 
 
 def test_load_train_and_score_feed_each_other(spark, tmp_path):
@@ -73,6 +74,25 @@ def test_split_files_can_be_streamed_in(spark, tmp_path, capsys):
     assert_rows(open_table(spark, tmp_path / "job" / "user_means").read(), [(1, 4, 10, 2.5)])
 
 
+def test_a_second_split_is_what_later_commands_see(spark, tmp_path, capsys):
+    for last in (5, 1):
+        log = [event(item, 1, item, last if item == 4 else 2, at=item) for item in range(5)]
+        run("split", write_parquet(tmp_path / f"{last}.parquet", log, EVENTS), tmp_path / "split")
+    capsys.readouterr()
+    run("versions", tmp_path / "split")
+    assert [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()] == ["current", "superseded"]
+    run("evaluate", tmp_path / "split" / "train", tmp_path / "split" / "test", "-k", 2, "--expansions", 1)
+    assert "model MAE 1.0 over 1 cases" in capsys.readouterr().out
+    run("export", tmp_path / "split", tmp_path / "copy")
+    assert_rows(spark.read.parquet(str(tmp_path / "copy")).filter("folder = 'test'"), [("test", "1\t4\t1.0")])
+
+
+def test_item_based_neighbors(spark, tmp_path):
+    ratings = write_parquet(tmp_path / "ratings.parquet", SPARSE)
+    run("neighbors", ratings, tmp_path / "edges", "--item-based", "--metric", "cosine", "-k", 1)
+    assert_rows(open_table(spark, tmp_path / "edges").read().filter("src = 13"), [(13, 12, 1, 1)])
+
+
 def test_streams_of_events(spark, tmp_path):
     events, training = tmp_path / "events", write_parquet(tmp_path / "training.parquet", SPARSE)
     events.mkdir()

@@ -5,7 +5,9 @@ import pytest
 
 from tastebridge.jobs.transfer import store_target_profile
 from tastebridge.models.transfer import predict_with_transfer
+from tastebridge.operators import similarity
 from tastebridge.operators.cross_domain import DomainBridge, all_links, combine_domains, hops_to_target, pooled_matrix
+from tastebridge.operators.matrix import anchor_slots
 from tastebridge.operators.paths import strongest_paths
 from tastebridge.operators.similarity import similar_pairs
 from tastebridge.plans.cross_domain import domain_reach_hops, strongest_target_path
@@ -39,12 +41,13 @@ def test_nothing_matches_itself_and_ties_go_to_the_smallest_target():
     assert_rows(DomainBridge.between(domain(alike[:2]), domain(alike)).best_matches(), [(1, 2, 1)])
 
 
-@pytest.mark.parametrize(("seed", "repeats"), [(7, 1), (8, 4)])
-def test_strongest_links_through_a_customer_who_rated_everything(seed, repeats, tiny_tiles):
-    rng = random.Random(seed)
+@pytest.mark.parametrize(("seed", "repeats", "customers"), [(7, 1, 1), (8, 4, 1), (9, 1, 2), (10, 2, 3)])
+def test_strongest_links_through_customers_who_rated_everything(seed, repeats, customers, tiny_tiles, monkeypatch):
+    monkeypatch.setattr(similarity, "anchors_for_ranking", lambda matrix: customers)
+    rng, keen = random.Random(seed), list(range(-customers, 0)) * repeats
 
     def ratings(products):
-        by_everyone = [(product, -1, rng.uniform(1, 5)) for product in products for _ in range(repeats)]
+        by_everyone = [(product, customer, rng.uniform(1, 5)) for product in products for customer in keen]
         return domain(skewed_rows(rng, 60, products, range(25)) + by_everyone)
 
     source, target = ratings(range(20)), ratings(range(17, 36))
@@ -52,13 +55,17 @@ def test_strongest_links_through_a_customer_who_rated_everything(seed, repeats,
     for row in sorted(rows_of(all_links(source, target)), key=lambda row: (-row[2], row[1])):
         by_source[row[0]].append(row)
     bridge = DomainBridge.between(source, target)
-    assert bridge.graph.crowd is not None
+    assert len(anchor_slots(bridge.graph.anchors)) == customers
     expected = [(*row, rank) for rows in by_source.values() for rank, row in enumerate(rows[:3], 1)]
     assert_rows(bridge.strongest_links(3), expected, tolerance=1e-12)
 
 
-def test_real_ratings_beat_copies_and_merging_again_changes_nothing(tmp_path):
+def test_real_ratings_beat_copies_and_a_rerun_keeps_only_current_copies(tmp_path):
     copies = [(1001, 12, 5, True), (1001, 15, 2, True), (1001, 16, 4, True)]
+    # With the ratings upside down, the sources match another target and leave their copies there.
+    reversed_source = [(product, customer, 6 - rating) for product, customer, rating in SOURCE]
+    obsolete = store_target_profile(domain(reversed_source), domain(TARGET), tmp_path)
+    assert not obsolete.filter("transferred AND product_id <> 1001").isEmpty()
     for _ in range(2):
         profile = store_target_profile(domain(SOURCE), domain(TARGET), tmp_path)
         assert_rows(profile, [(*row, False) for row in TARGET] + copies)

@@ -1,16 +1,23 @@
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 
+from tastebridge.jobs.encode import KeyEncoder
 from tastebridge.jobs.evaluate import evaluate_files
-from tastebridge.jobs.ingest import load_into_table, read_folders, write_time_split
+from tastebridge.jobs.ingest import load_into_table, read_folders, write_dense_core, write_time_split
 from tastebridge.jobs.maintain import PearsonGraphStore, RatingStore, is_recent
+from tastebridge.jobs.promote import retrain_and_promote
+from tastebridge.models.neighborhood import NeighborhoodModel
 from tastebridge.operators.similarity import similarities
+from tastebridge.plans import sql
+from tastebridge.plans.files import dense_rating_core
 from tastebridge.sources.dataset import SCHEMAS
-from tastebridge.sources.rating_files import InvalidLinesError
-from tastebridge.sources.tables import VersionedFolder
+from tastebridge.sources.rating_files import InvalidLinesError, load_ratings
+from tastebridge.sources.tables import open_table
+from tastebridge.sources.versions import VersionedFolder
 from tests.samples import DENSE, SPARSE, SPARSE_CASES
-from tests.support import EVENTS, Stopped, assert_rows, event, frame, hour, rows_of, stopping, write_lines
+from tests.support import EVENTS, Stopped, assert_rows, event, frame, hour, rows_of, run_sql, stopping, write_lines
 
 
 def test_evaluation_skips_bad_lines_unless_strict(spark, tmp_path, capsys):
@@ -32,10 +39,50 @@ def test_loading_again_replaces_the_table(spark, tmp_path):
     assert_rows(loaded, [("2025", *row) for row in DENSE])
 
 
-def test_splitting_again_replaces_both_folders(spark, tmp_path):
-    write_time_split(frame([event(item, 1, item, 3, at=item) for item in range(5)], EVENTS), tmp_path)
-    paths = write_time_split(frame([event(1, 2, 3, 4.5, at=0)], EVENTS), tmp_path)
+def test_splitting_again_replaces_both_folders_under_the_same_paths(spark, tmp_path):
+    paths = write_time_split(frame([event(item, 1, item, 3, at=item) for item in range(5)], EVENTS), tmp_path)
+    assert write_time_split(frame([event(1, 2, 3, 4.5, at=0)], EVENTS), tmp_path) == paths
     assert_rows(read_folders(spark, paths, strict=True), [("train", 2, 3, 4.5)])
+    assert_rows(open_table(spark, tmp_path).read(), [("train", "2\t3\t4.5")])
+
+
+def test_the_dense_core_unravels_a_whole_chain(spark, tmp_path):
+    core = [(user, item, 0) for user in (1, 2) for item in (1, 2)]
+    chain = [(link, item, 3) for link in range(3, 9) for item in (link - 1, link)]
+    log = frame([event(number, *cell, at=0) for number, cell in enumerate(core + chain + [(1, 8, None)])], EVENTS)
+    assert_rows(load_ratings(spark, write_dense_core(log, tmp_path, 2, 2)).ratings, core)
+    assert_rows(load_ratings(spark, write_dense_core(log, tmp_path, 1, 3)).ratings, [(1, 2, 0), (2, 2, 0), (3, 2, 3)])
+
+
+def test_the_dense_core_equals_plain_peeling(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    cells, size = rows_of(run_sql(f"SELECT user_id, item_id, rating FROM {sql.CURRENT_RATINGS}", data_dir)), None
+    while len(cells) != size:
+        size, users, items = len(cells), Counter(cell[0] for cell in cells), Counter(cell[1] for cell in cells)
+        cells = [cell for cell in cells if min(users[cell[0]], items[cell[1]]) >= 5]
+    assert cells
+    assert_rows(dense_rating_core(spark, data_dir), cells)
+
+
+def test_a_later_load_keeps_known_ids_and_replaces_the_lines(spark, tmp_path):
+    KeyEncoder(spark, tmp_path).write_ratings(frame([("m", "x", 1), ("z", "", 2)], SCHEMAS["shop_ratings"]))
+    encoder = KeyEncoder(spark, tmp_path)
+    path = encoder.write_ratings(frame([("z", "x ", 3), ("a", "x", 0), ("b", None, 1)], SCHEMAS["shop_ratings"]))
+    lines = load_ratings(spark, path, strict=True).ratings.toDF("product_id", "customer_id", "rating")
+    assert_rows(encoder.with_keys(lines), [(2, 3, 3, "z", "x "), (3, 2, 0, "a", "x")])
+
+
+def test_a_stopped_promotion_leaves_the_old_model_in_service_and_a_rerun_finishes_it(spark, tmp_path):
+    # User 2 tells the retrained model that item 20 is poor, and the like-minded user 1 later agrees.
+    log = frame([event(1, 2, 20, 1, at=0), event(2, 1, 20, 2, at=500)], EVENTS)
+    ratings, case = frame(SPARSE, SCHEMAS["train_ratings"]), frame([(1, 20, 2)])
+    with stopping(VersionedFolder, "commit", after=1), pytest.raises(Stopped):
+        retrain_and_promote(ratings, log, tmp_path)
+    assert NeighborhoodModel.load(spark, tmp_path / "model").predict(case).first().prediction == 4
+    retrain_and_promote(ratings, log, tmp_path)
+    assert NeighborhoodModel.load(spark, tmp_path / "model").predict(case).first().prediction == 2
+    expected = [("old", 1, 1, 2, 2, False), ("retrained", 1, 0, 0, 0, True)]
+    assert_rows(open_table(spark, tmp_path / "comparison").read(), expected)
 
 
 def test_merges_survive_repeats_late_events_and_a_stop(spark, tmp_path):

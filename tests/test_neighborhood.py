@@ -8,10 +8,11 @@ from tastebridge.operators.evaluation import error_report, mae
 from tastebridge.operators.scoring import predict_mean, predict_weighted, with_fallback
 from tastebridge.plans.evaluation import MAE_REPORT_SQL, approx_pearson_error
 from tastebridge.plans.inputs import holdout_split
+from tastebridge.session import TILE_ROWS_SETTING
 from tastebridge.sources.scratch import materialize
-from tastebridge.sources.tables import NotPublishedError, VersionedFolder
+from tastebridge.sources.versions import NotPublishedError, VersionedFolder
 from tests.samples import DENSE, SPARSE, SPARSE_CASES, UNUSABLE, skewed_rows
-from tests.support import EDGES, Stopped, assert_rows, frame, rows_of, run_sql, stopping
+from tests.support import EDGES, Stopped, assert_rows, counting_rows, frame, rows_of, run_sql, stopping
 
 PREDICTIONS = "user_id BIGINT, item_id BIGINT, prediction DOUBLE, actual DOUBLE"
 
@@ -119,12 +120,14 @@ def test_a_saved_model_keeps_the_edges_that_a_blockbuster_implies(spark, tmp_pat
     assert_rows(loaded.predict(cases), expected, tolerance=1e-10)
 
 
-def test_fitting_for_a_few_cases_predicts_them_exactly():
+@pytest.mark.parametrize("tile_rows", [1000, 3])
+def test_fitting_for_a_few_cases_pairs_only_their_users_and_predicts_them_exactly(tile_rows, configure):
+    configure({TILE_ROWS_SETTING: tile_rows})
     rng = random.Random(4)
     training = frame([(rng.randrange(60), rng.randrange(60), rng.randint(1, 5)) for _ in range(400)])
     cases = frame([(1, 2, 3), (4, 5, 3), (6, 7, 3)])
     whole, part = Neighborhood().fit(training), Neighborhood().fit(training, only_for=cases)
-    assert part.matrix.cells.count() < whole.matrix.cells.count() / 2
+    assert_rows(part.graph.pairs, whole.graph.pairs.filter("src IN (1, 4, 6) OR dst IN (1, 4, 6)"))
     assert_rows(part.predict(cases), whole.predict(cases), tolerance=1e-10)
 
 
@@ -138,6 +141,25 @@ def test_a_model_narrowed_to_a_small_batch_predicts_it_exactly(settings, tiny_ti
     assert model.narrowed_to(frame(SPARSE)) is model
 
 
+def test_a_small_batch_reads_no_more_of_a_tenfold_model(spark):
+    cases, rows_read = frame([(user, user // 4 + 1, 3) for user in (10, 2000, 4000)]), []
+    for users in (5000, 50_000):
+        picks = spark.range(users).selectExpr("id AS user_id", "explode(array(id DIV 4, (id + 2) DIV 4)) AS item_id")
+        model = Neighborhood().fit(picks.selectExpr("*", "1D + pmod(hash(*), 5) AS rating"))
+        model.narrowed_to(cases)
+        with counting_rows(spark) as rows:
+            assert len(model.narrowed_to(cases).predict(cases).collect()) == 3
+        rows_read.append(rows["read"])
+    assert 0 < rows_read[1] < 1.5 * rows_read[0]
+
+
+def test_the_estimate_from_ten_thousand_of_more_cases_is_close(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    ((cases, _, _, error),) = rows_of(run_sql(MAE_REPORT_SQL, data_dir))
+    assert cases > 10_000
+    assert_rows(approx_pearson_error(spark, data_dir), [(cases, 10_000, error)], tolerance=0.03)
+
+
 def test_the_estimated_error_is_exact_for_a_full_sample_and_close_for_half(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     ((cases, _, _, error),) = rows_of(run_sql(MAE_REPORT_SQL, data_dir))

@@ -1,5 +1,6 @@
 """Each streaming job is killed in the middle of a batch, restarted, and must end up equal to its SQL definition."""
 
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from tastebridge.plans import sql
 from tastebridge.plans.catalog import QUERIES
 from tastebridge.sources.dataset import SCHEMAS, read_table, watch_table
 from tastebridge.sources.rating_files import watch_lines
-from tastebridge.sources.tables import StoredTable, VersionedFolder
+from tastebridge.sources.tables import StoredTable
+from tastebridge.sources.versions import VersionedFolder
 from tastebridge.streaming.files import ingest_lines
 from tastebridge.streaming.monitoring import log_predictions, report_daily_errors
 from tastebridge.streaming.ratings import maintain_current_ratings, maintain_item_means, maintain_item_similarities
@@ -113,6 +115,16 @@ def test_rating_files(spark, check_restart, landing, data_dir, tmp_path):
     assert StoredTable(spark, tmp_path / "quarantine").read().count() == len(TRAINING_LINES) - len(valid) > 0
 
 
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(events, landing, tmp_path):
+    before = maintain_current_ratings(events, tmp_path / "old").finish()
+    shutil.copytree(tmp_path / "old" / "ratings", tmp_path / "new" / "ratings")
+    deliver(landing, 1)
+    job = maintain_current_ratings(events, tmp_path / "new")
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatchError"):
+        job.finish()
+    assert_rows(job.table.read(), before)
+
+
 def test_withdrawals_delete_pairs_and_leave_no_rounding_residue(spark, tmp_path):
     batches = [
         [(1, 1, 0.1), (1, 2, 3), (2, 1, 0.7), (2, 2, 3), (3, 1, 0), (3, 2, 3), (1, 3, 4)],

@@ -2,8 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tastebridge.sources.tables import KeyedTable, NotPublishedError, StoredBundle, StoredTable, open_table
-from tests.support import assert_rows, frame
+from tastebridge.sources.tables import Batch, CheckpointMismatchError, KeyedTable, StoredBundle, StoredTable, open_table
+from tastebridge.sources.versions import NotPublishedError
+from tests.support import assert_rows, counting_rows, frame
 
 
 def values(*rows):
@@ -35,8 +36,11 @@ def test_an_unpublished_table_is_an_error_unless_it_has_a_schema(spark, tmp_path
 
 
 def test_a_numbered_batch_is_appended_once(spark, tmp_path):
-    for batch in (0, 1, 1, 0):
-        StoredTable(spark, tmp_path, max_parts=1).append(values((batch, 0, 0)), batch=batch)
+    for number in (0, 0, 1, 1):
+        StoredTable(spark, tmp_path, max_parts=1).append(values((number, 0, 0)), batch=Batch("own", number))
+    for out_of_turn in (Batch("own", 0), Batch("own", 3), Batch("other", 1), Batch("other", 2)):
+        with pytest.raises(CheckpointMismatchError):
+            StoredTable(spark, tmp_path).append(values((9, 0, 0)), batch=out_of_turn)
     assert_rows(StoredTable(spark, tmp_path).read(), [(0, 0, 0), (1, 0, 0)])
 
 
@@ -64,8 +68,9 @@ def test_the_second_of_two_racing_writers_fails(spark, tmp_path):
 def test_merges_insert_update_and_delete(spark, tmp_path, max_parts):
     table = KeyedTable(spark, tmp_path, ["key"], max_parts=max_parts)
     table.merge(values((1, 1, 0), (2, 2, 0), (3, 3, 0)))
-    table.merge(values((2, 20, 0), (3, None, 0), (4, 4, 0), (5, None, 0)), delete=F.col("value").isNull(), batch=7)
-    table.merge(values((1, 99, 0)), batch=7)
+    batch = Batch("own", 0)
+    table.merge(values((2, 20, 0), (3, None, 0), (4, 4, 0), (5, None, 0)), delete=F.col("value").isNull(), batch=batch)
+    table.merge(values((1, 99, 0)), batch=batch)
     assert_rows(table.read(), [(1, 1, 0), (2, 20, 0), (4, 4, 0)])
     assert_rows(table.read(matching=frame([(2,), (3,)], "key BIGINT")), [(2, 20, 0)])
     assert len(table.current().parts) == min(2, max_parts)
@@ -83,6 +88,17 @@ def test_small_parts_are_folded_without_rewriting_a_large_one(spark, tmp_path):
     assert_rows(table.read().filter("key IN (1, 2)"), [(2, 20, 0)])
 
 
+def test_a_small_lookup_reads_no_more_of_a_tenfold_table(spark, tmp_path):
+    keys, rows_read = range(0, 30_000, 3000), []
+    for size in (30_000, 300_000):
+        table = KeyedTable(spark, tmp_path / str(size), ["key"])
+        table.replace(spark.range(size, numPartitions=1).selectExpr(f"id * 7919 % {size} AS key", "1L AS value"))
+        with counting_rows(spark) as rows:
+            assert_rows(table.read(matching=frame(zip(keys), "key BIGINT")).collect(), [(key, 1) for key in keys])
+        rows_read.append(rows["read"])
+    assert 0 < rows_read[1] <= rows_read[0] < 6000
+
+
 def test_a_deletion_outranks_older_changes_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], precedence=["at"])
     table.merge(values((1, None, 5), (2, None, 5)), delete=F.col("value").isNull())
