@@ -3,10 +3,3 @@
 Operators read only the columns that their docstrings name, so further columns never clash with theirs. Those that
 report on documents return a narrow table keyed by ``doc_id``; those that filter or rewrite keep the caller's columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code of this package with them, so executors need only its third-party dependencies.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
