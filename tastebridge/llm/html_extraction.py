@@ -13,7 +13,7 @@ import itertools
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -28,15 +28,17 @@ _BOILERPLATE_ROLES = frozenset(
 )
 _BOILERPLATE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead header topbar footer copyright "
-    "sidebar aside widget related recommended share sharing social newsletter subscribe signup login "
-    "cookie cookies consent gdpr notice disclaimer popup modal comment comments replies respond disqus".split()
+    "nav navbar navigation menu toolbar breadcrumb breadcrumbs pagination pager "
+    "masthead header topbar footer foot copyright legal "
+    "sidebar side aside widget teaser teasers related recommended popular trending "
+    "share sharing social newsletter subscribe signup login "
+    "cookie cookies consent gdpr notice disclaimer popup modal "
+    "comment comments reply replies respond discussion disqus".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _PUNCTUATION = ".,;:!?。，、！？"
-_LOOSE_SPACE = re.compile(r"[\t\n\f\r ]{2,}|[\t\n\f\r]")
 
 
 @dataclass(eq=False)
@@ -79,30 +81,25 @@ class PathRatios:
         elements, pieces = parse(page)
         unwanted = _boilerplate(elements, pieces)
         paths, blocks = _blocks_by_path(elements, [piece for piece in pieces if piece.element not in unwanted])
-        scores = self._smoothed(paths)
+        scores = self._smoothed(paths, _fused_scores(paths))
         least = self.threshold * max(scores.values(), default=0.0)
-        return " ".join(text for path, text in blocks if scores[path] >= least > 0)
+        return " ".join(text for path, text in blocks if scores.get(path, 0.0) >= least > 0)
 
-    def _smoothed(self, paths: Sequence[_Path]) -> dict[_Path, float]:
+    def _smoothed(self, paths: Sequence[_Path], fused: Mapping[_Path, float]) -> dict[_Path, float]:
         """Pass scores up the tree of paths and down again; ``paths`` lists parents first."""
-        fused = {path: path.fused_ratios() for path in paths}
-        in_article = set()
-        for path in paths[1:]:
-            if path.parent.tag == "article" or path.parent in in_article:
-                in_article.add(path)
-        lent = {path: self.sibling_weight * score for path, score in fused.items()}
+        in_article = _inside(paths, {"article"})
+        lent = {path: self.sibling_weight * fused.get(path, 0.0) for path in paths}
         for path in reversed(paths[1:]):
             is_container = path.tag in ("article", "main", "body")
-            from_here = self.sibling_weight * fused[path] * (not is_container)
-            from_below = lent[path] * (1.0 if path in in_article else self.decay)
+            from_here = self.sibling_weight * fused.get(path, 0.0) * (not is_container)
+            from_below = lent[path] * (1.0 if path.parent in in_article else self.decay)
             lent[path.parent] = max(lent[path.parent], from_here, from_below)
         for path in paths[1:]:
             lent[path] = max(lent[path], lent[path.parent])
-        best = max(fused.values())
+        best = max(fused.values(), default=0.0)
         return {
-            path: max(fused[path], min(lent[path] / self.decay ** (path.tag in HEADINGS), best) * path.unlinked_share)
-            for path in paths
-            if path.blocks
+            path: max(score, min(lent[path] / self.decay ** (path.tag in HEADINGS), best) * path.unlinked_share)
+            for path, score in fused.items()
         }
 
 
@@ -116,6 +113,25 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> Da
     return pages.withColumn("text", per_text(lambda page: ratios.main_text(decoded(page)), "html", "string"))
 
 
+def _inside(nodes: Sequence[_Path | Element], tags: Container[str]) -> set:
+    """The nodes with one of the tags, and all below them; ``nodes`` lists parents first."""
+    found = set()
+    for node in nodes:
+        if node.tag in tags or node.parent in found:
+            found.add(node)
+    return found
+
+
+def _fused_scores(paths: Sequence[_Path]) -> dict[_Path, float]:
+    """Score the paths with text. If ``main`` or ``article`` holds the title or the best path, only its own compete."""
+    fused = {path: path.fused_ratios() for path in paths if path.blocks}
+    for tag in ("main", "article"):
+        region = _inside(paths, {tag}) & fused.keys()
+        if region and (max(fused, key=fused.get) in region or any(path.tag == "h1" for path in region)):
+            fused = {path: score for path, score in fused.items() if path in region}
+    return fused
+
+
 def _boilerplate(elements: Sequence[Element], pieces: Sequence[Piece]) -> set[Element]:
     """The elements in regions that declare themselves not to be the article.
 
@@ -132,10 +148,8 @@ def _boilerplate(elements: Sequence[Element], pieces: Sequence[Piece]) -> set[El
             if element in holders:
                 holders.add(element.parent)
 
-    unwanted, in_article = set(), set()
+    unwanted, in_article = set(), _inside(elements, {"article", "main"})
     for element in elements[1:]:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
         # The header of an article holds its title.
         harmless = {"header"} if element in in_article and element in with_title else set()
         has_most_text = 2 * characters[element] > characters[elements[0]]
@@ -187,7 +201,7 @@ def _blocks_by_path(
     blocks = []
     for _, run in itertools.groupby(pieces, key=lambda piece: piece.block):
         run = list(run)
-        if text := _LOOSE_SPACE.sub(" ", "".join(piece.text for piece in run)).strip():
+        if text := " ".join("".join(piece.text for piece in run).split()):
             path = path_of[run[0].element]
             path.blocks += 1
             path.characters += len(text)

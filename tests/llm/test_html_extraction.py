@@ -20,6 +20,7 @@ LAYOUTS = {
         <div class="b"><div class="c">{STORY}<ul class="d">{LINKS}</ul></div>
         <div class="e"><div><p>Nice post!</p></div><div><p>I do not agree, sorry.</p></div></div></div>
         <div class="f">(c) 2020 Example, Inc.</div>""",
+    "long unmarked comments": f"<main><article>{STORY}</article><div><p>{NOISE}<p>{NOISE}</div></main><p>{NOISE}",
     "tables": f"<table><tr><td><ul>{LINKS}</ul><td class=x>{STORY}<tr><td>Imprint</table>",
     "a form around the page": f"<form><div>{STORY}</div></form><form><p>{prose(4, 40)}</p><input></form>",
     "a suggestive wrapper": f'<div class="sidebar-layout"><main>{STORY}</main><div class="widget">{NOISE}</div></div>',
@@ -42,7 +43,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<P> un<B>bro</B>ken\n\t word<br>next <!-- <p>no --> 1 < 2 </P>", "unbroken word next 1 < 2"),
         ("<p title='a>b'>see <a href=\"x?a=>\">this</a> page for more.</i></div>", "see this page for more."),
         ("<p><b>open<br><p>next</p>", "open next"),
-        ("plain text", "plain text"),
+        ("plain&nbsp;\vtext", "plain text"),
         ("<p>&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A�"),
         (f"<nav>{ONE}</nav><article></article><footer>{TWO}</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),

@@ -23,7 +23,8 @@ def resource(payload: bytes, compress: bool = False) -> bytes:
 
 def test_round_trip_reports_every_page(spark, tmp_path):
     long_page = prose(1, 300_000)
-    pages = [(5, "a", "é😀"), (3, None, "é😀"), (9, "b\r\nWARC-Type: x", "é😀"), (7, "c", None), (8, "d" * 50_000, "")]
+    pages = [(5, "a", "é😀"), (3, None, "é😀"), (9, "b\r\nWARC-Type: x", "é😀")]
+    pages += [(7, "c", None), (8, "d" * 50_000, "")]
     pages += [(1, "e", long_page), (2, "f", DECOY.decode() * 3), (2, "f", DECOY.decode() * 3), (None, "g", long_page)]
     originals = {5: 3, 9: 3, 8: 7, None: 1}
 
