@@ -147,9 +147,10 @@ def fit_detector(labelled: DataFrame, max_examples: int = 20_000, training: Trai
 
 def bootstrap_detector(docs: DataFrame, max_examples: int = 4000, training: Training = Training()) -> Detector:
     """Train without annotations, on invented values set into passages from at most ``max_examples`` documents."""
-    sample = training_sample(docs.select("doc_id", text_or_empty("text").alias("text")), max_examples)
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_CHARS // 2, F.lit(1))) + 1
-    passages = sorted(row[0] for row in sample.select(F.substring("text", start, _PASSAGE_CHARS)).collect())
+    text = text_or_empty("text")
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - _PASSAGE_CHARS // 2, F.lit(1))) + 1
+    excerpts = docs.select("doc_id", F.substring(text, start, _PASSAGE_CHARS).cast("binary").alias("passage"))
+    passages = sorted(decoded(row.passage) for row in training_sample(excerpts, max_examples).collect())
     return Detector(train(planted_examples(passages, max_examples, training.seed), training))
 
 

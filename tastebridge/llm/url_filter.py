@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.llm.boosting import BoostedTrees, Boosting
+from tastebridge.llm.selection import training_sample
 from tastebridge.llm.texts import text_or_empty
 from tastebridge.operators.joins import split_join
 from tastebridge.sources.scratch import materialize
@@ -52,14 +53,16 @@ def label_by_terms(urls: DataFrame, terms: Sequence[str]) -> DataFrame:
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from ``url, blocked`` rows, skipping those without a label.
 
-    Suffix statistics cover all rows; the trees see at most ``boosting.max_rows``. No rows give a model that allows all.
+    Suffix statistics cover all rows; the trees see at most ``boosting.max_rows`` distinct ones, so that one URL cannot
+    crowd out the others. No rows give a model that allows all.
     """
     rows = materialize(_parsed(labelled.select("url", F.col("blocked").cast("boolean")).dropna(subset="blocked")))
     counts = [F.count("*").alias("suffix_urls"), F.count_if("blocked").alias("suffix_blocked")]
     suffixes = materialize(rows.groupBy("suffix").agg(*counts))
     block_rate = suffixes.agg(F.sum("suffix_blocked") / F.sum("suffix_urls")).first()[0] or 0.0
     features = _features(block_rate)
-    described = split_join(rows, suffixes, ["suffix"]).withColumns(features).select("url", "blocked", *features)
+    sample = materialize(training_sample(rows.distinct(), boosting.max_rows))
+    described = split_join(sample, suffixes, ["suffix"]).withColumns(features).select("url", "blocked", *features)
     return UrlModel(boosting.fit(materialize(described), list(features), "blocked"), suffixes, block_rate)
 
 
