@@ -16,20 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastebridge.llm.bloom import BloomFilter
 from tastebridge.llm.selection import DocumentKey
 from tastebridge.llm.texts import in_batches, utf8
 from tastebridge.llm.tokens import hash_tokens, scramble
 from tastebridge.operators.joins import split_join
 from tastebridge.sources.scratch import materialize
 
-_FILTER_PROBES = 4
-# The filter has 2^n words of 8 bytes: from 512 kB to 64 MB.
-_FILTER_ADDRESS_BITS = range(16, 24)
 _SEED_FIELDS = "seed long, position long, text_words long, context array<long>"
 
 
@@ -73,7 +70,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     so is the result.
     """
     wanted = materialize(_hashed(benchmark, "item_id", seeds, padding=1))
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
+    bloom = BloomFilter(wanted.select("seed"))
     item_side = wanted.toDF("item_id", "seed", "item_position", "item_words", "item_context")
     hits = split_join(_hashed(docs, "doc_id", seeds, padding=0, bloom=bloom), item_side, ["seed"])
 
@@ -105,7 +102,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 
 def _hashed(
-    texts: DataFrame, id_column: str, seeds: SpacedSeeds, padding: int, bloom: Broadcast | None = None
+    texts: DataFrame, id_column: str, seeds: SpacedSeeds, padding: int, bloom: BloomFilter | None = None
 ) -> DataFrame:
     """Each mask's hash at each position, with the words around it; ``padding`` stands for those beyond the text."""
     around = np.arange(-seeds.lead, seeds.window)
@@ -116,7 +113,7 @@ def _hashed(
                 tokens, lengths = hash_tokens(raw)
                 ends = np.cumsum(lengths)
                 for span, hashes in _mask_hashes(tokens, seeds):
-                    at = np.arange(len(hashes)) if bloom is None else _passing(bloom.value, hashes)
+                    at = np.arange(len(hashes)) if bloom is None else bloom.passing(hashes)
                     row = np.searchsorted(ends, at, "right")
                     usable = (at + span <= ends[row]) & (lengths[row] >= seeds.min_item_words)
                     at, row = at[usable], row[usable]
@@ -147,28 +144,6 @@ def _mask_hashes(tokens: np.ndarray, seeds: SpacedSeeds) -> Iterator[tuple[int,
         yield shifts[-1] + 1, hashes
 
 
-def _bloom_filter(wanted: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter: the high bits of a seed choose a word, and its low bits some places in that word."""
-    count = wanted.count()
-    address_bits = next((bits for bits in _FILTER_ADDRESS_BITS if 1 << bits >= 4 * count), _FILTER_ADDRESS_BITS[-1])
-    places = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * probe}) & 63))" for probe in range(_FILTER_PROBES))
-    address = F.shiftrightunsigned("seed", 64 - address_bits).alias("address")
-    filled = wanted.groupBy(address).agg(F.bit_or(F.expr(places)).alias("word")).toArrow()
-    bloom = np.zeros(1 << address_bits, np.int64)
-    bloom[filled["address"].to_numpy()] = filled["word"].to_numpy()
-    return bloom
-
-
-def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The indexes of the hashes that may be in the filter."""
-    words = bloom[(hashes >> np.uint64(65 - len(bloom).bit_length())).view(np.int64)]
-    passing = np.flatnonzero(words)
-    for probe in range(_FILTER_PROBES):
-        place = hashes.view(np.int64)[passing] >> 6 * probe & 63
-        passing = passing[words[passing] >> place & 1 == 1]
-    return passing
-
-
 def _matching_stretch(equal: np.ndarray, needed: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Per row: the first and last equal word in any window with enough of them, and the most in one (else 0)."""
     counts = sliding_window_view(equal, window, axis=1).sum(axis=2)

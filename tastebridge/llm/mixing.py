@@ -77,13 +77,16 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: each row as often as :func:`plan_mix` takes it, numbered from 1 in a new or replaced ``copy``."""
+    """The mix itself: each row as often as :func:`plan_mix` takes it, numbered from 1 in a new or replaced ``copy``.
+
+    The plan has a row for most documents, so it is joined by a shuffle, which also interleaves the sources.
+    """
     key = DocumentKey(("text", "source", *filter(None, [mix.priority])))
     plan = materialize(plan_mix(key.as_id(docs), weights, mix).select("doc_id", "copies"))
     taken = materialize(plan.filter(F.col("copies") > 0).groupBy("doc_id").agg(F.sum("copies").alias("copies")))
     single = key.collapse_repeats(docs, plan).drop("copy")
     copy = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")
-    return single.join(taken, key.of(single) == taken["doc_id"]).select(single["*"], copy)
+    return single.join(taken.hint("merge"), key.of(single) == taken["doc_id"]).select(single["*"], copy)
 
 
 def _source_key() -> Column:

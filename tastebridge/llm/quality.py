@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastebridge.llm.selection import DocumentKey
 from tastebridge.llm.texts import WORD, text_or_empty, words
 from tastebridge.operators.joins import split_join
 from tastebridge.sources.scratch import materialize
@@ -142,6 +141,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns."""
-    key = DocumentKey(("text", host))
-    return key.drop(docs, judge_quality(key.as_id(docs), rules, host).filter(~F.col("kept")))
+    """The rows that :func:`judge_quality` keeps, with all their columns.
+
+    Each row is stored beside its statistics, so the only join is that with the list of blocked hosts.
+    """
+    statistics = materialize(text_statistics(docs.select(F.struct("*").alias("doc_id"), "text", host), host))
+    blocked = materialize(host_verdicts(statistics, rules).filter("host_blocked").select("host"))
+    return split_join(statistics.filter(~rules.failed()), blocked, ["host"], "left_anti").select("doc_id.*")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastebridge.llm.bloom import BloomFilter
 from tastebridge.sources.scratch import materialize
 
 
@@ -31,11 +32,12 @@ class DocumentKey:
     def drop(self, docs: DataFrame, rejected: DataFrame) -> DataFrame:
         """The documents whose key is not a ``doc_id`` of ``rejected``.
 
-        The keys are stored first. Spark then knows their size, and shuffles texts only if they are too many to
-        broadcast.
+        The documents are read twice, so that only those that a Bloom filter cannot clear go through the join.
         """
         keys = materialize(rejected.select("doc_id").distinct())
-        return docs.join(keys, self.of(docs) == keys["doc_id"], "left_anti")
+        suspect = BloomFilter(keys.select(F.xxhash64("doc_id"))).may_contain(F.xxhash64(self.of(docs)))
+        acquitted = docs.filter(suspect).join(keys, self.of(docs) == keys["doc_id"], "left_anti")
+        return docs.filter(~suspect).union(acquitted)
 
     def collapse_repeats(self, docs: DataFrame, report: DataFrame) -> DataFrame:
         """Keep one row of each key that ``report`` lists more than once. Only those rows are shuffled for it."""

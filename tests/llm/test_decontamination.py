@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tastebridge.llm import decontamination, queries
+from tastebridge.llm import bloom, queries
 from tastebridge.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated
 from tastebridge.llm.tokens import hash_tokens
 from tests.llm.corpora import BENCHMARK, bag, documents, prose, with_clashes, write_corpus
@@ -20,7 +20,7 @@ def overlaps_by_hand(text: list[str], item: list[str]):
 
 @pytest.mark.parametrize("filter_bits", [range(16, 17), range(1, 2)], ids=["roomy filter", "saturated filter"])
 def test_overlaps_equal_brute_force(spark, tmp_path, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "_FILTER_ADDRESS_BITS", filter_bits)
+    monkeypatch.setattr(bloom, "_ADDRESS_BITS", filter_bits)
     draw = random.Random(3)
     items = [prose(size, size).replace(".", "").split() for size in (3, 6, 9, 10, 12, 13, 20, 45)]
     texts = []

@@ -38,7 +38,9 @@ def test_a_host_is_blocked_only_on_enough_evidence():
         for host, (failed, total) in failures.items()
         for number in range(total)
     ]
-    judged = judge_quality(documents((number, text, host) for number, (host, text) in enumerate(rows))).collect()
+    docs = documents((number, text, host) for number, (host, text) in enumerate(rows))
+    judged = judge_quality(docs).collect()
+    assert set(by_id(drop_low_quality(docs))) == {row.doc_id for row in judged if row.kept}
     assert {row.host for row in judged if row.host_blocked} == {"farm"}
     assert all(row.kept == (not row.failed and row.host != "farm") for row in judged)
     rates = {row.host: row.host_rate for row in judged}
