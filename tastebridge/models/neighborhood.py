@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from contextvars import Context, copy_context
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +94,8 @@ class NeighborhoodModel:
     means: DataFrame
     matrix: RatingMatrix
     graph: SimilarityGraph | DataFrame
+    # Copies made for one batch serve all later ones, so they belong to the scratch scope that the model was made in.
+    _origin: Context = field(default_factory=copy_context, init=False, repr=False, compare=False)
 
     def predict(self, held_out: DataFrame) -> DataFrame:
         """Score each usable held-out rating that has a baseline; the others get no row.
@@ -153,7 +156,7 @@ class NeighborhoodModel:
         """The means, the cells by item, and the edges by the user whom they inform; built once, on first need."""
         edges = both_directions(self.graph.pairs) if isinstance(self.graph, SimilarityGraph) else self.graph
         tables = {self.means: self.settings.baseline_key, self.matrix.cells: "item_id", edges: "dst"}
-        return [sorted_copy(rows, column) for rows, column in tables.items()]
+        return [self._origin.run(sorted_copy, rows, column) for rows, column in tables.items()]
 
     def with_baseline(self, cases: DataFrame) -> DataFrame:
         """The cases, in the model's roles, that have a ``baseline``."""

@@ -7,7 +7,6 @@ literal keys therefore reads about one page for each key and file, however large
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextvars import Context
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +33,8 @@ def look_up(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def sorted_copy(rows: DataFrame, column: str) -> DataFrame:
-    """A copy laid out for lookups by ``column``. It outlives any scratch scope, as it serves many batches."""
-    return Context().run(materialize, rows.repartitionByRange(column).sortWithinPartitions(column), **SMALL_PAGES)
+    """A copy laid out for lookups by ``column``."""
+    return materialize(rows.repartitionByRange(column).sortWithinPartitions(column), **SMALL_PAGES)
 
 
 def _is_one_of(column: str, values: Sequence) -> Column:
