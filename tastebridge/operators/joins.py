@@ -5,9 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tastebridge.session import tile_rows
@@ -40,10 +39,11 @@ class JoinSize:
     """What a many-to-many join would cost, measured from row counts before any pair is formed.
 
     A key is *crowded* if it has more than a tile of rows on either side; ``crowded_pairs`` is the part of
-    all ``pairs`` that such keys cause, and ``peak_pairs`` the most that one key does.
+    all ``pairs`` that such keys cause, and ``peak_pairs`` the most that one key does. ``crowded`` lists those keys
+    with their ``left_rows`` and ``right_rows``, stored so that Spark knows how few they are.
     """
 
-    _crowded_counts: DataFrame
+    crowded: DataFrame
     input_rows: int
     pairs: float
     crowded_keys: int
@@ -64,24 +64,22 @@ class JoinSize:
         )
         is_crowded = F.greatest("left_rows", "right_rows") > tile_rows(left.sparkSession)
         pairs = F.col("left_rows").cast("double") * F.col("right_rows")
-        totals = counts.agg(
-            F.sum(F.col("left_rows") + F.col("right_rows")),
-            F.sum(pairs),
-            F.count_if(is_crowded),
-            F.sum(F.when(is_crowded, pairs)),
-            F.max(pairs),
-        ).first()
-        return cls(counts.filter(is_crowded), *(total or 0 for total in totals))
-
-    @cached_property
-    def crowded(self) -> DataFrame:
-        """The crowded keys with their ``left_rows`` and ``right_rows``, stored so that Spark knows how few they are."""
-        return materialize(self._crowded_counts)
+        totals = {
+            "input_rows": F.sum(F.col("left_rows") + F.col("right_rows")),
+            "pairs": F.sum(pairs),
+            "crowded_keys": F.count_if(is_crowded),
+            "crowded_pairs": F.sum(F.when(is_crowded, pairs)),
+            "peak_pairs": F.max(pairs),
+        }
+        observed = Observation()
+        counts = counts.observe(observed, *(total.alias(name) for name, total in totals.items()))
+        crowded = materialize(counts.filter(is_crowded))
+        return cls(crowded, **{name: total or 0 for name, total in observed.get.items()})
 
     @property
     def lopsided(self) -> bool:
         """Whether crowded keys cause so many of the pairs that it pays to work around them."""
-        affordable = _AFFORDABLE_TILES * tile_rows(self._crowded_counts.sparkSession) ** 2
+        affordable = _AFFORDABLE_TILES * tile_rows(self.crowded.sparkSession) ** 2
         return self.crowded_pairs > max(self.pairs / 2, affordable)
 
     @property
