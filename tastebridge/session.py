@@ -22,6 +22,15 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 partitions Spark reports average block sizes, which would hide a hot key from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Partitions measured to be this small are joined by hashing, without sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterations and micro-batches repeat the same plans. These two let them reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and hash table starts by clearing one page, by default of up to 64 MB. This still allows 32 GB a task.
+    "spark.buffer.pageSize": "4m",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.

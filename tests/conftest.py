@@ -19,10 +19,9 @@ def spark():
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # On a few hundred rows, generating code and describing plans take longer than running them.
+        # On a few hundred rows, generating code takes longer than running it.
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.buffer.pageSize": "1m",
     }
