@@ -49,8 +49,8 @@ def test_a_host_is_blocked_only_on_enough_evidence():
 
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from():
     draw = random.Random(2)
-    sizes = [draw.choice([2, 10, 200]) for _ in range(4000)]
-    hosts = [(size, draw.binomialvariate(size, draw.betavariate(2, 8))) for size in sizes]
+    rates = [(draw.choice([2, 10, 200]), draw.betavariate(2, 8)) for _ in range(4000)]
+    hosts = [(size, sum(draw.random() < rate for _ in range(size))) for size, rate in rates]
     assert beta_prior(frame(hosts, "documents BIGINT, failures BIGINT")) == pytest.approx((2, 8), rel=0.2)
 
 
