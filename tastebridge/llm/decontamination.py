@@ -5,6 +5,7 @@ under a zero. Training and benchmark hashes are joined, and the words around eac
 
 Training hashes that cannot join are never shuffled: a Bloom filter of bounded size, which lets every true hit pass,
 stops them in the task that reads the text. A larger benchmark makes the filter leakier but changes no result.
+Wording that many items share, such as an instruction, enters the join once and is compared once for each hit.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from tastebridge.llm.bloom import BloomFilter
 from tastebridge.llm.selection import DocumentKey
 from tastebridge.llm.texts import in_batches, utf8
 from tastebridge.llm.tokens import hash_tokens, scramble
-from tastebridge.operators.joins import split_join
+from tastebridge.operators.joins import split_join, tiled_join
 from tastebridge.sources.scratch import materialize
 
 _SEED_FIELDS = "seed long, position long, text_words long, context array<long>"
+_HIT_FIELDS = "position long, passage long, first_word long, last_word long, matches long"
 
 
 @dataclass(frozen=True)
@@ -69,36 +71,49 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     overlap nothing. Repeated rows are reported once, a null id is an id like any other, and if either table is empty
     so is the result.
     """
-    wanted = materialize(_hashed(benchmark, "item_id", seeds, padding=1))
-    bloom = BloomFilter(wanted.select("seed"))
-    item_side = wanted.toDF("item_id", "seed", "item_position", "item_words", "item_context")
-    hits = split_join(_hashed(docs, "doc_id", seeds, padding=0, bloom=bloom), item_side, ["seed"])
-
-    @F.arrow_udf("struct<first: long, last: long, matches: long>")
-    def verify(context: pa.Array, item_context: pa.Array, item_words: pa.Array) -> pa.Array:
-        equal = context.flatten().to_numpy() == item_context.flatten().to_numpy()
-        needed = np.minimum(item_words.to_numpy(), seeds.min_matches)
-        found = _matching_stretch(equal.reshape(-1, seeds.lead + seeds.window), needed, seeds.window)
-        return pa.StructArray.from_arrays(list(map(pa.array, found)), ["first", "last", "matches"])
-
-    checked = hits.withColumns(
-        {"found": verify("context", "item_context", "item_words"), "shift": F.col("position") - F.col("item_position")}
-    )
-    context_start = F.when(F.col("found.matches") > 0, F.col("position") - seeds.lead)
-    alignments = checked.groupBy("doc_id", "item_id", "shift").agg(
-        F.min(context_start + F.col("found.first")).alias("first_word"),
-        F.max(context_start + F.col("found.last")).alias("last_word"),
-        F.max("found.matches").alias("matches"),
+    items = _item_seeds(benchmark, seeds)
+    hits = materialize(_verified_hits(docs, items, seeds)).withColumn("hit", F.struct("doc_id", "position"))
+    places = materialize(items.select("passage", F.struct("item_id", "position").alias("place")).distinct())
+    shift = (F.col("position") - F.col("place.position")).alias("shift")
+    alignments = (
+        tiled_join(hits, places, ["passage"], ("hit", "place"))
+        .groupBy("doc_id", "place.item_id", shift)
+        .agg(F.min("first_word").alias("first_word"), *(F.max(name).alias(name) for name in ("last_word", "matches")))
     )
     item_first_word = (F.col("first_word") - F.col("shift")).alias("item_first_word")
-    verified = alignments.filter(F.col("matches") > 0)
-    return verified.select("doc_id", "item_id", "first_word", "last_word", item_first_word, "matches")
+    return alignments.select("doc_id", "item_id", "first_word", "last_word", item_first_word, "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows without any of :func:`benchmark_overlaps`, with all their columns."""
+    """The rows without any of :func:`benchmark_overlaps`, with all their columns. No row is paired with its items."""
     key = DocumentKey()
-    return key.drop(docs, benchmark_overlaps(key.as_id(docs), benchmark, seeds))
+    return key.drop(docs, _verified_hits(key.as_id(docs), _item_seeds(benchmark, seeds), seeds))
+
+
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The benchmark's hashes and the matches ``needed`` around each. Places that verify alike share a ``passage``."""
+    needed = F.least("text_words", F.lit(seeds.min_matches))
+    hashed = _hashed(benchmark, "item_id", seeds, padding=1)
+    return materialize(hashed.withColumns({"needed": needed, "passage": F.xxhash64(needed, "context")}))
+
+
+def _verified_hits(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The hits of the documents' hashes on distinct passages that lie in an overlap, with the words that it spans."""
+    passages = materialize(items.select("seed", "passage", "needed", F.col("context").alias("wording")).distinct())
+    hashed = _hashed(docs, "doc_id", seeds, padding=0, bloom=BloomFilter(passages.select("seed")))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hits in batches:
+            equal = hits["context"].flatten().to_numpy() == hits["wording"].flatten().to_numpy()
+            equal = equal.reshape(-1, seeds.lead + seeds.window)
+            first, last, matches = _matching_stretch(equal, hits["needed"].to_numpy(), seeds.window)
+            start = hits["position"].to_numpy() - seeds.lead
+            kept = {name: hits[name] for name in ("doc_id", "position", "passage")}
+            found = {"first_word": start + first, "last_word": start + last, "matches": matches}
+            yield pa.record_batch(kept | found).filter(matches > 0)
+
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_HIT_FIELDS)])
+    return split_join(hashed.drop("text_words"), passages, ["seed"]).mapInArrow(verify, schema)
 
 
 def _hashed(

@@ -4,6 +4,7 @@ import pytest
 
 from tastebridge.llm import bloom, queries
 from tastebridge.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated
+from tastebridge.llm.selection import DocumentKey
 from tastebridge.llm.tokens import hash_tokens
 from tests.llm.corpora import BENCHMARK, bag, documents, prose, with_clashes, write_corpus
 from tests.support import frame
@@ -51,6 +52,35 @@ def test_filter_ignores_case_and_punctuation_and_reads_to_the_end():
     assert bag(kept) == bag(with_clashes(documents(clean), *clashing))
 
 
+def test_wording_that_many_items_share_is_reported_for_each(tiny_tiles, many_partitions):
+    instruction = prose(1, 20).replace(".", "").split()
+    items = [instruction + [f"item{number}"] for number in range(7)] + [["0"] * 25]
+    texts = [[f"page{number}"] * number + instruction for number in range(7)] + [["0"] * 30]
+    expected = [
+        (doc_id, item_id, *overlap)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for overlap in overlaps_by_hand(text, item)
+    ]
+    benchmark = frame([*enumerate(map(" ".join, items))] * 2, BENCHMARK)
+    assert bag(benchmark_overlaps(documents(enumerate(map(" ".join, texts))), benchmark)) == bag(expected)
+
+
+def test_the_filter_does_not_pair_the_places_of_repetitive_texts(monkeypatch):
+    """Each of the document's 2,000 places fits each of the items' 50,000."""
+    hits, drop = [], DocumentKey.drop
+
+    def counting_drop(key, docs, rejected):
+        hits.append(rejected.count())
+        return drop(key, docs, rejected)
+
+    monkeypatch.setattr(DocumentKey, "drop", counting_drop)
+    benchmark = frame([(number, "0 " * 500) for number in range(100)], BENCHMARK)
+    kept = drop_contaminated(documents([(1, "0 " * 2000), (2, prose(1))]), benchmark)
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert hits[0] < 2000 * 60
+
+
 def test_an_empty_side_gives_no_overlaps():
     assert benchmark_overlaps(documents([]), frame([(1, prose(1))], BENCHMARK)).collect() == []
     assert benchmark_overlaps(documents([(1, prose(1)), (2, None)]), frame([], BENCHMARK)).collect() == []
