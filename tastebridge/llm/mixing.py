@@ -20,6 +20,7 @@ from tastebridge.llm.selection import DocumentKey
 from tastebridge.llm.texts import text_or_empty, words
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ranking import running_totals, with_position
+from tastebridge.session import shuffle_tasks, tile_rows
 from tastebridge.sources.scratch import materialize
 
 _CLASSES_PER_DOUBLING = 8
@@ -58,7 +59,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     never taken. Repeated rows each count and are each reported; as they share one draw, they rank side by side. No
     rows give no rows.
     """
-    sized = materialize(_sized(docs, mix))
+    # Only repeats of one row tie in a ranking. Numbering them lets a sort spread them over its tasks.
+    sized = materialize(_sized(docs, mix).withColumn("row", F.monotonically_increasing_id()))
     strata = sized.groupBy(*_STRATUM).agg(
         F.count("*").alias("documents"),
         F.sum("size").alias("words"),
@@ -79,14 +81,24 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: each row as often as :func:`plan_mix` takes it, numbered from 1 in a new or replaced ``copy``.
 
-    The plan has a row for most documents, so it is joined by a shuffle, which also interleaves the sources.
+    The plan has a row for most documents, so it is joined by a shuffle, which also interleaves the sources. The copies
+    of a row that the input repeats very often are made in runs of bounded length, which are dealt over all tasks.
     """
     key = DocumentKey(("text", "source", *filter(None, [mix.priority])))
     plan = materialize(plan_mix(key.as_id(docs), weights, mix).select("doc_id", "copies"))
     taken = materialize(plan.filter(F.col("copies") > 0).groupBy("doc_id").agg(F.sum("copies").alias("copies")))
     single = key.collapse_repeats(docs, plan).drop("copy")
-    copy = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")
-    return single.join(taken.hint("merge"), key.of(single) == taken["doc_id"]).select(single["*"], copy)
+    keyed = single.select(key.of(single).alias("doc_id"), F.struct("*").alias("document"))
+
+    run = tile_rows(docs.sparkSession)
+    runs = keyed.join(taken.hint("merge"), "doc_id").withColumn("first", F.lit(1))
+    frequent = materialize(taken.filter(F.col("copies") > run))
+    if not frequent.isEmpty():
+        firsts = F.explode(F.sequence(F.lit(run + 1), "copies", F.lit(run)))
+        further = keyed.join(frequent, "doc_id").withColumn("first", firsts)
+        runs = runs.union(further.repartition(shuffle_tasks(docs.sparkSession), "doc_id", "first"))
+    numbers = F.sequence("first", F.least(F.col("first") + (run - 1), "copies"))
+    return runs.select("document.*", F.explode(numbers).alias("copy"))
 
 
 def _source_key() -> Column:
@@ -184,14 +196,14 @@ def _pareto_sample(docs: DataFrame) -> DataFrame:
     """
     candidates = docs.filter(F.col("quota") > 0).select(
         *_STRATUM,
-        "draw",
+        "row",
         "total_weight",
         F.col("priority").alias("weight"),
         F.lit(1).alias("cap"),
         F.col("quota").alias("amount"),
     )
-    levelled = split_join(docs, materialize(_water_level(candidates, _STRATUM, "draw")), _STRATUM, "left")
+    levelled = split_join(docs, materialize(_water_level(candidates, _STRATUM, "row")), _STRATUM, "left")
     draw, inclusion = F.col("draw"), F.least(F.col("level") * F.col("priority"), F.lit(1.0))
     ranked = levelled.withColumn("odds_ratio", F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion))
-    positioned = with_position(ranked, _STRATUM, ["odds_ratio", "draw"])
+    positioned = with_position(ranked, _STRATUM, ["odds_ratio", "draw", "row"])
     return positioned.withColumn("sampled", F.col("position") < F.zeroifnull("quota"))

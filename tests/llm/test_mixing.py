@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tastebridge.llm import queries
 from tastebridge.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
+from tastebridge.operators import ranking
 from tests.llm.corpora import bag, documents, with_clashes, write_corpus
 from tests.support import frame
 
@@ -73,3 +74,20 @@ def test_the_mix_repeats_rows_and_keeps_their_columns():
 def test_nothing_to_take(spark, tmp_path, rows):
     plan = queries.source_mix(spark, write_corpus(tmp_path, documents=rows))
     assert bag(plan) == [(1, 0, 0, 0, 0, 0, None)] * len(rows)
+
+
+def test_a_row_that_fills_the_corpus_is_ranked_and_copied_in_many_tasks(tiny_tiles, many_partitions, monkeypatch):
+    slice_sizes, store = [], ranking.materialize
+
+    def measuring_store(rows):
+        stored = store(rows)
+        slice_sizes.extend(row["count"] for row in stored.groupBy("_slice").count().collect())
+        return stored
+
+    monkeypatch.setattr(ranking, "materialize", measuring_store)
+    docs = with_clashes(documents([(None, "a b", "x")] * 400), "document", "first", "row", "copies")
+    mixed = mix_sources(docs, cyclic_weights(docs, [1]), Mix(budget=1.5))
+    rows = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert mixed.columns == [*docs.columns, "copy"]
+    assert sorted(row.copy for row in rows) == list(range(1, 601))
+    assert max(slice_sizes) < 200 and max(Counter(row.task for row in rows).values()) < 200
