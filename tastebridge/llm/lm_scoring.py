@@ -7,12 +7,15 @@ document's own n-grams are left out of both models while it is scored, so that i
 The models grow with the corpus and are never gathered. The corpus is stored as blocks of tokens. Each block sends its
 distinct n-grams, already counted, to the shards that own them, and gets back their totals. However frequent an n-gram
 is, it thus costs one entry for each block.
+
+With millions of blocks and shards, such packets would shrink to single n-grams, and the shard of a frequent one would
+hear from every block. Packets then travel through relays, each of which merges those of some thousand senders.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,17 +41,28 @@ _SCORES = "n_tokens long, target_loss double, background_loss double, score doub
 class NgramModels:
     """``p(w | h) = (c(h w) + backoff_weight * p(w | shorter h)) / (c(h) + backoff_weight)`` up to ``order`` tokens.
 
-    Unigrams add ``unigram_prior`` to every count. ``block_tokens`` bounds a task's memory and changes no result.
+    Unigrams add ``unigram_prior`` to every count. ``block_tokens`` bounds a task's memory, and ``fan_out`` the packets
+    that a block or relay is cut into; neither changes a result.
     """
 
     order: int = 2
     backoff_weight: float = 200.0
     unigram_prior: float = 0.5
     block_tokens: int = 1_500_000
+    fan_out: int = 4096
 
     def __post_init__(self):
         if min(self.order, self.backoff_weight, self.unigram_prior, self.block_tokens) <= 0:
             raise ValueError("all settings of the models must be positive")
+        if self.fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
+
+    def route(self, tokens: float) -> list[int]:
+        """Into how many shards each hop cuts a range of hashes, for the fewest hops that reach a block's size."""
+        shards, hops = max(math.ceil(tokens / self.block_tokens), 1), 1
+        while self.fan_out**hops < shards:
+            hops += 1
+        return [next(cut for cut in range(1, self.fan_out + 1) if cut**hops >= shards)] * hops
 
 
 class _Corpus(NamedTuple):
@@ -78,18 +92,18 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, models: NgramMo
     )
     sizes = np.array([_documents_and_tokens(table) for table in (targets, blocks)], float)
     corpus = _Corpus(blocks.select(F.explode("words")).distinct().count(), *sizes.T)
-    shards = math.ceil(corpus.tokens[1] / models.block_tokens)
+    route = models.route(corpus.tokens[1])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield from _Block(batch[row : row + 1]).requests(models.order, shards)
+                yield from _Block(batch[row : row + 1]).requests(models.order, route[0])
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _Block(block).scores(replies, models, corpus)
 
     flagged = blocks.join(targets.drop("lengths"), "block", "left")
-    answered = flagged.mapInArrow(ask, _REQUESTS).groupBy("n", "shard").applyInArrow(_answer, _REPLIES)
+    answered = _replies(flagged.mapInArrow(ask, _REQUESTS), route[0], route[1:])
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(_SCORES)])
     return flagged.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, schema)
 
@@ -150,30 +164,19 @@ class _Block:
             history[self.firsts] = _START
 
     def requests(self, order: int, shards: int) -> Iterator[pa.RecordBatch]:
-        """The distinct n-grams with their counts here. A shard owns a range of hashes, sent as differences."""
+        """The distinct n-grams with their counts here."""
         for n, keys in self._ngrams(order):
             distinct, overall = np.unique(keys, return_counts=True)
             in_target, target_counts = np.unique(keys[self.in_target[self.owners]], return_counts=True)
             counts = np.stack([np.zeros_like(overall), overall])
             counts[0, np.searchsorted(distinct, in_target)] = target_counts
-            owner = ((distinct >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-            cuts = np.flatnonzero(np.diff(owner)) + 1
-            yield pa.record_batch(
-                {
-                    "n": np.full(len(cuts) + 1, n, np.int32),
-                    "shard": owner[np.append(0, cuts)],
-                    "block": np.full(len(cuts) + 1, self.number),
-                    "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(distinct, cuts)],
-                    "counts": [_pack(part) for part in np.split(counts, cuts, axis=1)],
-                }
-            )
+            yield _packets(n, self.number, distinct, counts, shards)
 
     def scores(self, replies: pa.Table, models: NgramModels, corpus: _Corpus) -> pa.Table:
-        packets = replies.sort_by("shard").to_pylist()
         sides = [(self.in_target, 1.0), (np.ones_like(self.in_target), corpus.tokens[0] / corpus.tokens[1])]
         chances, histories = [None, None], [None, None]
         for n, keys in self._ngrams(models.order):
-            totals = np.hstack([_unpack(packet["totals"]).reshape(2, -1) for packet in packets if packet["n"] == n])
+            totals = _pairs(replies.filter(replies["n"].to_numpy() == n).sort_by("shard")["totals"])
             index, own = self._rank_and_own_count(keys)
             for side, (counted, scale) in enumerate(sides):
                 count = scale * (totals[side][index] - own * counted[self.owners])
@@ -199,14 +202,65 @@ class _Block:
         return rank, own
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Sum one shard's counts over all blocks, and return the totals to each block in the order it asked."""
-    keys = [np.cumsum(_unpack(packed)) for packed in requests["keys"].to_pylist()]
-    counts = np.hstack([_unpack(packed).reshape(2, -1) for packed in requests["counts"].to_pylist()])
-    index, _ = pd.factorize(np.concatenate(keys))
-    totals = np.stack([np.bincount(index, side).astype(np.int64)[index] for side in counts])
-    parts = np.split(totals, np.cumsum([len(part) for part in keys])[:-1], axis=1)
-    return requests.select(["n", "shard", "block"]).append_column("totals", pa.array(map(_pack, parts)))
+def _packets(n: int, sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One request for each shard that owns some of the sorted keys. A shard owns a range, sent as differences."""
+    owner = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    return pa.record_batch(
+        {
+            "n": np.full(len(cuts) + 1, n, np.int32),
+            "shard": owner[np.append(0, cuts)],
+            "block": np.full(len(cuts) + 1, sender),
+            "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
+            "counts": [_pack(part) for part in np.split(counts, cuts, axis=1)],
+        }
+    )
+
+
+class _Inbox:
+    """The requests that reached one shard or relay, merged into distinct ``keys`` and their summed ``counts``."""
+
+    def __init__(self, requests: pa.Table, sort: bool):
+        keys = [np.cumsum(_unpack(packed)) for packed in requests["keys"].to_pylist()]
+        self._senders = requests.select(["n", "shard", "block"])
+        self._cuts = np.cumsum([len(part) for part in keys])[:-1]
+        self._index, self.keys = pd.factorize(np.concatenate(keys).view(np.uint64), sort=sort)
+        self.counts = np.stack([np.bincount(self._index, side).astype(np.int64) for side in _pairs(requests["counts"])])
+
+    def answer(self, totals: np.ndarray) -> pa.Table:
+        """Return the ``totals`` of the keys to each sender, in the order that it asked."""
+        parts = np.split(totals[:, self._index], self._cuts, axis=1)
+        return self._senders.append_column("totals", pa.array(map(_pack, parts)))
+
+
+def _replies(requests: DataFrame, shards: int, onward: Sequence[int]) -> DataFrame:
+    """Answer requests to so many ``shards`` with totals over the corpus, after a relay for each of the cuts ``onward``.
+
+    A relay hears some of the senders about one shard, and asks the finer shards as if it were a block itself.
+    """
+
+    def add_up(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received, sort=False)
+        return inbox.answer(inbox.counts)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        inbox, (n, relay) = _Inbox(received, sort=True), (received[name][0].as_py() for name in ("n", "relay"))
+        return pa.table(_packets(n, relay, inbox.keys, inbox.counts, shards * onward[0]))
+
+    def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Inbox(received, sort=True).answer(_pairs(replies.sort_by("finer")["totals"]))
+
+    if not onward:
+        return requests.groupBy("n", "shard").applyInArrow(add_up, _REPLIES)
+    relays = requests.withColumn("relay", F.pmod(F.xxhash64("block"), math.prod(onward))).groupBy("n", "shard", "relay")
+    answered = _replies(relays.applyInArrow(pass_on, _REQUESTS), shards * onward[0], onward[1:])
+    returned = answered.selectExpr("n", f"shard DIV {onward[0]} AS shard", "block AS relay", "shard AS finer", "totals")
+    return relays.cogroup(returned.groupBy("n", "shard", "relay")).applyInArrow(hand_back, _REPLIES)
+
+
+def _pairs(packets: pa.ChunkedArray) -> np.ndarray:
+    """The target's and the background's numbers from some packets, one packet after another."""
+    return np.hstack([_unpack(packed).reshape(2, -1) for packed in packets.to_pylist()])
 
 
 def _pack(values: np.ndarray) -> bytes:

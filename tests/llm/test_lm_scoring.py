@@ -42,7 +42,11 @@ def scores_by_hand(rows: list[tuple], target: set, models: NgramModels):
         yield doc_id, len(texts[own]), *losses, losses[0] - losses[1]
 
 
-@pytest.mark.parametrize("models", [NgramModels(), NgramModels(order=3, backoff_weight=2, block_tokens=40)], ids=repr)
+@pytest.mark.parametrize(
+    "models",
+    [NgramModels(), NgramModels(order=3, backoff_weight=2, block_tokens=40), NgramModels(block_tokens=20, fan_out=3)],
+    ids=["one shard", "many shards", "two levels of relays"],
+)
 def test_scores_equal_brute_force_however_the_corpus_is_cut(models, many_partitions):
     rows = [(number, prose(number, number, "ab")) for number in range(25)]
     rows += [(None, "AB, ab!"), (30, None), (31, ""), rows[4], rows[5]]
@@ -52,6 +56,11 @@ def test_scores_equal_brute_force_however_the_corpus_is_cut(models, many_partiti
     assert bag(result) == [pytest.approx(row) for row in bag(scores_by_hand(rows, target, models))]
 
 
+@pytest.mark.parametrize("tokens, route", [(0, [1]), (3e9, [2000]), (2e13, [3652] * 2), (1.5e15, [1000] * 3)])
+def test_a_block_is_cut_into_few_packets_at_every_corpus_size(tokens, route):
+    assert NgramModels().route(tokens) == route
+
+
 def test_unlabelled_documents_in_the_style_of_the_target_score_lower(spark, tmp_path):
     styles = (["ka", "lo", "mi", "ne"], ["zu", "wi", "vo", "ne"])
     rows = [(number, prose(number, 200_000 if number == 41 else 60, styles[number % 2])) for number in range(60)]
