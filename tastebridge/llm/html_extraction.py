@@ -11,33 +11,15 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
-from collections import Counter
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tastebridge.llm.html_blocks import HEADINGS, Element, Piece, parse
+from tastebridge.llm.html_regions import boilerplate, holding, inside, name_words
 from tastebridge.llm.texts import decoded, per_text
 
-# How pages mark what is not their article: by element, by ARIA role, and by words in a class or id.
-_BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog button select label template svg".split())
-_BOILERPLATE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split()
-)
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu toolbar breadcrumb breadcrumbs pagination pager "
-    "masthead header topbar footer foot copyright legal "
-    "sidebar side aside widget teaser teasers related recommended popular trending "
-    "share sharing social newsletter subscribe signup login "
-    "cookie cookies consent gdpr notice disclaimer popup modal "
-    "comment comments reply replies respond discussion disqus".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _PUNCTUATION = ".,;:!?。，、！？"
 
 
@@ -79,7 +61,7 @@ class PathRatios:
 
     def main_text(self, page: str) -> str:
         elements, pieces = parse(page)
-        unwanted = _boilerplate(elements, pieces)
+        unwanted = boilerplate(elements, pieces)
         paths, blocks = _blocks_by_path(elements, [piece for piece in pieces if piece.element not in unwanted])
         scores = self._smoothed(paths, _fused_scores(paths))
         least = self.threshold * max(scores.values(), default=0.0)
@@ -87,7 +69,7 @@ class PathRatios:
 
     def _smoothed(self, paths: Sequence[_Path], fused: Mapping[_Path, float]) -> dict[_Path, float]:
         """Pass scores up the tree of paths and down again; ``paths`` lists parents first."""
-        in_article = _inside(paths, {"article"})
+        in_article = inside(paths, {"article"})
         lent = {path: self.sibling_weight * fused.get(path, 0.0) for path in paths}
         for path in reversed(paths[1:]):
             is_container = path.tag in ("article", "main", "body")
@@ -113,87 +95,64 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> Da
     return pages.withColumn("text", per_text(lambda page: ratios.main_text(decoded(page)), "html", "string"))
 
 
-def _inside(nodes: Sequence[_Path | Element], tags: Container[str]) -> set:
-    """The nodes with one of the tags, and all below them; ``nodes`` lists parents first."""
-    found = set()
-    for node in nodes:
-        if node.tag in tags or node.parent in found:
-            found.add(node)
-    return found
-
-
 def _fused_scores(paths: Sequence[_Path]) -> dict[_Path, float]:
-    """Score the paths with text. If ``main`` or ``article`` holds the title or the best path, only its own compete."""
+    """Score the paths with text that compete for being content.
+
+    If ``main`` or ``article`` holds the title or the best path, only its own do. Without such an article, its place is
+    taken by the innermost container that holds both.
+    """
     fused = {path: path.fused_ratios() for path in paths if path.blocks}
     for tag in ("main", "article"):
-        region = _inside(paths, {tag}) & fused.keys()
+        region = inside(paths, {tag}) & fused.keys()
         if region and (max(fused, key=fused.get) in region or any(path.tag == "h1" for path in region)):
             fused = {path: score for path, score in fused.items() if path in region}
-    return fused
+            if tag == "article":
+                return fused
+
+    with_title = holding(path for path in fused if path.tag == "h1")
+    container = max(fused, key=fused.get, default=None)
+    while container is not None and (container not in with_title or container.tag in ("h1", "section")):
+        container = container.parent
+    region = {container}
+    for path in paths:
+        if path.parent in region:
+            region.add(path)
+    rivals = [path for path in fused if path not in region]
+    # A title with a long introduction is not the whole article if one container beside it has more text still.
+    own_text = sum(path.characters for path in fused if path in region)
+    if any(path.characters * path.unlinked_share > own_text * len(path.containers) for path in rivals):
+        return fused
+    return {path: score for path, score in fused.items() if path in region}
 
 
-def _boilerplate(elements: Sequence[Element], pieces: Sequence[Piece]) -> set[Element]:
-    """The elements in regions that declare themselves not to be the article.
+def _blocks_by_path(
+    elements: Sequence[Element], pieces: Sequence[Piece]
+) -> tuple[list[_Path], list[tuple[_Path, str]]]:
+    """All paths with their totals, parents first, and each block of text with its path.
 
-    A form or a suggestive class often wraps a whole page. It is overruled if it holds the ``main`` element, or the top
-    heading and most of the text.
+    Two kinds of element are told from others with the same tag and classes: a list of nothing but links, and a
+    nameless container that holds the title.
     """
-    characters = Counter()
-    for piece in pieces:
-        characters[piece.element] += len(piece.text)
-    with_main, with_title = ({element for element in elements if element.tag == tag} for tag in ("main", "h1"))
-    for element in reversed(elements[1:]):
-        characters[element.parent] += characters[element]
-        for holders in (with_main, with_title):
-            if element in holders:
-                holders.add(element.parent)
-
-    unwanted, in_article = set(), _inside(elements, {"article", "main"})
+    in_link = set()
     for element in elements[1:]:
-        # The header of an article holds its title.
-        harmless = {"header"} if element in in_article and element in with_title else set()
-        has_most_text = 2 * characters[element] > characters[elements[0]]
-        wraps_page = element in with_main or (element in with_title and has_most_text)
-        if element.parent in unwanted or _is_declared(element, harmless):
-            unwanted.add(element)
-        elif not wraps_page and _is_suggested(element, harmless):
-            unwanted.add(element)
-    return unwanted
-
-
-def _is_declared(element: Element, harmless: set[str]) -> bool:
-    attributes = element.attributes
-    if element.tag in _BOILERPLATE_TAGS and element.tag not in harmless:
-        return True
-    return bool(attributes) and (
-        attributes.get("role") in _BOILERPLATE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-    )
-
-
-def _is_suggested(element: Element, harmless: set[str]) -> bool:
-    if not element.attributes or element.tag in ("html", "body", "form"):
-        return element.tag == "form"
-    names = _STATE_CLASS.sub("", " ".join(element.attributes.get(name, "") for name in ("class", "id")))
-    return not _BOILERPLATE_NAMES.isdisjoint({word.lower() for word in _NAME_WORD.findall(names)} - harmless)
-
+        target = element.attributes.get("href") if element.tag == "a" else None
+        is_own_anchor = element.parent.tag in HEADINGS and (target or "").startswith("#")
+        if (target is not None and not is_own_anchor) or element.parent in in_link:
+            in_link.add(element)
+    with_prose = holding(piece.element for piece in pieces if piece.element not in in_link and not piece.text.isspace())
+    with_title = holding(element for element in elements if element.tag == "h1")
 
-def _blocks_by_path(
-    elements: Sequence[Element], pieces: Sequence[Piece]
-) -> tuple[list[_Path], list[tuple[_Path, str]]]:
-    """All paths with their totals, parents first, and each block of text with its path."""
     paths = {(): _Path("", None)}
-    path_of, holder_of, in_link = {elements[0]: paths[()]}, {elements[0]: elements[0]}, set()
+    path_of, holder_of = {elements[0]: paths[()]}, {elements[0]: elements[0]}
     for element in elements[1:]:
         above = path_of[element.parent]
-        if (element.tag == "a" and "href" in element.attributes) or element.parent in in_link:
-            in_link.add(element)
         if element.inline:
             path_of[element], holder_of[element] = above, holder_of[element.parent]
             continue
-        step = (above, element.tag, *_NAME_WORD.findall(element.attributes.get("class", "")))
+        classes = name_words(element.attributes.get("class", ""))
+        is_menu = element.tag in ("ul", "ol") and element not in with_prose
+        is_titled = element.tag in ("div", "td") and not classes and element in with_title
+        step = (above, element.tag, is_menu or is_titled, *classes)
         if step not in paths:
             paths[step] = _Path(element.tag, above)
         path_of[element], holder_of[element] = paths[step], element

@@ -27,6 +27,19 @@ LAYOUTS = {
     "title in the header of the article": f"""<article><header><h1>Title</h1></header>
         <div><div>{STORY.removeprefix("<h1>Title</h1>")}</div></div><footer>Tags</footer></article>""",
     "hidden parts": f'<div hidden>{NOISE}</div><div>{STORY}<p style="display: none">{NOISE}</div>',
+    "comments as nested articles": f"<article>{STORY}</p><section><article><p>{NOISE}</article></section></article>",
+    "microdata and labels": f"""<article>{STORY}</p><div itemprop="comment"><p>{NOISE}</div>
+        <section aria-label="Advertisement"><p>{NOISE}</section></article>""",
+    "a class that names a state": f'<div class="post comments-open">{STORY}</div><footer>{NOISE}</footer>',
+    "a named header outside any article": f"""<div><header class="entry-header"><h1>Title</h1></header>
+        <div class="entry-content">{STORY.removeprefix("<h1>Title</h1>")}</div></div>""",
+    "prose in unmarked columns": f"""<div class="a">{STORY}</div><div class="b"><h3>About</h3><p>{prose(5, 40)}</div>
+        <div class="c"><div><p>{prose(6, 50)}</div><div><p>{prose(7, 50)}</div><div><p>{prose(8, 50)}</div></div>""",
+    "nameless containers": f"<div><p>{prose(5, 20)}</div><div>{STORY}</div><div><p>{prose(6, 20)}</div>",
+    "a suggestive wrapper beside long comments": f"""<div class="sidebar-right"><article>{STORY}</article></div>
+        <div class="comments">{NOISE}</div>""",
+    "a menu beside a list of the article": f"<article>{STORY}<ul>{LINKS}</ul></article>",
+    "sections without an article": f"<div><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></div>",
 }
 
 
@@ -55,6 +68,26 @@ def test_markup_is_read_like_a_browser_would(markup, text):
     assert PathRatios().main_text(markup) == text
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ('<pre><code>x <span class="hljs-comment"># note</span></code></pre>', "x # note"),
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<section id="side-effects"> <h2>Side effects</h2><p>None.</section>', "Side effects None."),
+        ('<h3><a href="#more">More</a></h3><div id="reader-comments"><h2>Reader comments</h2></div>', "More"),
+        ('<table><tr class="header"><th>Dose<tr><td>2</table>', "Dose 2"),
+    ],
+)
+def test_parts_of_the_article_stay_despite_their_names(markup, text):
+    assert PathRatios().main_text(f"<article>{STORY}{markup}</article>") == f"{STORY_TEXT} {text}"
+
+
+def test_a_long_introduction_does_not_displace_the_body():
+    paragraphs = [prose(seed, 20) for seed in range(10, 16)]
+    page = f'<div class="a"><h1>Title</h1><p>{ONE}</div><div class="b"><p>{"<p>".join(paragraphs)}</div>'
+    assert PathRatios().main_text(page) == " ".join(["Title", ONE, *paragraphs])
+
+
 def test_deep_and_broken_pages_take_linear_time():
     assert PathRatios().main_text("<div><b>" * 20_000 + "deep" + "</i></p>" * 20_000 + "<a " * 20_000) == "deep"
 
