@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.llm.pii_examples import planted_examples
@@ -27,6 +27,7 @@ from tastebridge.llm.texts import decoded, per_batch, text_or_empty
 
 _WINDOWS_PER_STEP = 768
 _PASSAGE_CHARS = 300
+_LABELLED_CHARS = 1000
 _SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
 
 
@@ -136,13 +137,23 @@ def _whole_words(text: str, span: Span, reach: int = 64) -> Span:
 
 
 def fit_detector(labelled: DataFrame, max_examples: int = 20_000, training: Training = Training()) -> Detector:
-    """Train on at most ``max_examples`` passages: rows of ``text`` and ``spans``, an array of ``kind, start, end``."""
-    passages = labelled.select(text_or_empty("text").alias("text"), F.array_compact("spans").alias("spans"))
-    examples = []
-    for text, spans in training_sample(passages, max_examples).collect():
-        marked = (Span(span["kind"], span["start"], span["end"]) for span in spans or ())
-        examples.append(Example(text, [span for span in marked if None not in span]))
-    return Detector(train(examples, training))
+    """Train on rows of ``text`` and ``spans``, an array of ``kind, start, end``; incomplete spans are skipped.
+
+    Whole texts are cut into passages of a thousand characters, of which at most ``max_examples`` are sampled.
+    """
+    pieces = F.regexp_extract_all(text_or_empty("text"), F.lit(f"(?s).{{1,{_LABELLED_CHARS}}}"), 0)
+    offset = F.col("number").cast("long") * _LABELLED_CHARS
+
+    def touches(span: Column) -> Column:
+        return span["kind"].isNotNull() & (span["end"] > offset) & (span["start"] < offset + _LABELLED_CHARS)
+
+    def moved(span: Column) -> Column:
+        return F.struct(span["kind"], F.greatest(span["start"] - offset, F.lit(0)), span["end"] - offset)
+
+    cut = labelled.select("spans", F.posexplode(pieces).alias("number", "text"))
+    passages = cut.select("text", F.transform(F.filter("spans", touches), moved).alias("spans"))
+    sample = training_sample(passages, max_examples).collect()
+    return Detector(train([Example(text, [Span(*span) for span in spans or ()]) for text, spans in sample], training))
 
 
 def bootstrap_detector(docs: DataFrame, max_examples: int = 4000, training: Training = Training()) -> Detector:

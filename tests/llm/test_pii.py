@@ -151,3 +151,12 @@ def test_a_new_kind_is_learned_from_labelled_spans():
     learned = fit_detector(labelled, max_examples=200, training=Training(steps=60))
     text, spans = passage(999)
     assert list(learned.find([text])) == [([], spans)]
+
+
+def test_long_labelled_texts_are_sampled_as_passages_with_their_own_spans(monkeypatch):
+    monkeypatch.setattr(pii, "train", lambda examples, training: examples)
+    line = "é😀\n" * 15 + "B#123"
+    spans = [("badge", start + 45, start + 50) for start in range(0, 50 * 2000, 50)] + [("badge", None, 3)]
+    schema = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
+    examples = fit_detector(frame([(line * 2000, spans)], schema), max_examples=7).tagger
+    assert [[text[start:end] for _, start, end in spans] for text, spans in examples] == [["B#123"] * 20] * 7
