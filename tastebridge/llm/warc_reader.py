@@ -22,7 +22,10 @@ from tastebridge.llm.warc_records import Archive, locate
 from tastebridge.sources.filesystem import Folder
 from tastebridge.sources.scratch import materialize
 
-RECORDS = "path string, offset long, record_type string, url string, fields map<string, string>, payload binary"
+RECORDS = (
+    "path string, offset long, record_type string, url string, "
+    "fields map<string, string>, http map<string, string>, payload binary"
+)
 
 _CANDIDATES = "path string, length long, start long, offsets array<long>, successors array<long>, exits array<long>"
 _BYTES_PER_TASK = 1 << 27
@@ -31,9 +34,9 @@ _BYTES_PER_TASK = 1 << 27
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 22, strict: bool = True) -> DataFrame:
     """The records of all files under a folder, plain or gzipped record by record, with the columns of ``RECORDS``.
 
-    ``fields`` has the whole header under lower-case names, and ``payload`` is the content without HTTP headers. A
-    file whose chain breaks before its end raises ValueError; without ``strict`` its records up to the damage are
-    returned. An empty file or folder has no records. Tasks open the files through PyArrow.
+    ``fields`` has the record's header and ``http`` that of its HTTP message, both under lower-case names; ``payload``
+    is the content after them. A file whose chain breaks before its end raises ValueError; without ``strict`` its
+    records up to the damage are returned. An empty file or folder has no records. Tasks open files through PyArrow.
     """
     if not Folder(spark, path).names():
         return spark.createDataFrame([], RECORDS)
@@ -111,7 +114,7 @@ def _read_records(entered: DataFrame) -> DataFrame:
             for offset, successor in zip(offsets[reachable].tolist(), successors[reachable].tolist()):
                 record = archive.record(offset, successor)
                 named = (record.fields.get(name) for name in ("warc-type", "warc-target-uri"))
-                rows.append(dict(zip(schema.names, (part["path"], offset, *named, record.fields, record.payload))))
+                rows.append(dict(zip(schema.names, (part["path"], offset, *named, record.fields, *record.content()))))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return entered.mapInArrow(read, RECORDS)

@@ -14,6 +14,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _HEADER_LINES = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]++:[^\r\n]*+\r\n|[ \t][^\r\n]*+\r\n)*+)")
+_STATUS_LINE = re.compile(r"HTTP/\S+ ([0-9]{3})")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*+(?:;[^\r\n]*+)?\r\n")
 _READ_BYTES = 1 << 13
 _BUFFER_BYTES = 1 << 20
 
@@ -24,11 +26,16 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: bytes
 
-    @property
-    def payload(self) -> bytes:
-        """The block without the status line and headers, if it is an HTTP message."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+    def content(self) -> tuple[dict[str, str], bytes]:
+        """The HTTP headers, with the code as ``:status``, and the unchunked body. Other blocks are all payload."""
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return {}, self.block
+        head, _, body = self.block.partition(_BLANK_LINE)
+        first_line, _, lines = head.decode("latin-1").partition("\r\n")
+        headers = _named_values(lines)
+        if status := _STATUS_LINE.match(first_line):
+            headers[":status"] = status[1]
+        return headers, _unchunked(body) if "chunked" in headers.get("transfer-encoding", "").lower() else body
 
 
 def serialize(fields: Mapping[str, str | None], block: bytes, compress: bool) -> bytes:
@@ -106,9 +113,21 @@ def _header(data: bytes) -> tuple[dict[str, str], int, int] | None:
         return None
     if not lines or not data.startswith(b"\r\n", parsed):
         raise ValueError("not a record header")
-    unfolded = re.sub(r"\r\n[ \t]+", " ", lines[1].decode("utf-8", "replace"))
-    pairs = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
-    fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
+    fields = _named_values(lines[1].decode("utf-8", "replace"))
     if not fields.get("content-length", "").isdigit():
         raise ValueError("the header gives no length")
     return fields, parsed + 2, parsed + 2 + int(fields["content-length"])
+
+
+def _named_values(lines: str) -> dict[str, str]:
+    pairs = (line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n") if line)
+    return {name.lower(): value.strip(" \t") for name, _, value in pairs}
+
+
+def _unchunked(body: bytes) -> bytes:
+    """Join the chunks, as far as they go. Some crawlers have done so already and kept the header."""
+    chunks, position = [], 0
+    while size := _CHUNK_SIZE.match(body, position):
+        chunks.append(body[size.end() : size.end() + int(size[1], 16)])
+        position = size.end() + len(chunks[-1]) + 2
+    return b"".join(chunks) if chunks else body

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tastebridge.llm import queries
+from tastebridge.llm.warc_pages import archived_pages
 from tastebridge.llm.warc_reader import read_warc
 from tastebridge.llm.warc_records import serialize
 from tastebridge.llm.warc_writer import write_warc
@@ -77,3 +78,40 @@ def test_written_files_are_standard_and_small_payloads_are_not_revisited(spark,
 
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert queries.warc_round_trip(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_written_pages_come_back_with_their_revisits_resolved(spark, tmp_path):
+    pages = [(1, "a", "<meta charset=koi8-r>é😀"), (2, "b", "<meta charset=koi8-r>é😀"), (3, None, ""), (4, "d", "")]
+    assert archived_pages(read_warc(spark, tmp_path)).collect() == []
+    write_warc(frame(pages, PAGES), tmp_path)
+    assert bag(archived_pages(read_warc(spark, tmp_path))) == [(str(number), *rest) for number, *rest in pages]
+
+
+def test_pages_of_other_crawlers_are_unchunked_decompressed_and_decoded(spark, tmp_path):
+    """The captures are made up for the test, some with deliberately broken bodies."""
+    packed = gzip.compress("“café”".encode("cp1252"))
+    chunked = b"5;x=1\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
+    wire = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\nContent-Type: text/html; charset=ISO-8859-1"
+    captures = [
+        ("response", "wire", "A", f"200 OK\r\n{wire}", chunked),
+        ("revisit", "by digest", "A", "200 OK", b""),
+        ("revisit", "lost", "Z", "200 OK", b""),
+        ("response", "meta", "B", "200 OK\r\nContent-Type: text/html; charset=none", b"<meta charset='koi8-r'>\xd1"),
+        ("response", "joined", "C", "200 OK\r\nTransfer-Encoding: chunked", b"<p>\xff"),
+        ("response", "broken", "D", "200 OK\r\nContent-Encoding: gzip", b"not gzip"),
+        ("response", "missing", "E", "404 Not Found", b"<p>"),
+        ("response", "image", "F", "200 OK\r\nContent-Type: image/png", b"PNG"),
+    ]
+    with open(tmp_path / "crawl.warc", "wb") as archive:
+        for kind, url, digest, head, body in captures:
+            fields = {"WARC-Type": kind, "WARC-Target-URI": url, "WARC-Payload-Digest": digest}
+            message = f"HTTP/1.1 {head}\r\n\r\n".encode() + body
+            archive.write(serialize(fields | {"Content-Type": "application/http"}, message, compress=False))
+    assert dict(archived_pages(read_warc(spark, tmp_path)).select("url", "html").collect()) == {
+        "wire": "“café”",
+        "by digest": "“café”",
+        "lost": None,
+        "meta": "<meta charset='koi8-r'>я",
+        "joined": "<p>\ufffd",
+        "broken": None,
+    }
