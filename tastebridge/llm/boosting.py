@@ -27,6 +27,15 @@ class BoostedTrees:
     base_log_odds: float
     trees: tuple[Split | float, ...]
 
+    @classmethod
+    def from_lists(cls, base_log_odds: float, trees: Sequence[list | float]) -> BoostedTrees:
+        """Rebuild trees that were stored as JSON, where each split is a list."""
+
+        def rebuilt(node: list | float) -> Split | float:
+            return Split(*node[:2], *map(rebuilt, node[2:])) if isinstance(node, list) else node
+
+        return cls(base_log_odds, tuple(map(rebuilt, trees)))
+
     def probability(self) -> Column:
         """The chance of the positive class, from the feature columns."""
 

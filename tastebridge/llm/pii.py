@@ -24,6 +24,7 @@ from tastebridge.llm.pii_patterns import BASE_KINDS, base_spans, is_plausible
 from tastebridge.llm.selection import training_sample
 from tastebridge.llm.tagger import OUTSIDE, PADDING, Example, Span, Tagger, Training, encode, train
 from tastebridge.llm.texts import decoded, per_batch, text_or_empty
+from tastebridge.sources.tables import StoredBundle
 
 _WINDOWS_PER_STEP = 768
 _PASSAGE_CHARS = 300
@@ -165,6 +166,20 @@ def bootstrap_detector(docs: DataFrame, max_examples: int = 4000, training: Trai
     return Detector(train(planted_examples(passages, max_examples, training.seed), training))
 
 
+def save_detector(spark: SparkSession, detector: Detector, path: str) -> None:
+    """Publish a detector in a folder, in place of any earlier one, so that later runs redact alike."""
+    tagger, windows = detector.tagger, {"window": detector.window, "overlap": detector.overlap}
+    weights = [array.tolist() for array in tagger.weights]
+    StoredBundle(spark, path).replace({}, kinds=tagger.kinds, weights=weights, **windows)
+
+
+def load_detector(spark: SparkSession, path: str) -> Detector:
+    """Open the latest detector in a folder; raises ``NotPublishedError`` if there is none."""
+    _, notes = StoredBundle(spark, path).read()
+    weights = [np.array(values, np.float32) for values in notes["weights"]]
+    return Detector(Tagger(tuple(notes["kinds"]), *weights), notes["window"], notes["overlap"])
+
+
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """``doc_id, spans`` for each ``doc_id, text`` row, whatever the length of its text.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.llm.boosting import BoostedTrees, Boosting
@@ -18,6 +18,7 @@ from tastebridge.llm.selection import training_sample
 from tastebridge.llm.texts import text_or_empty
 from tastebridge.operators.joins import split_join
 from tastebridge.sources.scratch import materialize
+from tastebridge.sources.tables import StoredBundle
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -66,6 +67,19 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     return UrlModel(boosting.fit(materialize(described), list(features), "blocked"), suffixes, block_rate)
 
 
+def save_url_model(spark: SparkSession, model: UrlModel, path: str) -> None:
+    """Publish a model in a folder, in place of any earlier one. A fitted model lasts only as long as its run."""
+    notes = {"base_log_odds": model.trees.base_log_odds, "trees": model.trees.trees, "block_rate": model.block_rate}
+    StoredBundle(spark, path).replace({"suffixes": model.suffixes}, **notes)
+
+
+def load_url_model(spark: SparkSession, path: str) -> UrlModel:
+    """Open the latest model in a folder; raises ``NotPublishedError`` if there is none."""
+    tables, notes = StoredBundle(spark, path).read()
+    trees = BoostedTrees.from_lists(notes["base_log_odds"], notes["trees"])
+    return UrlModel(trees, tables["suffixes"], notes["block_rate"])
+
+
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
     """``page_id, url, host, path, rule, verdict, block_probability`` for each ``page_id, url`` row.
 

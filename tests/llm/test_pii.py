@@ -160,3 +160,12 @@ def test_long_labelled_texts_are_sampled_as_passages_with_their_own_spans(monkey
     schema = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
     examples = fit_detector(frame([(line * 2000, spans)], schema), max_examples=7).tagger
     assert [[text[start:end] for _, start, end in spans] for text, spans in examples] == [["B#123"] * 20] * 7
+
+
+def test_a_saved_detector_comes_back_to_the_last_bit(spark, tmp_path):
+    saved = pii.Detector(Tagger.untrained(["email", "phone"], Training()), window=100, overlap=20)
+    pii.save_detector(spark, saved, tmp_path)
+    loaded = pii.load_detector(spark, tmp_path)
+    assert (loaded.tagger.kinds, loaded.window, loaded.overlap) == (("email", "phone"), 100, 20)
+    symbols = encode(prose(1))[:, None]
+    assert np.array_equal(loaded.tagger.emissions(symbols), saved.tagger.emissions(symbols))

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tastebridge.llm import queries
+from tastebridge.llm import queries, url_filter
 from tastebridge.llm.boosting import Boosting
 from tastebridge.llm.url_filter import ALLOW, BLOCK, Rule, entropy, fit_url_model, judge_urls
+from tastebridge.sources.scratch import scratch_scope
 from tests.llm.corpora import bag, by_id, prose, with_clashes, write_corpus
 from tests.support import frame
 
@@ -56,6 +57,15 @@ def test_trees_judge_held_out_urls_without_python(capsys):
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
+def test_a_saved_model_outlives_the_run_that_fitted_it(spark, tmp_path):
+    urls = frame(map(invented_url, range(200)), LABELLED)
+    with scratch_scope():
+        model = fit_url_model(urls, Boosting(trees=5))
+        expected = bag(judge_urls(urls, model))
+        url_filter.save_url_model(spark, model, tmp_path)
+    assert bag(judge_urls(urls, url_filter.load_url_model(spark, tmp_path))) == expected
+
+
 def test_odd_rows_and_tied_rules():
     untrained = fit_url_model(frame([(1, "http://a.b/", None)], LABELLED))
     pages = with_clashes(frame([(None, "http://a.b/cd")] * 2 + [(1, None)], LABELLED), "host", "suffix", "verdict")
