@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from datetime import timedelta
 
@@ -8,7 +9,9 @@ from tastebridge.jobs.evaluate import evaluate_files
 from tastebridge.jobs.ingest import load_into_table, read_folders, write_dense_core, write_time_split
 from tastebridge.jobs.maintain import PearsonGraphStore, RatingStore, is_recent
 from tastebridge.jobs.promote import retrain_and_promote
-from tastebridge.models.neighborhood import NeighborhoodModel
+from tastebridge.models.neighborhood import Neighborhood, NeighborhoodModel
+from tastebridge.operators.evaluation import error_report
+from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.similarity import similarities
 from tastebridge.plans import sql
 from tastebridge.plans.files import dense_rating_core
@@ -28,6 +31,21 @@ def test_evaluation_skips_bad_lines_unless_strict(spark, tmp_path, capsys):
         evaluate_files(spark, *paths, strict=True)
 
 
+@pytest.mark.parametrize("item_based", [False, True])
+def test_a_spot_check_pairs_only_its_own_users_and_reports_the_same(spark, tmp_path, monkeypatch, item_based):
+    draw = random.Random(1)
+    ratings = [(draw.randrange(40), draw.randrange(30), float(draw.randint(1, 5))) for _ in range(410)]
+    training, cases = ratings[:400], ratings[400:]
+    whole = Neighborhood(item_based=item_based).fit(frame(training)).predict(frame(cases))
+    expected = rows_of(error_report(whole).select("cases", "baseline_mae", "model_mae"))
+
+    chosen, pair_sums = [], RatingMatrix.pair_sums
+    monkeypatch.setattr(RatingMatrix, "pair_sums", lambda self, users: chosen.append(users) or pair_sums(self, users))
+    paths = write_lines(tmp_path / "train", training), write_lines(tmp_path / "test", cases)
+    assert_rows(evaluate_files(spark, *paths, item_based=item_based), expected)
+    assert {row.user_id for row in chosen[0].collect()} == {case[item_based] for case in cases}
+
+
 def test_evaluation_refuses_a_negative_k_before_reading_anything(spark):
     with pytest.raises(ValueError, match="neighbour count"):
         evaluate_files(spark, "missing", "missing", k=-1)
