@@ -17,7 +17,8 @@ from tastebridge.sources.scratch import materialize
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([A-Za-z0-9_-]+)""", re.I)
 # How far into a page the HTML standard looks for its character set.
 _DECLARATION_BYTES = 1024
-_GZIP_OR_ZLIB_FORMAT = 47
+_GZIP_OR_ZLIB_FORMAT, _BARE_DEFLATE_FORMAT = 47, -15
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -56,11 +57,11 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 def page_text(payload: bytes, content_type: str = "", content_encoding: str = "") -> str | None:
     """Decompress a body and decode it by its byte order mark, its header, its own declaration, or else as UTF-8."""
-    if payload and content_encoding.lower() not in ("", "identity"):
-        try:
-            payload = zlib.decompressobj(_GZIP_OR_ZLIB_FORMAT).decompress(payload)
-        except zlib.error:
-            return None
+    try:
+        for encoding in reversed(content_encoding.lower().split(",")):
+            payload = _decompressed(payload, encoding.strip())
+    except (zlib.error, OSError):
+        return None
     if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return payload.decode("utf-16", "replace")
     declared = _CHARSET.findall(f"{content_type}; {payload[:_DECLARATION_BYTES].decode('latin-1')}")
@@ -72,3 +73,17 @@ def page_text(payload: bytes, content_type: str = "", content_encoding: str = ""
         except (LookupError, UnicodeError):
             continue
     return payload.decode("utf-8", "replace")
+
+
+def _decompressed(body: bytes, encoding: str) -> bytes:
+    if not body or encoding in ("", "identity"):
+        return body
+    if encoding in _ARROW_CODECS:
+        return pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[encoding]).read()
+    try:
+        return zlib.decompressobj(_GZIP_OR_ZLIB_FORMAT).decompress(body)
+    except zlib.error:
+        # Many servers send "deflate" without the zlib header that the standard asks for.
+        if encoding != "deflate":
+            raise
+        return zlib.decompressobj(_BARE_DEFLATE_FORMAT).decompress(body)

@@ -4,10 +4,11 @@ import hashlib
 import zlib
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from tastebridge.llm import queries
-from tastebridge.llm.warc_pages import archived_pages
+from tastebridge.llm.warc_pages import archived_pages, page_text
 from tastebridge.llm.warc_reader import read_warc
 from tastebridge.llm.warc_records import serialize
 from tastebridge.llm.warc_writer import write_warc
@@ -115,3 +116,22 @@ def test_pages_of_other_crawlers_are_unchunked_decompressed_and_decoded(spark, t
         "joined": "<p>\ufffd",
         "broken": None,
     }
+
+
+@pytest.mark.parametrize(
+    "encoding, compress",
+    {
+        "x-gzip": gzip.compress,
+        "deflate": zlib.compress,
+        "Deflate": lambda body: zlib.compress(body, wbits=-15),
+        "br": lambda body: pa.compress(body, "brotli", asbytes=True),
+        "zstd": lambda body: pa.compress(body, "zstd", asbytes=True),
+        "gzip, br": lambda body: pa.compress(gzip.compress(body), "brotli", asbytes=True),
+    }.items(),
+)
+def test_every_content_encoding_is_undone(encoding, compress):
+    page = f"<p>é {prose(1, 50_000)}</p>"
+    assert page_text(compress(page.encode()), content_encoding=encoding) == page
+    assert page_text(b"", content_encoding=encoding) == ""
+    # Made up for the test: bytes that none of the formats accepts.
+    assert page_text(b"\xff" * 40, content_encoding=encoding) is None
