@@ -21,11 +21,17 @@ IN NO EVENT SHALL <<holders:1-12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIA
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE <<SOFTWARE|MATERIALS>> OR THE USE OR OTHER
 DEALINGS IN THE <<SOFTWARE|MATERIALS>>.
 """
-_ISC = """
+_ISC_GRANT = """
 Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
+granted
+"""
+_ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies."
+_ISC_DISCLAIMER = """
 THE SOFTWARE IS PROVIDED "AS IS" AND <<holder:1-8>> <<DISCLAIMS|DISCLAIM>> ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<holder:1-8>> BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -35,6 +41,10 @@ following disclaimer.
 <<bullet:0-1>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
 the following disclaimer in the documentation and/or other materials provided with the distribution.
 """
+_BSD_ADVERTISING = """
+<<bullet:0-1>> All advertising materials mentioning features or use of this software must display the following
+<<acknowledgement|acknowledgment>>: This product includes software developed by <<holder:1-12>>.
+"""
 _BSD_NO_ENDORSEMENT = """
 <<bullet:0-1>> Neither the name of <<holder:1-12>> nor the names of <<its|their>> contributors may be used to endorse or
 promote products derived from this software without specific prior written permission.
@@ -42,6 +52,23 @@ promote products derived from this software without specific prior written permi
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY <<holders:1-12>> "AS IS" AND ANY <<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING,
 BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+IN NO EVENT SHALL <<holders:1-12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE.
+"""
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will <<holders:1-8>> be held
+liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+<<bullet:0-1>> The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an <<acknowledgment|acknowledgement>> in the product documentation
+would be appreciated but is not required.
+<<bullet:0-1>> Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software.
+<<bullet:0-1>> This notice may not be removed or altered from any source distribution.
 """
 _APACHE_NOTICE = f"""
 {_GRANT} Apache [[Software]] [[2 [[.0]] ]] {_LICENSE} {_VERSION} [[(the "License"); you may not use this file except in
@@ -55,6 +82,23 @@ _MOZILLA_NOTICE = "This Source Code Form is subject to the terms of the Mozilla
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _GNU_FAMILY = {"gpl": "", "lgpl": "<<Lesser|Library>>", "agpl": "Affero"}
+# The short identifiers with which source files declare their license.
+_SPDX_IDENTIFIERS = {
+    "mit": "MIT",
+    "isc": "ISC",
+    "0bsd": "0BSD",
+    "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause",
+    "bsd-4-clause": "BSD-4-Clause",
+    "zlib": "Zlib",
+    "apache": "Apache-2.0",
+    "mpl": "MPL-2.0",
+    "gpl": "GPL-<<2.0|3.0>>",
+    "lgpl": "LGPL-<<2.0|2.1|3.0>>",
+    "agpl": "AGPL-3.0",
+    "cc0": "CC0-1.0",
+    "unlicense": "Unlicense",
+}
 _CREATIVE_COMMONS_TERMS = {
     "by": "<<BY|Attribution>>",
     "nc": "<<NC|NonCommercial|Non-Commercial>>",
@@ -72,9 +116,12 @@ def _creative_commons(terms: str) -> tuple[str, str]:
 TEMPLATES = (
     ("mit", _MIT),
     ("mit", f"{_GRANT} MIT {_LICENSE}"),
-    ("isc", _ISC),
+    ("isc", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
+    ("0bsd", _ISC_GRANT + _ISC_DISCLAIMER),
     ("bsd-2-clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("bsd-3-clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("bsd-4-clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("zlib", _ZLIB),
     ("apache", _APACHE_NOTICE),
     ("mpl", _MOZILLA_NOTICE),
     ("mpl", f"{_GRANT} Mozilla Public {_LICENSE} {_VERSION}"),
@@ -86,5 +133,6 @@ TEMPLATES = (
     *map(_creative_commons, ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
     ("cc0", f"{_GRANT} <<CC0|Creative Commons Zero>> {_VERSION}"),
     ("unlicense", _UNLICENSE),
+    *((label, f"SPDX-License-Identifier: {identifier}") for label, identifier in _SPDX_IDENTIFIERS.items()),
     ("all-rights-reserved", "[[Copyright <<holder:1-12>>]] All rights reserved."),
 )

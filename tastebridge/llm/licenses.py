@@ -64,6 +64,11 @@ class Automaton:
         self.mandatory.sort(key=len, reverse=True)
         self._accepting = reached
 
+    @property
+    def keyword(self) -> bytes:
+        """The longest mandatory word; a text without it need not be tried."""
+        return max(b"".join(self.mandatory).split(), key=len)
+
     def _append(self, states: set[int], words: Sequence[bytes]) -> set[int]:
         for word in words:
             for state in states:
@@ -104,7 +109,10 @@ def scan_licenses(
     their words that the template itself spells out. Both are in text order and empty for a null or empty text. Every
     row, repeated or without an id, has its own result, no rows give no rows, and nothing is shuffled.
     """
-    automata = [(label, Automaton(template)) for label, template in templates]
+    by_keyword = defaultdict(list)
+    for label, template in templates:
+        automaton = Automaton(template)
+        by_keyword[automaton.keyword].append((label, automaton))
     phrases = [(_spaced(license_words(phrase.encode())), label) for phrase, label in mentions.items()]
 
     def scan(text: bytes) -> tuple:
@@ -113,7 +121,8 @@ def scan_licenses(
         named = [(start, label) for phrase, label in phrases for start in _places(phrase, spaced)]
         matched = [
             (start, end, label, 1 - replaced / (end - start))
-            for label, automaton in automata
+            for keyword in by_keyword.keys() & words
+            for label, automaton in by_keyword[keyword]
             if all(wording in spaced for wording in automaton.mandatory)
             for start, end, replaced in automaton.matches(words)
         ]

@@ -49,6 +49,20 @@ def test_mandatory_wording_must_match_exactly():
     assert labels_of("Licensed under CC BY-NC-SA 4.0.") == {"cc-by-nc-sa"}
 
 
+@pytest.mark.parametrize("label", ["isc", "0bsd", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause"])
+def test_a_reworded_or_missing_liability_clause_is_not_accepted(label):
+    text = example_of(next(template for name, template in TEMPLATES if name == label))
+    assert labels_of(text) == {label}
+    assert labels_of(text.replace("IN NO EVENT", "IN ANY EVENT")) == set()
+    assert labels_of(text.partition("IN NO EVENT")[0]) == set()
+
+
+def test_screening_by_keyword_loses_no_template():
+    docs = documents([(number, example_of(template)) for number, (_, template) in enumerate(TEMPLATES)])
+    found = {row.doc_id: {match.label for match in row.matches} for row in scan_licenses(docs).collect()}
+    assert found == {number: {label} for number, (label, _) in enumerate(TEMPLATES)}
+
+
 @pytest.mark.parametrize("template", ["a [[b", "a b]]", "[[a]] <<any:1-3>>"])
 def test_malformed_templates_are_refused(template):
     with pytest.raises(ValueError):
