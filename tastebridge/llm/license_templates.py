@@ -46,11 +46,15 @@ _BSD_ADVERTISING = """
 <<acknowledgement|acknowledgment>>: This product includes software developed by <<holder:1-12>>.
 """
 _BSD_NO_ENDORSEMENT = """
-<<bullet:0-1>> Neither the name of <<holder:1-12>> nor the names of <<its|their>> contributors may be used to endorse or
-promote products derived from this software without specific prior written permission.
+<<bullet:0-1>> {} be used to endorse or promote products derived from this software without specific prior written
+permission.
 """
+_BSD_PROTECTED_NAMES = (
+    "Neither the <<name|names>> of <<holder:1-12>> nor the names of <<its|their|the|any|other>> contributors may",
+    "The <<name|names>> of <<holder:1-12>> may not",
+)
 _BSD_DISCLAIMER = """
-THIS SOFTWARE IS PROVIDED BY <<holders:1-12>> "AS IS" AND ANY <<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING,
+THIS SOFTWARE IS PROVIDED [[BY <<holders:1-12>>]] "AS IS" AND ANY <<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING,
 BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
 IN NO EVENT SHALL <<holders:1-12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
 DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
@@ -119,8 +123,11 @@ TEMPLATES = (
     ("isc", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
     ("0bsd", _ISC_GRANT + _ISC_DISCLAIMER),
     ("bsd-2-clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("bsd-3-clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
-    ("bsd-4-clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
+    *(
+        (label, _BSD_CONDITIONS + advertising + _BSD_NO_ENDORSEMENT.format(names) + _BSD_DISCLAIMER)
+        for label, advertising in (("bsd-3-clause", ""), ("bsd-4-clause", _BSD_ADVERTISING))
+        for names in _BSD_PROTECTED_NAMES
+    ),
     ("zlib", _ZLIB),
     ("apache", _APACHE_NOTICE),
     ("mpl", _MOZILLA_NOTICE),
