@@ -1,7 +1,7 @@
 """Ready-made corpus queries ``(spark, data_dir)``, each one operator applied to a whole table.
 
-``data_dir`` holds ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text)
-and ``labels`` (doc_id, quality, toxic), each as a ``<name>.parquet`` file or folder.
+``data_dir`` holds ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text),
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding), each as a ``<name>.parquet`` file or folder.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.llm import (
+    bpe,
     decontamination,
     html_extraction,
     licenses,
@@ -24,9 +25,12 @@ from tastebridge.llm import (
     url_filter,
 )
 from tastebridge.llm.pii_patterns import BASE_KINDS
+from tastebridge.llm.search import LexicalIndex
 from tastebridge.llm.url_filter import ALLOW, BLOCK, Rule
+from tastebridge.llm.vocabulary import Vocabulary
 from tastebridge.llm.warc_reader import read_warc
 from tastebridge.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from tastebridge.llm.whitening import Moments, Whitening
 from tastebridge.operators.joins import split_join
 from tastebridge.sources.scratch import materialize, scratch_folder
 
@@ -161,3 +165,73 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.when(is_revisit, F.col("original")).alias("refers_to"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding, put on an integer grid, along its eight leading components: one row for each.
+
+    ``deviation`` is its exact squared distance from the mean times ``n`` squared, or null if 64 bits cannot hold that.
+    ``identity_error`` is measured on the whitened rows. A vector with an entry too large for the grid is unusable.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**52, F.floor(1024 * entry.cast("double")) + 100_000)
+
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    model = Whitening.fit(points, components=8)
+    whitened, n = model.apply(points, output="whitened"), F.lit(model.moments.count).cast("long")
+
+    entries = model.usable(points).select(F.posexplode("embedding"))
+    sums = F.lit([total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())])
+    offsets = F.zip_with("embedding", sums.cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    return (
+        whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained.tolist()).cast("array<double>"), "axis").alias("explained"),
+            F.lit(Moments.of(whitened, "whitened").identity_error).alias("identity_error"),
+        )
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the 50k byte-level vocabulary and decode it again; report digests of both."""
+    vocabulary = Vocabulary.read("byte_bpe_50k.tiktoken")
+    as_uint32 = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))]
+    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.concatenate(F.col("ids"), as_uint32), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalIndex.build(docs).search(benchmark, k=20)
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                           '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+BENCHMARK_SEARCH_SQL = f"""
+    WITH postings AS (
+        SELECT doc_id, term, count(*) AS tf, sum(tf) OVER (PARTITION BY doc_id) AS n,
+               count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY doc_id, term),
+    corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings),
+    asked AS (SELECT item_id, {_TERMS_SQL} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+                   * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * docs // terms))))::BIGINT AS score
+        FROM asked JOIN postings USING (term), corpus GROUP BY item_id, doc_id)
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 20"""
