@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-from contextvars import Context, copy_context
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import quantize, whole_stars
+from tastebridge.models.serving import ServingTables
 from tastebridge.operators.edges import ENDS, both_directions, check_neighbor_count, clean_edges
 from tastebridge.operators.expansion import expand
 from tastebridge.operators.joins import split_join
-from tastebridge.operators.matrix import RatingMatrix, anchor_slots
+from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.profiles import from_profiles
 from tastebridge.operators.ratings import CELL, mean_ratings, swap_roles
 from tastebridge.operators.scoring import as_cases, tally, vote, weighted_scores
 from tastebridge.operators.similarity import Metric, SimilarityGraph, anchors_for_ranking, similar_pairs
-from tastebridge.sources.lookup import pruned_to, sorted_copy
 from tastebridge.sources.scratch import materialize
-from tastebridge.sources.tables import StoredBundle
-
-_MAX_BROADCAST_CASES = 2_000_000
-_SMALL_BATCH_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -88,14 +82,16 @@ class Neighborhood:
 
 @dataclass(frozen=True)
 class NeighborhoodModel:
-    """Baselines, the centred ratings, and either the complete graph or directed ``src, dst, sim`` edges."""
+    """Baselines, the centred ratings, and either the complete graph or directed ``src, dst, sim`` edges.
+
+    A loaded model also has its ``serving`` tables, from which it predicts without shuffling any of its own rows.
+    """
 
     settings: Neighborhood
     means: DataFrame
     matrix: RatingMatrix
     graph: SimilarityGraph | DataFrame
-    # Copies made for one batch serve all later ones, so they belong to the scratch scope that the model was made in.
-    _origin: Context = field(default_factory=copy_context, init=False, repr=False, compare=False)
+    serving: ServingTables | None = None
 
     def predict(self, held_out: DataFrame) -> DataFrame:
         """Score each usable held-out rating that has a baseline; the others get no row.
@@ -104,6 +100,9 @@ class NeighborhoodModel:
         ``prediction``, and ``fallback``, which is true where no neighbour had a say.
         """
         cases = self.settings.orient(as_cases(held_out))
+        if self.serving:
+            cases = materialize(cases)
+            return self._finish(cases, self.serving.scores(cases))
         if isinstance(self.graph, SimilarityGraph):
             return self._finish(cases, self.graph.scores(cases, self.matrix))
         return self._finish(cases, weighted_scores(cases, self.matrix, self.graph))
@@ -124,42 +123,13 @@ class NeighborhoodModel:
             return SimilarityGraph.of(self.matrix)
         if self.graph.anchors is None:
             return self.graph
-        wanted = min(anchors_for_ranking(self.matrix), self.matrix.size.crowded_keys)
-        is_at_hand = len(anchor_slots(self.graph.anchors)) == wanted
+        is_at_hand = self.graph.single_anchor == (anchors_for_ranking(self.matrix) == 1)
         return self.graph.stored() if is_at_hand else SimilarityGraph.of(self.matrix)
 
-    def narrowed_to(self, cases: DataFrame) -> NeighborhoodModel:
-        """The part of the model needed to predict a small batch, fetched from copies that are sorted by key.
-
-        The rest is never shuffled, and for a few hundred cases not even read. Gives the whole model if the cases are
-        too many to broadcast, or would need much of it anyway.
-        """
-        if cases.count() > min(_MAX_BROADCAST_CASES, self.matrix.cell_count * _SMALL_BATCH_SHARE):
-            return self
-        cases = self.settings.orient(cases)
-
-        def needed(rows: DataFrame, column: str, axis: str) -> DataFrame:
-            ids = cases.select(axis).distinct().toDF(column)
-            return pruned_to(rows, ids).join(F.broadcast(ids), column, "left_semi").select(rows.columns)
-
-        means, cells, edges = self._sorted_tables
-        graph = needed(edges, "dst", "user_id")
-        if isinstance(self.graph, SimilarityGraph):
-            pairs = graph.withColumns({"src": F.least(*ENDS), "dst": F.greatest(*ENDS)}).dropDuplicates(list(ENDS))
-            graph = SimilarityGraph(pairs, self.graph.anchors).stored()
-        key = self.settings.baseline_key
-        matrix = RatingMatrix(materialize(needed(cells, "item_id", "item_id")))
-        return NeighborhoodModel(self.settings, needed(means, key, key), matrix, graph)
-
-    @cached_property
-    def _sorted_tables(self) -> list[DataFrame]:
-        """The means, the cells by item, and the edges by the user whom they inform; built once, on first need."""
-        edges = both_directions(self.graph.pairs) if isinstance(self.graph, SimilarityGraph) else self.graph
-        tables = {self.means: self.settings.baseline_key, self.matrix.cells: "item_id", edges: "dst"}
-        return [self._origin.run(sorted_copy, rows, column) for rows, column in tables.items()]
-
     def with_baseline(self, cases: DataFrame) -> DataFrame:
         """The cases, in the model's roles, that have a ``baseline``."""
+        if self.serving:
+            return self.serving.attach(cases, self.means)
         return split_join(cases, self.means, [self.settings.baseline_key])
 
     def _finish(self, cases: DataFrame, scores: DataFrame) -> DataFrame:
@@ -167,22 +137,18 @@ class NeighborhoodModel:
         outcome = {"prediction": self.settings.prediction(F.col("score")), "fallback": F.col("score").isNull()}
         return self.settings.orient(scored.withColumns(outcome))
 
-    def save(self, path: str) -> None:
-        """Publish the model in a folder, in place of any earlier one. It becomes visible only once complete."""
-        if isinstance(self.graph, SimilarityGraph):
-            graph = {"pairs": self.graph.pairs, "anchors": self.graph.anchors}
-        else:
-            graph = {"neighbors": self.graph}
-        tables = {"means": self.means, "centered_ratings": self.matrix.cells, **graph}
-        present = {name: rows for name, rows in tables.items() if rows is not None}
-        StoredBundle(self.means.sparkSession, path).replace(present, **asdict(self.settings))
+    def save(self, path: str, buckets: int | None = None) -> None:
+        """Publish the model in a folder, in place of any earlier one. It becomes visible only once complete.
+
+        A batch is later scored in as many tasks as there are ``buckets``; by default they follow the model's size.
+        """
+        ServingTables.write(path, self.means, self.matrix, self.graph, buckets, asdict(self.settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighborhoodModel:
         """Open the latest complete model in a folder; raises ``NotPublishedError`` if there is none."""
-        tables, settings = StoredBundle(spark, path).read()
-        graph = SimilarityGraph(tables["pairs"], tables.get("anchors")) if "pairs" in tables else tables["neighbors"]
-        return cls(Neighborhood(**settings), tables["means"], RatingMatrix(tables["centered_ratings"]), graph)
+        serving, settings = ServingTables.read(spark, path)
+        return cls(Neighborhood(**settings), serving.means, serving.matrix(), serving.graph(), serving)
 
 
 def predict_from_profiles(profiles: DataFrame, held_out: DataFrame, k: int = 0) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tastebridge.models.neighborhood import Neighborhood
 from tastebridge.operators.cross_domain import PRODUCT_CELL, DomainRule, enrich_target, product_ratings
 from tastebridge.operators.evaluation import absolute_error
+from tastebridge.operators.full_lists import from_all_neighbors
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ratings import CELL, in_roles
-from tastebridge.operators.recommend import from_all_neighbors
 from tastebridge.operators.scoring import PREDICTION
 from tastebridge.operators.unions import labeled_union
 from tastebridge.session import concurrently

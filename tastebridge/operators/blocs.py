@@ -1,53 +1,81 @@
-"""Weighted votes among the raters of blockbusters, summed without forming their pairs.
+"""Weighted votes among the raters of blockbusters, summed without shuffling or storing their pairs.
 
 Two users who share nothing but anchors (see ``matrix.AnchoredMatrix``) have a similarity that depends on
 their anchor cells alone. So the raters of an item who are alike in those cells vote as one *bloc*, and the
-users who ask about it and are alike form one *audience*. Only blocs and audiences are paired.
+users who ask about it and are alike form one *audience*. Beside one blockbuster that leaves a handful of each.
+
+Beside several, few users are alike. An item's audiences and blocs are therefore cut into pages, and each two pages are
+a tile. A task gets a tile's similarities as matrix products, multiplies them by the blocs' ratings, and returns one sum
+for each audience.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tastebridge.functions.numeric import cosine, quantize
+from tastebridge.operators.dense import PAIRS_PER_STEP, implied_similarities
 from tastebridge.operators.joins import split_join, tiled_join
-from tastebridge.operators.matrix import RatingMatrix, anchor_slots, lean, once_per_anchor, with_anchor_sums
+from tastebridge.operators.matrix import RatingMatrix, implied_similarity, lean, once_per_anchor, with_anchor_sums
+from tastebridge.operators.pages import ListLookup, PagedLists
 from tastebridge.operators.ratings import CELL
 from tastebridge.operators.scoring import summed, vote
+from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize
 
+# The side of a tile, in units of ``tile_rows``. A pair costs far less in a matrix product than in a join.
+_TILE_SIDE = 4
+_VOTES = "weighted double, weight double, voters bigint"
+
+
+def bloc_lists(matrix: RatingMatrix, anchors: DataFrame) -> PagedLists:
+    """The blocs of each item: ``src_anchors`` with the ``n`` and ``total`` of their members' cells."""
+    return PagedLists.of(_blocs(matrix, _without_scale(anchors)), _TILE_SIDE * tile_rows(anchors.sparkSession))
+
+
+def bloc_votes(askers: DataFrame, blocs: PagedLists) -> DataFrame:
+    """The votes that each distinct ``user_id, item_id, anchors`` would get if the user shared only anchors with anyone.
+
+    A user who rated the very item is in one of its blocs; :func:`own_voices` takes that back.
+    """
+    askers, kind = materialize(_without_scale(askers)), ["item_id", "anchors"]
+    audiences = askers.groupBy(*kind).agg(F.min("user_id").alias("audience"))
+    audiences = materialize(audiences.select("item_id", "audience", "anchors"))
+    requests = materialize(PagedLists.of(audiences, _TILE_SIDE * tile_rows(askers.sparkSession)).pages.drop("page"))
+    lookup, votes = ListLookup(blocs, requests), StructType.fromDDL(_VOTES)
+    tiles = lookup.pages(lookup.locate(requests))
+    partial = tiles.mapInArrow(_vote_in_tiles, StructType([*audiences.drop("anchors").schema, *votes]))
+    totals = partial.groupBy("item_id", "audience").agg(*(F.sum(name).alias(name) for name in votes.names))
+    return split_join(askers, totals.join(audiences, ["item_id", "audience"]), kind).select(*CELL, *votes.names)
 
-def bloc_votes(cases: DataFrame, matrix: RatingMatrix, anchors: DataFrame) -> DataFrame:
-    """Rows that add up to the votes each case would get if its user shared only anchors with everybody else."""
-    anchors = _without_scale(anchors)
-    askers = split_join(cases.select(*CELL).distinct(), anchors.toDF("user_id", "dst_anchors"), ["user_id"])
-    askers = materialize(askers)
-    audiences = askers.groupBy("item_id", "dst_anchors").agg(F.min("user_id").alias("audience"))
-    met = _meetings(audiences, _blocs(matrix, anchors), "audience", ["item_id"])
-    votes = vote(F.col("sim"))
-    results = met.groupBy("item_id", "audience").agg(*summed(votes)).join(audiences, ["item_id", "audience"])
-    received = split_join(askers, results, ["item_id", "dst_anchors"]).select(*CELL, *votes)
-    return received.union(_own_voices(askers, matrix).select(*CELL, *(-value for value in votes.values())))
 
+def own_voices(rated: DataFrame) -> DataFrame:
+    """For cells with their user's ``anchors``, the votes that take the user out of their own bloc."""
+    taken_back = [(-value).alias(name) for name, value in vote(F.col("sim")).items()]
+    return with_own_similarity(rated).select(*CELL, *taken_back)
 
-def audience_votes(matrix: RatingMatrix, anchors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+
+def with_own_similarity(users: DataFrame) -> DataFrame:
+    """Add the ``sim`` that rows with ``anchors`` would have to another user just like them."""
+    return _with_sim(users.withColumns({f"{end}_anchors": F.col("anchors") for end in ("src", "dst")}))
+
+
+def audience_votes(matrix: RatingMatrix, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The votes of :func:`bloc_votes` on every item at once, without listing them for each user.
 
-    Returns each ``user_id`` with their ``audience``, the votes on each ``audience, item_id``, and for each rated cell
-    the votes that take its user's own voice out again.
+    Returns each ``user_id`` with their ``audience``, named after a member, and the votes on each ``audience, item_id``.
     """
     members = _without_scale(anchors).toDF("user_id", "dst_anchors")
     audiences = materialize(members.groupBy("dst_anchors").agg(F.min("user_id").alias("audience")))
-    votes = vote(F.col("sim"))
     met = _meetings(audiences, _blocs(matrix, members), "audience", [])
-    own = _own_voices(split_join(matrix.cells.select(*CELL), members, ["user_id"]), matrix)
     return (
-        materialize(split_join(members, audiences, ["dst_anchors"]).drop("dst_anchors")),
-        materialize(met.groupBy("audience", "item_id").agg(*summed(votes))),
-        own.select(*CELL, *((-value).alias(name) for name, value in votes.items())),
+        split_join(members, audiences, ["dst_anchors"]).drop("dst_anchors"),
+        met.groupBy("audience", "item_id").agg(*summed(vote(F.col("sim")))),
     )
 
 
@@ -65,7 +93,23 @@ def bloc_effects(
     raters = split_join(matrix.raters(), anchors.toDF("rater", "src_anchors"), ["rater"])
     met = _meetings(askers, materialize(raters.select(*bloc).distinct()), "user_id", ["item_id"])
     caused = split_join(raters, met.groupBy(*bloc).agg(*summed(effects)), bloc).select("rater", *effects)
-    return caused.union(_own_voices(askers, matrix).select("user_id", *(-effect for effect in effects.values())))
+    own = with_own_similarity(askers.withColumnRenamed("dst_anchors", "anchors").join(matrix.cells, list(CELL)))
+    return caused.union(own.select("user_id", *(-effect for effect in effects.values())))
+
+
+def _vote_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in filter(len, batches):
+        sums = []
+        for tile in zip(*(tiles[name] for name in ("anchors", "src_anchors", "n", "total"))):
+            audiences, blocs, n, total = (page.values for page in tile)
+            n, total = n.to_numpy().astype(float), total.to_numpy()
+            for _, sims in implied_similarities(audiences, blocs, max(PAIRS_PER_STEP // len(blocs), 1)):
+                sims[~np.isfinite(sims)] = 0
+                sums.append([sims @ total, np.abs(sims) @ n, (sims != 0) @ n])
+        weighted, weight, voters = np.concatenate(sums, axis=1)
+        owners = np.repeat(np.arange(len(tiles)), tiles["audience"].value_lengths())
+        keys = {"item_id": tiles["item_id"].take(owners), "audience": tiles["audience"].flatten()}
+        yield pa.record_batch(keys | {"weighted": weighted, "weight": weight, "voters": voters.astype(np.int64)})
 
 
 def _blocs(matrix: RatingMatrix, anchors: DataFrame) -> DataFrame:
@@ -77,24 +121,18 @@ def _blocs(matrix: RatingMatrix, anchors: DataFrame) -> DataFrame:
 def _meetings(askers: DataFrame, blocs: DataFrame, asker_id: str, keys: Sequence[str]) -> DataFrame:
     """Each asker beside each bloc under the same ``keys`` that shares an anchor with it, with their ``sim``."""
     sides = once_per_anchor(askers, "dst_anchors"), once_per_anchor(blocs, "src_anchors")
-    met = _with_sim(tiled_join(*sides, [*keys, "anchor"], (asker_id, "src_anchors")))
-    return met.filter(F.col("anchor") == F.col("first_shared"))
-
-
-def _own_voices(askers: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    """A user who rated the very item is in one of its blocs, but is not their own neighbour."""
-    return _with_sim(askers.withColumn("src_anchors", F.col("dst_anchors")).join(matrix.cells, list(CELL)))
+    first_shared = F.get(F.array_intersect("src_anchors.item_id", "dst_anchors.item_id"), 0)
+    met = tiled_join(*sides, [*keys, "anchor"], (asker_id, "src_anchors"))
+    return _with_sim(met.filter(F.col("anchor") == first_shared))
 
 
 def _with_sim(pairs: DataFrame) -> DataFrame:
-    exact = cosine(F.col("anchor_dot"), F.col("anchor_sq_src"), F.col("anchor_sq_dst"))
-    return with_anchor_sums(pairs).withColumn("sim", quantize(exact))
+    return with_anchor_sums(pairs).withColumn("sim", implied_similarity(F.col("shared")))
 
 
-def _without_scale(anchors: DataFrame) -> DataFrame:
+def _without_scale(users: DataFrame) -> DataFrame:
     """Reduce the cell of a user with a single anchor to its lean, which makes nearly all such users alike."""
-    first, *others = anchor_slots(anchors)
-    unit = first.withField("n", F.lit(1).cast("bigint")).withField("total", lean(first))
-    reduced = F.col("anchors").withField("slot_1", unit.withField("squares", F.lit(1.0)))
-    is_single = others[0].isNull() if others else F.lit(True)
-    return anchors.withColumn("anchors", F.when(is_single, reduced).otherwise(F.col("anchors")))
+    first = F.col("anchors")[0]
+    unit = first.withField("n", F.lit(1).cast("bigint")).withField("squares", F.lit(1.0))
+    reduced = F.array(unit.withField("total", F.zeroifnull(lean(first))))
+    return users.withColumn("anchors", F.when(F.size("anchors") == 1, reduced).otherwise(F.col("anchors")))

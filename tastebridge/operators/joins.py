@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize
 
+MAX_TASKS = 200_000
+
 _INPUT_ROWS_PER_TASK = 500_000
 _OUTPUT_ROWS_PER_TASK = 16_000_000
-_MAX_TASKS = 200_000
 # Up to this many tiles, forming the pairs of crowded keys is cheaper than any way around them.
 _AFFORDABLE_TILES = 16
 
@@ -103,9 +104,9 @@ def tiled_join(
         left = _assign_tiles(split_join(left, size.crowded, keys, "left"), spread[0], "left", "right")
         right = _assign_tiles(split_join(right, size.crowded, keys, "left"), spread[1], "right", "left")
         keys = [*keys, "left_block", "right_block"]
-    tasks = min(max(size.tasks, left.sparkSession.sparkContext.defaultParallelism), _MAX_TASKS)
+    tasks = min(max(size.tasks, left.sparkSession.sparkContext.defaultParallelism), MAX_TASKS)
     # A hash table cannot spill, so it is only used while the rows per task are known to be few.
-    strategy = "shuffle_hash" if size.tasks <= _MAX_TASKS else "merge"
+    strategy = "shuffle_hash" if size.tasks <= MAX_TASKS else "merge"
     joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint(strategy), list(keys))
     return joined.drop("left_block", "right_block")
 
@@ -115,7 +116,7 @@ def _assign_tiles(rows: DataFrame, spread: str, own: str, other: str) -> DataFra
 
     def blocks(side: str) -> Column:
         needed = F.ceil(F.col(f"{side}_rows") / tile_rows(rows.sparkSession))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_TASKS))
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_TASKS))
 
     return (
         rows.filter(~F.col(f"{other}_rows").eqNullSafe(0))

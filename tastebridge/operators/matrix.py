@@ -9,18 +9,19 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastebridge.functions.arrays import let
 from tastebridge.functions.numeric import cosine, deviation, power_of_two, quantize
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
+from tastebridge.operators.products import block_product
 from tastebridge.operators.ranking import top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, usable
+from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize
 
 Cell = Column | Mapping[str, Column]
 
-# Each anchor widens every row of the self-join; a user's further crowded items are paired in tiles.
-MAX_ANCHORS = 4
-
 _MEASURES = ("n", "total", "squares")
+_SUM_TYPES = {"overlap": "bigint", "pairs": "bigint", "dot": "double", "sq_src": "double", "sq_dst": "double"}
 _SIGNATURE_WORDS = 4
 
 
@@ -43,7 +44,7 @@ def centered_cell(mean: Column) -> dict[str, Column]:
 def pair_terms(src: Cell, dst: Cell) -> dict[str, Column]:
     """What one shared item adds to the sums of two users, over all pairs of their ratings of it."""
     return {
-        "overlap": F.when(src["n"].isNotNull() & dst["n"].isNotNull(), F.lit(1).cast("bigint")),
+        "overlap": F.lit(1).cast("bigint"),
         "pairs": src["n"] * dst["n"],
         "dot": src["total"] * dst["total"],
         "sq_src": src["squares"] * dst["n"],
@@ -84,7 +85,7 @@ class RatingMatrix:
 
     def raters(self) -> DataFrame:
         """``rater, item_id, n, total``: the cells, named for a join to rows that have a ``user_id`` of their own."""
-        return self.cells.select(F.col("user_id").alias("rater"), "item_id", "n", "total")
+        return self.cells.withColumnRenamed("user_id", "rater").drop("squares")
 
     def pair_sums(self, users: DataFrame | None = None) -> DataFrame:
         """The sums of :func:`pair_terms` for every pair of users ``src < dst`` who share an item.
@@ -93,7 +94,19 @@ class RatingMatrix:
         """
         left, right, once = _sides(self.cells, users)
         met = tiled_join(left, right, ["item_id"], ("src", "dst"), self.size if users is None else None)
-        return _sum_pairs(met.filter(once))
+        return met.filter(once).groupBy("src", "dst").agg(*_pair_totals())
+
+    def finished_sums(self) -> DataFrame:
+        """:meth:`pair_sums` as a block product: no pair is shuffled, but a later join on the pair has to."""
+        return self._product(F.col("src") < F.col("dst"))
+
+    def directed_sums(self) -> DataFrame:
+        """:meth:`finished_sums` in both directions, with all pairs of a ``src`` in one partition."""
+        return self._product(F.col("src") != F.col("dst"))
+
+    def _product(self, only_if: Column) -> DataFrame:
+        sides = _side(self.cells, "src"), _side(self.cells, "dst")
+        return block_product(*sides, "item_id", ("src", "dst"), _pair_totals(), only_if, self.size)
 
     def overlapping_pair_sums(self, min_overlap: int) -> DataFrame:
         """:meth:`pair_sums` for the pairs that share at least ``min_overlap`` items.
@@ -107,43 +120,54 @@ class RatingMatrix:
             anchored = AnchoredMatrix.of(cells, self.size, min_overlap - 1)
             sums = anchored.pair_sums(only_if=_overlap_ceiling() >= min_overlap)
         else:
-            sums = self.pair_sums()
+            sums = self.finished_sums()
         return sums.filter(F.col("overlap") >= min_overlap).drop("implied")
 
 
 @dataclass(frozen=True)
 class AnchoredMatrix:
-    """A matrix in which each user has set aside a few crowded items, their *anchors*.
+    """A matrix in which users have set aside crowded items, their *anchors*.
 
-    Two users are not paired on an item that is an anchor of both. Instead every cell carries its user's
-    ``anchors``, a struct with one cell or null per slot, and a pair that meets on any other item picks up
-    the shared ones from there. So only the pairs that share nothing but anchors are left out, and the sums
-    of all others are complete.
+    ``anchors`` holds ``user_id, anchors`` for each user who has any: an array of their cells, most popular item first.
+    Two users are not paired on an item that is an anchor of both. Instead the ``cells`` carry their user's anchors,
+    and a pair that meets on any other item picks up the shared ones from there. So only the pairs that share nothing
+    but anchors are left out, and the sums of all others are complete. An item that all its raters set aside has no
+    cells here.
     """
 
     cells: DataFrame
+    anchors: DataFrame
 
     @classmethod
-    def of(cls, cells: DataFrame, size: JoinSize, count: int = 1) -> AnchoredMatrix:
-        """Anchor each user on the ``count`` most popular of their items that are crowded according to ``size``."""
-        count = max(1, min(count, size.crowded_keys, MAX_ANCHORS))
-        crowded = size.crowded.select("item_id", F.col("left_rows").alias("raters"))
-        cells = split_join(cells, crowded, ["item_id"], "left")
-        ranked = top_n(cells.dropna(subset="raters"), ["user_id"], [F.desc("raters"), "item_id"], count)
-        cell = F.struct("item_id", *_MEASURES)
-        slots = {f"slot_{rank}": F.max(F.when(F.col("rank") == rank, cell)) for rank in range(1, count + 1)}
-        anchors = F.struct(*(anchor.alias(slot) for slot, anchor in slots.items())).alias("anchors")
-        anchored = split_join(cells, ranked.groupBy("user_id").agg(anchors), ["user_id"], "left")
+    def of(
+        cls, cells: DataFrame, size: JoinSize, count: int | None = None, exempt: DataFrame | None = None
+    ) -> AnchoredMatrix:
+        """Anchor each user, unless ``exempt``, on the ``count`` most popular of their items that are crowded.
+
+        Without a count, a user takes every crowded item that has at least as many raters as the user has cells.
+        Carrying such an anchor costs less than the pairs it saves, and no array can pass the root of the cell count.
+        """
+        cells = split_join(cells, size.crowded.selectExpr("item_id", "left_rows AS raters"), ["item_id"], "left")
+        chosen = cells.dropna(subset="raters")
+        if exempt is not None:
+            chosen = split_join(chosen, exempt, ["user_id"], "left_anti")
+        if count:
+            chosen = top_n(chosen, ["user_id"], [F.desc("raters"), "item_id"], count)
+        else:
+            lengths = cells.groupBy("user_id").count().filter(F.col("count") > tile_rows(cells.sparkSession))
+            chosen = split_join(chosen, lengths, ["user_id"], "left").filter(F.col("raters") >= F.zeroifnull("count"))
+        entry = F.struct(-F.col("raters"), F.struct("item_id", *_MEASURES).alias("cell"))
+        in_order = F.sort_array(F.collect_list(entry))["cell"]
+        anchors = materialize(chosen.groupBy("user_id").agg(in_order.alias("anchors")))
+
+        set_aside = anchors.select(F.explode("anchors.item_id").alias("item_id")).groupBy("item_id").count()
+        paired = split_join(cells, set_aside.toDF("item_id", "raters"), ["item_id", "raters"], "left_anti")
         marks = {
             "is_crowded": F.col("raters").isNotNull(),
-            "is_anchor": F.col("item_id").isin([slot["item_id"] for slot in anchor_slots(anchored)]).eqNullSafe(True),
+            "is_anchor": F.array_contains("anchors.item_id", F.col("item_id")).eqNullSafe(True),
         }
-        return cls(materialize(anchored.withColumns(marks).drop("raters")))
-
-    def anchors(self) -> DataFrame:
-        """``user_id, anchors`` for each user who has any."""
-        first = anchor_slots(self.cells)[0]
-        return self.cells.filter(F.col("item_id") == first["item_id"]).select("user_id", "anchors")
+        carrying = split_join(paired, anchors, ["user_id"], "left").withColumns(marks).drop("raters")
+        return cls(materialize(carrying), anchors)
 
     def pair_sums(self, users: DataFrame | None = None, only_if: Column | bool = True) -> DataFrame:
         """Like :meth:`RatingMatrix.pair_sums`, for the pairs that share more than anchors and pass a test.
@@ -159,37 +183,41 @@ class AnchoredMatrix:
 
         terms = pair_terms(_cell("src"), _cell("dst"))
         # Every row of a pair carries the same anchor sums; max takes them once.
-        shared = {name: F.max(f"anchor_{name}") for name in terms}
+        shared = {name: F.zeroifnull(F.max(F.col("shared")[name])) for name in terms}
         sums = [(F.sum(term) + shared[name]).alias(name) for name, term in terms.items()]
-        implied = quantize(cosine(shared["dot"], shared["sq_src"], shared["sq_dst"]))
-        return met.groupBy("src", "dst").agg(*sums, implied.alias("implied"))
-
-
-def anchor_slots(rows: DataFrame, column: str = "anchors") -> list[Column]:
-    """The cells in a column of anchors, most popular first."""
-    return [F.col(column)[slot] for slot in rows.schema[column].dataType.names]
+        return met.groupBy("src", "dst").agg(*sums, implied_similarity(shared).alias("implied"))
 
 
 def once_per_anchor(rows: DataFrame, column: str) -> DataFrame:
     """Repeat each row for every item in a column of anchors, as ``anchor``."""
-    items = F.array(*(slot["item_id"] for slot in anchor_slots(rows, column)))
-    return rows.withColumn("anchor", F.explode(items)).filter(F.col("anchor").isNotNull())
+    return rows.withColumn("anchor", F.explode(F.col(column)["item_id"]))
 
 
 def with_anchor_sums(pairs: DataFrame) -> DataFrame:
-    """Add the sums of :func:`pair_terms` over the items in both ``src_anchors`` and ``dst_anchors``.
+    """Add ``shared``, the sums of :func:`pair_terms` over the items in both ``src_anchors`` and ``dst_anchors``."""
+    zeros = {name: F.lit(0).cast(data_type) for name, data_type in _SUM_TYPES.items()}
 
-    They are named ``anchor_dot`` and so on; ``first_shared`` is the most popular of those items.
-    """
-    own, theirs = anchor_slots(pairs, "src_anchors"), anchor_slots(pairs, "dst_anchors")
-    matches = {
-        f"_match_{at}": F.coalesce(*(F.when(other["item_id"] == cell["item_id"], other) for other in theirs))
-        for at, cell in enumerate(own)
-    }
-    terms = [pair_terms(cell, F.col(match)) for cell, match in zip(own, matches)]
-    sums = {f"anchor_{name}": sum(F.zeroifnull(slot[name]) for slot in terms) for name in terms[0]}
-    first_shared = F.coalesce(*(F.col(match)["item_id"] for match in matches))
-    return pairs.withColumns(matches).withColumns({**sums, "first_shared": first_shared}).drop(*matches)
+    def as_struct(values: Mapping[str, Column]) -> Column:
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    def added(sums: Column, own: Column, other: Column) -> Column:
+        terms = as_struct({name: sums[name] + term for name, term in pair_terms(own, other).items()})
+        return F.when(other.isNull(), sums).otherwise(terms)
+
+    def summed(their_items: Column) -> Column:
+        def step(sums: Column, own: Column) -> Column:
+            match = F.get("dst_anchors", F.array_position(their_items, own["item_id"]).cast("int") - 1)
+            return let(match, lambda other: added(sums, own, other))
+
+        return F.aggregate("src_anchors", as_struct(zeros), step)
+
+    both_have_any = F.col("src_anchors").isNotNull() & F.col("dst_anchors").isNotNull()
+    return pairs.withColumn("shared", F.when(both_have_any, let(F.col("dst_anchors.item_id"), summed)))
+
+
+def implied_similarity(shared: Cell) -> Column:
+    """The rounded cosine of the sums over two users' shared anchors; null if a norm is 0."""
+    return quantize(cosine(shared["dot"], shared["sq_src"], shared["sq_dst"]))
 
 
 def _signatures(cells: DataFrame) -> DataFrame:
@@ -225,6 +253,5 @@ def _cell(end: str) -> dict[str, Column]:
     return {name: F.col(f"{end}_{name}") for name in _MEASURES}
 
 
-def _sum_pairs(met: DataFrame) -> DataFrame:
-    terms = pair_terms(_cell("src"), _cell("dst"))
-    return met.groupBy("src", "dst").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+def _pair_totals() -> list[Column]:
+    return [F.sum(term).alias(name) for name, term in pair_terms(_cell("src"), _cell("dst")).items()]

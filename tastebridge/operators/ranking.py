@@ -34,6 +34,16 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFra
     return ranked(rows, *keys)
 
 
+def standing(score: Column | str, tie_break: Column | str) -> Column:
+    """A value that sorts the largest scores first, and equal ones by their smallest ``tie_break``."""
+    return F.named_struct(F.lit("shortfall"), F.negative(score), F.lit("tie_break"), tie_break)
+
+
+def beats(challenger: Column, floor: Column) -> Column:
+    """Whether one :func:`standing` would displace another, which is null while a place is still free."""
+    return floor.isNull() | (challenger < floor)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key."""
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import LIKED_RATING, quantize
-from tastebridge.operators.blocs import audience_votes
-from tastebridge.operators.edges import both_directions
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
 from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.ranking import first_available, first_per_key, top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, swap_roles, usable
-from tastebridge.operators.scoring import cast_votes, outcome, summed, tally, vote
-from tastebridge.operators.similarity import Metric, SimilarityGraph, supported_neighbors
+from tastebridge.operators.scoring import tally, vote
+from tastebridge.operators.similarity import Metric, supported_neighbors
 from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize
 
@@ -67,35 +65,13 @@ def _neighbor_opinions(neighbors: DataFrame, matrix: RatingMatrix, n: int) -> Da
     return from_others.unionByName(seconded).unionByName(alone.drop("rank"))
 
 
-def from_all_neighbors(ratings: DataFrame, excluded: DataFrame, n: int = 10) -> DataFrame:
-    """``user_id, item_id, score, rank``: like :func:`from_similar_users`, hearing everyone with a non-zero similarity.
-
-    The distinct cells ``excluded`` are never listed; other rated ones may be. Beside a blockbuster nearly every item
-    has a score for every user. But an item that only implied edges reach scores alike for a whole audience, so each
-    user takes just the best ``n`` of those.
-    """
-    matrix = Metric.PEARSON.matrix(ratings)
-    graph = SimilarityGraph.for_scoring(matrix).stored()
-    edges = both_directions(graph.pairs).withColumnsRenamed({"src": "rater", "dst": "user_id"})
-    votes = tiled_join(edges, matrix.raters(), ["rater"], CELL).select(*CELL, *graph.listed_votes())
-    lift = outcome(cast_votes()).alias("lift")
-    if graph.anchors is None:
-        lifts = votes.groupBy(*CELL).agg(*summed(cast_votes())).select(*CELL, lift)
-    else:
-        members, shared, own = audience_votes(matrix, graph.anchors)
-        personal = materialize(votes.union(own).groupBy(*CELL).agg(*summed(cast_votes())))
-        implied = split_join(split_join(personal.select(*CELL), members, ["user_id"]), shared, ["item_id", "audience"])
-        totals = personal.union(implied.select(personal.columns)).groupBy(*CELL).agg(*summed(cast_votes()))
-        pool = shared.select("audience", "item_id", lift).dropna()
-        taken, best_first = personal.select(*CELL).union(excluded), [quantize(F.col("lift"), 12).desc(), "item_id"]
-        common = first_available(members, pool, taken, ["audience"], best_first, n)
-        lifts = totals.select(*CELL, lift).union(common.select(*CELL, "lift"))
-    scores = split_join(lifts.dropna(), mean_ratings(ratings, "user_id"), ["user_id"])
-    return best_unrated(scores.select(*CELL, quantize(F.col("mean") + F.col("lift")).alias("score")), excluded, n)
+def from_liked_items(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap: int = 3) -> DataFrame:
+    """Each user's ``n`` best :func:`liked_item_candidates`, with their ``rank``."""
+    return top_n(liked_item_candidates(ratings, k, min_overlap), ["user_id"], [F.desc("score"), "item_id"], n)
 
 
-def from_liked_items(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap: int = 3) -> DataFrame:
-    """``user_id, item_id, score, because_item_id, rank``: the neighbours of the items that a user liked.
+def liked_item_candidates(ratings: DataFrame, k: int = 20, min_overlap: int = 3) -> DataFrame:
+    """``user_id, item_id, score, because_item_id``: the unrated neighbours of the items that a user liked.
 
     Each item lists its ``k`` best by adjusted cosine, among those positively similar over at least
     ``min_overlap`` users. The score sums the similarities to the liked items; the closest one explains it.
@@ -109,7 +85,7 @@ def from_liked_items(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap:
         .groupBy("user_id", F.col("dst").alias("item_id"))
         .agg(quantize(F.sum("sim")).alias("score"), closest.alias("because_item_id"))
     )
-    return best_unrated(scores, swap_roles(by_item.cells), n)
+    return scores.join(swap_roles(by_item.cells), list(CELL), "left_anti")
 
 
 def most_rated(ratings: DataFrame, n: int = 10) -> DataFrame:

@@ -38,7 +38,7 @@ def contributors(cases: DataFrame, matrix: RatingMatrix, edges: DataFrame, undir
 
     keys = materialize(keys)
     size = JoinSize.measure(keys, raters, ["item_id"])
-    if not size.lopsided:
+    if not (size.lopsided or matrix.size.lopsided and size.crowded_pairs):
         return _with_edge(tiled_join(keys, raters, ["item_id"], ("user_id", "rater"), size), edges, undirected)
 
     edges = materialize(edges)
@@ -67,6 +67,12 @@ def vote(sim: Column) -> dict[str, Column]:
     }
 
 
+def corrected_vote() -> dict[str, Column]:
+    """The :func:`vote` along a listed edge, less the one that a bloc has cast for its ``implied`` similarity."""
+    true = vote(F.col("sim"))
+    return {name: true[name] - assumed for name, assumed in vote(F.zeroifnull("implied")).items()}
+
+
 def cast_votes() -> dict[str, Column]:
     """The parts of a :func:`vote` that already stand in columns of their names."""
     return {name: F.col(name) for name in ("weighted", "weight", "voters")}

@@ -6,30 +6,22 @@ differ in what is subtracted from the ratings first. A pair with a zero norm has
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import cosine, is_finite, quantize
-from tastebridge.operators.blocs import bloc_votes
+from tastebridge.operators.blocs import bloc_lists, bloc_votes, own_voices
 from tastebridge.operators.crowd import Crowd
 from tastebridge.operators.edges import ENDS, NodeSet, all_nodes, both_directions, check_neighbor_count, top_k_edges
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
-from tastebridge.operators.matrix import (
-    MAX_ANCHORS,
-    AnchoredMatrix,
-    RatingMatrix,
-    anchor_slots,
-    centered_cell,
-    lean,
-    pair_terms,
-    raw_cells,
-)
+from tastebridge.operators.matrix import AnchoredMatrix, RatingMatrix, centered_cell, lean, pair_terms, raw_cells
+from tastebridge.operators.products import block_product
 from tastebridge.operators.ranking import top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, usable
-from tastebridge.operators.scoring import cast_votes, contributors, tally, vote
+from tastebridge.operators.scoring import cast_votes, contributors, corrected_vote, tally, vote
 from tastebridge.operators.tiled_crowd import TiledCrowd
 from tastebridge.sources.scratch import materialize
 
@@ -63,13 +55,14 @@ class SimilarityGraph:
     """The complete similarity graph, in a form that a blockbuster does not blow up.
 
     ``pairs`` lists edges once, as ``src < dst`` with ``overlap``, ``cosine`` and ``sim``. If crowded items
-    would account for most pairs, users who share nothing but their most popular items are not listed.
+    would account for most pairs, users who share nothing but such items are not listed.
     Their ``anchors`` imply those edges, and every method takes them into account: scores by way of
-    :mod:`blocs`, rankings by way of :mod:`crowd` or :mod:`tiled_crowd`.
+    :mod:`blocs`, rankings by way of :mod:`crowd` if each user has a ``single_anchor``, and else :mod:`tiled_crowd`.
     """
 
     pairs: DataFrame
     anchors: DataFrame | None = None
+    single_anchor: bool = False
 
     @classmethod
     def of(cls, matrix: RatingMatrix) -> SimilarityGraph:
@@ -79,9 +72,9 @@ class SimilarityGraph:
 
     @classmethod
     def for_scoring(
-        cls, matrix: RatingMatrix, anchors: int = MAX_ANCHORS, users: DataFrame | None = None
+        cls, matrix: RatingMatrix, anchors: int | None = None, users: DataFrame | None = None
     ) -> SimilarityGraph:
-        """The graph with up to so many ``anchors`` for each user; the more there are, the fewer pairs it lists.
+        """The graph with any number of ``anchors`` for each user, which lists the fewest pairs, or with up to so many.
 
         Given ``users``, it is complete only around those.
         """
@@ -89,22 +82,22 @@ class SimilarityGraph:
         pairs = with_similarity(source.pair_sums(users))
         if users is not None:
             pairs = pairs.withColumns({"src": F.least(*ENDS), "dst": F.greatest(*ENDS)})
-        return cls(pairs, None if source is matrix else source.anchors())
+        return cls(pairs) if source is matrix else cls(pairs, source.anchors, 1 in (anchors, matrix.size.crowded_keys))
 
     def crowd(self, full_trust: int = 1) -> Crowd | TiledCrowd | None:
         """The implied edges, if any, ranked with a discount for resting on fewer than ``full_trust`` items."""
         if self.anchors is None:
             return None
         listed = self.pairs.filter(F.col("implied").isNotNull()).select(*ENDS)
-        anchor, *others = anchor_slots(self.anchors)
-        if others:
+        if not self.single_anchor:
             return TiledCrowd(self.anchors, listed, full_trust)
+        anchor = F.col("anchors")[0]
         members = self.anchors.select("user_id", anchor["item_id"].alias("anchor"), lean(anchor).alias("lean"))
         return Crowd(members.dropna(), listed)
 
     def stored(self) -> SimilarityGraph:
         """The same graph, computed once for a caller who uses it several times."""
-        return SimilarityGraph(materialize(self.pairs), self.anchors)
+        return replace(self, pairs=materialize(self.pairs))
 
     def listed_edges(self) -> DataFrame:
         return both_directions(self.pairs.select(*ENDS, "overlap", "cosine", "sim"))
@@ -127,17 +120,15 @@ class SimilarityGraph:
         """``src, dst, sim, rank`` for each node's ``k`` largest signed similarities; ``k`` must be positive."""
         return top_n(self.candidates(k).select(*ENDS, "sim"), ["src"], [F.desc("sim"), "dst"], k)
 
-    def listed_votes(self) -> list[Column]:
-        """What a contributor adds along a listed edge. Blocs vote as if no pair were listed, so that is taken back."""
-        true = vote(F.col("sim"))
-        if self.anchors is None:
-            return [value.alias(name) for name, value in true.items()]
-        return [(true[name] - assumed).alias(name) for name, assumed in vote(F.zeroifnull("implied")).items()]
-
     def votes(self, cases: DataFrame, matrix: RatingMatrix) -> DataFrame:
         """Rows of ``user_id, item_id`` and a ``scoring.vote`` that add up to each case's votes over all edges."""
-        listed = contributors(cases, matrix, self.pairs, undirected=True).select(*CELL, *self.listed_votes())
-        return listed if self.anchors is None else listed.unionByName(bloc_votes(cases, matrix, self.anchors))
+        found = contributors(cases, matrix, self.pairs, undirected=True)
+        if self.anchors is None:
+            return found.withColumns(vote(F.col("sim"))).select(*CELL, *cast_votes())
+        askers = split_join(cases.select(*CELL).distinct(), self.anchors, ["user_id"])
+        listed = found.withColumns(corrected_vote()).select(*CELL, *cast_votes())
+        implied = bloc_votes(askers, bloc_lists(matrix, self.anchors))
+        return listed.union(implied).union(own_voices(askers.join(matrix.cells, list(CELL))))
 
     def scores(self, cases: DataFrame, matrix: RatingMatrix) -> DataFrame:
         """``scoring.weighted_scores`` over all edges."""
@@ -151,18 +142,18 @@ class SimilarityGraph:
         return top_n(found.filter(F.col("sim") > 0), CELL, [F.desc("sim"), "rater"], k)
 
 
-def anchors_for_ranking(matrix: RatingMatrix) -> int:
+def anchors_for_ranking(matrix: RatingMatrix) -> int | None:
     """One anchor ranks the top item's raters in linear time, but lists the pairs of all further crowded items.
 
-    Several list none of those, but rank all crowds in quadratic time. So one is best if the top item dwarfs the rest.
+    Any number (``None``) lists none of those, but has to search tiles. So one is best if the top item dwarfs the rest.
     """
     size = matrix.size
-    return MAX_ANCHORS if (size.crowded_pairs - size.peak_pairs) * _LISTED_PAIR_COST > size.crowded_pairs else 1
+    return None if (size.crowded_pairs - size.peak_pairs) * _LISTED_PAIR_COST > size.crowded_pairs else 1
 
 
 def co_rating_stats(ratings: DataFrame) -> DataFrame:
     """``pairs, dot, sq_src, sq_dst`` of the raw ratings, for each ordered pair of users who share an item."""
-    return both_directions(RatingMatrix.of(ratings).pair_sums().drop("overlap"), ("sq_src", "sq_dst"))
+    return both_directions(RatingMatrix.of(ratings).finished_sums().drop("overlap"), ("sq_src", "sq_dst"))
 
 
 def similar_pairs(matrix: RatingMatrix, min_overlap: int = 1) -> DataFrame:
@@ -194,8 +185,8 @@ def similarities_by_metric(ratings: DataFrame) -> DataFrame:
 
     cells = materialize(cells.select(*CELL, *map(values, Metric)))
     left, right = (cells.toDF(end, "item_id", *(f"{end}_{metric}" for metric in Metric)) for end in ENDS)
-    met = tiled_join(left, right, ["item_id"], ENDS, JoinSize.measure(cells, cells, ["item_id"]))
-    return both_directions(met.filter(F.col("src") < F.col("dst")).groupBy(*ENDS).agg(*map(similarity, Metric)))
+    size, ascending = JoinSize.measure(cells, cells, ["item_id"]), F.col("src") < F.col("dst")
+    return both_directions(block_product(left, right, "item_id", ENDS, list(map(similarity, Metric)), ascending, size))
 
 
 def top_k_neighbors(ratings: DataFrame, metric: Metric | str = Metric.PEARSON, k: int = 0) -> DataFrame:
@@ -243,8 +234,8 @@ def _dots_beside_blockbusters(unit_vectors: RatingMatrix, threshold: float) -> D
 
     Unit vectors that share only their anchor reach it only if each does so in that one coordinate.
     """
-    anchored = AnchoredMatrix.of(unit_vectors.cells, unit_vectors.size)
-    heavy = anchored.cells.filter(F.col("is_anchor") & (quantize(F.abs("total")) >= threshold))
+    anchored = AnchoredMatrix.of(unit_vectors.cells, unit_vectors.size, count=1)
+    heavy = anchored.anchors.select("user_id", F.inline("anchors")).filter(quantize(F.abs("total")) >= threshold)
     left, right = (heavy.select(*CELL, "total").toDF(end, "item_id", f"{end}_total") for end in ENDS)
     product = F.col("src_total") * F.col("dst_total")
     met = tiled_join(left, right, ["item_id"], ENDS).filter(F.col("src") < F.col("dst"))

@@ -1,9 +1,12 @@
-"""The strongest edges among the raters of several blockbusters, ranked in the task that computes them.
+"""The strongest edges among the raters of any number of blockbusters, ranked in the task that computes them.
 
 Two users who share nothing but anchors (see ``matrix.AnchoredMatrix``) get their whole similarity from the anchors
 that their two rows carry. Over one shared item it factors, which :mod:`crowd` exploits; over several it does not. The
-raters of each anchor are then cut into tiles. A task works through a tile as dense matrices, and only each user's few
-best partners leave it, so the pairs are computed but never shuffled or stored.
+raters of each anchor are then cut into pages, and a page with a party of its visitors is a tile. A task works through
+a tile as dense matrices, and only each user's few best partners leave it, so no pair is shuffled or stored.
+
+A user visits the most promising pages first, and skips every page whose bound (see :mod:`tile_bounds`) cannot displace
+the last of the partners found so far.
 """
 
 from __future__ import annotations
@@ -13,23 +16,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastebridge.functions.numeric import cosine, every_sign, leading_columns, quantize_array
+from tastebridge.functions.numeric import cosine, every_sign, leading_columns
+from tastebridge.operators import tile_bounds
+from tastebridge.operators.dense import PAIRS_PER_STEP, implied_similarities, index_in
 from tastebridge.operators.edges import ENDS, NodeSet, both_directions
-from tastebridge.operators.joins import split_join
+from tastebridge.operators.joins import split_join, tiled_join
 from tastebridge.operators.matrix import RatingMatrix, once_per_anchor, with_anchor_sums
-from tastebridge.operators.ranking import top_n
+from tastebridge.operators.pages import every_page, page_of
+from tastebridge.operators.ranking import beats, standing, top_n
 from tastebridge.operators.ratings import CELL
 from tastebridge.operators.scoring import contributors
 from tastebridge.session import shuffle_tasks, tile_rows
 from tastebridge.sources.scratch import materialize
 
-# The sides of a tile, in units of ``tile_rows``. Many offers to a tile mean few tiles, and few results, for each user.
-_TILE_SEEKERS, _TILE_OFFERS = 2, 16
-_PAIRS_PER_STEP = 1 << 19
+# The visitors of a tile, in units of ``tile_rows``.
+_PARTY_TILES = 4
+# The pages that a user visits in each round. The first sets a floor; the last takes all that can still beat it.
+_VISITS = (1, 16, None)
 
 
 @dataclass(frozen=True)
@@ -50,11 +56,11 @@ class TiledCrowd:
 
         offers = sided(among(self._as("via"), "via")).withColumns({"dst": F.col("via"), "factor": F.col("side")})
         found = self._leaders(sided(self._as("src")), offers, sided(self._not_implied()), ["side"], k)
-        pairs = found.select(*ENDS).distinct()
+        pairs = found.select(*ENDS).distinct() if every_side else found.select(*ENDS)
         for end in ENDS:
             pairs = split_join(pairs, self.members.toDF(end, f"{end}_anchors"), [end])
-        exact = cosine(F.col("anchor_dot"), F.col("anchor_sq_src"), F.col("anchor_sq_dst"))
-        return with_anchor_sums(pairs).select(*ENDS, F.col("anchor_overlap").alias("overlap"), exact.alias("cosine"))
+        exact = cosine(F.col("shared.dot"), F.col("shared.sq_src"), F.col("shared.sq_dst"))
+        return with_anchor_sums(pairs).select(*ENDS, "shared.overlap", exact.alias("cosine"))
 
     def leading_raters(self, cases: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
         seekers = split_join(cases.select(*CELL).distinct().toDF("src", "item_id"), self._as("src"), ["src"])
@@ -84,98 +90,88 @@ class TiledCrowd:
         An offer scores its ``factor`` times the implied similarity of ``src`` to its ``via``, unless that pair is
         ``barred``. Ties go to the smallest end.
         """
-        group, full_trust = [*keys, "anchor"], self.full_trust
-        seekers, offers = (materialize(once_per_anchor(rows, "anchors")) for rows in (seekers, offers))
-        heights = _blocks(seekers, group, _TILE_SEEKERS, "rows")
-        widths = _blocks(offers, group, _TILE_OFFERS, "columns")
-        grids = materialize(heights.join(widths, group))
-        barred = split_join(barred, seekers.drop("anchors"), ["src", *keys])
-
-        def placed(rows: DataFrame) -> DataFrame:
-            """Hash a row to its place along each axis whose id it has, and repeat it all along the other."""
-            rows = split_join(rows, grids, group[::-1])
-            for id_column, axis in (("src", "rows"), ("via", "columns")):
-                everywhere = F.explode(F.sequence(F.lit(0), F.col(axis) - 1))
-                place = F.pmod(F.xxhash64(id_column), axis) if id_column in rows.columns else everywhere
-                rows = rows.withColumn(f"{id_column}_block", place)
-            return rows.drop("rows", "columns")
-
-        def rank_tile(tile: pa.Table) -> pa.Table:
-            return _rank_tile(tile, keys, k, full_trust)
-
-        tiles = placed(seekers)
-        for rows in (offers.withColumn("factor", F.col("factor").cast("double")), barred):
-            tiles = tiles.unionByName(placed(rows), allowMissingColumns=True)
-        tile = [*group, "src_block", "via_block"]
-        # Adaptive execution would merge these partitions for their small input, blind to the work in them.
-        tasks = shuffle_tasks(tiles.sparkSession)
-        schema = tiles.select(*keys, *ENDS, F.col("factor").alias("score")).schema
-        found = tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(rank_tile, schema)
-        best = found.groupBy(*keys, *ENDS).agg(F.max("score").alias("score"))
-        return top_n(best, [*keys, "src"], [F.desc("score"), "dst"], k)
-
-
-def _blocks(rows: DataFrame, group: Sequence[str], side: int, name: str) -> DataFrame:
-    return rows.groupBy(*group).agg(F.ceil(F.count("*") / (side * tile_rows(rows.sparkSession))).alias(name))
+        group, seeker = [*keys, "anchor"], [*keys, "src"]
+        offers = materialize(once_per_anchor(offers.withColumn("factor", F.col("factor").cast("double")), "anchors"))
+        offers = materialize(tile_bounds.paged(offers, group))
+        outlines = materialize(tile_bounds.outlines(offers, [*group, "page"]))
+        barred = materialize(split_join(barred, offers.select("via", *group, "page").distinct(), ["via", *keys]))
+
+        best = None
+        for limit in _VISITS:
+            seekers = materialize(seekers)
+            if best is not None and seekers.isEmpty():
+                break
+            visits = _promising(seekers, outlines, keys, self.full_trust)
+            visits = materialize(top_n(visits, seeker, ["turn"], limit) if limit else visits)
+            found = _visit(visits, offers, barred, keys, k, self.full_trust)
+            if best is not None:
+                merged = best.union(found).groupBy(*seeker, "dst").agg(F.max("score").alias("score"))
+                found = top_n(merged, seeker, [F.desc("score"), "dst"], k).drop("rank")
+            best = materialize(found)
+            if limit:
+                last = F.when(F.count("*") == k, F.max(standing("score", "dst"))).alias("floor")
+                unfinished = visits.filter(F.col("rank") == limit).selectExpr(*seeker, "anchors", "turn AS passed")
+                seekers = unfinished.join(best.groupBy(*seeker).agg(last), seeker, "left")
+        return best
+
+
+def _promising(seekers: DataFrame, outlines: DataFrame, keys: Sequence[str], full_trust: int) -> DataFrame:
+    """Each seeker beside each page still worth a visit, with the ``turn`` by which to order them.
+
+    After their first visit, seekers have a ``floor`` to beat and the last turn ``passed``.
+    """
+    met = tiled_join(once_per_anchor(seekers, "anchors"), outlines, [*keys, "anchor"], ("src", "page"))
+    promise = standing(tile_bounds.score_ceiling(full_trust), "first_end").alias("promise")
+    # Coming out of a generator, the bound is computed once; Spark would copy an alias into every filter on it.
+    turn = F.explode(F.array(F.struct(promise, "anchor", "page")))
+    visits = met.filter(~tile_bounds.met_elsewhere()).withColumn("turn", turn)
+    if "floor" in seekers.columns:
+        visits = visits.filter((F.col("turn") > F.col("passed")) & beats(F.col("turn.promise"), F.col("floor")))
+    else:
+        visits = visits.withColumn("floor", F.when(F.lit(False), F.col("turn.promise")))
+    return visits.select(*keys, "src", "anchors", "floor", "anchor", "page", "turn")
+
+
+def _visit(
+    visits: DataFrame, offers: DataFrame, barred: DataFrame, keys: Sequence[str], k: int, full_trust: int
+) -> DataFrame:
+    """``src, dst, score`` under the ``keys``: the ``k`` best of each visit, as far as they beat its floor."""
+
+    def rank_tile(tile: pa.Table) -> pa.Table:
+        return _rank_tile(tile, keys, k, full_trust)
+
+    spark, page = visits.sparkSession, ["page", "anchor", *keys]
+    parties = visits.groupBy(*page).agg(F.ceil(F.count("*") / (_PARTY_TILES * tile_rows(spark))).alias("parties"))
+    visitors = split_join(visits.drop("turn", "rank"), parties, page).withColumn("party", page_of("src", "parties"))
+    copies = split_join(offers, parties, page).withColumn("party", every_page("parties"))
+    exceptions = split_join(barred, visitors.select("src", *page, "party"), ["src", *page])
+    tiles = visitors.unionByName(copies, allowMissingColumns=True).unionByName(exceptions, allowMissingColumns=True)
+    schema = tiles.selectExpr(*keys, "src", "floor", "dst", "factor AS score").schema.toNullable()
+    # Adaptive execution would merge these partitions for their small input, blind to the work in them.
+    dealt = tiles.drop("parties").repartition(shuffle_tasks(spark), *page, "party")
+    found = dealt.groupBy(*page, "party").applyInArrow(rank_tile, schema)
+    return found.filter(beats(standing("score", "dst"), F.col("floor"))).drop("floor")
 
 
 def _rank_tile(tile: pa.Table, keys: Sequence[str], k: int, full_trust: int) -> pa.Table:
     """Seekers are the rows without a ``via``, offers those without a ``src``, and barred pairs have both."""
     seekers, offers = tile.filter(tile["via"].is_null()), tile.filter(tile["src"].is_null()).sort_by("dst")
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(seekers) and len(offers):
-        vias = offers["via"].unique()
-        via_of_offer, factors = _index(offers["via"], vias), offers["factor"].to_numpy()
-        first_of_end = _index(offers["dst"].unique(), offers["dst"])
-        barred = np.stack([_index(tile["src"], seekers["src"]), _index(tile["via"], vias)])
-        barred = barred[:, (barred >= 0).all(axis=0)]
-        barred = barred[:, np.argsort(barred[0])]
-        anchors = _AnchorCells(seekers["anchors"], offers["anchors"].take(_index(vias, offers["via"])))
-        step = max(_PAIRS_PER_STEP // len(offers), 1)
-        for start in range(0, len(seekers), step):
-            sims = anchors.similarities(slice(start, start + step), full_trust)
-            rows, columns = barred[:, slice(*np.searchsorted(barred[0], [start, start + step]))]
-            sims[rows - start, columns] = np.nan
-            scores = sims.take(via_of_offer, axis=1) * factors
-            if len(first_of_end) < len(offers):
-                scores = np.fmax.reduceat(scores, first_of_end, axis=1)
-            rows, columns = leading_columns(np.fmax(scores, -np.inf), k)
-            found.append((rows + start, first_of_end[columns], scores[rows, columns] + 0.0))
+    vias = offers["via"].unique()
+    via_of_offer, factors = index_in(offers["via"], vias), offers["factor"].to_numpy()
+    first_of_end = index_in(offers["dst"].unique(), offers["dst"])
+    barred = np.stack([index_in(tile["src"], seekers["src"]), index_in(tile["via"], vias)])
+    barred = barred[:, (barred >= 0).all(axis=0)]
+    barred = barred[:, np.argsort(barred[0])]
+    sides = seekers["anchors"].combine_chunks(), offers["anchors"].take(index_in(vias, offers["via"])).combine_chunks()
+    found, step = [], max(PAIRS_PER_STEP // len(offers), 1)
+    for start, sims in implied_similarities(*sides, step, full_trust):
+        rows, columns = barred[:, slice(*np.searchsorted(barred[0], [start, start + step]))]
+        sims[rows - start, columns] = np.nan
+        scores = sims.take(via_of_offer, axis=1) * factors
+        if len(first_of_end) < len(offers):
+            scores = np.fmax.reduceat(scores, first_of_end, axis=1)
+        rows, columns = leading_columns(np.fmax(scores, -np.inf), k)
+        found.append((rows + start, first_of_end[columns], scores[rows, columns] + 0.0))
     rows, columns, scores = map(np.concatenate, zip(*found))
-    leaders = seekers.select([*keys, "src"]).take(rows).append_column("dst", offers["dst"].take(columns))
+    leaders = seekers.select([*keys, "src", "floor"]).take(rows).append_column("dst", offers["dst"].take(columns))
     return leaders.append_column("score", pa.array(scores))
-
-
-def _index(values: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The first place of each value, or -1."""
-    return pc.index_in(values, among, skip_nulls=True).fill_null(-1).to_numpy()
-
-
-class _AnchorCells:
-    """The anchors of two groups of users as arrays of (user, slot, item number and the cell's three measures)."""
-
-    def __init__(self, own: pa.ChunkedArray, theirs: pa.ChunkedArray):
-        items = pa.chunked_array([chunk for slot in own.flatten() for chunk in slot.flatten()[0].chunks]).unique()
-
-        def unpacked(slot: pa.ChunkedArray) -> np.ndarray:
-            item, *measures = slot.flatten()
-            return np.column_stack([_index(item, items), *(measure.fill_null(0).to_numpy() for measure in measures)])
-
-        self._own, self._theirs = (np.stack(list(map(unpacked, side.flatten())), axis=1) for side in (own, theirs))
-
-    def similarities(self, rows: slice, full_trust: int) -> np.ndarray:
-        """Between some of the first group and all of the second; NaN where a norm is 0."""
-        items = np.setdiff1d(self._own[rows, :, 0], [-1])
-
-        def dense(cells: np.ndarray) -> np.ndarray:
-            user, slot = np.nonzero(np.isin(cells[:, :, 0], items))
-            measures = np.zeros((3, len(cells), len(items)))
-            measures[:, user, np.searchsorted(items, cells[user, slot, 0])] = cells[user, slot, 1:].T
-            return measures
-
-        (n, total, squares), (their_n, their_total, their_squares) = dense(self._own[rows]), dense(self._theirs)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            exact = total @ their_total.T / np.sqrt((squares @ their_n.T) * (n @ their_squares.T))
-        if full_trust > 1:
-            exact = exact * np.minimum(np.sign(n) @ np.sign(their_n).T, full_trust) / full_trust
-        return quantize_array(exact)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.operators.joins import split_join
-from tastebridge.sources.scratch import materialize
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 
@@ -20,21 +19,16 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 _MAX_LITERAL_KEYS = 256
 
 
-def pruned_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows whose value is in the first column of ``keys``; the whole table if those are many."""
+def key_filter(keys: DataFrame) -> Column:
+    """True for at least the values in the first column of ``keys``, and for all others too if those are many."""
     column = keys.columns[0]
     values = [row[0] for row in keys.select(column).dropna().distinct().take(_MAX_LITERAL_KEYS + 1)]
-    return table if len(values) > _MAX_LITERAL_KEYS else table.filter(_is_one_of(column, values))
+    return F.lit(True) if len(values) > _MAX_LITERAL_KEYS else _is_one_of(column, values)
 
 
 def look_up(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of the distinct ``keys``. The table should be sorted by their first column."""
-    return split_join(pruned_to(table, keys), keys, keys.columns, "left_semi")
-
-
-def sorted_copy(rows: DataFrame, column: str) -> DataFrame:
-    """A copy laid out for lookups by ``column``."""
-    return materialize(rows.repartitionByRange(column).sortWithinPartitions(column), **SMALL_PAGES)
+    return split_join(table.filter(key_filter(keys)), keys, keys.columns, "left_semi")
 
 
 def _is_one_of(column: str, values: Sequence) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tastebridge.operators.ranking import first_per_key
 from tastebridge.session import concurrently
+from tastebridge.sources.buckets import read_bucketed, write_bucketed
 from tastebridge.sources.filesystem import Folder
 from tastebridge.sources.lookup import SMALL_PAGES, look_up
 from tastebridge.sources.rating_files import LineFolders
@@ -183,19 +184,36 @@ def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable | Lin
 class StoredBundle(VersionedFolder):
     """Several tables that only make sense together, such as the parts of a model, published as one version."""
 
-    def replace(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
+    def replace(
+        self,
+        tables: Mapping[str, DataFrame],
+        bucket_keys: Mapping[str, Sequence[str]] | None = None,
+        buckets: int = 1,
+        **notes: Any,
+    ) -> None:
+        """Given the ``bucket_keys`` of every table, they are stored in so many ``buckets``, and the notes say so."""
         previous, part = self.current(), self.new_part()
-        concurrently(self.spark, lambda name: tables[name].write.parquet(f"{part.path}/{name}"), tables)
+        if bucket_keys:
+            notes |= {"bucket_keys": bucket_keys, "buckets": buckets}
+
+        def write(name: str) -> None:
+            if bucket_keys:
+                write_bucketed(tables[name], f"{part.path}/{name}", bucket_keys[name], buckets)
+            else:
+                tables[name].write.parquet(f"{part.path}/{name}")
+
+        concurrently(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self.commit(previous, [part.name], schemas=schemas, **notes)
 
     def read(self) -> tuple[dict[str, DataFrame], dict[str, Any]]:
         """The tables and the notes of the current version."""
         version = self.published()
-        (location,) = self.locations(version)
-        notes = dict(version.notes)
-        tables = {
-            name: read_stored(self.spark, StructType.fromJson(schema), f"{location}/{name}")
-            for name, schema in notes.pop("schemas").items()
-        }
-        return tables, notes
+        location, notes = Folder(self.spark, *self.locations(version)).path, dict(version.notes)
+
+        def scan(name: str, schema: StructType) -> DataFrame:
+            if "buckets" not in notes:
+                return read_stored(self.spark, schema, f"{location}/{name}")
+            return read_bucketed(self.spark, schema, f"{location}/{name}", notes["bucket_keys"][name], notes["buckets"])
+
+        return {name: scan(name, StructType.fromJson(schema)) for name, schema in notes.pop("schemas").items()}, notes

@@ -26,13 +26,14 @@ _DAILY_ERRORS = (
 def log_predictions(events: DataFrame, model: NeighborhoodModel, folder: str, interval: str | None = None) -> StreamJob:
     """Append the prediction of a fixed model for each rating event, once, beside the real rating.
 
-    The model should come from ``NeighborhoodModel.load``; an unsaved one would rebuild its graph for every batch.
+    The model should come from ``NeighborhoodModel.load``, so that each batch goes to its buckets. An unsaved one would
+    rebuild its graph every time.
     """
     schema = StructType.fromDDL(_PREDICTIONS)
     table = StoredTable(events.sparkSession, f"{folder}/predictions", schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        table.append(model.narrowed_to(rows).predict(rows).select(schema.names), batch=batch)
+        table.append(model.predict(rows).select(schema.names), batch=batch)
 
     ratings = first_deliveries(usable(events), *CELL, "rating")
     return StreamJob(start_stateful_batches(ratings, folder, apply, interval), table)
