@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.operators.edges import clean_edges
-from tastebridge.operators.expansion import expand
+from tastebridge.operators.expansion import expansion_round, is_settled
 from tastebridge.sources.tables import StoredTable
 
 
 def expand_to_table(edges: DataFrame, iterations: int, output_path: str) -> DataFrame:
     """Replace a table with the graph after ``iterations`` expansions, or with the cleaned graph if 0 or fewer.
 
-    The graphs on the way there are published under ``progress``. A later run on the same edges continues
-    from the furthest one; progress made on other edges is ignored.
+    The graphs on the way there are published under ``progress``, with the edges marked that each round changed. A later
+    run on the same edges continues from the furthest one; progress made on other edges is ignored.
     """
     spark, iterations = edges.sparkSession, max(iterations, 0)
     output, progress = StoredTable(spark, output_path), StoredTable(spark, f"{output_path}/progress")
@@ -28,9 +28,11 @@ def expand_to_table(edges: DataFrame, iterations: int, output_path: str) -> Data
             if table is output and done == iterations:
                 return graph
 
-    for iteration in range(done + 1, iterations):
-        graph = progress.replace(expand(graph), origin=origin, iteration=iteration)
-    return output.replace(expand(graph) if done < iterations else graph, origin=origin, iteration=iterations)
+    while done < iterations and not is_settled(graph):
+        graph, done = expansion_round(graph), done + 1
+        if done < iterations:
+            graph = progress.replace(graph, origin=origin, iteration=done)
+    return output.replace(graph.drop("fresh"), origin=origin, iteration=iterations)
 
 
 def _fingerprint(edges: DataFrame) -> str:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import LIKED_RATING, quantize
 from tastebridge.operators.edges import NodeSet, both_directions, nodes_in, nodes_where, strongest_edges, top_k_edges
-from tastebridge.operators.expansion import hub_leaders, leading_offers, two_hop_paths
+from tastebridge.operators.expansion import bounded_offers, hub_leaders, two_hop_paths
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.paths import fewest_hops, strongest_paths
-from tastebridge.operators.ranking import top_n
+from tastebridge.operators.ranking import standing, top_n
 from tastebridge.operators.ratings import center, in_roles, usable
 from tastebridge.operators.similarity import Metric, SimilarityGraph, similar_pairs
 from tastebridge.sources.scratch import materialize
@@ -96,13 +96,16 @@ class DomainBridge:
     def strongest_links(self, k: int) -> DataFrame:
         """``source_id, target_id, link, rank`` for each source's ``k`` largest links, ties to the smallest target.
 
-        Only a few edges of each hub can end such a path, so the other paths are never formed.
+        Only a few edges of each hub can end such a path, and only a hub whose edge to the source is as strong as the
+        source's own ``k``-th target can start one. The other paths are never formed.
         """
         leaders = materialize(hub_leaders(self.graph.candidates(k + 1, self.targets, every_side=True), k))
-        direct = leaders.filter(F.col("side") == 1).selectExpr("hub AS src", "dst", "onward AS sim")
-        offers = [self.sources(direct, "src"), leading_offers(self.sources(self.graph.listed_edges(), "dst"), leaders)]
+        direct = leaders.filter(F.col("side") == 1).selectExpr("hub AS src", "dst", "onward AS sim", "place")
+        floors = direct.filter(F.col("place") == k).select("src", standing("sim", "dst"))
+        arrivals = self.sources(self.graph.listed_edges(), "dst")
+        offers = [self.sources(direct, "src"), bounded_offers(arrivals, leaders, floors)]
         if crowd := self.graph.crowd():
-            offers.append(crowd.leading_paths(self.sources, leaders, k))
+            offers.append(crowd.leading_paths(self.sources, leaders.drop("place"), k))
         return top_k_edges(strongest_edges(*offers), k).withColumnsRenamed(_AS_LINKS)
 
     def best_matches(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastebridge.functions.numeric import every_sign, sign
 from tastebridge.operators.edges import ENDS, both_directions, strongest_edges, top_k_edges
 from tastebridge.operators.joins import JoinSize, split_join, tiled_join
-from tastebridge.operators.ranking import top_n
+from tastebridge.operators.ranking import beats, standing, top_n
 from tastebridge.sources.scratch import materialize
 
 
@@ -32,30 +32,38 @@ def two_hop_similarity(edges: DataFrame) -> DataFrame:
 
 
 def merge_two_hop(edges: DataFrame) -> DataFrame:
-    """One expansion in detail: each pair's ``direct_sim``, its best offer ``two_hop_sim``, and the larger as ``sim``.
+    """One expansion in detail: each pair's ``direct_sim``, its best offer ``two_hop_sim``, and the larger ``sim``."""
+    edges = materialize(edges)
+    return _merged(edges, two_hop_paths(edges, edges).filter(F.col("src") < F.col("dst")))
+
+
+def expansion_round(graph: DataFrame) -> DataFrame:
+    """The graph after one expansion, with the edges that it added or raised marked as ``fresh``.
 
-    Offers are symmetric, so half of them are shuffled, together with the edges of both directions.
+    Two edges that the round before left as they were have already made their offer, and it still stands. So in a graph
+    with such marks only the fresh edges are joined to the others (semi-naive evaluation; Bancilhon 1986).
     """
-    edges = materialize(edges)
-    ascending = F.col("src") <= F.col("dst")
-    direct = edges.select(
-        F.least(*ENDS).alias("src"),
-        F.greatest(*ENDS).alias("dst"),
-        F.when(ascending, F.col("sim")).alias("direct_sim"),
-        F.when(~ascending, F.col("sim")).alias("reverse_sim"),
-    )
-    offers = two_hop_paths(edges, edges).filter(ascending).select(*ENDS, F.col("sim").alias("two_hop_sim"))
-    best = [F.max(name).alias(name) for name in ("direct_sim", "reverse_sim", "two_hop_sim")]
-    pairs = direct.unionByName(offers, allowMissingColumns=True).groupBy(*ENDS).agg(*best)
-    merged = both_directions(pairs, ("direct_sim", "reverse_sim")).drop("reverse_sim")
-    return merged.withColumn("sim", F.greatest("direct_sim", "two_hop_sim")).filter(F.col("sim").isNotNull())
+    graph = materialize(graph)
+    merged = _merged(graph, _fresh_offers(graph)) if "fresh" in graph.columns else merge_two_hop(graph)
+    return merged.select(*ENDS, "sim", (~F.col("sim").eqNullSafe(F.col("direct_sim"))).alias("fresh"))
 
 
 def expand(edges: DataFrame, iterations: int = 1) -> DataFrame:
-    """Let every pair keep the signed maximum of its edge and its offers, ``iterations`` times over."""
-    for _ in range(iterations):
-        edges = merge_two_hop(edges).select(*ENDS, "sim")
-    return edges
+    """Let every pair keep the signed maximum of its edge and its offers, ``iterations`` times or until none changes."""
+    if iterations < 1:
+        return edges
+    graph = expansion_round(edges.drop("fresh") if "fresh" in edges.columns else edges)
+    for _ in range(iterations - 1):
+        graph = materialize(graph)
+        if is_settled(graph):
+            break
+        graph = expansion_round(graph)
+    return graph.drop("fresh")
+
+
+def is_settled(graph: DataFrame) -> bool:
+    """Whether the stored result of a round changed nothing, so that no later round can."""
+    return "fresh" in graph.columns and graph.filter("fresh").isEmpty()
 
 
 def expand_pruned(edges: DataFrame, iterations: int, k: int) -> DataFrame:
@@ -72,26 +80,62 @@ def expand_pruned(edges: DataFrame, iterations: int, k: int) -> DataFrame:
 
 
 def hub_leaders(edges: DataFrame, k: int) -> DataFrame:
-    """``hub, side, dst, onward``: the edges of each hub that can end one of anybody's ``k`` best paths through it.
+    """``hub, side, dst, onward, place``: the edges of each hub that can end one of anybody's ``k`` best paths.
 
     A path that reaches the hub with a positive weight (``side`` 1) does best along the hub's largest edges
     and a negative one along its smallest; with weight 0 all products tie and the smallest ids win. One
     more edge than ``k`` is kept, because a path cannot return to its start.
     """
     sided = _onward(edges).withColumn("side", every_sign())
-    return top_n(sided, ["hub", "side"], [(F.col("side") * F.col("onward")).desc(), "dst"], k + 1).drop("rank")
+    leaders = top_n(sided, ["hub", "side"], [(F.col("side") * F.col("onward")).desc(), "dst"], k + 1)
+    return leaders.withColumnRenamed("rank", "place")
 
 
-def leading_offers(first: DataFrame, leaders: DataFrame) -> DataFrame:
+def leading_offers(first: DataFrame, leaders: DataFrame, *kept: str) -> DataFrame:
     """Like :func:`two_hop_paths`, continuing each edge of ``first`` along its hub's ``leaders`` only."""
-    arrivals = first.select(F.col("src").alias("hub"), F.col("dst").alias("src"), "sim")
-    return _multiply(split_join(arrivals.withColumn("side", sign(F.col("sim"))), leaders, ["hub", "side"]))
+    arrivals = first.select(F.col("src").alias("hub"), F.col("dst").alias("src"), "sim", *kept)
+    return _multiply(split_join(arrivals.withColumn("side", sign(F.col("sim"))), leaders, ["hub", "side"]), *kept)
+
+
+def bounded_offers(first: DataFrame, leaders: DataFrame, floors: DataFrame) -> DataFrame:
+    """The :func:`leading_offers` that beat their start's ``floor``, a ``ranking.standing``, if it has one.
+
+    Weights must lie between -1 and 1. A path is then no stronger than its first edge, so a start never goes to a hub
+    whose edge to it is below the floor in size (branch and bound). An equal one could still win the tie.
+    """
+    arrivals = split_join(first, floors.toDF("dst", "floor"), ["dst"], "left")
+    is_hopeless = F.abs("sim") < -F.col("floor.shortfall")
+    offers = leading_offers(arrivals.filter(~is_hopeless.eqNullSafe(True)), leaders, "floor")
+    return offers.filter(beats(standing("sim", "dst"), F.col("floor"))).drop("floor")
+
+
+def _fresh_offers(graph: DataFrame) -> DataFrame:
+    """``src < dst`` and ``sim`` for every two edges of a hub of which at least one is fresh, once."""
+    fresh = graph.filter("fresh").selectExpr("src AS hub", "dst AS src", "sim")
+    met = tiled_join(fresh, graph.selectExpr("src AS hub", "dst", "sim AS onward", "fresh"), ["hub"], ENDS)
+    offers = _multiply(met.filter(~F.col("fresh") | (F.col("src") < F.col("dst"))))
+    return offers.select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst"), "sim")
+
+
+def _merged(edges: DataFrame, offers: DataFrame) -> DataFrame:
+    """Offers are symmetric, so only those with ``src < dst`` are shuffled, with the edges of both directions."""
+    ascending = F.col("src") <= F.col("dst")
+    direct = edges.select(
+        F.least(*ENDS).alias("src"),
+        F.greatest(*ENDS).alias("dst"),
+        F.when(ascending, F.col("sim")).alias("direct_sim"),
+        F.when(~ascending, F.col("sim")).alias("reverse_sim"),
+    )
+    pooled = direct.unionByName(offers.selectExpr(*ENDS, "sim AS two_hop_sim"), allowMissingColumns=True)
+    best = [F.max(name).alias(name) for name in ("direct_sim", "reverse_sim", "two_hop_sim")]
+    merged = both_directions(pooled.groupBy(*ENDS).agg(*best), ("direct_sim", "reverse_sim")).drop("reverse_sim")
+    return merged.withColumn("sim", F.greatest("direct_sim", "two_hop_sim")).filter(F.col("sim").isNotNull())
 
 
 def _onward(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("hub"), "dst", F.col("sim").alias("onward"))
 
 
-def _multiply(paths: DataFrame) -> DataFrame:
+def _multiply(paths: DataFrame, *kept: str) -> DataFrame:
     product = F.col("sim") * F.col("onward") + 0.0
-    return paths.filter(F.col("src") != F.col("dst")).select("hub", *ENDS, product.alias("sim"))
+    return paths.filter(F.col("src") != F.col("dst")).select("hub", *ENDS, product.alias("sim"), *kept)

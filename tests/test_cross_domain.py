@@ -1,13 +1,13 @@
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 
 from tastebridge.jobs.transfer import store_target_profile
 from tastebridge.models.transfer import predict_with_transfer
-from tastebridge.operators import similarity
+from tastebridge.operators import cross_domain, expansion, similarity
 from tastebridge.operators.cross_domain import DomainBridge, all_links, combine_domains, hops_to_target, pooled_matrix
-from tastebridge.operators.matrix import anchor_slots
 from tastebridge.operators.paths import strongest_paths
 from tastebridge.operators.similarity import similar_pairs
 from tastebridge.plans.cross_domain import domain_reach_hops, strongest_target_path
@@ -55,11 +55,37 @@ def test_strongest_links_through_customers_who_rated_everything(seed, repeats, c
     for row in sorted(rows_of(all_links(source, target)), key=lambda row: (-row[2], row[1])):
         by_source[row[0]].append(row)
     bridge = DomainBridge.between(source, target)
-    assert len(anchor_slots(bridge.graph.anchors)) == customers
+    assert bridge.graph.anchors.selectExpr("max(size(anchors))").first()[0] == customers
     expected = [(*row, rank) for rows in by_source.values() for rank, row in enumerate(rows[:3], 1)]
     assert_rows(bridge.strongest_links(3), expected, tolerance=1e-12)
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_weak_hubs_are_skipped_without_changing_a_link_or_a_tie(k, monkeypatch):
+    rng, counts, leading, bounded = random.Random(k), {}, expansion.leading_offers, expansion.bounded_offers
+    source, target = (
+        domain([(product, customer, rng.randint(1, 5)) for product in ids for customer in rng.sample(range(25), 8)])
+        for ids in (range(25), range(22, 45))
+    )
+
+    def counted_leading(first, *args):
+        counts["visited"] = first.count()
+        return leading(first, *args)
+
+    def counted_bounded(first, leaders, floors):
+        offers = bounded(first, leaders, floors)
+        counts.update(hubs=first.count(), paths=leading(first, leaders).count(), formed=offers.count())
+        return offers
+
+    monkeypatch.setattr(expansion, "leading_offers", counted_leading)
+    monkeypatch.setattr(cross_domain, "bounded_offers", counted_bounded)
+    links = sorted(rows_of(all_links(source, target)), key=lambda row: (row[0], -row[2], row[1]))
+    by_source = groupby(links, lambda row: row[0])
+    expected = [(*row, rank) for _, own in by_source for rank, row in zip(range(1, k + 1), own)]
+    assert_rows(DomainBridge.between(source, target).strongest_links(k), expected, tolerance=0)
+    assert counts["visited"] < counts["hubs"] / 2 and 0 < counts["formed"] < counts["paths"] / 4
+
+
 def test_real_ratings_beat_copies_and_a_rerun_keeps_only_current_copies(tmp_path):
     copies = [(1001, 12, 5, True), (1001, 15, 2, True), (1001, 16, 4, True)]
     # With the ratings upside down, the sources match another target and leave their copies there.

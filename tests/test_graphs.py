@@ -1,11 +1,12 @@
 import math
 import random
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
 from tastebridge.jobs import expand as expand_job
 from tastebridge.jobs.expand import expand_to_table
+from tastebridge.operators import expansion
 from tastebridge.operators.edges import clean_edges, top_k_edges
 from tastebridge.operators.expansion import expand, expand_pruned, two_hop_similarity
 from tastebridge.operators.paths import connected_components
@@ -33,6 +34,37 @@ def test_each_pair_keeps_the_signed_maximum_of_competing_paths():
     assert_rows(expand(edges, 2), mirrored(once | {(1, 3): -0.036, (2, 3): -0.04, (3, 4): -0.0432}))
 
 
+def expanded_by_hand(edges: dict[tuple, float]) -> dict[tuple, float]:
+    """Every hub makes all its offers."""
+    graph = dict(edges)
+    for ((hub, a), one), ((other_hub, b), other) in permutations(edges.items(), 2):
+        if hub == other_hub:
+            graph[a, b] = max(graph.get((a, b), -math.inf), one * other)
+    return graph
+
+
+@pytest.mark.parametrize("weights", [(0.25, 0.5, 1), (-1.5, -0.5, 0, 0.5, 1)], ids=["settling", "signed"])
+def test_joining_only_changed_edges_equals_joining_all(weights, tiny_tiles, tmp_path):
+    rng = random.Random(2)
+    graph = {(rng.randrange(18), rng.randrange(18)): rng.choice(weights) for _ in range(40)}
+    edges = frame([(*ends, sim) for ends, sim in graph.items()], EDGES)
+    for _ in range(4):
+        graph = expanded_by_hand(graph)
+    for expanded in (expand(edges, 4), expand_to_table(edges, 4, tmp_path)):
+        assert_rows(expanded, [(*ends, sim) for ends, sim in graph.items()], 0)
+
+
+def test_later_rounds_form_fewer_paths_and_end_when_nothing_changes(monkeypatch):
+    """A clique settles in one round, and a chain of nine beside it in three."""
+    paths, merged = [], expansion._merged
+    monkeypatch.setattr(expansion, "_merged", lambda edges, new: paths.append(new.count()) or merged(edges, new))
+    clique = [(a, b, 0.5) for a, b in permutations(range(100, 112), 2)]
+    chain = mirrored(dict.fromkeys(pairwise(range(9)), 0.5))
+    closed = [(a, b, 0.5 ** abs(a - b)) for a, b in permutations(range(9), 2)]
+    assert_rows(expand(frame(clique + chain, EDGES), 50), clique + closed, 0)
+    assert len(paths) == 4 and max(paths[1:]) < paths[0] / 4
+
+
 def test_pruned_expansion_equals_pruning_the_full_one():
     rng = random.Random(5)
     rows = [(rng.choice([0, rng.randrange(25)]), rng.randrange(25), rng.randint(-3, 3) / 2) for _ in range(120)]
@@ -46,7 +78,7 @@ def test_the_job_resumes_after_the_last_finished_iteration(spark, tmp_path):
         expand_to_table(edges, 2, tmp_path)
     with pytest.raises(NotPublishedError):
         StoredTable(spark, tmp_path).read()
-    with stopping(expand_job, "expand", after=1):
+    with stopping(expand_job, "expansion_round", after=1):
         assert_rows(expand_to_table(edges, 2, tmp_path), DIRECTED_TWICE)
         assert_rows(expand_to_table(edges, 2, tmp_path), DIRECTED_TWICE)
         assert_rows(expand_to_table(edges, 1, tmp_path), DIRECTED_ONCE)
