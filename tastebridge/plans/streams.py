@@ -14,7 +14,12 @@ from tastebridge.sources.scratch import scratch_folder
 from tastebridge.sources.tables import StoredTable
 from tastebridge.streaming.files import ingest_lines
 from tastebridge.streaming.monitoring import log_predictions, report_daily_errors
-from tastebridge.streaming.ratings import maintain_current_ratings, maintain_item_means, maintain_item_similarities
+from tastebridge.streaming.ratings import (
+    maintain_current_ratings,
+    maintain_item_means,
+    maintain_item_similarities,
+    maintain_user_means,
+)
 from tastebridge.streaming.transfer import maintain_target_profile
 from tastebridge.streaming.trending import maintain_trending_items
 
@@ -52,6 +57,14 @@ def stream_item_means(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ITEM_MEANS_SQL = f"SELECT * FROM {sql.means(sql.CURRENT_RATINGS, 'item_id')}"
 
 
+def stream_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's number of current ratings and their mean."""
+    return maintain_user_means(_event_stream(spark, data_dir), _job_folder(spark)).finish().drop("total")
+
+
+STREAM_USER_MEANS_SQL = f"SELECT * FROM {sql.means(sql.CURRENT_RATINGS, 'user_id')}"
+
+
 def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine similarity of each pair of items over their common current raters."""
     pairs = maintain_item_similarities(_event_stream(spark, data_dir), _job_folder(spark)).finish()

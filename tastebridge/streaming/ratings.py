@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tastebridge.functions.numeric import cosine, quantize
 from tastebridge.operators.edges import ENDS
 from tastebridge.operators.events import EVENT, EVENT_ORDER, deciding_events, is_withdrawal
-from tastebridge.operators.joins import tiled_join
 from tastebridge.operators.ratings import CELL
-from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import Batch, KeyedTable
-from tastebridge.streaming.runner import BatchHandler, StreamJob, added_to, start_batches
-
-_MEANS = "item_id BIGINT, n BIGINT, total DOUBLE, mean DOUBLE"
-_SIMILARITIES = (
-    "src BIGINT, dst BIGINT, overlap BIGINT, dot DOUBLE, sq_src DOUBLE, sq_dst DOUBLE, "
-    "nonzero_src BIGINT, nonzero_dst BIGINT, sim DOUBLE"
-)
+from tastebridge.streaming.runner import StreamJob, start_batches, start_stateful_batches
+from tastebridge.streaming.state import changes_in_profiles, rating_changes
 
 
 def maintain_current_ratings(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -38,84 +27,60 @@ def maintain_current_ratings(events: DataFrame, folder: str, interval: str | Non
 
 def maintain_item_means(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the number ``n``, the ``total`` and the ``mean`` of each item's current ratings."""
-    means = KeyedTable(events.sparkSession, f"{folder}/item_means", ["item_id"], schema=StructType.fromDDL(_MEANS))
+    return _maintain_means(events, folder, "item", interval)
 
-    def apply(cells: DataFrame, batch: Batch) -> None:
-        added = F.count("new") - F.count("old")
-        gained = F.sum(F.zeroifnull("new") - F.zeroifnull("old"))
-        increments = cells.filter("differs").groupBy("item_id").agg(added.alias("n"), gained.alias("total"))
-        updated = added_to(means, increments).withColumn("mean", F.try_divide("total", "n"))
-        means.merge(updated, delete=F.col("n") == 0, batch=batch)
 
-    return StreamJob(_follow_changes(events, folder, CELL, apply, interval), means)
+def maintain_user_means(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+    """Keep the number ``n``, the ``total`` and the ``mean`` of each user's current ratings."""
+    return _maintain_means(events, folder, "user", interval)
 
 
 def maintain_item_similarities(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the ``overlap`` and the cosine ``sim`` of each pair of items ``src < dst`` with a common current rater.
 
-    The table also holds the sums behind ``sim``, which is null while a norm is 0. A changed rating is paired
-    with the same user's other ratings only, so an item's popularity does not multiply the work.
+    ``sim`` is null while a norm is 0. A changed rating is paired with the same user's other ratings only, so an item's
+    popularity does not multiply the work.
     """
-    schema = StructType.fromDDL(_SIMILARITIES)
-    pairs = KeyedTable(events.sparkSession, f"{folder}/item_similarities", ENDS, schema=schema)
+    ascending = F.col("one.item_id") < F.col("other.item_id")
+    met = changes_in_profiles(events).filter(ascending | ~F.col("other.differs"))
+    met = met.select(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
+    old, new = (_pair_terms(F.col("first")[moment], F.col("second")[moment]) for moment in ("old", "new"))
+    pairs = met.groupBy(F.col("first.item_id").alias("src"), F.col("second.item_id").alias("dst"))
+    sums = pairs.agg(*(F.sum(new[name] - old[name]).alias(name) for name in new))
     # Counts tell a true zero norm from what rounding leaves behind after adding and taking away.
     has_norms = (F.col("nonzero_src") > 0) & (F.col("nonzero_dst") > 0)
     sim = F.when(has_norms, quantize(cosine(F.col("dot"), F.col("sq_src"), F.col("sq_dst"))))
+    return _mirror(sums.select(*ENDS, "overlap", sim.alias("sim")), folder, "item_similarities", "overlap", interval)
 
-    def apply(cells: DataFrame, batch: Batch) -> None:
-        updated = added_to(pairs, materialize(_pair_increments(cells))).withColumn("sim", sim)
-        pairs.merge(updated, delete=F.col("overlap") == 0, batch=batch)
 
-    return StreamJob(_follow_changes(events, folder, ["user_id"], apply, interval), pairs)
+def _maintain_means(events: DataFrame, folder: str, axis: str, interval: str | None) -> StreamJob:
+    added, gained = F.count("new") - F.count("old"), F.sum(F.zeroifnull("new") - F.zeroifnull("old"))
+    sums = rating_changes(events).groupBy(f"{axis}_id").agg(added.alias("n"), gained.alias("total"))
+    return _mirror(sums.withColumn("mean", F.try_divide("total", "n")), folder, f"{axis}_means", "n", interval)
 
 
-def _follow_changes(
-    events: DataFrame, folder: str, scope: Sequence[str], apply: BatchHandler, interval: str | None
-) -> StreamingQuery:
-    """Call ``apply`` with the cells that share their ``scope`` columns with an event of the batch.
+def _mirror(sums: DataFrame, folder: str, name: str, count: str, interval: str | None) -> StreamJob:
+    """Write the rows that each batch updates to a table, which is never read for it.
 
-    Each has its ``old`` and ``new`` rating, null for none, and whether that ``differs``. The deciding events
-    are stored after ``apply`` has run, so a batch that comes again sees the same old ratings.
+    The key is the columns before ``count``, and a row is deleted when that reaches 0.
     """
-    events = events.select(*EVENT).withColumn("rating", F.when(~is_withdrawal(), F.col("rating")))
-    known = KeyedTable(events.sparkSession, f"{folder}/deciding_events", CELL, schema=events.schema)
-
-    def as_struct(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*CELL, F.struct(*EVENT_ORDER, "rating").alias(name))
-
-    def on_batch(rows: DataFrame, batch: Batch) -> None:
-        before = as_struct(known.read(matching=rows.select(*scope).distinct()), "before")
-        met = before.join(as_struct(deciding_events(rows), "arrived"), list(CELL), "full")
-        met = materialize(met.select(*CELL, "before", F.greatest("before", "arrived").alias("after")))
-        old, new = F.col("before.rating"), F.col("after.rating")
-        apply(met.select(*CELL, old.alias("old"), new.alias("new"), (~old.eqNullSafe(new)).alias("differs")), batch)
-        superseding = met.filter(~F.col("after.event_id").eqNullSafe(F.col("before.event_id")))
-        known.merge(superseding.select(*CELL, "after.*").select(*EVENT), batch=batch)
-
-    return start_batches(events, folder, on_batch, interval)
-
-
-def _pair_increments(cells: DataFrame) -> DataFrame:
-    """What the changed ratings add to the sums of item pairs: their new terms less their old ones."""
-    cells = cells.filter(F.coalesce("old", "new").isNotNull())
-    changed = cells.filter("differs").selectExpr("user_id", "item_id AS one", "old AS one_old", "new AS one_new")
-    others = cells.selectExpr("user_id", "item_id AS other", "old AS other_old", "new AS other_new", "differs")
-    ascending = F.col("one") < F.col("other")
-    met = tiled_join(changed, others, ["user_id"], ("one", "other")).filter(ascending | ~F.col("differs"))
-
-    def terms(moment: str) -> dict[str, Column]:
-        one, other = F.col(f"one_{moment}"), F.col(f"other_{moment}")
-        src, dst = F.when(ascending, one).otherwise(other), F.when(ascending, other).otherwise(one)
-        values = {
-            "overlap": F.lit(1),
-            "dot": one * other,
-            "sq_src": src * src,
-            "sq_dst": dst * dst,
-            "nonzero_src": (src != 0).cast("int"),
-            "nonzero_dst": (dst != 0).cast("int"),
-        }
-        return {name: F.when(one.isNotNull() & other.isNotNull(), value).otherwise(0) for name, value in values.items()}
-
-    old, new = terms("old"), terms("new")
-    pairs = met.groupBy(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
-    return pairs.agg(*(F.sum(new[name] - old[name]).alias(name) for name in new))
+    key = sums.columns[: sums.columns.index(count)]
+    table = KeyedTable(sums.sparkSession, f"{folder}/{name}", key, schema=sums.schema)
+
+    def apply(updated: DataFrame, batch: Batch) -> None:
+        table.merge(updated, delete=F.col(count) == 0, batch=batch)
+
+    return StreamJob(start_stateful_batches(sums, folder, apply, interval), table)
+
+
+def _pair_terms(src: Column, dst: Column) -> dict[str, Column]:
+    """What one user's ratings of two items add to the sums of the pair; nothing unless both exist."""
+    values = {
+        "overlap": F.lit(1),
+        "dot": src * dst,
+        "sq_src": src * src,
+        "sq_dst": dst * dst,
+        "nonzero_src": (src != 0).cast("int"),
+        "nonzero_dst": (dst != 0).cast("int"),
+    }
+    return {name: F.when(src.isNotNull() & dst.isNotNull(), value).otherwise(0) for name, value in values.items()}

@@ -69,6 +69,8 @@ def start_stateful_batches(stream: DataFrame, folder: str, apply: BatchHandler,
     """
     spark = stream.sparkSession
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    # Spark refuses chained stateful steps lest one drop another's rows as late, which takes a watermark.
+    settings["spark.sql.streaming.statefulOperator.checkCorrectness.enabled"] = "false"
     if is_local(spark):
         # Every partition opens a store of its own, and one machine gains nothing from more stores than cores.
         settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism

@@ -21,7 +21,17 @@ from tastebridge.streaming.runner import StreamJob
 from tastebridge.streaming.transfer import maintain_target_profile
 from tastebridge.streaming.trending import maintain_trending_items
 from tests.samples import skewed_tables
-from tests.support import EVENTS, Stopped, assert_rows, event, run_sql, write_dataset, write_lines, write_parquet
+from tests.support import (
+    EVENTS,
+    Stopped,
+    assert_rows,
+    counting_rows,
+    event,
+    run_sql,
+    write_dataset,
+    write_lines,
+    write_parquet,
+)
 
 TABLES = skewed_tables(seed=11)
 TRAINING_LINES = [line for _, folder, line in TABLES["rating_lines"] if folder == "train"]
@@ -146,3 +156,36 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
     assert job.query.isActive and not job.table.read().isEmpty()
     job.query.stop()
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("maintain", [maintain_item_means, maintain_item_similarities])
+def test_a_batch_of_ten_thousand_keys_costs_no_more_after_a_tenfold_history(spark, tmp_path, maintain):
+    def cost_of(number: int, cells: range) -> dict[str, int]:
+        """Rate each of the numbered cells anew."""
+        log = spark.range(cells.start, cells.stop, numPartitions=2).selectExpr(
+            f"id + {number} * 100000 AS event_id",
+            "id DIV 2 AS user_id",
+            "id AS item_id",
+            f"{number}D AS rating",
+            f"timestamp_seconds({number}) AS event_time",
+        )
+        log.write.mode("append").parquet(str(tmp_path / "events"))
+        with counting_rows(spark) as rows:
+            query = maintain(watch_table(spark, tmp_path / "events", "rating_events"), tmp_path).query
+            query.awaitTermination()
+        steps = [step for progress in query.recentProgress for step in progress.stateOperators]
+        return {**rows, "gets": sum(step.customMetrics["rocksdbGetCount"] for step in steps)}
+
+    batch = range(10_000)
+    _, early, _, late = map(cost_of, range(1, 5), [batch, batch, range(10_000, 100_000), batch])
+    assert late == early and min(early.values()) >= len(batch)
+
+
+def test_a_flood_of_events_on_one_cell_is_reduced_before_the_shuffle(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    flood = [event(number, 2**60 + 1, 2**60 + 3, number % 5, at=number % 7) for number in range(5000)]
+    write_parquet(tmp_path / "events" / "0.parquet", flood, EVENTS)
+    with counting_rows(spark) as rows:
+        means = maintain_item_means(watch_table(spark, tmp_path / "events", "rating_events"), tmp_path).finish()
+    assert_rows(means.drop("total"), [(2**60 + 3, 1, 4997 % 5)], 0)
+    assert 0 < rows["shuffled"] < 10
