@@ -9,6 +9,8 @@ from functools import reduce
 from itertools import accumulate
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def k_means(points: DataFrame, clusters: int, seed: int = 0, iterations: int = 1
 
     Fewer labels occur only where points coincide or a cluster runs empty. If the centres are too many for one fit,
     the points are first divided into regions, and each region gets a share of the clusters in proportion to its size.
+    A point then stays in its region; ``retrieval.nearest_centres`` moves it if a centre outside is closer.
     """
     if clusters < 2:
         return points.withColumn("label", F.lit(0))
@@ -44,6 +47,11 @@ def k_means(points: DataFrame, clusters: int, seed: int = 0, iterations: int = 1
     return reduce(DataFrame.union, concurrently(points.sparkSession, divide, shares))
 
 
+def centres_of(labelled: DataFrame) -> DataFrame:
+    """``label, centre``: the mean of each cluster's ``features``."""
+    return labelled.groupBy("label").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+
+
 def _apportion(clusters: int, sizes: Mapping[int, int]) -> dict[int, int]:
     """One cluster for each region, and each further one for the region whose clusters are then the largest."""
     shares = dict.fromkeys(sizes, 1)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import clamp
-from tastebridge.models.clustering import k_means
+from tastebridge.models.clustering import centres_of, k_means
 from tastebridge.models.factorization import Factorization, Vectors
-from tastebridge.models.retrieval import best_items
+from tastebridge.models.retrieval import best_items, nearest_centres
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.matrix import RatingMatrix
 from tastebridge.operators.ratings import CELL
@@ -45,14 +45,15 @@ class PreferenceModel:
         """``user_id, cluster, members``: k-means groups of the users' taste directions, and the size of each.
 
         A taste is the weighted mean of the vectors of the user's items; the fitted user vectors would stress what
-        sets similar users apart. A cluster is named after its smallest user id. By default there are √(users / 2).
+        sets similar users apart. Every user ends up with the closest of all centres, however many there are: by default
+        √(users / 2). A cluster is named after its smallest user id.
         """
         picks = split_join(self.matrix.cells, self.vectors.items, ["item_id"]).groupBy("user_id")
         tastes = picks.agg(Summarizer.mean(array_to_vector(F.col("item_vector")), _confidence()).alias("taste"))
         points = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes).drop("taste"))
         users = points.count()
         labelled = k_means(points, min(clusters or math.isqrt(users // 2), users), seed)
-        assigned = materialize(labelled.select("user_id", "label"))
+        assigned = materialize(nearest_centres(points, centres_of(labelled)))
         groups = assigned.groupBy("label").agg(F.min("user_id").alias("cluster"), F.count("*").alias("members"))
         return split_join(assigned, groups, ["label"]).drop("label")
 

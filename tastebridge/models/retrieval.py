@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +25,7 @@ from tastebridge.operators.joins import split_join
 from tastebridge.operators.ranking import top_n, with_position
 from tastebridge.operators.recommend import best_unrated
 from tastebridge.session import tile_rows
-from tastebridge.sources.scratch import materialize
+from tastebridge.sources.scratch import materialize, read_stored
 
 _PROBED_BALLS = 3
 # A ball starts out this many times smaller than allowed, so that few clusters have to be cut for their size.
@@ -48,6 +48,18 @@ def best_items(vectors: Vectors, rated: DataFrame, n: int, fan_out: int = 256) -
     return best_unrated(tree.search(materialize(raised.drop("score"))), rated, n)
 
 
+def nearest_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """``user_id, label``: for each ``user_id, features`` the closest of any number of ``label, centre`` rows.
+
+    The closest centre has the largest ``point · centre - |centre|² / 2``, a dot product with one more coordinate.
+    """
+    users = points.select("user_id", F.array_append(vector_to_array(F.col("features")), 1.0).alias("user_vector"))
+    lifted = F.array_append("centre", -dot_product(F.col("centre"), F.col("centre")) / 2)
+    items = materialize(centres.select(F.col("label").alias("item_id"), lifted.alias("item_vector")))
+    nothing = read_stored(points.sparkSession, StructType([users.schema["user_id"], items.schema["item_id"]]))
+    return best_items(Vectors(users, items), nothing, 1).selectExpr("user_id", "item_id AS label")
+
+
 @dataclass(frozen=True)
 class _BallTree:
     """Tables of ``ball, entry, centre, radius``: the ``inner`` levels from the root, and ``leaves`` of items."""

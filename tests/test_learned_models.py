@@ -9,18 +9,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tastebridge.models.blend import blend_report, least_squares
-from tastebridge.models.clustering import k_means
+from tastebridge.models.clustering import centres_of, k_means
 from tastebridge.models.factorization import Factorization, Vectors
 from tastebridge.models.factors import FactorModel
 from tastebridge.models.interpolation import InterpolationModel
 from tastebridge.models.preferences import PreferenceModel
-from tastebridge.models.retrieval import best_items
+from tastebridge.models.retrieval import best_items, nearest_centres
 from tastebridge.operators.evaluation import mae
 from tastebridge.operators.ratings import CELL
 from tastebridge.plans import learned, sql
 from tastebridge.plans.predictions import PREDICT_ITEM_MEAN_SQL, PREDICT_USER_MEAN_SQL
 from tastebridge.plans.recommendations import RECOMMEND_MOST_RATED_SQL, factor_recommendations
 from tastebridge.sources.dataset import read_table
+from tastebridge.sources.scratch import materialize
 from tests.samples import SPARSE, SPARSE_CASES, UNUSABLE, skewed_rows
 from tests.support import assert_rows, frame, rows_of, run_sql, write_dataset
 
@@ -181,7 +182,11 @@ def test_clusters_recover_planted_tastes(spark, tmp_path):
     assert_rows(clusters, [(user, user % 3, 8) for user in range(24)])
 
 
-def test_more_clusters_than_one_fit_can_hold_are_all_delivered(spark):
+def test_more_clusters_than_one_fit_can_hold_are_all_delivered_and_each_point_gets_its_nearest(spark):
     points = spark.range(3000).withColumn("features", array_to_vector(F.array(F.sin("id"), F.cos(F.col("id") ** 2))))
-    labels = k_means(points, 1100, iterations=2).select("label").collect()
-    assert len(labels) == 3000 and {row.label for row in labels} == set(range(1100))
+    labelled = materialize(k_means(points.withColumnRenamed("id", "user_id"), 1100, iterations=2))
+    rows = labelled.collect()
+    assert len(rows) == 3000 and {row.label for row in rows} == set(range(1100))
+    centres = np.array([centre for _, centre in rows_of(centres_of(labelled))])
+    nearest = [(row.user_id, int(np.linalg.norm(centres - row.features.toArray(), axis=1).argmin())) for row in rows]
+    assert_rows(nearest_centres(labelled, centres_of(labelled)), nearest)
