@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastebridge.functions.text import ID_TYPES
+from tastebridge.jobs.campaigns import publish_offers, publish_rules
 from tastebridge.jobs.encode import KeyEncoder
 from tastebridge.jobs.evaluate import evaluate_expansions, evaluate_files
 from tastebridge.jobs.expand import expand_to_table
@@ -18,6 +20,7 @@ from tastebridge.jobs.promote import retrain_and_promote
 from tastebridge.jobs.transfer import predict_across_files, publish_target_lists
 from tastebridge.models.neighborhood import Neighborhood, NeighborhoodModel
 from tastebridge.models.preferences import PreferenceModel
+from tastebridge.models.significance import compare_with_confidence
 from tastebridge.operators import recommend
 from tastebridge.operators.cross_domain import DomainRule, has_prefix
 from tastebridge.operators.ratings import swap_roles
@@ -25,6 +28,7 @@ from tastebridge.operators.scoring import PREDICTION
 from tastebridge.operators.similarity import Metric, top_k_neighbors
 from tastebridge.operators.unions import labeled_union
 from tastebridge.plans.catalog import QUERIES
+from tastebridge.plans.evaluation import COMPARED_MODELS
 from tastebridge.session import build_session
 from tastebridge.sources.dataset import watch_table
 from tastebridge.sources.rating_files import LineLayout, read_lines, watch_lines
@@ -33,7 +37,12 @@ from tastebridge.sources.tables import StoredTable, open_table
 from tastebridge.sources.versions import NotPublishedError, VersionedFolder
 from tastebridge.streaming.files import ingest_lines
 from tastebridge.streaming.monitoring import log_predictions, report_daily_errors
-from tastebridge.streaming.ratings import maintain_current_ratings, maintain_item_means, maintain_item_similarities
+from tastebridge.streaming.ratings import (
+    maintain_current_ratings,
+    maintain_item_means,
+    maintain_item_similarities,
+    maintain_user_means,
+)
 from tastebridge.streaming.transfer import maintain_target_profile
 from tastebridge.streaming.trending import maintain_trending_items
 
@@ -51,6 +60,7 @@ _RECOMMENDERS = {
 _EVENT_TABLES = {
     "current-ratings": maintain_current_ratings,
     "item-means": maintain_item_means,
+    "user-means": maintain_user_means,
     "item-similarities": maintain_item_similarities,
     "trending-items": maintain_trending_items,
 }
@@ -153,6 +163,7 @@ _METRIC = _option("--metric", choices=[metric.value for metric in Metric], defau
 _NEIGHBORS = _option("-k", type=_count, default=0, help="neighbours to keep (default: 0, all of them)")
 _ITEM_BASED = _option("--item-based", action="store_true", help="exchange users and items")
 _EXPANSIONS = _option("--expansions", type=_count, default=0, help="rounds of densifying the graph (default: 0)")
+_BUCKETS = _option("--buckets", type=int, help="tasks that will score a batch (default: by the size of the model)")
 _LIST_LENGTH = _option("-n", type=_count, default=10, help="the length of each list (default: 10)")
 _INPUTS = _option("inputs", nargs="+", type=_named_path, metavar="NAME=PATH")
 _INTERVAL = _option("--interval", help="keep running, with a batch this often, such as '1 minute'")
@@ -192,6 +203,37 @@ def _cross_domain_lists(spark: SparkSession, args: Namespace) -> None:
     _print_location(spark, args.output)
 
 
+@_command(
+    "cross-domain-rules",
+    _paths("source", "target", "output"),
+    _option("--min-support", type=_count, default=5),
+    _option("--min-confidence", type=Fraction, default=Fraction(1, 2), help="such as 0.6 or 2/3 (default: 1/2)"),
+)
+def _cross_domain_rules(spark: SparkSession, args: Namespace) -> None:
+    """Publish rules from sets of liked source products to a liked target product."""
+    domains = _read(spark, args.source), _read(spark, args.target)
+    publish_rules(*domains, args.output, args.min_support, args.min_confidence)
+    _print_location(spark, args.output)
+
+
+@_command(
+    "offers",
+    _paths("ratings", "output"),
+    _option("--per-user", type=_count, default=3, help="the most offers to one user"),
+    _option("--per-item", type=_count, default=5, help="the most offers of one item"),
+)
+def _offers(spark: SparkSession, args: Namespace) -> None:
+    """Publish a campaign that shares out a limited stock among the users who would like it best."""
+    publish_offers(_read(spark, args.ratings), args.output, args.per_user, args.per_item)
+    _print_location(spark, args.output)
+
+
+@_command("significance", _paths("training", "test"))
+def _significance(spark: SparkSession, args: Namespace) -> None:
+    """Print a 95-percent interval for the difference in error between every two models."""
+    compare_with_confidence(_read(spark, args.training), _read(spark, args.test), COMPARED_MODELS).show()
+
+
 @_command("load", _paths("table"), _INPUTS, _layout_options, _STRICT)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load rating files into a typed table."""
@@ -244,10 +286,11 @@ def _expand(spark: SparkSession, args: Namespace) -> None:
     _print_location(spark, args.output)
 
 
-@_command("train", _paths("ratings", "model"), _METRIC, _NEIGHBORS, _ITEM_BASED, _EXPANSIONS)
+@_command("train", _paths("ratings", "model"), _METRIC, _NEIGHBORS, _ITEM_BASED, _EXPANSIONS, _BUCKETS)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a neighbourhood model and save it."""
-    Neighborhood(args.metric, args.k, args.item_based, args.expansions).fit(_read(spark, args.ratings)).save(args.model)
+    settings = Neighborhood(args.metric, args.k, args.item_based, args.expansions)
+    settings.fit(_read(spark, args.ratings)).save(args.model, args.buckets)
 
 
 @_command("retrain", _paths("ratings", "events", "folder"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import quantize
+from tastebridge.jobs.campaigns import publish_rules
 from tastebridge.jobs.transfer import predict_across_files, publish_target_lists, store_target_profile
 from tastebridge.models.transfer import predict_with_transfer, transfer_gain
 from tastebridge.operators import cross_domain
@@ -193,6 +194,33 @@ COLD_START_RECOMMENDATIONS_SQL = f"""
     SELECT * FROM {sql.top("unrated", "customer_id", "score DESC, product_id", 5)}"""
 
 
+def cross_domain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sets of source products of whose fans at least half, and at least five, like some target product."""
+    return publish_rules(*domains(spark, data_dir), scratch_folder(spark, "rules").path)
+
+
+CROSS_DOMAIN_RULES_SQL = f"""
+    WITH RECURSIVE
+        likes AS (SELECT user_id AS id, list(DISTINCT item_id) AS likers FROM {_SOURCE} WHERE rating >= 4 GROUP BY id),
+        wishes AS (
+            SELECT user_id AS target_id, list(DISTINCT item_id) AS wishers FROM {_TARGET} WHERE rating >= 4 GROUP BY 1),
+        grown(source_ids, target_id, members, supporters) AS (
+            SELECT [id], target_id, likers, list_intersect(likers, wishers) AS shared
+            FROM likes JOIN wishes ON id <> target_id WHERE len(shared) >= 5
+            UNION ALL
+            SELECT list_append(source_ids, id), target_id, list_intersect(members, likers),
+                   list_intersect(supporters, likers) AS shared
+            FROM grown JOIN likes ON id > source_ids[-1] AND id <> target_id WHERE len(shared) >= 5),
+        rules AS (SELECT source_ids, target_id, len(members) AS fans, len(supporters) AS support FROM grown)
+    SELECT source_ids, target_id, fans, support, support / fans AS confidence,
+           confidence * (SELECT count(DISTINCT item_id) FROM {_pooled(_SOURCE, _TARGET)}) / len(wishers) AS lift
+    FROM rules r JOIN wishes USING (target_id)
+    WHERE 2 * support >= fans AND NOT EXISTS (
+        FROM rules part
+        WHERE part.target_id = r.target_id AND len(part.source_ids) < len(r.source_ids)
+          AND list_has_all(r.source_ids, part.source_ids) AND part.support * r.fans >= r.support * part.fans)"""
+
+
 def domain_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the domains share customers and products, and so whether transfer can work."""
     return domain_overlap(*domains(spark, data_dir))

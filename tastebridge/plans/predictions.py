@@ -69,6 +69,17 @@ PREDICT_WEIGHTED_SQL = f"""
     JOIN {sql.scores(sql.centered(sql.TRAINING, None), sql.HELD_OUT, sql.SUPPLIED_GRAPH)} USING (user_id, item_id)"""
 
 
+def stored_weighted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ratings and the supplied graph in buckets, then predict weighted means without shuffling either."""
+    training, held_out = holdout_split(spark, data_dir)
+    path = scratch_folder(spark, "model").path
+    Neighborhood(Metric.COSINE).fit_along(training, read_table(spark, data_dir, "neighbor_edges")).save(path)
+    return NeighborhoodModel.load(spark, path).predict(held_out).filter("NOT fallback").select(*PREDICTION)
+
+
+STORED_WEIGHTED_PREDICTIONS_SQL = PREDICT_WEIGHTED_SQL
+
+
 def predict_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole stars from user-centred ratings along the supplied graph, for the cases that it reaches."""
     return _predict_along_supplied_graph(spark, data_dir, Metric.PEARSON)

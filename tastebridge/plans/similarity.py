@@ -13,7 +13,7 @@ from tastebridge.operators.ratings import swap_roles, usable
 from tastebridge.operators.similarity import Metric
 from tastebridge.plans import sql
 from tastebridge.sources.dataset import read_table
-from tastebridge.sources.scratch import scratch_folder
+from tastebridge.sources.scratch import materialize, scratch_folder
 from tastebridge.sources.tables import StoredTable
 
 _ITEMS = sql.swapped(sql.TRAINING)
@@ -101,6 +101,17 @@ CURRENT_SIMILAR_ITEMS_SQL = f"""
     SELECT src, dst, overlap, sim, rank FROM {sql.top_edges("supported", 10)}"""
 
 
+def current_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each user's ten most similar users by Pearson similarity from the event log, blockbusters included."""
+    ratings = materialize(current_ratings(read_table(spark, data_dir, "rating_events")))
+    table = StoredTable(spark, scratch_folder(spark, "similar-users").path)
+    return table.replace(similarity.top_k_neighbors(ratings, Metric.PEARSON, k=10))
+
+
+CURRENT_SIMILAR_USERS_SQL = f"""
+    SELECT src, dst, sim, rank FROM {sql.top_edges(sql.graph(sql.centered(sql.CURRENT_RATINGS, "user_id")), 10)}"""
+
+
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log's user pairs with a Pearson similarity of 0.7 or more over at least five items.
 
