@@ -9,41 +9,47 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastebridge.functions.arrays import let
 from tastebridge.llm.texts import text_or_empty
 from tastebridge.llm.vocabulary import Vocabulary
-from tastebridge.session import shuffle_tasks
-from tastebridge.sources.scratch import materialize, release
+from tastebridge.sources.scratch import materialize
 
-# Spark searches a map from end to end, so the rank map is cut into this many short ones by the remainder of its keys.
-_MAP_BUCKETS = 16_381
+_BUCKET_SHIFT = 5
 _SHORT_WORD_BYTES = 32
+_LONGEST_BROADCAST_WORD = 4096
 # Words are broadcast in whole tiers of frequency, of which there are this many for each doubling.
 _TIERS_PER_DOUBLING = 8
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 100 << 20) -> DataFrame:
     """``doc_id, ids`` for every row of ``doc_id, text``: the tokens of the whole text, with no special ones.
 
     Null and empty texts have no tokens. Repeated rows and null ids each keep their row, and no rows give no rows. Of
-    equal merges the leftmost comes first. At most ``broadcast_words`` words of up to 32 bytes are broadcast; no result
-    depends on that number. Which characters are letters or digits is decided by the Unicode tables of the JVM.
+    equal merges the leftmost comes first. The folded words that are broadcast never exceed ``broadcast_bytes``; no
+    result depends on it. Which characters are letters or digits is decided by the Unicode tables of the JVM.
     """
+
+    def folded(word: Column) -> Column:
+        return encode_word(word.cast("binary"), vocabulary)
+
     words = F.regexp_extract_all(text_or_empty("text"), F.lit(f"(?U){vocabulary.split_pattern}"), 0)
-    folded = encode_word(F.col("word").cast("binary"), vocabulary)
-    known = _fold_frequent(docs.select(F.explode(words).alias("word")), folded, broadcast_words)
-    placed = docs.select("doc_id", F.posexplode_outer(words).alias("position", "word"))
-    # A broadcast join leaves the words of each text together and in order.
-    encoded = placed.join(F.broadcast(known), "word", "left").select(
-        "doc_id", F.coalesce("ids", folded).alias("ids"), (F.zeroifnull("position") == 0).alias("is_first")
-    )
-    return encoded.mapInArrow(_join_words, encoded.drop("is_first").schema)
+    frequent = _frequent(docs.select(F.explode(words).alias("word")), broadcast_bytes)
+    known = docs.sparkSession.sparkContext.broadcast(frequent.withColumn("ids", folded(F.col("word"))).toArrow())
+
+    @F.arrow_udf("array<struct<word: string, following: array<int>>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return _around_unknown_words(texts, known.value)
+
+    parts = F.transform("runs", lambda run: F.concat(folded(run["word"]), run["following"]))
+    return docs.select("doc_id", look_up(words).alias("runs")).select("doc_id", F.flatten(parts).alias("ids"))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -68,31 +74,37 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     byte_ids = _literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<int>")
     rank_of, overtaken = _rank_map(vocabulary), vocabulary.overtaken
 
-    def ranked(ids: Column) -> Column:
-        pair_ranks = F.transform(ids, lambda left, at: rank_of(left, F.get(ids, at + 1)))
-        return _let(
-            pair_ranks, lambda ranks: F.struct(ids.alias("ids"), ranks.alias("ranks"), F.array_min(ranks).alias("next"))
-        )
+    def state_of(ids: Column, done: bool) -> Column:
+        return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
-    def merge(state: Column, _: Column) -> Column:
-        ids, ranks, lowest = state["ids"], state["ranks"], state["next"]
+    def merge(ids: Column, ranks: Column) -> Column:
+        lowest = F.array_min(ranks)
         # Making all equal merges in one step keeps a very long word from taking as many steps as it has bytes.
         together = (F.size(ids) > _SHORT_WORD_BYTES) & ~lowest.isin(overtaken)
-        merged = F.when(together, _merge_all(ids, ranks, lowest)).otherwise(_merge_first(ids, ranks, lowest))
-        return F.when(lowest.isNull(), state).otherwise(_let(merged, ranked))
+        at_once = let(lowest, lambda rank: _merge_all(ids, ranks, rank))
+        merged = F.when(together, at_once).otherwise(_merge_first(ids, ranks, lowest))
+        return F.when(lowest.isNull(), state_of(ids, True)).otherwise(state_of(merged, False))
+
+    def step(state: Column, _: Column) -> Column:
+        ids = state["ids"]
+        pair_ranks = F.transform(ids, lambda left, at: rank_of(left, F.get(ids, at + 1)))
+        return F.when(state["done"], state).otherwise(let(pair_ranks, lambda ranks: merge(ids, ranks)))
 
     def fold(ids: Column) -> Column:
-        return F.aggregate(ids, ranked(ids), merge, lambda state: state["ids"])
+        return F.aggregate(ids, state_of(ids, False), step, lambda state: state["ids"])
 
     characters = F.decode(word, "ISO-8859-1")
-    folded = _let(F.transform(F.split(characters, ""), lambda byte: F.get(byte_ids, F.ascii(byte))), fold)
+    folded = let(F.transform(F.split(characters, ""), lambda byte: F.get(byte_ids, F.ascii(byte))), fold)
     whole = {piece.decode("latin-1"): [rank] for piece, rank in vocabulary.whole_words.items()}
     return F.coalesce(_literal({**whole, "": []}, "map<string, array<int>>")[characters], folded)
 
 
 def _merge_first(ids: Column, ranks: Column, rank: Column) -> Column:
-    at = F.array_position(ranks, rank).cast("int")
-    return F.concat(F.slice(ids, 1, at - 1), F.array(rank), F.slice(ids, at + 2, F.size(ids)))
+    def merged(at: Column) -> Column:
+        shorter = F.filter(ids, lambda _, place: place != at)
+        return F.transform(shorter, lambda part, place: F.when(place == at, ranks[at]).otherwise(part))
+
+    return let(F.array_position(ranks, rank).cast("int") - 1, merged)
 
 
 def _merge_all(ids: Column, ranks: Column, rank: Column) -> Column:
@@ -106,21 +118,21 @@ def _merge_all(ids: Column, ranks: Column, rank: Column) -> Column:
         return F.filter(replaced, lambda _, at: ~is_marked(at - 1))
 
     candidates = F.array_join(F.transform(ranks, lambda own: F.when(own == rank, "1").otherwise("0")), "")
-    return _let(F.concat(F.lit("0"), F.replace(candidates, F.lit("11"), F.lit("10"))).cast("binary"), merged)
+    return let(F.concat(F.lit("0"), F.replace(candidates, F.lit("11"), F.lit("10"))).cast("binary"), merged)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Callable[[Column, Column], Column]:
-    """A function from two ids to the rank of their merge, or to null."""
-    size, buckets = len(vocabulary.pieces), [{} for _ in range(_MAP_BUCKETS)]
-    for (left, right), rank in vocabulary.merges.items():
-        buckets[(left * size + right) % _MAP_BUCKETS][left * size + right] = rank
-    maps = _literal(buckets, "array<map<string, int>>").cast("array<map<bigint, int>>")
-
-    def rank_of(left: Column, right: Column) -> Column:
-        key = left.cast("bigint") * size + right
-        return maps[(key % _MAP_BUCKETS).cast("int")][key]
+    """A function from two ids to the rank of their merge, or to null.
 
-    return rank_of
+    Spark searches a map from end to end, so the map is cut into buckets. There are as many as ids, so that a bucket and
+    the left id determine the right one.
+    """
+    mask = (1 << len(vocabulary.pieces).bit_length()) - 1
+    buckets = [{} for _ in range(mask + 1)]
+    for (left, right), rank in vocabulary.merges.items():
+        buckets[(left << _BUCKET_SHIFT ^ right) & mask][left] = rank
+    maps = _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
+    return lambda left, right: maps[F.shiftleft(left, _BUCKET_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
 
 
 def _literal(value: list | dict, data_type: str) -> Column:
@@ -128,40 +140,31 @@ def _literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; inside a lambda Spark shares no subexpressions."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _fold_frequent(words: DataFrame, folded: Column, limit: int) -> DataFrame:
-    """``word, ids`` for at most ``limit`` of the most frequent short words."""
-    short = words.filter(F.octet_length("word") <= _SHORT_WORD_BYTES)
-    tier = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING)
-    counted = materialize(short.groupBy("word").agg(tier.alias("tier")))
-    sizes = counted.groupBy("tier").count().toArrow().sort_by([("tier", "descending")])
-    fitting = sizes["tier"].filter(np.cumsum(sizes["count"].to_numpy()) <= limit).to_pylist()
-    frequent = counted.filter(F.col("tier").isin(fitting)).repartition(shuffle_tasks(words.sparkSession), "word")
-    known = materialize(frequent.select("word", folded.alias("ids")))
-    release(counted)
-    return known
-
-
-def _join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each run of words that starts with ``is_first`` into one row. The last run of a batch may go on."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["is_first"])
-        if len(starts):
-            yield _texts([*waiting, batch[: starts[-1]]])
-            waiting, batch = [], batch[starts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _texts(waiting)
-
-
-def _texts(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    words = pa.concat_batches(batches)
-    starts = np.flatnonzero(words["is_first"])
-    before = np.concatenate([[0], np.cumsum(words["ids"].value_lengths().fill_null(0).to_numpy())])
-    ids = pa.ListArray.from_arrays(before[np.append(starts, len(words))], words["ids"].flatten())
-    return pa.record_batch({"doc_id": words["doc_id"].take(starts), "ids": ids})
+def _frequent(words: DataFrame, budget: int) -> DataFrame:
+    """The most frequent distinct words that fit a ``budget`` of bytes, even if each of their bytes became an id."""
+    tier = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING).alias("tier")
+    counted = materialize(words.filter(F.octet_length("word") <= _LONGEST_BROADCAST_WORD).groupBy("word").agg(tier))
+    sizes = counted.groupBy("tier").agg(F.sum(5 * F.octet_length("word") + 8).alias("bytes")).toArrow()
+    sizes = sizes.sort_by([("tier", "descending")])
+    fitting = sizes["tier"].filter(np.cumsum(sizes["bytes"].to_numpy()) <= budget).to_pylist()
+    chosen = counted.filter(F.col("tier").isin(fitting)).select("word")
+    return chosen.repartition(words.sparkSession.sparkContext.defaultParallelism)
+
+
+def _around_unknown_words(texts: pa.Array, known: pa.Table) -> pa.Array:
+    """Cut lists of words into runs: a ``word`` that is not ``known``, and the ids of the known ones ``following`` it.
+
+    The first run of a text may start with the empty word.
+    """
+    words = texts.flatten().dictionary_encode()
+    places = pc.index_in(known["word"], words.dictionary)
+    present = known["ids"].filter(places.is_valid()).combine_chunks()
+    rows = pc.index_in(pa.array(np.arange(len(words.dictionary), dtype=np.int32)), places.drop_null())
+    ids = present.take(rows).take(words.indices)
+
+    text_starts = np.concatenate([[0], np.cumsum(texts.value_lengths())])
+    starts = np.union1d(text_starts, np.flatnonzero(ids.is_null()))
+    heads = pc.if_else(ids.is_null().take(starts[:-1]), words.take(starts[:-1]).dictionary_decode(), "")
+    following = pa.ListArray.from_arrays(ids.offsets.take(starts), ids.values)
+    runs = pa.StructArray.from_arrays([heads, following], ["word", "following"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), runs)

@@ -40,14 +40,14 @@ def test_the_query_gives_the_digests_of_tiktokens_ids_and_of_the_text(spark, tmp
     assert bag(queries.token_round_trip(spark, write_corpus(tmp_path, documents=enumerate(TEXTS)))) == bag(expected)
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 20])
-def test_odd_rows_are_encoded_alike_whatever_is_broadcast(broadcast_words, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000])
+def test_odd_rows_are_encoded_alike_whatever_is_broadcast(broadcast_bytes, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     vocabulary = Vocabulary.read("byte_bpe_multi_50k.tiktoken")
     texts = [*TEXTS[:6], *TEXTS[:6], prose(3, 400)]
     doc_ids = [None, 1, 1, 1, None, 2] * 2 + [3]
-    docs = with_clashes(documents(zip(doc_ids, texts)), "word", "ids", "position", "is_first").repartition(3)
-    assert bag(bpe.encode(docs, vocabulary, broadcast_words)) == bag(zip(doc_ids, expected_ids(vocabulary, texts)))
+    docs = with_clashes(documents(zip(doc_ids, texts)), "word", "ids", "runs", "tier").repartition(3)
+    assert bag(bpe.encode(docs, vocabulary, broadcast_bytes)) == bag(zip(doc_ids, expected_ids(vocabulary, texts)))
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -66,8 +66,9 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids():
     assert [row[0] for row in decoded.collect()] == [b"\xc3", "é".encode(), b"", None, None, None, None]
 
 
-def test_no_documents_give_no_rows():
+def test_no_documents_give_no_rows_and_no_words_no_ids():
     assert bpe.encode(documents([]), Vocabulary(SINGLE_BYTES)).collect() == []
+    assert bag(bpe.encode(documents([(1, None), (2, "")]), Vocabulary(SINGLE_BYTES))) == [(1, []), (2, [])]
 
 
 def test_incomplete_vocabularies_are_refused(tmp_path):
