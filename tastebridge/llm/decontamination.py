@@ -11,7 +11,8 @@ Wording that many items share, such as an instruction, enters the join once and
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ from tastebridge.llm.tokens import hash_tokens, scramble
 from tastebridge.operators.joins import split_join, tiled_join
 from tastebridge.sources.scratch import materialize
 
+# The places of the words that a mask hashes, from 0.
+Mask = tuple[int, ...]
+
 _SEED_FIELDS = "seed long, position long, text_words long, context array<long>"
 _HIT_FIELDS = "position long, passage long, first_word long, last_word long, matches long"
 
@@ -36,71 +40,101 @@ _HIT_FIELDS = "position long, passage long, first_word long, last_word long, mat
 class SpacedSeeds:
     """An *overlap* is a stretch of at most ``window`` aligned words of which ``min_matches`` or more are equal.
 
-    An item with fewer words than that must match whole, and one under ``min_item_words`` is too short to tell from
-    ordinary prose. The masks are checked to find every overlap, wherever its substitutions fall.
+    An item shorter than the window may differ in the same share of its words, rounded down: by default in none of 4,
+    one of 5 to 8, and two of 9 to 12. The ``masks`` are checked to find every overlap of a whole window, wherever its
+    substitutions fall. Shorter items get the further masks that they need.
     """
 
     masks: tuple[str, ...] = ("111011", "11010101", "1100001011")
     window: int = 13
     min_matches: int = 10
-    min_item_words: int = 6
 
     def __post_init__(self):
         if not all(mask.startswith("1") and mask.endswith("1") and len(mask) <= self.window for mask in self.masks):
             raise ValueError("a mask must start and end with 1 and fit the window")
-        layouts = [range(self.min_item_words), *itertools.combinations(range(self.window), self.min_matches)]
-        for equal in map(set, layouts):
-            if not any(equal.issuperset(start + shift for shift in mask) for mask in self.offsets for start in equal):
-                raise ValueError(f"no mask finds an overlap whose equal words are at {sorted(equal)}")
+        if lacking := self.masks_for(self.window)[len(self.masks) :]:
+            raise ValueError(f"no mask finds an overlap whose equal words begin at {list(lacking[0])}")
+
+    def needed(self, item_words: int) -> int:
+        """The equal words that make an overlap with an item of this length."""
+        span = min(item_words, self.window)
+        return span - span * (self.window - self.min_matches) // self.window
+
+    def masks_for(self, item_words: int) -> list[Mask]:
+        """The given masks that fit such an item, and a new one for each layout of equal words that none finds."""
+        span = min(item_words, self.window)
+        fitting = (mask for mask in self.masks if len(mask) <= span)
+        masks = [tuple(shift for shift, digit in enumerate(mask) if digit == "1") for mask in fitting]
+        for equal in itertools.combinations(range(span), self.needed(span)):
+            if not any(all(start + shift in equal for shift in mask) for mask in masks for start in equal):
+                masks.append(tuple(at - equal[0] for at in equal[: self._weight]))
+        return masks
 
     @property
-    def offsets(self) -> list[list[int]]:
-        return [[shift for shift, digit in enumerate(mask) if digit == "1"] for mask in self.masks]
+    def lead(self) -> int:
+        """How many words before a hit a window or a short item that holds it can begin."""
+        return self.window - min(self._weight + 1, *map(len, self.masks))
 
     @property
-    def lead(self) -> int:
-        """How many words before a hit a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+    def _weight(self) -> int:
+        return min(mask.count("1") for mask in self.masks)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """All overlaps of whole ``doc_id, text`` documents with ``item_id, text`` items, ignoring case and punctuation.
 
     Returns one row for each alignment: ``doc_id``, ``item_id``, the ``first_word`` and ``last_word`` of the document
-    that match (from 0), ``item_first_word``, and the most ``matches`` in one window. Null, empty and too short texts
-    overlap nothing. Repeated rows are reported once, a null id is an id like any other, and if either table is empty
-    so is the result.
+    that match (from 0), ``item_first_word``, the most ``matches`` in one window, and ``item_words``. Items of every
+    length are sought; ``item_words`` lets a caller ignore those too short to tell from ordinary prose. Null and
+    wordless texts overlap nothing. Repeated rows are reported once, a null id is an id like any other, and if either
+    table is empty so is the result.
     """
-    items = _item_seeds(benchmark, seeds)
-    hits = materialize(_verified_hits(docs, items, seeds)).withColumn("hit", F.struct("doc_id", "position"))
-    places = materialize(items.select("passage", F.struct("item_id", "position").alias("place")).distinct())
+    items, masks = _item_seeds(benchmark, seeds)
+    hits = materialize(_verified_hits(docs, items, masks, seeds)).withColumn("hit", F.struct("doc_id", "position"))
+    place = F.struct("item_id", "position", F.col("text_words").alias("item_words"))
+    places = materialize(items.select("passage", place.alias("place")).distinct())
     shift = (F.col("position") - F.col("place.position")).alias("shift")
     alignments = (
         tiled_join(hits, places, ["passage"], ("hit", "place"))
-        .groupBy("doc_id", "place.item_id", shift)
+        .groupBy("doc_id", "place.item_id", "place.item_words", shift)
         .agg(F.min("first_word").alias("first_word"), *(F.max(name).alias(name) for name in ("last_word", "matches")))
     )
     item_first_word = (F.col("first_word") - F.col("shift")).alias("item_first_word")
-    return alignments.select("doc_id", "item_id", "first_word", "last_word", item_first_word, "matches")
+    return alignments.select("doc_id", "item_id", "first_word", "last_word", item_first_word, "matches", "item_words")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows without any of :func:`benchmark_overlaps`, with all their columns. No row is paired with its items."""
-    key = DocumentKey()
-    return key.drop(docs, _verified_hits(key.as_id(docs), _item_seeds(benchmark, seeds), seeds))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), min_item_words: int = 1
+) -> DataFrame:
+    """The rows without any of :func:`benchmark_overlaps`, with all their columns. No row is paired with its items.
 
+    Raise ``min_item_words`` if the benchmark has items such as "yes", which most documents hold by chance.
+    """
+    key = DocumentKey()
+    return key.drop(docs, _verified_hits(key.as_id(docs), *_item_seeds(benchmark, seeds, min_item_words), seeds))
 
-def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The benchmark's hashes and the matches ``needed`` around each. Places that verify alike share a ``passage``."""
-    needed = F.least("text_words", F.lit(seeds.min_matches))
-    hashed = _hashed(benchmark, "item_id", seeds, padding=1)
-    return materialize(hashed.withColumns({"needed": needed, "passage": F.xxhash64(needed, "context")}))
 
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds, min_words: int = 1) -> tuple[DataFrame, set[Mask]]:
+    """The benchmark's hashes with the matches ``needed`` around each, and the masks that its lengths call for.
 
-def _verified_hits(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    Places that verify alike share a ``passage``.
+    """
+    spans_of = defaultdict(list)
+    for span in range(1, seeds.window + 1):
+        for mask in seeds.masks_for(span):
+            spans_of[mask].append(span)
+    span = F.least("text_words", F.lit(seeds.window)).cast("int")
+    needed = F.lit([seeds.needed(words) for words in range(seeds.window + 1)])[span]
+    hashed = _hashed(benchmark, "item_id", seeds, spans_of, padding=1).filter(F.col("text_words") >= min_words)
+    items = materialize(hashed.withColumns({"needed": needed, "passage": F.xxhash64(needed, "context")}))
+    return items, {mask for (words,) in items.select(span).distinct().collect() for mask in seeds.masks_for(words)}
+
+
+def _verified_hits(docs: DataFrame, items: DataFrame, masks: set[Mask], seeds: SpacedSeeds) -> DataFrame:
     """The hits of the documents' hashes on distinct passages that lie in an overlap, with the words that it spans."""
     passages = materialize(items.select("seed", "passage", "needed", F.col("context").alias("wording")).distinct())
-    hashed = _hashed(docs, "doc_id", seeds, padding=0, bloom=BloomFilter(passages.select("seed")))
+    every_span = dict.fromkeys(masks, range(seeds.window + 1))
+    hashed = _hashed(docs, "doc_id", seeds, every_span, padding=0, bloom=BloomFilter(passages.select("seed")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hits in batches:
@@ -117,9 +151,17 @@ def _verified_hits(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> Dat
 
 
 def _hashed(
-    texts: DataFrame, id_column: str, seeds: SpacedSeeds, padding: int, bloom: BloomFilter | None = None
+    texts: DataFrame,
+    id_column: str,
+    seeds: SpacedSeeds,
+    spans_of: Mapping[Mask, Sequence[int]],
+    padding: int,
+    bloom: BloomFilter | None = None,
 ) -> DataFrame:
-    """Each mask's hash at each position, with the words around it; ``padding`` stands for those beyond the text."""
+    """Each mask's hash at each position, with the words around it; ``padding`` stands for those beyond the text.
+
+    A mask applies to the texts whose length, or else the window's, is among its spans.
+    """
     around = np.arange(-seeds.lead, seeds.window)
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +169,11 @@ def _hashed(
             for first_row, raw in in_batches(batch["text"]):
                 tokens, lengths = hash_tokens(raw)
                 ends = np.cumsum(lengths)
-                for span, hashes in _mask_hashes(tokens, seeds):
+                for mask, spans in spans_of.items():
+                    hashes = _mask_hashes(tokens, mask)
                     at = np.arange(len(hashes)) if bloom is None else bloom.passing(hashes)
                     row = np.searchsorted(ends, at, "right")
-                    usable = (at + span <= ends[row]) & (lengths[row] >= seeds.min_item_words)
+                    usable = (at + mask[-1] < ends[row]) & np.isin(np.minimum(lengths[row], seeds.window), spans)
                     at, row = at[usable], row[usable]
                     position = at - (ends - lengths)[row]
                     inside = (position[:, None] + around >= 0) & (position[:, None] + around < lengths[row, None])
@@ -149,14 +192,13 @@ def _hashed(
     return texts.select(id_column, utf8("text").alias("text")).mapInArrow(hash_batches, schema)
 
 
-def _mask_hashes(tokens: np.ndarray, seeds: SpacedSeeds) -> Iterator[tuple[int, np.ndarray]]:
-    """For each mask, its length and its hash at every position where it fits."""
-    for shifts in seeds.offsets:
-        count = max(len(tokens) - shifts[-1], 0)
-        hashes = np.zeros(count, np.uint64)
-        for shift, factor in zip(shifts, scramble(np.array(shifts, np.uint64) + np.uint64(1)) | np.uint64(1)):
-            hashes += tokens[shift : shift + count] * factor
-        yield shifts[-1] + 1, hashes
+def _mask_hashes(tokens: np.ndarray, mask: Mask) -> np.ndarray:
+    """The mask's hash at every position where it fits."""
+    count = max(len(tokens) - mask[-1], 0)
+    hashes = np.zeros(count, np.uint64)
+    for shift, factor in zip(mask, scramble(np.array(mask, np.uint64) + np.uint64(1)) | np.uint64(1)):
+        hashes += tokens[shift : shift + count] * factor
+    return hashes
 
 
 def _matching_stretch(equal: np.ndarray, needed: np.ndarray, window: int) -> tuple[np.ndarray, ...]:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -12,11 +13,12 @@ from tests.support import frame
 
 def overlaps_by_hand(text: list[str], item: list[str]):
     """Try every alignment and every window."""
-    for shift in range(-len(item), len(text)) if len(item) >= 6 else ():
+    substitutions = sum(len(item) >= words for words in (5, 9, 13))
+    for shift in range(-len(item), len(text)):
         equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(text) and text[at] == word]
         windows = [[at for at in equal if start <= at < start + 13] for start in equal]
-        if accepted := [window for window in windows if len(window) >= min(10, len(item))]:
-            yield accepted[0][0], accepted[-1][-1], accepted[0][0] - shift, max(map(len, accepted))
+        if accepted := [window for window in windows if len(window) >= min(13, len(item)) - substitutions]:
+            yield accepted[0][0], accepted[-1][-1], accepted[0][0] - shift, max(map(len, accepted)), len(item)
 
 
 @pytest.mark.parametrize("filter_bits", [range(16, 17), range(1, 2)], ids=["roomy filter", "saturated filter"])
@@ -37,10 +39,34 @@ def test_overlaps_equal_brute_force(spark, tmp_path, monkeypatch, filter_bits):
         for overlap in overlaps_by_hand(text, item)
     ]
     tables = {"documents": enumerate(map(" ".join, texts)), "benchmark": enumerate(map(" ".join, items))}
-    assert {10, 11, 12, 13} < {overlap[-1] for overlap in expected} and len(expected) < len(texts)
+    assert {10, 11, 12, 13} < {overlap[-2] for overlap in expected} and len(expected) < len(texts)
     assert bag(queries.benchmark_overlaps(spark, write_corpus(tmp_path, **tables))) == bag(expected)
 
 
+def test_items_of_every_length_are_found_wherever_their_substitutions_fall():
+    items = [[f"w{size}x{at}" for at in range(size)] for size in range(1, 15)]
+    copies = [
+        (item_id, ["before", *("other" if at in changed else word for at, word in enumerate(item))])
+        for item_id, item in enumerate(items)
+        for count in range(4)
+        for changed in combinations(range(len(item)), count)
+    ]
+    expected = [
+        (doc_id, item_id, *overlap)
+        for doc_id, (item_id, text) in enumerate(copies)
+        for overlap in overlaps_by_hand(text, items[item_id])
+    ]
+    docs = documents(enumerate(" ".join(text) for _, text in copies))
+    assert {(1, 1), (4, 5), (9, 10), (8, 10)} < {overlap[-2:] for overlap in expected}
+    assert bag(benchmark_overlaps(docs, frame(enumerate(map(" ".join, items)), BENCHMARK))) == bag(expected)
+
+
+def test_the_filter_ignores_short_items_only_when_told_to():
+    docs, benchmark = documents([(1, "oh yes"), (2, "a b c"), (3, "no")]), frame([(1, "Yes"), (2, "a b c")], BENCHMARK)
+    assert bag(drop_contaminated(docs, benchmark).select("doc_id")) == [(3,)]
+    assert bag(drop_contaminated(docs, benchmark, min_item_words=3).select("doc_id")) == [(1,), (3,)]
+
+
 def test_filter_ignores_case_and_punctuation_and_reads_to_the_end():
     item = prose(1, 20)
     benchmark = frame([(None, item), (None, item), (2, None), (3, "")], BENCHMARK)
