@@ -3,24 +3,29 @@
 The paragraphs of an article share one path of tags from the root, and that path carries far more text and
 punctuation for each node than those of menus and teasers. These ratios are fused into one score for each path. Scores
 are smoothed along the tree of paths, which lifts the headings, lists and quotes that stand beside strong paragraphs,
-and the paths above a share of the best score are the content. Regions that declare themselves to be something else,
-by tag, role or class, get no score: a long comment or cookie notice reads like an article.
+and the paths above a share of the best score are the content.
+
+A long comment or cookie notice reads like an article, so class and id words that hint at such things lower a path's
+score. They never remove it. The hints on the best path evidently describe the layout, and count against no path.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tastebridge.llm.html_blocks import HEADINGS, Element, Piece, parse
-from tastebridge.llm.html_regions import boilerplate, holding, inside, name_words
+from tastebridge.llm.html_regions import STRONG_HINTS, declared_boilerplate, hints, holding, inside, name_words
 from tastebridge.llm.texts import decoded, per_text
 
 _PUNCTUATION = ".,;:!?。，、！？"
+_HINT_PENALTY, _STRONG_HINT_PENALTY = 0.15, 0.01
+_STRUCTURED = frozenset("li dd td th blockquote figure pre".split())
 
 
 @dataclass(eq=False)
@@ -29,6 +34,7 @@ class _Path:
 
     tag: str
     parent: _Path | None
+    hints: Counter[str] = field(default_factory=Counter)
     blocks: int = 0
     characters: int = 0
     linked: int = 0
@@ -39,6 +45,11 @@ class _Path:
     def unlinked_share(self) -> float:
         return 1.0 if self.tag == "h1" else max(1 - self.linked / self.characters, 0.0)
 
+    def penalty(self, forgiven: Counter[str]) -> float:
+        """The factor on its score for the hints along it, beyond those ``forgiven``."""
+        against = self.hints and self.hints - forgiven
+        return 1.0 if not against else _HINT_PENALTY if STRONG_HINTS.isdisjoint(against) else _STRONG_HINT_PENALTY
+
     def fused_ratios(self) -> float:
         """The geometric mean of text for each container, text for each block and punctuation for each block."""
         if not self.blocks:
@@ -53,6 +64,8 @@ class PathRatios:
 
     A path lends ``sibling_weight`` of its score to all paths in the same container, and that shrinks by ``decay`` for
     each further level up to the common ancestor. Inside an ``article``, and one level for headings, it does not shrink.
+    It shrinks once more for plain text in a ``div`` of its own after the article has begun, where comments and adverts
+    stand. Of equally good paths, the first on the page counts as the best.
     """
 
     threshold: float = 0.4
@@ -61,15 +74,20 @@ class PathRatios:
 
     def main_text(self, page: str) -> str:
         elements, pieces = parse(page)
-        unwanted = boilerplate(elements, pieces)
+        unwanted = declared_boilerplate(elements)
         paths, blocks = _blocks_by_path(elements, [piece for piece in pieces if piece.element not in unwanted])
-        scores = self._smoothed(paths, _fused_scores(paths))
-        least = self.threshold * max(scores.values(), default=0.0)
+        fused = _in_declared_article(paths, {path: path.fused_ratios() for path in paths if path.blocks})
+        if not fused:
+            return ""
+        best = _best(fused)
+        fused = {path: score * path.penalty(best.hints) for path, score in fused.items()}
+        scores = self._smoothed(paths, _beside_title(paths, fused, best), best)
+        least = self.threshold * max(scores.values())
         return " ".join(text for path, text in blocks if scores.get(path, 0.0) >= least > 0)
 
-    def _smoothed(self, paths: Sequence[_Path], fused: Mapping[_Path, float]) -> dict[_Path, float]:
-        """Pass scores up the tree of paths and down again; ``paths`` lists parents first."""
-        in_article = inside(paths, {"article"})
+    def _smoothed(self, paths: Sequence[_Path], fused: Mapping[_Path, float], best: _Path) -> dict[_Path, float]:
+        """Pass scores up the tree of paths and down again; ``paths`` lists parents first, in page order."""
+        in_article, spine = inside(paths, {"article"}), holding([best])
         lent = {path: self.sibling_weight * fused.get(path, 0.0) for path in paths}
         for path in reversed(paths[1:]):
             is_container = path.tag in ("article", "main", "body")
@@ -78,11 +96,19 @@ class PathRatios:
             lent[path.parent] = max(lent[path.parent], from_here, from_below)
         for path in paths[1:]:
             lent[path] = max(lent[path], lent[path.parent])
-        best = max(fused.values(), default=0.0)
-        return {
-            path: max(score, min(lent[path] / self.decay ** (path.tag in HEADINGS), best) * path.unlinked_share)
-            for path, score in fused.items()
-        }
+        boxed = set()
+        for path in paths[paths.index(best) + 1 :]:
+            if (path.tag == "div" and path.parent.tag not in _STRUCTURED) or (path.tag == "p" and path.parent in boxed):
+                boxed.add(path)
+        top = max(fused.values())
+
+        def received(path: _Path) -> float:
+            if path.tag not in HEADINGS:
+                return lent[path] * path.unlinked_share * (self.decay if path in boxed else 1.0)
+            is_title = (path.parent.parent if path.parent.tag == "header" else path.parent) in spine
+            return min(lent[path] / self.decay, top) * (1.0 if is_title else path.unlinked_share)
+
+        return {path: max(score, received(path) * path.penalty(best.hints)) for path, score in fused.items()}
 
 
 def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> DataFrame:
@@ -95,22 +121,33 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> Da
     return pages.withColumn("text", per_text(lambda page: ratios.main_text(decoded(page)), "html", "string"))
 
 
-def _fused_scores(paths: Sequence[_Path]) -> dict[_Path, float]:
-    """Score the paths with text that compete for being content.
+def _best(fused: Mapping[_Path, float]) -> _Path:
+    """The path of the article's paragraphs: the best after penalties, and a heading only if there is no other text."""
+    prose = [path for path, score in fused.items() if score and path.tag not in HEADINGS]
+    return max(prose or fused, key=lambda path: fused[path] * path.penalty(Counter()))
 
-    If ``main`` or ``article`` holds the title or the best path, only its own do. Without such an article, its place is
-    taken by the innermost container that holds both.
+
+def _in_declared_article(paths: Sequence[_Path], fused: dict[_Path, float]) -> dict[_Path, float]:
+    """If ``main`` or ``article`` holds the title or the best path, only its own paths compete.
+
+    If it is empty, no hinted region takes its place.
     """
-    fused = {path: path.fused_ratios() for path in paths if path.blocks}
     for tag in ("main", "article"):
-        region = inside(paths, {tag}) & fused.keys()
-        if region and (max(fused, key=fused.get) in region or any(path.tag == "h1" for path in region)):
+        declared = inside(paths, {tag})
+        region = declared & fused.keys()
+        if declared and not region:
+            fused = {path: score for path, score in fused.items() if not path.hints}
+        elif region and (_best(fused) in region or any(path.tag == "h1" for path in region)):
             fused = {path: score for path, score in fused.items() if path in region}
-            if tag == "article":
-                return fused
+    return fused
 
-    with_title = holding(path for path in fused if path.tag == "h1")
-    container = max(fused, key=fused.get, default=None)
+
+def _beside_title(paths: Sequence[_Path], fused: dict[_Path, float], best: _Path) -> dict[_Path, float]:
+    """Without an ``article``, its place is taken by the innermost container of the best path and the top heading."""
+    if best in inside(paths, {"article"}):
+        return fused
+    with_title = holding(path for path in fused if path.tag == "h1" and path.penalty(best.hints) == 1)
+    container = best
     while container is not None and (container not in with_title or container.tag in ("h1", "section")):
         container = container.parent
     region = {container}
@@ -142,7 +179,7 @@ def _blocks_by_path(
     with_prose = holding(piece.element for piece in pieces if piece.element not in in_link and not piece.text.isspace())
     with_title = holding(element for element in elements if element.tag == "h1")
 
-    paths = {(): _Path("", None)}
+    paths, hinted = {(): _Path("", None)}, hints(elements, pieces)
     path_of, holder_of = {elements[0]: paths[()]}, {elements[0]: elements[0]}
     for element in elements[1:]:
         above = path_of[element.parent]
@@ -152,9 +189,10 @@ def _blocks_by_path(
         classes = name_words(element.attributes.get("class", ""))
         is_menu = element.tag in ("ul", "ol") and element not in with_prose
         is_titled = element.tag in ("div", "td") and not classes and element in with_title
-        step = (above, element.tag, is_menu or is_titled, *classes)
+        words = hinted.get(element) or None
+        step = (above, element.tag, is_menu or is_titled, words, *classes)
         if step not in paths:
-            paths[step] = _Path(element.tag, above)
+            paths[step] = _Path(element.tag, above, above.hints + Counter(words) if words else above.hints)
         path_of[element], holder_of[element] = paths[step], element
 
     blocks = []

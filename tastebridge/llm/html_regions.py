@@ -1,31 +1,37 @@
-"""What a page's own markup says about its regions: which are menus, adverts, comments and the like."""
+"""What a page's own markup says about its regions.
+
+Elements and ARIA roles *declare* menus, footers and controls, and those are not read. Words in a class or id only
+*hint* at what a region is, since pages also use them for the wrappers around their article.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Container, Iterable, Sequence
 
 from tastebridge.llm.html_blocks import Element, Piece
 
-# How pages mark what is not their article: by element, by ARIA role, and by words in a class or id.
-_BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog button select label template svg".split())
+_BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog button select label template svg".split())
 _BOILERPLATE_ROLES = frozenset(
     "navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split()
 )
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu toolbar breadcrumb breadcrumbs pagination pager "
+# Words that name adverts, notices and comments, which read like prose; then all words that hint at boilerplate.
+STRONG_HINTS = frozenset(
+    "ad ads adsense advert adverts advertisement advertising sponsor sponsored "
+    "cookie cookies consent gdpr comment comments reply replies respond disqus".split()
+)
+_HINTS = STRONG_HINTS.union(
+    "promo banner nav navbar navigation menu toolbar breadcrumb breadcrumbs pagination pager "
     "masthead header topbar footer foot copyright legal "
     "sidebar side aside widget teaser teasers related recommended popular trending "
-    "share sharing social newsletter subscribe signup login "
-    "cookie cookies consent gdpr notice disclaimer popup modal "
-    "comment comments reply replies respond discussion disqus".split()
+    "share sharing social newsletter subscribe signup login form "
+    "notice disclaimer popup modal discussion".split()
 )
-# Those of the names that are also common in an article's own headings, and the names of articles themselves.
-_EVERYDAY_NAMES = frozenset("side foot legal related recommended popular share sharing social discussion".split())
+# Those of the hints that are also common in an article's own headings, and the names of articles themselves.
+_EVERYDAY_NAMES = frozenset("side foot legal related recommended popular share sharing social discussion form".split())
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
+_CONTAINER_ENDING = re.compile(r"(?<=..)(?:list|box|area|wrap|wrapper|container|section|block|slot)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -55,57 +61,47 @@ def holding(nodes: Iterable) -> set:
     return found
 
 
-def boilerplate(elements: Sequence[Element], pieces: Sequence[Piece]) -> set[Element]:
-    """The elements in regions that declare themselves not to be the article.
-
-    A form or a suggestive class often wraps a whole page. It is overruled if it holds the ``main`` element, an article
-    with the page's only top heading, or a top heading and most of the text. In source code, classes are mere colours.
-    """
-    characters, opening = _text_below(elements, pieces)
-    titles = [element for element in elements if element.tag == "h1"]
-    with_title = holding(titles)
-    wrappers = holding(
-        element
-        for element in elements
-        if element.tag == "main"
-        or (element in with_title and element.tag == "article" and len(titles) == 1)
-        or (element in with_title and 2 * characters[element] > characters[elements[0]])
-    )
-    exempt = wrappers | inside(elements, {"pre", "code"})
-    in_article = inside(elements, {"article", "main"})
-
-    def harmless(element: Element) -> set[str]:
-        """The names that mean something else here: the header of an article or table, or an id made of a heading."""
-        names = set()
-        if element in with_title and (element in in_article or _ARTICLE_NAMES & _names(element)):
-            names.add("header")
-        if element in in_article and element.tag in ("thead", "tr", "th"):
-            names.add("header")
-        anchor = name_words(element.attributes.get("id", ""))
-        if len(anchor) > 1 and anchor == name_words(opening.get(element, "")[: 2 * len(element.attributes["id"])]):
-            names |= _EVERYDAY_NAMES.intersection(anchor)
-        return names
-
-    unwanted = _replies(elements) - wrappers
+def declared_boilerplate(elements: Sequence[Element]) -> set[Element]:
+    """The elements in regions that are hidden, or whose tag or role says that they are not the article."""
+    unwanted = set()
     for element in elements[1:]:
-        if element.parent in unwanted or _is_declared(element):
-            unwanted.add(element)
-        elif (hints := _hints(element, element in exempt)) and hints - harmless(element):
+        if element.parent in unwanted or element.tag in _BOILERPLATE_TAGS or _is_declared(element):
             unwanted.add(element)
     return unwanted
 
 
-def _text_below(elements: Sequence[Element], pieces: Sequence[Piece]) -> tuple[Counter, dict[Element, str]]:
-    """For each element, the number of characters in it and its first piece of visible text."""
-    characters, opening = Counter(), {}
+def hints(elements: Sequence[Element], pieces: Sequence[Piece]) -> dict[Element, frozenset[str]]:
+    """The words in each element's own tag and names that speak against it, where there are any.
+
+    Some words mean something else where they stand: the colours of source code, the header of an article or table, an
+    id that names a section of the text, and the names of whatever wraps ``main`` or the only ``article``.
+    """
+    opening, replies, in_code = _openings(pieces), _replies(elements), inside(elements, {"pre", "code"})
+    articles = [element for element in elements if element.tag == "article"]
+    wrapped = [element for element in elements if element.tag == "main" or [element] == articles]
+    wrappers, in_article, found = holding(element.parent for element in wrapped), set(), {}
+    for element in elements[1:]:
+        names = _names(element) | {element.tag}
+        if element.parent in in_article or element.tag in ("main", "section") or names & _ARTICLE_NAMES:
+            in_article.add(element)
+        words = _HINTS & names | ({"comment"} if element in replies else set())
+        if not words or element in in_code or (element in wrappers and STRONG_HINTS.isdisjoint(words)):
+            continue
+        anchor = element.attributes.get("id", "")
+        heading = name_words(opening.get(element, "")[: 2 * len(anchor)])
+        if (element.tag == "section" and element.parent in in_article) or heading[1:] and heading == name_words(anchor):
+            words -= _EVERYDAY_NAMES.intersection(name_words(anchor))
+        found[element] = words - {"header"} if element in in_article else words
+    return found
+
+
+def _openings(pieces: Sequence[Piece]) -> dict[Element, str]:
+    """Each element's first piece of visible text."""
+    opening = {}
     for _, element, text in pieces:
-        characters[element] += len(text)
-        if not text.isspace():
-            while element is not None and element not in opening:
-                opening[element], element = text, element.parent
-    for element in reversed(elements[1:]):
-        characters[element.parent] += characters[element]
-    return characters, opening
+        while element is not None and element not in opening and not text.isspace():
+            opening[element], element = text, element.parent
+    return opening
 
 
 def _replies(elements: Sequence[Element]) -> set[Element]:
@@ -125,23 +121,15 @@ def _is_declared(element: Element) -> bool:
     attributes = element.attributes
     return bool(attributes) and (
         attributes.get("role") in _BOILERPLATE_ROLES
-        or attributes.get("aria-label", "").lower() in _BOILERPLATE_NAMES
+        or attributes.get("aria-label", "").lower() in _HINTS
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
     )
 
 
-def _hints(element: Element, exempt: bool) -> frozenset[str]:
-    """The element's tag and names, as far as they speak against it."""
-    hints = _BOILERPLATE_TAGS & {element.tag}
-    if exempt or element.tag in ("html", "body"):
-        return hints
-    return hints | ({"form"} & {element.tag}) | (_BOILERPLATE_NAMES & _names(element))
-
-
 def _names(element: Element) -> set[str]:
-    if not element.attributes:
+    if not element.attributes or element.tag in ("html", "body"):
         return set()
     names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
-    return set(name_words(_STATE_CLASS.sub("", names)))
+    return {_CONTAINER_ENDING.sub("", word) for word in name_words(_STATE_CLASS.sub("", names))}

@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 
 from tastebridge.llm import queries
@@ -82,6 +85,62 @@ def test_parts_of_the_article_stay_despite_their_names(markup, text):
     assert PathRatios().main_text(f"<article>{STORY}{markup}</article>") == f"{STORY_TEXT} {text}"
 
 
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+POST = f"<h2>Title</h2>{BODY}"
+REMARK = "Thanks, that was useful. I will try it."
+MISLEADING_LAYOUTS = {
+    "a hint on the article": f'<article class="post legal">{POST}</article><div>(c) Example, Inc.</div>',
+    "another hint on the article": f'<article class="story popular">{POST}</article><div id="comments">{NOISE}</div>',
+    "a hint on its wrapper": f"""<div class="content-sidebar-wrap"><article>{POST}</article>
+        <div class="sidebar"><p>{NOISE}</div></div>""",
+    "the same without an article": f"""<div class="content-sidebar-wrap"><div>{POST}</div>
+        <div class="sidebar"><p>{prose(4, 40)}</div></div>""",
+    "a post inside a widget": f'<div class="widget Blog"><div class="post"><h3>Title</h3>{BODY}</div></div>',
+    "a form around a page without a top heading": f"<form><ul>{LINKS}</ul><div>{POST}</div></form>",
+    "a body inside a widget": f'<main><h1>Title</h1><div class="builder-widget-container">{BODY}</div></main>',
+    "a section with a hint as its id": f"""<article><h1>Title</h1><section id="methods"><p>{ONE}</section>
+        <section id="discussion"><p>{TWO}</section></article>""",
+    "a header with a lead": f"<article><header><h2>Title</h2><p>{ONE}</header><p>{TWO}</article>",
+    "a header in a section": f"<article><section><header><h2>Title</h2></header>{BODY}</section></article>",
+    "a linked title": f'<article><h2><a href="/post">Title</a></h2>{BODY}</article>',
+    "a compound class name": f'<div>{POST}<ol class="commentlist"><li><p>{NOISE}</ol></div>',
+    "unmarked comments in its container": f"<div>{POST}<div><div><p>Nice post</div><div><p>{REMARK}</div></div></div>",
+    "unmarked comments in the article": f"<article>{POST}<section><div><p>{REMARK}</div></section></article>",
+    "an unmarked advert": f'<article><h1>Title</h1><p>{ONE}<div class="x1">Buy now, save!</div><p>{TWO}</article>',
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_names_lower_a_score_but_never_remove_the_article(layout):
+    assert PathRatios().main_text(f"<html><body>{MISLEADING_LAYOUTS[layout]}</body></html>") == f"Title {ONE} {TWO}"
+
+
+def test_an_advert_does_not_stand_in_for_an_empty_article():
+    assert PathRatios().main_text(f'<div class="ad">{NOISE}</div><article><h1></h1></article>') == ""
+
+
+def test_on_pages_without_any_names_the_plain_ratios_decide():
+    """The columns are too far apart to lend each other a score."""
+    outcomes = set()
+    for draw in map(random.Random, range(100)):
+        columns = [
+            (draw.choice("abc"), [prose(draw.random(), size) for _ in range(draw.randint(1, 4))])
+            for size in draw.choices([2, 10, 30, 60], k=5)
+        ]
+        by_path, scores = defaultdict(list), {}
+        for name, texts in columns:
+            by_path[name].append(texts)
+        for name, containers in by_path.items():
+            blocks, text = sum(map(len, containers)), "".join(sum(containers, []))
+            ratios = len(text) / len(containers) * len(text) / blocks * (0.5 + text.count(".") / blocks)
+            scores[name] = ratios ** (1 / 3)
+        kept = {name for name, score in scores.items() if score >= 0.4 * max(scores.values())}
+        page = "".join(f'<div class="{name}"><div><p>{"<p>".join(texts)}</div></div>' for name, texts in columns)
+        assert PathRatios().main_text(page) == " ".join(" ".join(texts) for name, texts in columns if name in kept)
+        outcomes.add(len(scores) - len(kept))
+    assert outcomes == {0, 1, 2}
+
+
 def test_a_long_introduction_does_not_displace_the_body():
     paragraphs = [prose(seed, 20) for seed in range(10, 16)]
     page = f'<div class="a"><h1>Title</h1><p>{ONE}</div><div class="b"><p>{"<p>".join(paragraphs)}</div>'
