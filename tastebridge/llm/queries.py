@@ -26,6 +26,7 @@ from tastebridge.llm import (
 )
 from tastebridge.llm.pii_patterns import BASE_KINDS
 from tastebridge.llm.search import LexicalIndex
+from tastebridge.llm.url_examples import bootstrap_url_model
 from tastebridge.llm.url_filter import ALLOW, BLOCK, Rule
 from tastebridge.llm.vocabulary import Vocabulary
 from tastebridge.llm.warc_reader import read_warc
@@ -103,8 +104,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow each page's URL: by ``URL_RULES``, or else by trees that learned from telltale host names."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    model = url_filter.fit_url_model(url_filter.label_by_terms(pages, UNWANTED_HOST_TERMS))
-    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+    return url_filter.judge_urls(pages, bootstrap_url_model(pages, UNWANTED_HOST_TERMS), URL_RULES).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # The weight, in URLs, of the overall block rate in that of a suffix.
 _SUFFIX_PRIOR = 20.0
+# A word is telling if it stands in so many blocked hosts, and they are this share of all that have it.
+_TELLING_HOSTS, _TELLING_SHARE = 10, 0.9
+_MAX_TELLING_WORDS = 1000
 
 
 class Rule(NamedTuple):
@@ -37,18 +40,20 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the ``suffix, suffix_urls, suffix_blocked`` counts and overall rate that their features use."""
+    """The trees, and what their features use: ``suffix, suffix_urls, suffix_blocked`` counts, the overall rate, and
+    the words that are telling in a host.
+    """
 
     trees: BoostedTrees
     suffixes: DataFrame
     block_rate: float
+    telling_words: Sequence[str]
 
 
 def label_by_terms(urls: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Weak labels for want of reviewed ones: each ``url``, ``blocked`` if one of the terms is a word of its host."""
-    words = F.split("host", "[^a-z]+")
     parsed = _parsed(urls.select("url")).filter(F.col("host") != "")
-    return parsed.select("url", F.arrays_overlap(words, F.lit(list(terms)).cast("array<string>")).alias("blocked"))
+    return parsed.select("url", (_count_host_words(terms) > 0).alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
@@ -61,23 +66,27 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     counts = [F.count("*").alias("suffix_urls"), F.count_if("blocked").alias("suffix_blocked")]
     suffixes = materialize(rows.groupBy("suffix").agg(*counts))
     block_rate = suffixes.agg(F.sum("suffix_blocked") / F.sum("suffix_urls")).first()[0] or 0.0
-    features = _features(block_rate)
     sample = materialize(training_sample(rows.distinct(), boosting.max_rows))
-    described = split_join(sample, suffixes, ["suffix"]).withColumns(features).select("url", "blocked", *features)
-    return UrlModel(boosting.fit(materialize(described), list(features), "blocked"), suffixes, block_rate)
+    words = _telling_words(rows)
+    features = _features(block_rate, words)
+    # A URL to be judged is not among the counts, so a training row must not see its own label there either.
+    others = {"suffix_urls": F.expr("suffix_urls - 1"), "suffix_blocked": F.expr("suffix_blocked - int(blocked)")}
+    described = split_join(sample, suffixes, ["suffix"]).withColumns(others).withColumns(features)
+    trees = boosting.fit(materialize(described.select("url", "blocked", *features)), list(features), "blocked")
+    return UrlModel(trees, suffixes, block_rate, words)
 
 
 def save_url_model(spark: SparkSession, model: UrlModel, path: str) -> None:
     """Publish a model in a folder, in place of any earlier one. A fitted model lasts only as long as its run."""
     notes = {"base_log_odds": model.trees.base_log_odds, "trees": model.trees.trees, "block_rate": model.block_rate}
-    StoredBundle(spark, path).replace({"suffixes": model.suffixes}, **notes)
+    StoredBundle(spark, path).replace({"suffixes": model.suffixes}, telling_words=model.telling_words, **notes)
 
 
 def load_url_model(spark: SparkSession, path: str) -> UrlModel:
     """Open the latest model in a folder; raises ``NotPublishedError`` if there is none."""
     tables, notes = StoredBundle(spark, path).read()
     trees = BoostedTrees.from_lists(notes["base_log_odds"], notes["trees"])
-    return UrlModel(trees, tables["suffixes"], notes["block_rate"])
+    return UrlModel(trees, tables["suffixes"], notes["block_rate"], notes.get("telling_words", []))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -85,10 +94,11 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides, and blocking wins a tie. Elsewhere ``rule`` is null and the URL is blocked if
     its probability exceeds ``threshold``. A null URL, or one without ``://``, has an empty host and path. Every row,
-    repeated or without an id, has its own result, and no rows give no rows.
+    however long, repeated or without an id, has its own result, and no rows give no rows.
     """
     parsed = _parsed(pages.select("page_id", "url"))
-    described = split_join(parsed, model.suffixes, ["suffix"], "left").withColumns(_features(model.block_rate))
+    features = _features(model.block_rate, model.telling_words)
+    described = split_join(parsed, model.suffixes, ["suffix"], "left").withColumns(features)
     scored = described.withColumns({"block_probability": model.trees.probability(), "fitting": _fitting_rule(rules)})
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fitting.verdict", learned).alias("verdict")
@@ -110,7 +120,24 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(outcome, ranked), F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _features(block_rate: float) -> dict[str, Column]:
+def _host_words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]+"), 0))
+
+
+def _count_host_words(words: Sequence[str]) -> Column:
+    return F.size(F.filter(_host_words(), lambda word: word.isin(list(words))))
+
+
+def _telling_words(labelled: DataFrame) -> list[str]:
+    """The commonest words that stand in several hosts, nearly all of them blocked."""
+    hosts = labelled.select("host", "blocked").distinct().select(F.explode(_host_words()).alias("word"), "blocked")
+    counted = hosts.groupBy("word").agg(F.count_if("blocked").alias("hosts"), F.expr("avg(int(blocked)) AS share"))
+    telling = counted.filter((F.col("hosts") >= _TELLING_HOSTS) & (F.col("share") >= _TELLING_SHARE))
+    ranked = telling.filter(F.length("word") > 2).orderBy(F.desc("hosts"), "word")
+    return [row.word for row in ranked.take(_MAX_TELLING_WORDS)]
+
+
+def _features(block_rate: float, telling_words: Sequence[str]) -> dict[str, Column]:
     def count(text: Column | str, pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
@@ -125,6 +152,8 @@ def _features(block_rate: float) -> dict[str, Column]:
         "host_depth": count("host", r"[^.]+"),
         "path_depth": count("path", r"[^/]+"),
         "host_hyphens": count("host", "-"),
+        "telling_words": _count_host_words(telling_words),
+        "host_digit_runs": count("host", "[0-9]+"),
         "url_digit_ratio": digit_ratio(url),
         "host_digit_ratio": digit_ratio("host"),
         "url_entropy": entropy(url),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastebridge.llm import queries, url_filter
 from tastebridge.llm.boosting import Boosting
+from tastebridge.llm.url_examples import bootstrap_url_model
 from tastebridge.llm.url_filter import ALLOW, BLOCK, Rule, entropy, fit_url_model, judge_urls
 from tastebridge.sources.scratch import scratch_scope
 from tests.llm.corpora import bag, by_id, prose, with_clashes, write_corpus
@@ -57,6 +58,34 @@ def test_trees_judge_held_out_urls_without_python(capsys):
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
+def test_the_model_of_the_query_judges_hosts_that_it_has_never_seen(spark, data_root):
+    """No host below occurs in training, nor does any of its harmless words."""
+    pages = queries.read_corpus_table(spark, str(data_root / "sf0.01"), "pages")
+    terms, harmless = queries.UNWANTED_HOST_TERMS, "red-cross town-hall bakery x-ray-clinic web3 24h-chemist".split()
+    names = {name: False for name in [*harmless, *(f"{one}-{other}" for one in harmless for other in harmless)]}
+    names |= {form.format(term): True for term in terms for form in ("{}", "mega-{}", "{}24")}
+    names |= {f"{random.Random(number).getrandbits(72):x}": True for number in range(10)}
+    layouts = ("https://{}.example.org/", "http://www.{}.example.com/de/7?page=2")
+    held_out = [(blocked, layout.format(name)) for name, blocked in names.items() for layout in layouts]
+    judged = judge_urls(frame(held_out, "page_id BOOLEAN, url STRING"), bootstrap_url_model(pages, terms))
+    outcomes = Counter((row.page_id, row.verdict) for row in judged.collect())
+    assert 9 * max(outcomes[False, BLOCK], outcomes[True, ALLOW]) <= outcomes[True, BLOCK]
+
+
+def test_a_stump_takes_the_best_of_all_splits():
+    draw = random.Random(2)
+    points = [(draw.randrange(12), draw.randrange(12)) for _ in range(300)]
+    rows = [(a, b, draw.random() < (a + 2 * b) / 33) for a, b in points]
+    model = Boosting(trees=1, depth=1).fit(frame(rows, "a INT, b INT, label BOOLEAN"), ["a", "b"], "label")
+    chance = 1 / (1 + math.exp(-model.base_log_odds))
+
+    def gain(split: tuple[str, float]) -> float:
+        sides = ([row[2] for row in rows if (row["ab".index(split[0])] <= split[1]) == low] for low in (True, False))
+        return sum((len(side) * chance - sum(side)) ** 2 / (len(side) * chance * (1 - chance) + 1) for side in sides)
+
+    assert model.trees[0][:2] == max(((name, cut + 0.5) for name in "ab" for cut in range(11)), key=gain)
+
+
 def test_a_saved_model_outlives_the_run_that_fitted_it(spark, tmp_path):
     urls = frame(map(invented_url, range(200)), LABELLED)
     with scratch_scope():
