@@ -1,7 +1,8 @@
 """The wording of common licenses and of the notices that apply them, as ``(label, template)``.
 
 ``[[ ... ]]`` is optional, ``<<one|another>>`` a choice of wordings, and ``<<name:0-9>>`` stands for that many words
-of any kind. Case and punctuation do not count. The first choice and a replaceable region's name serve as examples.
+of any kind, or with ``*`` as the second number for any number. Case and punctuation do not count. The first choice and
+a replaceable region's name serve as examples.
 """
 
 _GRANT = "<<licensed|licenced|released|distributed|published|available>> under [[the terms of]] [[<<the|a|an>>]]"
@@ -83,26 +84,21 @@ is free software: you can redistribute it and/or modify it under the terms of th
 [[version <<number:1-2>>]] as published by the Free Software Foundation
 """
 _MOZILLA_NOTICE = "This Source Code Form is subject to the terms of the Mozilla Public License, <<v.|version>> 2.0."
+_LGPL_3_PREAMBLE = """
+This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU
+General Public License, supplemented by the additional permissions listed below.
+"""
+_GFDL_NOTICE = """
+Permission is granted to copy, distribute and/or modify this <<work:1-3>> under the terms of the GNU Free Documentation
+License
+"""
+_ARTISTIC_PREAMBLE = """
+The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright
+Holder maintains some semblance of artistic control over the development of the package
+"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _GNU_FAMILY = {"gpl": "", "lgpl": "<<Lesser|Library>>", "agpl": "Affero"}
-# The short identifiers with which source files declare their license.
-_SPDX_IDENTIFIERS = {
-    "mit": "MIT",
-    "isc": "ISC",
-    "0bsd": "0BSD",
-    "bsd-2-clause": "BSD-2-Clause",
-    "bsd-3-clause": "BSD-3-Clause",
-    "bsd-4-clause": "BSD-4-Clause",
-    "zlib": "Zlib",
-    "apache": "Apache-2.0",
-    "mpl": "MPL-2.0",
-    "gpl": "GPL-<<2.0|3.0>>",
-    "lgpl": "LGPL-<<2.0|2.1|3.0>>",
-    "agpl": "AGPL-3.0",
-    "cc0": "CC0-1.0",
-    "unlicense": "Unlicense",
-}
 _CREATIVE_COMMONS_TERMS = {
     "by": "<<BY|Attribution>>",
     "nc": "<<NC|NonCommercial|Non-Commercial>>",
@@ -140,6 +136,8 @@ TEMPLATES = (
     *map(_creative_commons, ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
     ("cc0", f"{_GRANT} <<CC0|Creative Commons Zero>> {_VERSION}"),
     ("unlicense", _UNLICENSE),
-    *((label, f"SPDX-License-Identifier: {identifier}") for label, identifier in _SPDX_IDENTIFIERS.items()),
+    ("lgpl", _LGPL_3_PREAMBLE),
+    ("gfdl", _GFDL_NOTICE),
+    ("artistic", _ARTISTIC_PREAMBLE),
     ("all-rights-reserved", "[[Copyright <<holder:1-12>>]] All rights reserved."),
 )

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tastebridge.llm.license_tags import license_tags
 from tastebridge.llm.license_templates import TEMPLATES
 from tastebridge.llm.texts import per_text
 
@@ -20,7 +21,7 @@ MENTIONS = {"mit license": "mit", "apache license": "apache", "general public li
 _ANY_WORD = b""
 _START = 0
 _MARKUP = re.compile(r"(\[\[|\]\]|<<.*?>>)", re.S)
-_REPLACEABLE = re.compile(r"<<\w+:(\d+)-(\d+)>>")
+_REPLACEABLE = re.compile(r"<<\w+:(\d+)-(\d+|\*)>>")
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces.
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 _SCAN = """struct<
@@ -50,10 +51,7 @@ class Automaton:
                     raise ValueError("the template closes an optional region that it never opened")
                 reached = reached | before_optional.pop()
             elif bounds := _REPLACEABLE.fullmatch(part):
-                reached = last = self._append(reached, [_ANY_WORD] * int(bounds[1]))
-                for _ in range(int(bounds[1]), int(bounds[2])):
-                    last = self._append(last, [_ANY_WORD])
-                    reached = reached | last
+                reached = self._append_any(reached, int(bounds[1]), None if bounds[2] == "*" else int(bounds[2]))
             else:
                 wordings = [license_words(each.encode()) for each in (part.split("|") if part[:2] == "<<" else [part])]
                 reached = set().union(*(self._append(reached, wording) for wording in wordings))
@@ -77,6 +75,18 @@ class Automaton:
             self._moves.append(defaultdict(list))
         return states
 
+    def _append_any(self, states: set[int], fewest: int, most: int | None) -> set[int]:
+        """Without a ``most``, the last state loops. Where a match may yet begin, further words need no state at all."""
+        reached = last = self._append(states, [_ANY_WORD] * fewest)
+        if most is None:
+            (loop,) = self._append(last - {_START}, [_ANY_WORD])
+            self._moves[loop][_ANY_WORD].append(loop)
+            return reached | {loop}
+        for _ in range(fewest, most):
+            last = self._append(last, [_ANY_WORD])
+            reached = reached | last
+        return reached
+
     def matches(self, words: Sequence[bytes]) -> list[tuple[int, int, int]]:
         """The accepted runs as start, exclusive end and number of replaced words; none lies inside another.
 
@@ -105,7 +115,7 @@ def scan_licenses(
     """``doc_id, n_words, mentions, matches`` for each ``doc_id, text`` row, whatever the length of its text.
 
     ``mentions`` lists the ``start`` (in words, from 0) and ``label`` of every place where one of the given phrases
-    stands. ``matches`` lists the accepted templates with ``start``, ``end``, ``label`` and the ``literal_share`` of
+    stands. ``matches`` has accepted templates and tags with ``start``, ``end``, ``label`` and the ``literal_share`` of
     their words that the template itself spells out. Both are in text order and empty for a null or empty text. Every
     row, repeated or without an id, has its own result, no rows give no rows, and nothing is shuffled.
     """
@@ -126,11 +136,19 @@ def scan_licenses(
             if all(wording in spaced for wording in automaton.mandatory)
             for start, end, replaced in automaton.matches(words)
         ]
-        return len(words), sorted(named), sorted(matched)
+        return len(words), sorted(named), sorted([*matched, *_tag_matches(text)])
 
     return docs.select("doc_id", per_text(scan, "text", _SCAN).alias("scan")).select("doc_id", "scan.*")
 
 
+def _tag_matches(text: bytes) -> Iterator[tuple[int, int, str, float]]:
+    """The identifier tags of a text, in the form of accepted templates."""
+    number = counted = 0
+    for start, end, label in license_tags(text):
+        number, counted = number + len(license_words(text[counted : start + 1])) - 1, start
+        yield number, number + len(license_words(text[start:end])), label, 1.0
+
+
 def _spaced(words: Sequence[bytes]) -> bytes:
     return b" ".join([b"", *words, b""])
 

@@ -13,24 +13,24 @@ _FILE_SUFFIX = ".template.txt"
 _RULE = re.compile(r'(<<beginOptional.*?>>|<<endOptional>>|<<var;.*?;\s*match=".*?"\s*>>)', re.S)
 _VARIABLE = re.compile(r'<<var;.*?original="(?P<original>.*?)";\s*match="(?P<pattern>.*)"\s*>>', re.S)
 _WORDINGS = re.compile(r"[\w\s,'|-]+")
-_ANY_CHARACTERS = re.compile(r"\.\{\d+,(\d+)\}")
+_FEW_CHARACTERS = re.compile(r"\.\{\d+,(\d{1,2})\}")
 
 
-def read_spdx_templates(spark: SparkSession, path: str, extra_words: int = 12) -> list[tuple[str, str]]:
+def read_spdx_templates(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """``(label, template)`` for each ``<identifier>.template.txt`` in a folder, as ``scan_licenses`` takes them."""
     folder = Folder(spark, path)
     return [
-        (name.removesuffix(_FILE_SUFFIX).lower(), from_spdx_markup(folder.read_text(name), extra_words))
+        (name.removesuffix(_FILE_SUFFIX).lower(), from_spdx_markup(folder.read_text(name)))
         for name in sorted(folder.names())
         if name.endswith(_FILE_SUFFIX)
     ]
 
 
-def from_spdx_markup(template: str, extra_words: int = 12) -> str:
+def from_spdx_markup(template: str) -> str:
     """Rewrite ``beginOptional``, ``endOptional`` and ``var`` rules in the markup of the scanner.
 
     A variable whose pattern only lists wordings becomes a choice. Other patterns speak of characters, which an
-    automaton over words cannot follow; they stand for any words, up to ``extra_words`` more than the original has.
+    automaton over words cannot follow; they stand for any words: within a short bound, or else any number.
     """
 
     def rewritten(part: str) -> str:
@@ -39,21 +39,19 @@ def from_spdx_markup(template: str, extra_words: int = 12) -> str:
         if part == "<<endOptional>>":
             return "]]"
         if variable := _VARIABLE.fullmatch(part):
-            return _region(variable["original"], variable["pattern"], extra_words)
+            return _region(variable["original"], variable["pattern"])
         return _plain(part)
 
     return " ".join(filter(None, map(rewritten, _RULE.split(template))))
 
 
-def _region(original: str, pattern: str, extra_words: int) -> str:
+def _region(original: str, pattern: str) -> str:
     listed = pattern.removeprefix("(").removesuffix(")")
     if _WORDINGS.fullmatch(listed):
         wordings = dict.fromkeys(map(_plain, [original, *listed.split("|")]))
         return f"<<{'|'.join(wordings)}>>"
-    most = len(_plain(original).split()) + extra_words
-    if bounded := _ANY_CHARACTERS.fullmatch(pattern):
-        most = min(most, (int(bounded[1]) + 1) // 2)
-    return f"<<variable:0-{most}>>"
+    bounded = _FEW_CHARACTERS.fullmatch(pattern)
+    return f"<<variable:0-{(int(bounded[1]) + 1) // 2 if bounded else '*'}>>"
 
 
 def _plain(wording: str) -> str:

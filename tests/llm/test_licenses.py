@@ -84,6 +84,20 @@ def test_query_counts_mentions_and_adds_template_labels(spark, tmp_path):
     assert bag(result) == bag((number, *row) for number, row in enumerate(expected.values()))
 
 
+def test_identifier_tags_are_read_whole_with_every_license_of_their_expression():
+    expected = {
+        "MIT */": ["mit"],
+        "MIT-0": ["mit-0"],
+        "BSD-3-Clause-No-Nuclear-License": ["bsd-3-clause-no-nuclear-license"],
+        "MIT OR Apache-2.0": ["apache", "mit"],
+        "((GPL-2.0+ WITH Linux-syscall-note) AND LGPL-2.1-or-later)": ["gpl", "lgpl"],
+        "0BSD.\nOR else": ["0bsd"],
+    }
+    scanned = scan_licenses(documents(enumerate(f"a b // SPDX-License-Identifier: {tag}" for tag in expected)))
+    assert bag(scanned.select("doc_id", "matches.label")) == bag(enumerate(expected.values()))
+    assert tuple(scanned.filter("doc_id = 0").first().matches[0]) == (2, 6, "mit", 1.0)
+
+
 def test_repeated_rows_and_no_rows():
     docs = with_clashes(documents([(None, "a b")] * 2), "scan", "n_words", "matches")
     assert bag(scan_licenses(docs)) == [(None, 2, [], [])] * 2

@@ -12,10 +12,10 @@ You may share this <<var;name="work";original="software";match="software|reading
 """
 
 
-def test_rules_become_optional_regions_choices_and_bounded_gaps():
-    assert from_spdx_markup(TEA_LICENSE, extra_words=3) == (
-        "[[ the tea license ]] <<variable:0-7>> you may share this <<software|reading matter>> freely if "
-        "<<variable:0-2>> you send <<variable:0-5>> thé [[ and cake ]]"
+def test_rules_become_optional_regions_choices_and_gaps():
+    assert from_spdx_markup(TEA_LICENSE) == (
+        "[[ the tea license ]] <<variable:0-*>> you may share this <<software|reading matter>> freely if "
+        "<<variable:0-2>> you send <<variable:0-*>> thé [[ and cake ]]"
     )
 
 
@@ -27,7 +27,8 @@ def test_a_folder_of_templates_drives_the_scan(spark, tmp_path):
         "(c) Acme. You may share this READING MATTER freely if: a) you send Acme Ltd. thé and cake": ["tea-1.0"],
         "You may share this music freely if you send thé.": [],
         "You may not share this software freely if you send thé.": [],
-        f"You may share this software freely if you send {prose(1, 30)} thé.": [],
+        f"You may share this software freely if you send {prose(1, 300)} thé.": ["tea-1.0"],
+        "You may share this software freely if and only if you send thé.": [],
     }
     scanned = scan_licenses(documents(list(enumerate(expected))), read_spdx_templates(spark, tmp_path))
     assert dict(scanned.select("doc_id", "matches.label").collect()) == dict(enumerate(expected.values()))
