@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 import re
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,35 +20,37 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([A-Za-z0-9_-]+)""", re.I)
 _DECLARATION_BYTES = 1024
 _GZIP_OR_ZLIB_FORMAT, _BARE_DEFLATE_FORMAT = 47, -15
 _ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_ZLIB_ENCODINGS = ("gzip", "x-gzip", "deflate")
+_MAX_PAGE_BYTES, _BATCH_CHARACTERS = 128 << 20, 16 << 20
 
 
-def archived_pages(records: DataFrame) -> DataFrame:
+def archived_pages(records: DataFrame, max_page_bytes: int = _MAX_PAGE_BYTES) -> DataFrame:
     """``page_id, url, html`` for each HTML response with status 200 that ``read_warc`` gave, and each revisit.
 
     ``page_id`` is a string: the id that ``write_warc`` stored, or else that of the record. A response that names no
     status or type counts as a page. A revisit finds its page by record id or else by payload digest; ``html`` is null
     if that is not among the records or cannot be decompressed. No records give no rows.
+
+    A body that inflates beyond ``max_page_bytes`` fails the job with its URL; no page is ever cut short.
     """
 
-    @F.arrow_udf("string")
-    def decode(payloads: pa.Array, content_types: pa.Array, encodings: pa.Array) -> pa.Array:
-        rows = zip(payloads, content_types, encodings)
-        return pa.array([page_text(*(value.as_py() for value in row)) for row in rows], pa.string())
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _decoded(batch, max_page_bytes)
 
     field, header = F.col("fields").getItem, F.col("http").getItem
     content_type, encoding = (F.coalesce(header(name), F.lit("")) for name in ("content-type", "content-encoding"))
     is_page = (F.coalesce(header(":status"), F.lit("200")) == "200") & content_type.rlike("(?i)^$|html")
     is_revisit, digest = F.col("record_type") == "revisit", field("warc-payload-digest")
-    captures = materialize(
-        records.filter(F.col("record_type").isin("response", "revisit") & is_page).select(
-            F.coalesce(field(PAGE_ID_FIELD.lower()), field("warc-record-id")).alias("page_id"),
-            "url",
-            decode("payload", content_type, encoding).alias("html"),
-            "record_type",
-            F.array(field("warc-record-id"), digest).alias("known_as"),
-            F.coalesce(field("warc-refers-to"), digest).alias("original"),
-        )
+    encoded = records.filter(F.col("record_type").isin("response", "revisit") & is_page).select(
+        F.coalesce(field(PAGE_ID_FIELD.lower()), field("warc-record-id")).alias("page_id"),
+        "url",
+        "record_type",
+        F.array(field("warc-record-id"), digest).alias("known_as"),
+        F.coalesce(field("warc-refers-to"), digest).alias("original"),
+        F.struct("payload", content_type, encoding).alias("body"),
     )
+    captures = materialize(encoded.mapInArrow(decode, encoded.drop("body").withColumn("html", F.col("url")).schema))
     responses, revisits = captures.filter(~is_revisit), captures.filter(is_revisit).select("page_id", "url", "original")
     offered = responses.select(F.explode("known_as").alias("original"), "html")
     wanted = split_join(offered, materialize(revisits.select("original").distinct()), ["original"], "left_semi")
@@ -55,11 +58,27 @@ def archived_pages(records: DataFrame) -> DataFrame:
     return responses.select("page_id", "url", "html").union(restored.drop("original"))
 
 
-def page_text(payload: bytes, content_type: str = "", content_encoding: str = "") -> str | None:
+def _decoded(batch: pa.RecordBatch, max_page_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows with ``html`` in place of their ``body``, handed on whenever the pages have grown to a bounded size."""
+    rest, pages, characters = batch.drop_columns("body"), [], 0
+    for end, (url, body) in enumerate(zip(batch["url"], batch["body"]), 1):
+        try:
+            pages.append(page_text(*body.as_py().values(), max_page_bytes))
+        except OverflowError as error:
+            raise OverflowError(f"{url}: {error}") from None
+        characters += len(pages[-1] or "")
+        if characters >= _BATCH_CHARACTERS or end == len(batch):
+            yield rest[end - len(pages) : end].append_column("html", pa.array(pages, pa.string()))
+            pages, characters = [], 0
+
+
+def page_text(
+    payload: bytes, content_type: str = "", content_encoding: str = "", max_page_bytes: int = _MAX_PAGE_BYTES
+) -> str | None:
     """Decompress a body and decode it by its byte order mark, its header, its own declaration, or else as UTF-8."""
     try:
         for encoding in reversed(content_encoding.lower().split(",")):
-            payload = _decompressed(payload, encoding.strip())
+            payload = _decompressed(payload, encoding.strip(), max_page_bytes)
     except (zlib.error, OSError):
         return None
     if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
@@ -75,15 +94,22 @@ def page_text(payload: bytes, content_type: str = "", content_encoding: str = ""
     return payload.decode("utf-8", "replace")
 
 
-def _decompressed(body: bytes, encoding: str) -> bytes:
-    if not body or encoding in ("", "identity"):
+def _decompressed(body: bytes, encoding: str, limit: int) -> bytes:
+    """Servers also name things such as ``none`` or ``utf-8`` as an encoding; the body is then plain."""
+    if not body or encoding not in (*_ARROW_CODECS, *_ZLIB_ENCODINGS):
         return body
+    if len(body := _inflated(body, encoding, limit + 1)) > limit:
+        raise OverflowError(f"the page inflates beyond max_page_bytes ({limit})")
+    return body
+
+
+def _inflated(body: bytes, encoding: str, most: int) -> bytes:
     if encoding in _ARROW_CODECS:
-        return pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[encoding]).read()
+        return pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[encoding]).read(most)
     try:
-        return zlib.decompressobj(_GZIP_OR_ZLIB_FORMAT).decompress(body)
+        return zlib.decompressobj(_GZIP_OR_ZLIB_FORMAT).decompress(body, most)
     except zlib.error:
         # Many servers send "deflate" without the zlib header that the standard asks for.
         if encoding != "deflate":
             raise
-        return zlib.decompressobj(_BARE_DEFLATE_FORMAT).decompress(body)
+        return zlib.decompressobj(_BARE_DEFLATE_FORMAT).decompress(body, most)

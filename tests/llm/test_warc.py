@@ -135,3 +135,10 @@ def test_every_content_encoding_is_undone(encoding, compress):
     assert page_text(b"", content_encoding=encoding) == ""
     # Made up for the test: bytes that none of the formats accepts.
     assert page_text(b"\xff" * 40, content_encoding=encoding) is None
+    with pytest.raises(OverflowError, match="max_page_bytes"):
+        page_text(compress(page.encode()), content_encoding=encoding, max_page_bytes=len(page))
+
+
+@pytest.mark.parametrize("encoding", ["none", "UTF-8", "identity"])
+def test_a_body_with_an_unknown_encoding_is_taken_as_plain(encoding):
+    assert page_text("<p>é".encode(), content_encoding=encoding) == "<p>é"
