@@ -78,8 +78,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: each row as often as :func:`plan_mix` takes it, numbered from 1 in a new or replaced ``copy``.
+def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), copy_column: str = "copy") -> DataFrame:
+    """The mix itself: each row as often as :func:`plan_mix` takes it, numbered from 1 in a new ``copy_column``.
+
+    If the documents have a column of that name, theirs stays, and the new name gets underscores until it is free.
 
     The plan has a row for most documents, so it is joined by a shuffle, which also interleaves the sources. The copies
     of a row that the input repeats very often are made in runs of bounded length, which are dealt over all tasks.
@@ -87,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     key = DocumentKey(("text", "source", *filter(None, [mix.priority])))
     plan = materialize(plan_mix(key.as_id(docs), weights, mix).select("doc_id", "copies"))
     taken = materialize(plan.filter(F.col("copies") > 0).groupBy("doc_id").agg(F.sum("copies").alias("copies")))
-    single = key.collapse_repeats(docs, plan).drop("copy")
+    single = key.collapse_repeats(docs, plan)
     keyed = single.select(key.of(single).alias("doc_id"), F.struct("*").alias("document"))
 
     run = tile_rows(docs.sparkSession)
@@ -98,7 +100,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
         further = keyed.join(frequent, "doc_id").withColumn("first", firsts)
         runs = runs.union(further.repartition(shuffle_tasks(docs.sparkSession), "doc_id", "first"))
     numbers = F.sequence("first", F.least(F.col("first") + (run - 1), "copies"))
-    return runs.select("document.*", F.explode(numbers).alias("copy"))
+    while copy_column.lower() in map(str.lower, docs.columns):
+        copy_column += "_"
+    return runs.select("document.*", F.explode(numbers).alias(copy_column))
 
 
 def _source_key() -> Column:

@@ -125,14 +125,14 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span] =
     return chosen[::-1]
 
 
-def _whole_words(text: str, span: Span, reach: int = 64) -> Span:
-    """Trim white space, and move an edge that cuts a word outwards by up to ``reach`` characters."""
+def _whole_words(text: str, span: Span) -> Span:
+    """Trim white space, and move an edge that cuts a word outwards to the end of that word."""
     value = text[span.start : span.end]
     start = span.end - len(value.lstrip())
     end = start + len(value.strip())
-    while max(span.start - reach, 0) < start < end and text[start - 1 : start + 1].isalnum():
+    while 0 < start < end and text[start - 1 : start + 1].isalnum():
         start -= 1
-    while start < end < min(span.end + reach, len(text)) and text[end - 1 : end + 1].isalnum():
+    while start < end < len(text) and text[end - 1 : end + 1].isalnum():
         end += 1
     return Span(span.kind, start, end)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.llm.bloom import BloomFilter
+from tastebridge.operators.ranking import first_per_key
 from tastebridge.sources.scratch import materialize
 
 
@@ -40,12 +41,16 @@ class DocumentKey:
         return docs.filter(~suspect).union(acquitted)
 
     def collapse_repeats(self, docs: DataFrame, report: DataFrame) -> DataFrame:
-        """Keep one row of each key that ``report`` lists more than once. Only those rows are shuffled for it."""
+        """Keep one row of each key that ``report`` lists more than once. Only those rows are shuffled for it.
+
+        If they differ in further columns, the one that sorts first as JSON stays.
+        """
         repeated = materialize(report.groupBy("doc_id").count().filter(F.col("count") > 1))
         if repeated.isEmpty():
             return docs
         repeats = docs.join(repeated, self.of(docs) == repeated["doc_id"], "left_semi")
-        return self.drop(docs, repeated).union(repeats.dropDuplicates(["doc_id", *self.content]))
+        keyed = repeats.select(self.of(repeats).alias("key"), F.struct("*").alias("row"))
+        return self.drop(docs, repeated).union(first_per_key(keyed, ["key"], [F.to_json("row")]).select("row.*"))
 
 
 def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -43,3 +43,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.columns == ["doc_id", "text", "source", "copy"] and result.collect() == []
+
+
+def test_of_repeats_that_differ_in_another_column_the_same_one_stays_in_any_order(spark):
+    rows = [(1, prose(1), source) for source in "cab"]
+    for ordered in (rows, rows[::-1]):
+        assert [row.source for row in corpus_pipeline.deduplicate(spark, documents(ordered), "").collect()] == ["a"]

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tastebridge.llm import queries
+from tastebridge.llm import mixing, queries
 from tastebridge.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
 from tastebridge.operators import ranking
 from tests.llm.corpora import bag, documents, with_clashes, write_corpus
@@ -61,13 +61,25 @@ def test_the_sample_has_a_fixed_size_and_chances_follow_the_priority():
     assert (chosen[1], chosen[2]) == pytest.approx((1200, 400), abs=45)
 
 
+def test_the_sample_is_the_one_with_the_smallest_odds_ratios(many_partitions):
+    docs = documents((number, "same size", "a") for number in range(200)).withColumn("merit", F.expr("1 + doc_id % 4"))
+    mix = Mix(budget=0.25, priority="merit")
+
+    def odds_ratio(row) -> float:
+        inclusion = 50 * row.priority / 500
+        return (row.draw / (1 - row.draw)) / (inclusion / (1 - inclusion))
+
+    expected = [(row.doc_id,) for row in sorted(mixing._sized(docs, mix).collect(), key=odds_ratio)[:50]]
+    assert bag(plan_mix(docs, frame([("a", 1.0)], WEIGHTS), mix).filter("copies > 0").select("doc_id")) == bag(expected)
+
+
 def test_the_mix_repeats_rows_and_keeps_their_columns():
     rows = [(1, "a b", "up"), (1, "a b", "up"), (None, "c d", "up"), (2, None, "up"), (3, "e f g h i j", "unweighted")]
     docs = with_clashes(documents(rows), "copy", "copies", "size", "weight", "position")
     mixed = mix_sources(docs, frame([("up", 1.0), ("absent", 1.0), (None, None)], WEIGHTS))
-    assert set(mixed.columns) == set(docs.columns)
+    assert mixed.columns == [*docs.columns, "copy_"] and mixed.filter("copy <> copies").isEmpty()
     expected = [(1, copy, "mine") for copy in (1, 2, 3, 4)] + [(None, copy, "mine") for copy in (1, 2)]
-    assert bag(mixed.select("doc_id", "copy", "copies")) == expected
+    assert bag(mixed.select("doc_id", "copy_", "copies")) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["no rows", "no words"])
