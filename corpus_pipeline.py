@@ -1,8 +1,10 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` has at least ``doc_id, text, source`` and ``sf_dir`` is the
-folder of the input tables. All stages pass on every column that they are given, whatever its name, and no rows give no
-rows. Run it with ``python corpus_pipeline.py TABLES OUTPUT`` or through ``spark-submit``.
+folder of the input tables. All stages pass on every column that they are given, whatever its name, read texts of any
+length whole, and give no rows for no rows.
+
+Run it with ``python corpus_pipeline.py TABLES OUTPUT`` or through ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeats and near duplicates: that with the smallest id, null last."""
+    """Keep one row of each group of repeats and near duplicates: that with the smallest id, null last.
+
+    Null and wordless texts form one group. Of rows with the same id and text, the one that sorts first stays.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=4, radius=4))
 
 
@@ -34,7 +39,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and keep every row. ``n_chars``, if present, follows the new text."""
+    """Replace personal data by placeholders and keep every row. ``n_chars``, if present, follows the new text.
+
+    Null and empty texts stay as they are.
+    """
     redacted = pii.redact_personal_data(docs, pii.bootstrap_detector(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -42,7 +50,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights; ``copy`` numbers the repeats."""
+    """Repeat or leave out documents so that the sources reach their weights; ``copy`` numbers the repeats.
+
+    That column is named ``copy_`` if the documents have their own. Null and wordless texts are never taken.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
