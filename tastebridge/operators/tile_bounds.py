@@ -13,26 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import quantize, sign
-from tastebridge.operators.joins import split_join
 from tastebridge.operators.ranking import with_position
 from tastebridge.session import tile_rows
 
-# The longest page, in units of ``tile_rows``.
-_PAGE_TILES = 16
+# A page, in units of ``tile_rows``. Shorter ones have tighter bounds, but every visit moves a few rows.
+_PAGE_TILES = 8
 # Widens a bound by more than any rounding error.
 _MARGIN = 1e-12
 
 
 def paged(offers: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add a ``page`` within their ``group`` to stored rows of ``via, dst, factor, anchors``.
-
-    Pages grow with the root of the group, which balances the cost of bounding all of them against opening a few.
-    """
-    length = F.least(F.ceil(4 * F.sqrt(F.count("*"))), F.lit(_PAGE_TILES * tile_rows(offers.sparkSession)))
+    """Add a ``page`` within their ``group`` to rows of ``via, dst, factor, anchors``."""
     leanings = F.transform("anchors", lambda cell: F.struct(cell["item_id"], sign(cell["total"])))
     placed = with_position(offers.withColumn("leanings", leanings), group, ["leanings", "dst", "via"])
-    sized = split_join(placed, offers.groupBy(*group).agg(length.alias("length")), group[::-1])
-    return sized.select(*offers.columns, F.floor(F.col("position") / F.col("length")).alias("page"))
+    page = F.floor(F.col("position") / (_PAGE_TILES * tile_rows(offers.sparkSession)))
+    return placed.select(*offers.columns, page.alias("page"))
 
 
 def outlines(offers: DataFrame, page: Sequence[str]) -> DataFrame:
@@ -48,10 +43,10 @@ def outlines(offers: DataFrame, page: Sequence[str]) -> DataFrame:
         F.max(F.array_max("anchors.n")).alias("most_repeats"),
         F.max(F.size("anchors")).alias("most_anchors"),
     )
-    totals = F.struct(F.min("total").alias("least"), F.max("total").alias("greatest"))
-    cells = offers.select(*page, F.inline("anchors")).groupBy(*page, "item_id")
+    totals = F.struct(F.min("cell.total").alias("least"), F.max("cell.total").alias("greatest"))
+    cells = offers.select(*page, F.explode("anchors").alias("cell")).groupBy(*page, F.col("cell.item_id").alias("item"))
     common = cells.agg(F.count("*").alias("offers"), totals.alias("totals")).join(extremes, [*page, "offers"])
-    as_map = F.map_from_entries(F.collect_list(F.struct("item_id", "totals")))
+    as_map = F.map_from_entries(F.collect_list(F.struct("item", "totals")))
     return common.groupBy(*extremes.columns).agg(as_map.alias("common")).drop("offers")
 
 

@@ -91,21 +91,24 @@ class TiledCrowd:
         ``barred``. Ties go to the smallest end.
         """
         group, seeker = [*keys, "anchor"], [*keys, "src"]
-        offers = materialize(once_per_anchor(offers.withColumn("factor", F.col("factor").cast("double")), "anchors"))
+        offers = once_per_anchor(offers.withColumn("factor", F.col("factor").cast("double")), "anchors")
         offers = materialize(tile_bounds.paged(offers, group))
         outlines = materialize(tile_bounds.outlines(offers, [*group, "page"]))
         barred = materialize(split_join(barred, offers.select("via", *group, "page").distinct(), ["via", *keys]))
 
         best = None
-        for limit in _VISITS:
+        for limit in _VISITS[-1:] if outlines.filter(F.col("page") > 0).isEmpty() else _VISITS:
             seekers = materialize(seekers)
             if best is not None and seekers.isEmpty():
                 break
             visits = _promising(seekers, outlines, keys, self.full_trust)
             visits = materialize(top_n(visits, seeker, ["turn"], limit) if limit else visits)
+            if best is not None and visits.isEmpty():
+                break
             found = _visit(visits, offers, barred, keys, k, self.full_trust)
-            if best is not None:
-                merged = best.union(found).groupBy(*seeker, "dst").agg(F.max("score").alias("score"))
+            if limit != 1:
+                pooled = (found if best is None else best.union(found)).repartition(*seeker)
+                merged = pooled.groupBy(*seeker, "dst").agg(F.max("score").alias("score"))
                 found = top_n(merged, seeker, [F.desc("score"), "dst"], k).drop("rank")
             best = materialize(found)
             if limit:
