@@ -30,18 +30,22 @@ def block_product(
     aggregates: Sequence[Column],
     only_if: Column | None = None,
     size: JoinSize | None = None,
+    pack_first: bool = False,
 ) -> DataFrame:
     """``left.join(right, key).filter(only_if).groupBy(*ends).agg(*aggregates)``, for a left and a right end.
 
     A crowded key's list travels in pages. A left end with so many rows that one task could not finish them is the one
     exception: its pairs are formed in tiles, and their partial sums shuffled. Both sides are read more than once.
+    ``pack_first`` packs the left rows before they are shuffled, which pays if those of one key lie together.
     """
     spark, only_if = left.sparkSession, F.lit(True) if only_if is None else only_if
     size, most_rows = size or JoinSize.measure(left, right, [key]), tile_rows(spark) ** 2
     wanted = max(size.tasks, math.ceil(size.pairs / _PAIRS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    blocks = min(wanted, MAX_TASKS)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        met = _met_in_blocks(rows, right, key, ends, size, min(wanted, MAX_TASKS))
+        rows = rows if pack_first or size.crowded_keys else rows.repartition(blocks, key)
+        met = _met_in_blocks(rows, right, key, ends, size, blocks)
         return met.filter(only_if).groupBy("block", *ends).agg(*aggregates).drop("block")
 
     if size.input_rows <= most_rows:
@@ -66,5 +70,5 @@ def _met_in_blocks(
         right = split_join(right, pages, [key], "left").withColumn("page", page_of(ends[1], "pages")).drop("pages")
         place = [key, "page"]
     lists = packed(right.repartition(blocks, *place), place)
-    met = requests.repartition(blocks, *place).join(lists.hint("merge"), place).repartitionById(blocks, "block")
+    met = requests.join(lists.hint("merge"), place).repartitionById(blocks, "block")
     return unpacked(unpacked(met, entries[0]), entries[1])

@@ -86,7 +86,8 @@ class _DecidingEvents(StatefulProcessor):
                 yield from self._apply(owner, events)
 
     def _apply(self, owner: tuple, events: list[tuple]) -> Iterator[Row]:
-        (stored,) = self._known.getValue(owner) or ([],)
+        # Getting a key that is absent would make Spark log a warning.
+        (stored,) = self._known.getValue(owner) if self._known.containsKey(owner) else ([],)
         before = {event[0]: tuple(event) for event in stored}
         after = dict(before)
         for event in events:

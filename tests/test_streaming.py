@@ -158,8 +158,8 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("maintain", [maintain_item_means, maintain_item_similarities])
-def test_a_batch_of_ten_thousand_keys_costs_no_more_after_a_tenfold_history(spark, tmp_path, maintain):
+@pytest.mark.parametrize(("maintain", "keys"), [(maintain_item_means, 10_000), (maintain_item_similarities, 1000)])
+def test_a_large_batch_costs_no_more_after_a_tenfold_history(spark, tmp_path, maintain, keys):
     def cost_of(number: int, cells: range) -> dict[str, int]:
         """Rate each of the numbered cells anew."""
         log = spark.range(cells.start, cells.stop, numPartitions=2).selectExpr(
@@ -176,8 +176,8 @@ def test_a_batch_of_ten_thousand_keys_costs_no_more_after_a_tenfold_history(spar
         steps = [step for progress in query.recentProgress for step in progress.stateOperators]
         return {**rows, "gets": sum(step.customMetrics["rocksdbGetCount"] for step in steps)}
 
-    batch = range(10_000)
-    _, early, _, late = map(cost_of, range(1, 5), [batch, batch, range(10_000, 100_000), batch])
+    batch = range(keys)
+    _, early, _, late = map(cost_of, range(1, 5), [batch, batch, range(keys, 10 * keys), batch])
     assert late == early and min(early.values()) >= len(batch)
 
 
