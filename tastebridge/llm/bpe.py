@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tastebridge.sources.scratch import materialize
 _BUCKET_SHIFT = 5
 _SHORT_WORD_BYTES = 32
 _LONGEST_BROADCAST_WORD = 4096
+_WORDS_PER_STEP = 1 << 20
 # Words are broadcast in whole tiers of frequency, of which there are this many for each doubling.
 _TIERS_PER_DOUBLING = 8
 
@@ -46,7 +48,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 100 <
 
     @F.arrow_udf("array<struct<word: string, following: array<int>>>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return _around_unknown_words(texts, known.value)
+        steps = np.cumsum(texts.value_lengths()) // _WORDS_PER_STEP
+        cuts = pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, len(texts)])
+        return pa.concat_arrays([_around_unknown_words(texts[start:end], known.value) for start, end in cuts])
 
     parts = F.transform("runs", lambda run: F.concat(folded(run["word"]), run["following"]))
     return docs.select("doc_id", look_up(words).alias("runs")).select("doc_id", F.flatten(parts).alias("ids"))
