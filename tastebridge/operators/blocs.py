@@ -62,7 +62,8 @@ def own_voices(rated: DataFrame) -> DataFrame:
 
 def with_own_similarity(users: DataFrame) -> DataFrame:
     """Add the ``sim`` that rows with ``anchors`` would have to another user just like them."""
-    return _with_sim(users.withColumns({f"{end}_anchors": F.col("anchors") for end in ("src", "dst")}))
+    twins = users.withColumns({f"{end}_anchors": F.col("anchors") for end in ("src", "dst")})
+    return _with_sim(with_anchor_sums(twins))
 
 
 def audience_votes(matrix: RatingMatrix, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +73,7 @@ def audience_votes(matrix: RatingMatrix, anchors: DataFrame) -> tuple[DataFrame,
     """
     members = _without_scale(anchors).toDF("user_id", "dst_anchors")
     audiences = materialize(members.groupBy("dst_anchors").agg(F.min("user_id").alias("audience")))
-    met = _meetings(audiences, _blocs(matrix, members), "audience", [])
+    met = _meetings(audiences, _blocs(matrix, members), "audience", [], matrix)
     return (
         split_join(members, audiences, ["dst_anchors"]).drop("dst_anchors"),
         met.groupBy("audience", "item_id").agg(*summed(vote(F.col("sim")))),
@@ -91,7 +92,7 @@ def bloc_effects(
     askers = materialize(split_join(cases, anchors.toDF("user_id", "dst_anchors"), ["user_id"]))
     bloc = ["item_id", "src_anchors", "n", "total"]
     raters = split_join(matrix.raters(), anchors.toDF("rater", "src_anchors"), ["rater"])
-    met = _meetings(askers, materialize(raters.select(*bloc).distinct()), "user_id", ["item_id"])
+    met = _meetings(askers, materialize(raters.select(*bloc).distinct()), "user_id", ["item_id"], matrix)
     caused = split_join(raters, met.groupBy(*bloc).agg(*summed(effects)), bloc).select("rater", *effects)
     own = with_own_similarity(askers.withColumnRenamed("dst_anchors", "anchors").join(matrix.cells, list(CELL)))
     return caused.union(own.select("user_id", *(-effect for effect in effects.values())))
@@ -118,16 +119,16 @@ def _blocs(matrix: RatingMatrix, anchors: DataFrame) -> DataFrame:
     return materialize(blocs.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
 
 
-def _meetings(askers: DataFrame, blocs: DataFrame, asker_id: str, keys: Sequence[str]) -> DataFrame:
+def _meetings(askers: DataFrame, blocs: DataFrame, asker: str, keys: Sequence[str], matrix: RatingMatrix) -> DataFrame:
     """Each asker beside each bloc under the same ``keys`` that shares an anchor with it, with their ``sim``."""
     sides = once_per_anchor(askers, "dst_anchors"), once_per_anchor(blocs, "src_anchors")
     first_shared = F.get(F.array_intersect("src_anchors.item_id", "dst_anchors.item_id"), 0)
-    met = tiled_join(*sides, [*keys, "anchor"], (asker_id, "src_anchors"))
-    return _with_sim(met.filter(F.col("anchor") == first_shared))
+    met = tiled_join(*sides, [*keys, "anchor"], (asker, "src_anchors"))
+    return _with_sim(with_anchor_sums(met.filter(F.col("anchor") == first_shared), matrix.size.crowded_keys))
 
 
 def _with_sim(pairs: DataFrame) -> DataFrame:
-    return with_anchor_sums(pairs).withColumn("sim", implied_similarity(F.col("shared")))
+    return pairs.withColumn("sim", implied_similarity(F.col("shared")))
 
 
 def _without_scale(users: DataFrame) -> DataFrame:

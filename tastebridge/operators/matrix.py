@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +24,7 @@ Cell = Column | Mapping[str, Column]
 _MEASURES = ("n", "total", "squares")
 _SUM_TYPES = {"overlap": "bigint", "pairs": "bigint", "dot": "double", "sq_src": "double", "sq_dst": "double"}
 _SIGNATURE_WORDS = 4
+_UNROLLED_ANCHORS = 4
 
 
 def raw_cells(ratings: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def centered_cell(mean: Column) -> dict[str, Column]:
 def pair_terms(src: Cell, dst: Cell) -> dict[str, Column]:
     """What one shared item adds to the sums of two users, over all pairs of their ratings of it."""
     return {
-        "overlap": F.lit(1).cast("bigint"),
+        "overlap": F.when(src["n"].isNotNull() & dst["n"].isNotNull(), F.lit(1).cast("bigint")),
         "pairs": src["n"] * dst["n"],
         "dot": src["total"] * dst["total"],
         "sq_src": src["squares"] * dst["n"],
@@ -137,6 +139,7 @@ class AnchoredMatrix:
 
     cells: DataFrame
     anchors: DataFrame
+    most_anchors: int
 
     @classmethod
     def of(
@@ -167,7 +170,7 @@ class AnchoredMatrix:
             "is_anchor": F.array_contains("anchors.item_id", F.col("item_id")).eqNullSafe(True),
         }
         carrying = split_join(paired, anchors, ["user_id"], "left").withColumns(marks).drop("raters")
-        return cls(materialize(carrying), anchors)
+        return cls(materialize(carrying), anchors, min(count or math.inf, size.crowded_keys))
 
     def pair_sums(self, users: DataFrame | None = None, only_if: Column | bool = True) -> DataFrame:
         """Like :meth:`RatingMatrix.pair_sums`, for the pairs that share more than anchors and pass a test.
@@ -179,7 +182,7 @@ class AnchoredMatrix:
         left, right, once = _sides(self.cells, users)
         left = left.withColumn("dst_is_anchor", F.explode(meets.otherwise(F.array(F.lit(False)))))
         met = tiled_join(left, right, ["item_id", "dst_is_anchor"], ("src", "dst"))
-        met = with_anchor_sums(met.filter(once & only_if))
+        met = with_anchor_sums(met.filter(once & only_if), self.most_anchors)
 
         terms = pair_terms(_cell("src"), _cell("dst"))
         # Every row of a pair carries the same anchor sums; max takes them once.
@@ -193,26 +196,36 @@ def once_per_anchor(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("anchor", F.explode(F.col(column)["item_id"]))
 
 
-def with_anchor_sums(pairs: DataFrame) -> DataFrame:
-    """Add ``shared``, the sums of :func:`pair_terms` over the items in both ``src_anchors`` and ``dst_anchors``."""
-    zeros = {name: F.lit(0).cast(data_type) for name, data_type in _SUM_TYPES.items()}
+def with_anchor_sums(pairs: DataFrame, most_anchors: float = math.inf) -> DataFrame:
+    """Add ``shared``, the sums of :func:`pair_terms` over the items in both ``src_anchors`` and ``dst_anchors``.
 
-    def as_struct(values: Mapping[str, Column]) -> Column:
-        return F.struct(*(value.alias(name) for name, value in values.items()))
+    Spark interprets a loop over an array. If no user has more than a few anchors, it is unrolled and thus compiled.
+    """
+    their_items = F.col("dst_anchors.item_id")
 
-    def added(sums: Column, own: Column, other: Column) -> Column:
-        terms = as_struct({name: sums[name] + term for name, term in pair_terms(own, other).items()})
-        return F.when(other.isNull(), sums).otherwise(terms)
+    def match(own: Column, items: Column) -> Column:
+        return F.get("dst_anchors", F.array_position(items, own["item_id"]).cast("int") - 1)
 
-    def summed(their_items: Column) -> Column:
-        def step(sums: Column, own: Column) -> Column:
-            match = F.get("dst_anchors", F.array_position(their_items, own["item_id"]).cast("int") - 1)
-            return let(match, lambda other: added(sums, own, other))
+    def added(sums: Cell, own: Column, other: Column) -> dict[str, Column]:
+        return {name: sums[name] + F.zeroifnull(term) for name, term in pair_terms(own, other).items()}
 
-        return F.aggregate("src_anchors", as_struct(zeros), step)
+    def as_struct(sums: Mapping[str, Column]) -> Column:
+        return F.struct(*(value.alias(name) for name, value in sums.items()))
 
-    both_have_any = F.col("src_anchors").isNotNull() & F.col("dst_anchors").isNotNull()
-    return pairs.withColumn("shared", F.when(both_have_any, let(F.col("dst_anchors.item_id"), summed)))
+    def looped(items: Column) -> Column:
+        def step(sums: Column, own: Column) -> Column:
+            return let(match(own, items), lambda other: as_struct(added(sums, own, other)))
+
+        return F.aggregate("src_anchors", as_struct(totals), step)
+
+    totals = {name: F.lit(0).cast(data_type) for name, data_type in _SUM_TYPES.items()}
+    if most_anchors > _UNROLLED_ANCHORS:
+        return pairs.withColumn("shared", F.when(F.col("dst_anchors").isNotNull(), let(their_items, looped)))
+    cells = {f"_match_{at}": F.get("src_anchors", at) for at in range(most_anchors)}
+    for name, own in cells.items():
+        totals = added(totals, own, F.col(name))
+    matched = pairs.withColumns({name: match(own, their_items) for name, own in cells.items()})
+    return matched.withColumn("shared", as_struct(totals)).drop(*cells)
 
 
 def implied_similarity(shared: Cell) -> Column:

@@ -117,6 +117,28 @@ def test_stream_profile(spark, tmp_path):
     assert_rows(profile, [(1001, 10, 2, False), (1001, 11, 4, True)])
 
 
+def test_lists_and_rules_across_domains(spark, tmp_path):
+    tables = [write_parquet(tmp_path / str(at), rows, PRODUCT_RATINGS) for at, rows in enumerate([SOURCE, TARGET])]
+    run("cross-domain-lists", *tables, tmp_path / "lists", "-n", 1)
+    run("cross-domain-rules", *tables, tmp_path / "rules", "--min-support", 1, "--min-confidence", "1/3")
+    assert_rows(open_table(spark, tmp_path / "lists").read().filter("customer_id = 14").select("product_id"), [(1001,)])
+    assert_rows(open_table(spark, tmp_path / "rules").read(), [([1], 1001, 2, 1, 0.5, 0.5 * 9 / 2)])
+
+
+def test_offers_respect_the_stock(spark, tmp_path):
+    agreeing = [(user, item, 1 if item == 3 else 5) for user in range(3) for item in (1, 2, 3)]
+    ratings = write_parquet(tmp_path / "ratings.parquet", [*agreeing, (7, 1, 5), (8, 1, 5)])
+    run("offers", ratings, tmp_path / "offers", "--per-item", 1)
+    assert_rows(open_table(spark, tmp_path / "offers").read(), [(7, 2, 1, 1)])
+
+
+def test_core_writes_a_training_file(spark, tmp_path, capsys):
+    cells = [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
+    log = write_parquet(tmp_path / "log.parquet", [event(at, *cell, 4, at) for at, cell in enumerate(cells)], EVENTS)
+    run("core", log, tmp_path / "core", "--min-per-user", 2, "--min-per-item", 2)
+    assert_rows(spark.read.text(capsys.readouterr().out.strip()), [(f"{u}\t{i}\t4.0",) for u, i in cells[:4]])
+
+
 def test_query_shows_its_first_rows(data_root, capsys):
     run("query", "user_means", data_root / "sf0.001")
     assert "user_id" in capsys.readouterr().out

@@ -5,13 +5,14 @@ from itertools import groupby
 import pytest
 
 from tastebridge.jobs.transfer import store_target_profile
-from tastebridge.models.transfer import predict_with_transfer
+from tastebridge.models.transfer import predict_with_transfer, recommend_with_transfer
 from tastebridge.operators import cross_domain, expansion, similarity
 from tastebridge.operators.cross_domain import DomainBridge, all_links, combine_domains, hops_to_target, pooled_matrix
 from tastebridge.operators.paths import strongest_paths
 from tastebridge.operators.similarity import similar_pairs
 from tastebridge.plans.cross_domain import domain_reach_hops, strongest_target_path
 from tastebridge.plans.inputs import domains
+from tests.dense_model import DenseModel
 from tests.samples import SOURCE, TARGET, TARGET_CASES, TARGET_PREDICTIONS, UNUSABLE, skewed_rows
 from tests.support import EDGES, PRODUCT_RATINGS, assert_rows, frame, rows_of
 
@@ -101,6 +102,20 @@ def test_known_predictions_after_transfer():
     assert_rows(predict_with_transfer(domain(SOURCE), domain(TARGET), domain(TARGET_CASES)), TARGET_PREDICTIONS)
 
 
+def test_lists_after_transfer_equal_scoring_every_product_beside_a_customer_who_rated_everything():
+    rng = random.Random(11)
+    source, target = (
+        [(product, buyer, rng.randint(1, 5)) for product in products for buyer in (99, *rng.sample(range(30), 3))]
+        for products in (range(25), range(22, 50))
+    )
+    enriched = rows_of(cross_domain.enrich_target(domain(source), domain(target)))
+    copies = {(customer, product) for product, customer, _, transferred in enriched if transferred}
+    model = DenseModel([(customer, product, rating) for product, customer, rating, _ in enriched])
+    lists = model.lists([(customer, product) for product, customer, _ in source + target], 4)
+    expected = [(*row[:3], row[:2] in copies, row[3]) for row in lists]
+    assert_rows(recommend_with_transfer(domain(source), domain(target), n=4), expected, 1e-9)
+
+
 def test_hops_along_a_chain():
     chain = [(product, customer, 3) for product in range(1, 5) for customer in (product, product + 1)]
     source, target = [*chain, (50, 50, 3), (900, 60, 3), (7, 1, None)], [(901, 1, 3), (900, 1, 3)]
