@@ -122,7 +122,8 @@ class RatingMatrix:
             anchored = AnchoredMatrix.of(cells, self.size, min_overlap - 1)
             sums = anchored.pair_sums(only_if=_overlap_ceiling() >= min_overlap)
         else:
-            sums = self.finished_sums()
+            # Packing costs more than it saves on pairs that a single task could form.
+            sums = self.finished_sums() if self.size.tasks > 1 else self.pair_sums()
         return sums.filter(F.col("overlap") >= min_overlap).drop("implied")
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from tastebridge.cli import main
+from tastebridge.sources.rating_files import load_ratings
 from tastebridge.sources.tables import open_table
 from tests.samples import SOURCE, SPARSE, SPARSE_CASES, TARGET, TARGET_CASES, TARGET_PREDICTIONS
 from tests.support import EVENTS, PRODUCT_RATINGS, assert_rows, event, hour, write_lines, write_parquet
@@ -136,7 +137,7 @@ def test_core_writes_a_training_file(spark, tmp_path, capsys):
     cells = [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
     log = write_parquet(tmp_path / "log.parquet", [event(at, *cell, 4, at) for at, cell in enumerate(cells)], EVENTS)
     run("core", log, tmp_path / "core", "--min-per-user", 2, "--min-per-item", 2)
-    assert_rows(spark.read.text(capsys.readouterr().out.strip()), [(f"{u}\t{i}\t4.0",) for u, i in cells[:4]])
+    assert_rows(load_ratings(spark, capsys.readouterr().out.strip()).ratings, [(*cell, 4) for cell in cells[:4]])
 
 
 def test_query_shows_its_first_rows(data_root, capsys):
