@@ -93,7 +93,8 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span] =
     """The plausible spans, clear of each other and of the ``fixed`` ones, with the most confidence in total.
 
     Overlapping proposals of one kind also offer their union, which restores a value that no window saw whole. The
-    choice is weighted interval scheduling, with each character adding its span's confidence.
+    choice is weighted interval scheduling, with each character adding its span's confidence. Of equally good sets, the
+    one that ends first wins.
     """
     unions = []
     for span, confidence in sorted(proposals):
@@ -104,10 +105,12 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span] =
     taken = np.zeros(len(text), bool)
     for _, start, end in fixed:
         taken[start:end] = True
+    edges = _word_edges(text)
+    by_confidence = sorted({*proposals, *unions}, key=lambda proposal: proposal.confidence)
+    widened = {_whole_words(text, span, edges): confidence for span, confidence in by_confidence}
     candidates = sorted(
         (end, start, kind, (end - start) * float(np.logaddexp(0, confidence)))
-        for span, confidence in {*proposals, *unions}
-        for kind, start, end in [_whole_words(text, span)]
+        for (kind, start, end), confidence in widened.items()
         if start < end and not taken[start:end].any() and is_plausible(kind, text[start:end])
     )
 
@@ -125,15 +128,19 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span] =
     return chosen[::-1]
 
 
-def _whole_words(text: str, span: Span) -> Span:
-    """Trim white space, and move an edge that cuts a word outwards to the end of that word."""
+def _word_edges(text: str) -> np.ndarray:
+    """The places in a text that do not lie between two letters or digits."""
+    in_word = np.char.isalnum(np.frombuffer(f" {text} ".encode("utf-32-le"), "<U1"))
+    return np.flatnonzero(~(in_word[:-1] & in_word[1:]))
+
+
+def _whole_words(text: str, span: Span, edges: np.ndarray) -> Span:
+    """Trim white space, and move an end that cuts a word outwards to the next of the ``edges``."""
     value = text[span.start : span.end]
     start = span.end - len(value.lstrip())
     end = start + len(value.strip())
-    while 0 < start < end and text[start - 1 : start + 1].isalnum():
-        start -= 1
-    while start < end < len(text) and text[end - 1 : end + 1].isalnum():
-        end += 1
+    if start < end:
+        start, end = edges[[edges.searchsorted(start, "right") - 1, edges.searchsorted(end)]].tolist()
     return Span(span.kind, start, end)
 
 

@@ -119,6 +119,12 @@ def test_reconciling_prefers_the_best_set_over_the_best_span():
     assert reconcile(text, proposals, fixed=[Span("ip", 0, 2)]) == [middle]
 
 
+def test_a_very_long_key_is_taken_whole_however_many_pieces_of_it_are_proposed():
+    text = f"é {'a1' * 500_000}, b"
+    pieces = [Proposal(Span("secret", start, start + 20), 5.0) for start in range(1000, 900_000, 100)]
+    assert reconcile(text, pieces) == [Span("secret", 2, 1_000_002)]
+
+
 def test_query_reports_code_points_counts_and_digest(spark, tmp_path, detector, monkeypatch):
     monkeypatch.setattr(pii, "bootstrap_detector", lambda docs: detector)
     mixed = "😀 call +1 (212) 555-0199 or (212) 555-0123, mail jo.7@mail.example.com from 10.0.0.255 today"
