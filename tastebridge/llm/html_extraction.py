@@ -75,6 +75,7 @@ class PathRatios:
     def main_text(self, page: str) -> str:
         elements, pieces = parse(page)
         unwanted = declared_boilerplate(elements)
+        elements = [element for element in elements if element not in unwanted]
         paths, blocks = _blocks_by_path(elements, [piece for piece in pieces if piece.element not in unwanted])
         fused = _in_declared_article(paths, {path: path.fused_ratios() for path in paths if path.blocks})
         if not fused:

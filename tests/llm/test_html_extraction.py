@@ -96,6 +96,7 @@ MISLEADING_LAYOUTS = {
     "the same without an article": f"""<div class="content-sidebar-wrap"><div>{POST}</div>
         <div class="sidebar"><p>{prose(4, 40)}</div></div>""",
     "a post inside a widget": f'<div class="widget Blog"><div class="post"><h3>Title</h3>{BODY}</div></div>',
+    "the same beside a teaser": f'<div class="widget">{POST}</div><aside><article><p>{NOISE}</article></aside>',
     "a form around a page without a top heading": f"<form><ul>{LINKS}</ul><div>{POST}</div></form>",
     "a body inside a widget": f'<main><h1>Title</h1><div class="builder-widget-container">{BODY}</div></main>',
     "a section with a hint as its id": f"""<article><h1>Title</h1><section id="methods"><p>{ONE}</section>
