@@ -40,6 +40,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert mixed == pytest.approx({"a": 39 * 5 / 7, "b": 39 * 2 / 7, None: 3}, abs=1)
 
 
+def test_a_whole_run_ends_with_the_clean_and_the_redacted_documents(spark, tmp_path):
+    rows = [(doc_id, text, "a") for doc_id, text, _ in [*CLEAN, PRIVATE, *sum(REMOVED_BY.values(), [])]]
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, ITEM)])).collect()
+    assert Counter(row.doc_id for row in result) == Counter(row[0] for row in [*CLEAN, PRIVATE])
+    assert not any("@" in row.text for row in result)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.columns == ["doc_id", "text", "source", "copy"] and result.collect() == []

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from statistics import fmean, pvariance
 
 import pytest
 
@@ -46,6 +47,12 @@ def test_a_host_is_blocked_only_on_enough_evidence():
     rates = {row.host: row.host_rate for row in judged}
     assert rates["good0"] > 0 and rates["tiny"] < 0.5 < rates["farm"] < 36 / 40
 
+    observed = [failed / total for failed, total in failures.values()]
+    mean, chance = fmean(observed), fmean(1 / total for _, total in failures.values())
+    strength = (1 - chance) / (pvariance(observed) / (mean * (1 - mean)) - chance) - 1
+    shrunk = {host: (failed + mean * strength) / (total + strength) for host, (failed, total) in failures.items()}
+    assert rates == pytest.approx(shrunk)
+
 
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from():
     draw = random.Random(2)

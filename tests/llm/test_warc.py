@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import re
 import zlib
 from datetime import UTC, datetime
 
@@ -53,6 +55,23 @@ def test_records_quoted_in_payloads_are_rejected(spark, tmp_path, compress, rang
     assert [row.offset for row in read] == [sum(map(len, records[:at])) for at in range(len(records))]
 
 
+def test_the_chain_equals_reading_a_file_from_its_start(spark, tmp_path):
+    draw = random.Random(1)
+    records = [DECOY]
+    for _ in range(60):
+        quotes = (record[: draw.choice([None, -4, 30])] for record in draw.choices(records[:9], k=draw.randrange(3)))
+        records.append(resource(b"".join(quotes)))
+    content = b"".join(records)
+    (tmp_path / "nested.warc").write_bytes(content)
+    expected, offset = [], 0
+    while offset < len(content):
+        body = content.index(b"\r\n\r\n", offset) + 4
+        end = body + int(re.search(rb"Content-Length: (\d+)", content[offset:body])[1])
+        expected.append((offset, content[body:end]))
+        offset = end + 4
+    assert bag(read_warc(spark, str(tmp_path), range_bytes=700).select("offset", "payload")) == bag(expected)
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_a_truncated_file_is_an_error_unless_tolerated(spark, tmp_path, compress):
     whole = resource(b"first", compress)
