@@ -6,11 +6,14 @@ import pytest
 
 from tastebridge.jobs import expand as expand_job
 from tastebridge.jobs.expand import expand_to_table
+from tastebridge.models.neighborhood import Neighborhood
+from tastebridge.models.validation import sweep_expansions
 from tastebridge.operators import expansion
 from tastebridge.operators.edges import clean_edges, top_k_edges
 from tastebridge.operators.expansion import expand, expand_pruned, two_hop_similarity
 from tastebridge.operators.paths import connected_components
 from tastebridge.sources.tables import NotPublishedError, StoredTable, VersionedFolder
+from tests.dense_model import DenseModel
 from tests.support import EDGES, Stopped, assert_rows, frame, mirrored, stopping
 
 DIRECTED = [(1, 2, 1), (1, 3, 1), (2, 1, 2)]
@@ -54,6 +57,27 @@ def test_joining_only_changed_edges_equals_joining_all(weights, tiny_tiles, tmp_
         assert_rows(expanded, [(*ends, sim) for ends, sim in graph.items()], 0)
 
 
+def test_the_error_after_each_round_equals_predicting_by_hand():
+    rng = random.Random(4)
+    ratings = [(user, item, rng.randint(1, 5)) for user in range(20) for item in rng.sample(range(25), 6)]
+    training, cases = [row for at, row in enumerate(ratings) if at % 3], ratings[::3]
+    model, expected = DenseModel(training), []
+    graph = {(src, dst): sim for src, dst, sim, _ in model.nearest(2)}
+    for rounds in range(3):
+        errors, fallbacks = [], 0
+        for user, item, actual in cases:
+            votes = [(graph.get((u, user), 0), rating - model.means[u]) for u, i, rating in training if i == item]
+            guess, weight = model.means[user], sum(abs(sim) for sim, _ in votes)
+            if weight:
+                guess = min(max(math.floor(round(guess + sum(sim * x for sim, x in votes) / weight, 9) + 0.5), 1), 5)
+            errors.append(abs(guess - actual))
+            fallbacks += not weight
+        expected.append((rounds, fallbacks, sum(errors) / len(cases)))
+        graph = expanded_by_hand(graph)
+    report = sweep_expansions(Neighborhood(k=2, expansions=2), frame(training), frame(cases))
+    assert_rows(report.select("rounds", "fallbacks", "model_mae"), expected)
+
+
 def test_later_rounds_form_fewer_paths_and_end_when_nothing_changes(monkeypatch):
     """A clique settles in one round, and a chain of nine beside it in three."""
     paths, merged = [], expansion._merged
