@@ -14,13 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastebridge.sources.lookup import SMALL_PAGES
+from tastebridge.sources.scratch import transient_folder
+
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
 
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
     """Write a new folder with one sorted file for each bucket. ``path`` must be absolute."""
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=path, **SMALL_PAGES)
+    _write_in_place(rows.repartition(buckets, *keys), path, keys, buckets)
+
+
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store an intermediate result in buckets without any shuffle, and return a scan of it.
+
+    A task writes one file for each bucket that it has rows of, so each task should hold few keys.
+    """
+    with transient_folder(rows.sparkSession) as folder:
+        _write_in_place(rows, folder.path, keys, buckets)
+    return read_bucketed(rows.sparkSession, rows.schema, folder.path, keys, buckets)
 
 
 def read_bucketed(spark: SparkSession, schema: StructType, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -42,6 +54,11 @@ def bucket_join(requests: DataFrame, table: DataFrame, keys: Sequence[str], buck
     return requests.repartition(buckets, *keys).join(table, list(keys))
 
 
+def _write_in_place(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    with _catalog_entry(rows.sparkSession) as name:
+        rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=path, **SMALL_PAGES)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"tastebridge_{uuid.uuid4().hex}"

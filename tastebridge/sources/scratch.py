@@ -46,6 +46,15 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     return folder
 
 
+@contextmanager
+def transient_folder(spark: SparkSession) -> Iterator[FreshFolder]:
+    """A :func:`scratch_folder` for the block to write. Outside any scope, it lasts until the application ends."""
+    folder = scratch_folder(spark, "rows")
+    yield folder
+    if _open_scope.get() is None:
+        folder.remove_at_exit()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends. Write or collect results before then."""
@@ -76,10 +85,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **write_opti
     if rows in _stored:
         return rows
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.options(**write_options).parquet(folder.path)
-    if _open_scope.get() is None:
-        folder.remove_at_exit()
+    with transient_folder(spark) as folder:
+        rows.write.options(**write_options).parquet(folder.path)
     scan = read_stored(spark, rows.schema, folder.path)
     _stored[scan] = folder
     return scan
