@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastebridge.operators.ratings import CELL
 from tastebridge.sources.rating_files import TAB_SEPARATED, LineLayout, is_valid, parse_lines
-from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import Batch, KeyedTable, StoredTable
-from tastebridge.streaming.runner import StreamJob, added_to, start_batches
+from tastebridge.streaming.runner import StreamJob, start_stateful_batches
 
 
 def ingest_lines(
@@ -18,21 +16,23 @@ def ingest_lines(
 ) -> StreamJob:
     """Append valid lines to the table ``ratings`` and bad ones to ``quarantine``, and keep ``user_means`` current.
 
-    The job's table is the last of these, with the columns ``user_id, n, total, mean``.
+    The job's table is the last of these, with the columns ``user_id, n, total, mean``. The sums live in the state
+    store, so a batch reads those of its own users only, and never the table.
     """
     spark = lines.sparkSession
     parsed = parse_lines(lines, layout).withColumn("line", F.when(~is_valid(), F.col("line")))
     ratings = StoredTable(spark, f"{folder}/ratings", parsed.select(*CELL, "rating").schema)
     quarantine = StoredTable(spark, f"{folder}/quarantine", parsed.select("line", "reason").schema)
-    schema = StructType.fromDDL(f"user_id {layout.user_type}, n BIGINT, total DOUBLE, mean DOUBLE")
-    means = KeyedTable(spark, f"{folder}/user_means", ["user_id"], schema=schema)
+    sums = parsed.filter(is_valid()).groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    sums = sums.withColumn("mean", F.col("total") / F.col("n"))
+    means = KeyedTable(spark, f"{folder}/user_means", ["user_id"], schema=sums.schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        rows = materialize(rows)
-        valid = rows.filter(is_valid()).select(*CELL, "rating")
-        ratings.append(valid, batch=batch)
-        quarantine.append(rows.filter(~is_valid()).select("line", "reason"), batch=batch)
-        increments = valid.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        means.merge(added_to(means, increments).withColumn("mean", F.col("total") / F.col("n")), batch=batch)
-
-    return StreamJob(start_batches(parsed, folder, apply, interval), means)
+        arrived, updated = rows.filter(F.col("n").isNull()), rows.filter(F.col("n").isNotNull())
+        ratings.append(arrived.filter(is_valid()).select(*CELL, "rating"), batch=batch)
+        quarantine.append(arrived.filter(~is_valid()).select("line", "reason"), batch=batch)
+        means.merge(updated.select(sums.columns), batch=batch)
+
+    # One query carries the lines and the updated sums, so that all three tables share its batches and checkpoint.
+    both = parsed.unionByName(sums, allowMissingColumns=True)
+    return StreamJob(start_stateful_batches(both, folder, apply, interval), means)

@@ -12,7 +12,7 @@ from tastebridge.plans import sql
 from tastebridge.plans.catalog import QUERIES
 from tastebridge.sources.dataset import SCHEMAS, read_table, watch_table
 from tastebridge.sources.rating_files import watch_lines
-from tastebridge.sources.tables import StoredTable
+from tastebridge.sources.tables import StoredTable, open_table
 from tastebridge.sources.versions import VersionedFolder
 from tastebridge.streaming.files import ingest_lines
 from tastebridge.streaming.monitoring import log_predictions, report_daily_errors
@@ -181,6 +181,21 @@ def test_a_large_batch_costs_no_more_after_a_tenfold_history(spark, tmp_path, ma
     assert late == early and min(early.values()) >= len(batch)
 
 
+def test_a_large_file_costs_no_more_after_tenfold_users(spark, tmp_path):
+    def cost_of(number: int, users: range) -> dict[str, int]:
+        write_lines(tmp_path / "lines" / f"{number}.tsv", [(user, 1, number) for user in users])
+        with counting_rows(spark) as rows:
+            ingest_lines(watch_lines(spark, tmp_path / "lines"), tmp_path).query.awaitTermination()
+        return rows
+
+    (tmp_path / "lines").mkdir()
+    batch = range(10_000)
+    _, early, _, late = map(cost_of, range(1, 5), [batch, batch, range(10_000, 100_000), batch])
+    assert late == early and min(early.values()) >= len(batch)
+    means = open_table(spark, tmp_path / "user_means").read()
+    assert_rows(means.groupBy("n", "mean").count(), [(3, 7 / 3, 10_000), (1, 3, 90_000)])
+
+
 def test_a_flood_of_events_on_one_cell_is_reduced_before_the_shuffle(spark, tmp_path):
     (tmp_path / "events").mkdir()
     flood = [event(number, 2**60 + 1, 2**60 + 3, number % 5, at=number % 7) for number in range(5000)]
