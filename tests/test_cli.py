@@ -1,6 +1,7 @@
 import pytest
 
 from tastebridge.cli import main
+from tastebridge.sources.dataset import SCHEMAS
 from tastebridge.sources.rating_files import load_ratings
 from tastebridge.sources.tables import open_table
 from tests.samples import SOURCE, SPARSE, SPARSE_CASES, TARGET, TARGET_CASES, TARGET_PREDICTIONS
@@ -140,6 +141,31 @@ def test_core_writes_a_training_file(spark, tmp_path, capsys):
     assert_rows(load_ratings(spark, capsys.readouterr().out.strip()).ratings, [(*cell, 4) for cell in cells[:4]])
 
 
+def test_encode_keeps_the_ids_of_an_earlier_load(spark, tmp_path, capsys):
+    loads = [[("FILM-b", "y", 4)], [("FILM-b", "x", 2), ("BOOK-a", "y", 5), (None, "z", 1)]]
+    for at, (rows, expected) in enumerate(zip(loads, [[(1, 1, 4)], [(1, 2, 2), (2, 1, 5)]])):
+        run("encode", write_parquet(tmp_path / f"{at}.parquet", rows, SCHEMAS["shop_ratings"]), tmp_path / "encoded")
+        assert_rows(load_ratings(spark, capsys.readouterr().out.strip()).ratings, expected)
+
+
+def test_retrain_puts_the_better_model_in_service(spark, tmp_path):
+    log = write_parquet(tmp_path / "log.parquet", [event(1, 2, 20, 1, at=0), event(2, 1, 20, 2, at=500)], EVENTS)
+    run("retrain", write_parquet(tmp_path / "ratings.parquet", SPARSE, SCHEMAS["train_ratings"]), log, tmp_path / "job")
+    run("score", tmp_path / "job" / "model", write_parquet(tmp_path / "cases.parquet", [(1, 20, 2)]), tmp_path / "out")
+    assert_rows(open_table(spark, tmp_path / "out").read(), [(1, 20, 2, 2, False)])
+
+
+def test_compare_expansions_agrees_with_single_evaluations(tmp_path, capsys):
+    files = write_lines(tmp_path / "train", [*SPARSE, "bad"]), write_lines(tmp_path / "test", SPARSE_CASES)
+    run("compare-expansions", *files, "-k", 2, "--expansions", 1)
+    *rounds, skipped = capsys.readouterr().out.splitlines()
+    report = dict(line.split(": ") for line in rounds)
+    assert (len(report), skipped) == (4, "1 bad lines skipped")
+    for name, options in {"users, 1 rounds": ["--expansions", 1], "items, 0 rounds": ["--item-based"]}.items():
+        run("evaluate", *files, "-k", 2, *options)
+        assert report[name].rpartition(",")[0] in capsys.readouterr().out
+
+
 def test_query_shows_its_first_rows(data_root, capsys):
     run("query", "user_means", data_root / "sf0.001")
     assert "user_id" in capsys.readouterr().out
