@@ -6,7 +6,7 @@ document's own n-grams are left out of both models while it is scored, so that i
 
 The models grow with the corpus and are never gathered. The corpus is stored as blocks of tokens. Each block sends its
 distinct n-grams, already counted, to the shards that own them, and gets back their totals. However frequent an n-gram
-is, it thus costs one entry for each block.
+is, it thus costs one entry for each block. The totals go to the buckets that hold the blocks; no token is shuffled.
 
 With millions of blocks and shards, such packets would shrink to single n-grams, and the shard of a frequent one would
 hear from every block. Packets then travel through relays, each of which merges those of some thousand senders.
@@ -23,18 +23,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tastebridge.llm.texts import in_batches, utf8
 from tastebridge.llm.tokens import hash_tokens, scramble
+from tastebridge.operators.joins import MAX_TASKS
+from tastebridge.sources.buckets import MAX_BUCKETS, materialize_bucketed
 from tastebridge.sources.scratch import materialize
 
 _START, _END = np.uint64(1), np.uint64(2)
 _REQUESTS = "n int, shard long, block long, keys binary, counts binary"
 _REPLIES = "n int, shard long, block long, totals binary"
 _SCORES = "n_tokens long, target_loss double, background_loss double, score double"
+# Up to eight consecutive blocks of a task form a stack, which is one file and is scored in one piece.
+_STACK = "block DIV 8 AS stack"
+_BYTES_PER_TOKEN = 4
+_INBOXES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -82,12 +88,14 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, models: NgramMo
     A null or empty text is its end mark alone. Repeated rows each count and are each scored. A null id is never in the
     target, and without any target document all scores are 0. No rows give no rows.
     """
-    blocks = materialize(_token_blocks(docs, models.block_tokens))
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("row", "doc"))
+    docs = docs.select("doc_id", utf8("text").alias("text"))
+    buckets = _bucket_count(docs, models.block_tokens)
+    blocks = materialize_bucketed(_token_blocks(docs, models.block_tokens).selectExpr("*", _STACK), ["stack"], buckets)
+    listed = blocks.select("stack", "block", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("row", "doc"))
     members = listed.join(target.select(F.col("doc_id").alias("wanted")), F.expr("doc.doc_ids = wanted"), "left_semi")
     targets = materialize(
-        members.groupBy("block").agg(
-            F.collect_list("row").alias("target_rows"), F.collect_list("doc.lengths").alias("lengths")
+        members.groupBy("stack").agg(
+            F.collect_list(F.struct("block", "row")).alias("targets"), F.collect_list("doc.lengths").alias("lengths")
         )
     )
     sizes = np.array([_documents_and_tokens(table) for table in (targets, blocks)], float)
@@ -99,13 +107,22 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, models: NgramMo
             for row in range(len(batch)):
                 yield from _Block(batch[row : row + 1]).requests(models.order, route[0])
 
-    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _Block(block).scores(replies, models, corpus)
+    def score(stack: pa.Table, replies: pa.Table) -> pa.Table:
+        unpacked = (_Block(stack[row : row + 1]) for row in range(len(stack)))
+        return pa.concat_tables([block.scores(replies, models, corpus) for block in unpacked])
 
-    flagged = blocks.join(targets.drop("lengths"), "block", "left")
+    flagged = blocks.join(targets.drop("lengths").repartition(buckets, "stack"), "stack", "left")
     answered = _replies(flagged.mapInArrow(ask, _REQUESTS), route[0], route[1:])
+    answered = answered.selectExpr("*", _STACK).repartition(buckets, "stack")
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(_SCORES)])
-    return flagged.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, schema)
+    return flagged.groupBy("stack").cogroup(answered.groupBy("stack")).applyInArrow(score, schema)
+
+
+def _bucket_count(docs: DataFrame, block_tokens: int) -> int:
+    """About one bucket for each block, so that two stacks seldom meet in a task."""
+    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN))).first()[0]
+    blocks = math.ceil(text_bytes / _BYTES_PER_TOKEN / block_tokens)
+    return min(max(blocks, docs.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
 
 
 def _documents_and_tokens(blocks: DataFrame) -> tuple[int, int]:
@@ -138,8 +155,7 @@ def _token_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
 
     doc_ids = StructField("doc_ids", ArrayType(docs.schema["doc_id"].dataType))
     schema = StructType([doc_ids, *StructType.fromDDL("lengths array<long>, words array<long>, tokens binary")])
-    blocks = docs.select("doc_id", utf8("text").alias("text")).mapInArrow(gather, schema)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    return docs.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 class _Block:
@@ -152,7 +168,8 @@ class _Block:
         self.tokens = row["words"][0].values.to_numpy().view(np.uint64)[_unpack(row["tokens"][0].as_py())]
         self.firsts = np.cumsum(self.lengths) - self.lengths
         self.owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
-        self.in_target = np.isin(np.arange(len(self.lengths)), row["target_rows"][0].as_py() or [])
+        targets = [target["row"] for target in row["targets"][0].as_py() or [] if target["block"] == self.number]
+        self.in_target = np.isin(np.arange(len(self.lengths)), targets)
 
     def _ngrams(self, order: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each length up to ``order``, the hash of the n-gram that ends at each token."""
@@ -175,6 +192,7 @@ class _Block:
     def scores(self, replies: pa.Table, models: NgramModels, corpus: _Corpus) -> pa.Table:
         sides = [(self.in_target, 1.0), (np.ones_like(self.in_target), corpus.tokens[0] / corpus.tokens[1])]
         chances, histories = [None, None], [None, None]
+        replies = replies.filter(replies["block"].to_numpy() == self.number)
         for n, keys in self._ngrams(models.order):
             totals = _pairs(replies.filter(replies["n"].to_numpy() == n).sort_by("shard")["totals"])
             index, own = self._rank_and_own_count(keys)
@@ -250,12 +268,17 @@ def _replies(requests: DataFrame, shards: int, onward: Sequence[int]) -> DataFra
     def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
         return _Inbox(received, sort=True).answer(_pairs(replies.sort_by("finer")["totals"]))
 
+    def delivered(packets: DataFrame, *address: str) -> GroupedData:
+        needed = min(shards * math.prod(onward) // _INBOXES_PER_TASK, MAX_TASKS)
+        tasks = max(needed, packets.sparkSession.sparkContext.defaultParallelism)
+        return packets.repartition(tasks, "n", *address).groupBy("n", *address)
+
     if not onward:
-        return requests.groupBy("n", "shard").applyInArrow(add_up, _REPLIES)
-    relays = requests.withColumn("relay", F.pmod(F.xxhash64("block"), math.prod(onward))).groupBy("n", "shard", "relay")
+        return delivered(requests, "shard").applyInArrow(add_up, _REPLIES)
+    relays = delivered(requests.withColumn("relay", F.pmod(F.xxhash64("block"), math.prod(onward))), "shard", "relay")
     answered = _replies(relays.applyInArrow(pass_on, _REQUESTS), shards * onward[0], onward[1:])
     returned = answered.selectExpr("n", f"shard DIV {onward[0]} AS shard", "block AS relay", "shard AS finer", "totals")
-    return relays.cogroup(returned.groupBy("n", "shard", "relay")).applyInArrow(hand_back, _REPLIES)
+    return relays.cogroup(delivered(returned, "shard", "relay")).applyInArrow(hand_back, _REPLIES)
 
 
 def _pairs(packets: pa.ChunkedArray) -> np.ndarray:

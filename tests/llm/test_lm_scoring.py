@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tastebridge.llm import queries
+from tastebridge.llm import lm_scoring, queries
 from tastebridge.llm.lm_scoring import NgramModels, cross_entropy_difference
 from tests.llm.corpora import bag, by_id, documents, prose, with_clashes, write_corpus
 from tests.support import frame
@@ -56,6 +56,25 @@ def test_scores_equal_brute_force_however_the_corpus_is_cut(models, many_partiti
     assert bag(result) == [pytest.approx(row) for row in bag(scores_by_hand(rows, target, models))]
 
 
+def test_blocks_of_one_stack_keep_their_own_targets_and_totals(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_STACK", "pmod(hash(block), 2) AS stack")
+    rows, target = [(number, prose(number, number, "ab")) for number in range(25)], {2, 4, 9, 17}
+    result = cross_entropy_difference(documents(rows).repartition(7), ids(*target))
+    assert bag(result) == [pytest.approx(row) for row in bag(scores_by_hand(rows, target, NgramModels()))]
+
+
+def test_tokens_are_not_shuffled_and_tasks_multiply_with_the_corpus(many_partitions, capsys):
+    def shuffles(size: int) -> list[tuple[str, str]]:
+        docs = documents((number, prose(number)) for number in range(size))
+        cross_entropy_difference(docs, ids(1), NgramModels(block_tokens=100)).explain("formatted")
+        return re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpart.*?, (\d+)\)", capsys.readouterr().out)
+
+    small, large = shuffles(20), shuffles(200)
+    assert not any("tokens" in columns for columns, _ in small + large)
+    tasks = [[int(count) for columns, count in plan if "shard" in columns] for plan in (small, large)]
+    assert [many / few for few, many in zip(*tasks)] == [pytest.approx(10, rel=0.15)] * 2
+
+
 @pytest.mark.parametrize("tokens, route", [(0, [1]), (3e9, [2000]), (2e13, [3652] * 2), (1.5e15, [1000] * 3)])
 def test_a_block_is_cut_into_few_packets_at_every_corpus_size(tokens, route):
     assert NgramModels().route(tokens) == route
