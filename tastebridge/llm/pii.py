@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebridge.llm.pii_examples import planted_examples
-from tastebridge.llm.pii_patterns import BASE_KINDS, base_spans, is_plausible
+from tastebridge.llm.pii_patterns import BASE_KINDS, base_spans, fitting_kind, is_look_alike, without_lead_in
 from tastebridge.llm.selection import training_sample
 from tastebridge.llm.tagger import OUTSIDE, PADDING, Example, Span, Tagger, Training, encode, train
 from tastebridge.llm.texts import decoded, per_batch, text_or_empty
@@ -110,8 +110,9 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span] =
     widened = {_whole_words(text, span, edges): confidence for span, confidence in by_confidence}
     candidates = sorted(
         (end, start, kind, (end - start) * float(np.logaddexp(0, confidence)))
-        for (kind, start, end), confidence in widened.items()
-        if start < end and not taken[start:end].any() and is_plausible(kind, text[start:end])
+        for (proposed, start, end), confidence in widened.items()
+        if start < end and not taken[start:end].any() and (kind := fitting_kind(proposed, text[start:end]))
+        if not is_look_alike(text, Span(kind, start, end))
     )
 
     ends, totals = [candidate[0] for candidate in candidates], [0.0]
@@ -135,9 +136,9 @@ def _word_edges(text: str) -> np.ndarray:
 
 
 def _whole_words(text: str, span: Span, edges: np.ndarray) -> Span:
-    """Trim white space, and move an end that cuts a word outwards to the next of the ``edges``."""
-    value = text[span.start : span.end]
-    start = span.end - len(value.lstrip())
+    """Trim the span, and move an end that cuts a word outwards to the next of the ``edges``."""
+    value = without_lead_in(span.kind, text[span.start : span.end])
+    start = span.end - len(value)
     end = start + len(value.strip())
     if start < end:
         start, end = edges[[edges.searchsorted(start, "right") - 1, edges.searchsorted(end)]].tolist()

@@ -16,6 +16,8 @@ _ALPHABETS = {
     "a": string.ascii_lowercase,
     "A": string.ascii_uppercase + "234567",
     "x": string.digits + "abcdef",
+    "X": string.digits + "ABCDEF",
+    "C": string.ascii_uppercase,
     "w": string.ascii_letters + string.digits,
 }
 _SPELLINGS = {
@@ -27,6 +29,8 @@ _SPELLINGS = {
         "{a:3-9}(at){a:3-8}.{a:2-3}",
         "{a:3-9}[at]{a:3-8}[dot]com",
         "{a:3-9} @ {a:3-8}.com",
+        "{a:2-9} AT {a:3-8} DOT {a:2-3}",
+        "{a:2-6}.{a:2-6} AT {a:3-8} DOT com",
     ),
     "ip": (
         "1{9:1-2}.{9:1-2}.1{9:0-2}.{9:1-2}",
@@ -44,9 +48,12 @@ _SPELLINGS = {
         "{9:3}.{9:3}.{9:4}",
         "0{9:2-3}/{9:7}",
         "0{9:1} {9:2} {9:2} {9:2} {9:2}",
+        "0{9:1-3} {9:3-4} {9:4}",
+        "0{9:2-4}-{9:3-4}-{9:3-4}",
     ),
-    "secret": ("{x:18-40}", "{x:32-40}", "AKIA{A:16}", "{w:20-36}", "{a:2-3}_{w:20-32}"),
+    "secret": ("{x:18-40}", "{x:32-40}", "{X:32-40}", "AKIA{A:16}", "{w:20-36}", "{a:2-3}_{w:20-32}"),
 }
+# Whole digests are not among these: they are spelled just like keys, and would teach the tagger to miss those.
 _LOOK_ALIKES = (
     "{9:1-6}",
     "20{9:2}-0{9:1}-1{9:1}",
@@ -62,6 +69,12 @@ _LOOK_ALIKES = (
     "www.{a:4-9}.com/{a:2-6}",
     "{a:3-8}={9:1-3}",
     "[{a:2-6}]",
+    "commit {x:7-12}",
+    "{x:8}-{x:4}-4{x:3}-{x:4}-{x:12}",
+    "{C:1}{a:3-6}{9:1-3}{C:1}{a:3-7}{C:1}{a:3-7}{9:0-1}",
+    "{a:3-6}_{a:3-7}{9:1-2}_{a:3-8}",
+    "{C:2-7} AT {C:3-7}",
+    "{9:3-4}x{9:3-4}",
 )
 _SECRET_SETTINGS = (("", ""), ('token = "', '"'), ("password=", ""), ("api_key: ", ""), ("secret='", "'"))
 _PLACEHOLDER = re.compile(r"\{(.):(\d+)(?:-(\d+))?\}")
@@ -82,7 +95,7 @@ def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list
             words = draw.choice(prose)
             first = draw.randrange(len(words))
             text += "".join(word + " " for word in words[first : first + draw.choice((0, 2, 4, 6, 12))])
-            kind = draw.choice([*_SPELLINGS, None, None])
+            kind = draw.choice([*_SPELLINGS, None, None, None])
             before, after = draw.choice(_SECRET_SETTINGS) if kind == "secret" else ("", "")
             value = invented_value(kind, draw)
             if kind:
@@ -94,12 +107,17 @@ def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list
 
 def invented_value(kind: str | None, draw: random.Random) -> str:
     """A random value of a kind, or for None something that resembles one."""
+    value = spelled(draw.choice(_SPELLINGS[kind] if kind else _LOOK_ALIKES), draw)
+    if kind == "card":
+        return value[:-1] + str(-luhn_sum(re.sub(r"\D", "", value[:-1]) + "0") % 10)
+    return value
+
+
+def spelled(spelling: str, draw: random.Random) -> str:
+    """A spelling with random characters for its placeholders."""
 
     def fill(placeholder: re.Match) -> str:
         length = draw.randint(int(placeholder[2]), int(placeholder[3] or placeholder[2]))
         return "".join(draw.choices(_ALPHABETS[placeholder[1]], k=length))
 
-    value = _PLACEHOLDER.sub(fill, draw.choice(_SPELLINGS[kind] if kind else _LOOK_ALIKES))
-    if kind == "card":
-        return value[:-1] + str(-luhn_sum(re.sub(r"\D", "", value[:-1]) + "0") % 10)
-    return value
+    return _PLACEHOLDER.sub(fill, spelling)

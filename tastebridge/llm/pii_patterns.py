@@ -19,10 +19,21 @@ _PATTERNS = {
 }
 _NEEDS_ONE_OF = {"email": "@", "ip": "0123456789", "card": "0123456789", "phone": "+"}
 
+_NUMBER_KINDS = ("ip", "card", "phone")
+_GROUPED_NUMBER = re.compile(r"[(+]?[0-9]{2,}+(?:[ ().-]++[0-9]{2,}+){2,}+")
 _NOT_A_DIGIT = re.compile(r"[^0-9]")
 _SPELLED_EMAIL = re.compile(r"(?:@|[\[(]at[\])]| AT ).{1,255}(?:\.|[\[(]dot[\])]| DOT ) ?[^\W\d_]{2,}$")
+_WORDS_BEFORE_EMAIL = re.compile(r"(?:[^\W\d_]++ (?!@|[\[(](?:at|dot)[\])]|AT |DOT ))*+")
 _KEY_LIKE = re.compile(r"(?=\S*[0-9])(?=\S*[A-Za-z])\S{12,}|AKIA[A-Z]{16}")
 
+# What looks like a key but usually is none: MD5, SHA-1 and SHA-256 digests, UUIDs, and names made of words and numbers.
+_DIGEST = re.compile(r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}", re.IGNORECASE)
+_UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+_IDENTIFIER = re.compile(r"(?:[A-Z]{0,5}+[a-z]{2,}+(?:[0-9]{1,4}+(?![a-z]))?+[_.-]?+)++")
+_NAMES_A_SECRET = re.compile(r"key|token|secret|passw|pwd|auth(?!or\b)|bearer|credential", re.IGNORECASE)
+_NAMES_A_DIGEST = re.compile(r"commit|sha-?[0-9]|md5|hash|checksum|digest|etag", re.IGNORECASE)
+_CONTEXT_CHARS = 36
+
 
 def base_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each kind that pass its check, ordered by kind and then by start."""
@@ -49,6 +60,33 @@ def is_plausible(kind: str, value: str) -> bool:
     return kind != "secret" or bool(_KEY_LIKE.fullmatch(value))
 
 
+def without_lead_in(kind: str, value: str) -> str:
+    """The value less leading white space and, as a spelled-out email has spaces itself, less plain words before one."""
+    value = value.lstrip()
+    return value[_WORDS_BEFORE_EMAIL.match(value).end() :] if kind == "email" else value
+
+
+def fitting_kind(kind: str, value: str) -> str | None:
+    """The proposed ``kind`` if plausible. The tagger cannot count digits, so a grouped number may be of another."""
+    others = _NUMBER_KINDS if kind in _NUMBER_KINDS and _GROUPED_NUMBER.fullmatch(value) else ()
+    return next((one for one in (kind, *others) if is_plausible(one, value)), None)
+
+
+def is_look_alike(text: str, span: Span) -> bool:
+    """Whether a span is a digest, part of a UUID or a name from code, and the words before it do not call it a secret.
+
+    A digest in quotes may be a key whatever it is assigned to, so it is harmless only if it is called a digest.
+    """
+    before, value = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.start : span.end]
+    if span.kind not in ("secret", *_NUMBER_KINDS) or _NAMES_A_SECRET.search(before):
+        return False
+    if _DIGEST.fullmatch(value):
+        return not before.endswith(("'", '"')) or bool(_NAMES_A_DIGEST.search(before))
+    around = _UUID.finditer(text, span.start - len(before), span.end + _CONTEXT_CHARS)
+    in_uuid = any(uuid.start() <= span.start and span.end <= uuid.end() for uuid in around)
+    return in_uuid or bool(_IDENTIFIER.fullmatch(value))
+
+
 def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
 

@@ -11,8 +11,8 @@ import pytest
 
 from tastebridge.llm import pii, queries
 from tastebridge.llm.pii import Proposal, find_personal_data, fit_detector, reconcile, redact_personal_data
-from tastebridge.llm.pii_examples import planted_examples
-from tastebridge.llm.pii_patterns import base_spans
+from tastebridge.llm.pii_examples import planted_examples, spelled
+from tastebridge.llm.pii_patterns import base_spans, is_look_alike
 from tastebridge.llm.tagger import Span, Tagger, Training, encode, viterbi
 from tests.llm.corpora import bag, by_id, documents, prose, with_clashes, write_corpus
 from tests.support import frame
@@ -23,6 +23,26 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Spellings that the training examples do not have; those under None are harmless.
+UNSEEN_SPELLINGS = {
+    "phone": ["({9:3}) {9:3} {9:4}", "{9:3} {9:3}-{9:4}", "0{9:3} {9:6}", "1-{9:3}-{9:3}-{9:4}", "(020) {9:4} {9:4}"],
+    "email": ["{a:5} (at) {a:6} (dot) com", "{a:3}_{a:5}[at]{a:6}.net", "{a:5} AT {a:6}.org"],
+    "ip": ["fe80::{x:4}:{x:4}:{x:4}:{x:4}", "10.{9:2}.{9:2}[.]{9:2}"],
+    "secret": ["sk-{w:32}", "{a:4}-{9:12}-{w:24}", "{w:48}"],
+    None: [
+        "ISBN 978-{9:1}-{9:3}-{9:5}-X",
+        "order #{9:10}",
+        "{9:2}.{9:6}, {9:2}.{9:6}",
+        "2024-03-1{9:1}T10:3{9:1}:00Z",
+        "#{x:6}",
+        "CVE-20{9:2}-{9:5}",
+        "md5 {x:32}",
+        "getUtf{9:1}StringLength",
+        "1 {9:3} {9:3} {9:3}",
+        "IMG_{9:8}.jpg",
+    ],
+}
+DIGEST, UUID = "9fceb02d0ae598e95dc970b74767f19372d61af8", "123e4567-e89b-12d3-a456-426614174000"
 
 
 def spans_by_hand(text: str) -> list[tuple]:
@@ -104,11 +124,53 @@ def test_clean_text_is_left_alone(detector):
     assert not any(base or added for base, added in detector.find(texts))
 
 
+def test_spellings_kept_out_of_training(detector):
+    draw, texts, truth = random.Random(5), [], set()
+    cases = [(kind, spelling) for kind, spellings in UNSEEN_SPELLINGS.items() for spelling in spellings]
+    for number, (kind, spelling) in enumerate(cases * 20):
+        before, value = prose(number, 6), spelled(spelling, draw)
+        texts.append(f"{before} {value} {prose(-number, 6)}")
+        if kind:
+            truth.add((number, Span(kind, len(before) + 1, len(before) + 1 + len(value))))
+    found = {(number, span) for number, (base, added) in enumerate(detector.find(texts)) for span in base + added}
+    assert len(found & truth) > 0.75 * len(truth)
+    assert len(found & truth) > 0.75 * len(found)
+
+
+def test_digests_and_names_from_code_stay_while_national_numbers_and_spelled_addresses_go(detector):
+    harmless = [f"commit {DIGEST}", DIGEST, UUID, "Base64EncoderFactory2", "MEET AT NOON"]
+    private = {"020 7946 0958": "[PHONE]", "jo AT example DOT com": "[EMAIL]", f"key: {DIGEST}": "key: [SECRET]"}
+    before, after = (
+        [(number, f"See {value} for that.") for number, value in enumerate([*harmless, *values])]
+        for values in (private, private.values())
+    )
+    assert bag(redact_personal_data(documents(before), detector)) == bag(documents(after))
+
+
+@pytest.mark.parametrize(
+    "before, value, harmless",
+    [
+        ('"sha1": "', DIGEST, True),
+        ('x = "', DIGEST, False),
+        ("Authorization: ", DIGEST, False),
+        ("the author of ", DIGEST, True),
+        ("", DIGEST[1:], False),
+        (UUID[:24], UUID[24:], True),
+        ("API_KEY=", UUID, False),
+        ("", "parse_utf8_header", True),
+        ("password: ", "CorrectHorse42Battery", False),
+        ("", "sk_abd12efq34hij5kl", False),
+    ],
+)
+def test_the_words_before_a_value_decide_whether_it_only_looks_like_a_secret(before, value, harmless):
+    assert is_look_alike(before + value, Span("secret", len(before), len(before + value))) == harmless
+
+
 def test_a_value_longer_than_the_overlap_is_whole_wherever_windows_cut_it(detector):
     key = "9f84c612aa5cba46ca3c094d17c405b9dbbd8819"
-    texts = [f"{prose(1)[:start]} {key} {prose(2, 10)}" for start in range(20, 90)]
+    texts = [f'{prose(1)[:start]} "{key}" {prose(2, 10)}' for start in range(20, 90)]
     found = [added for _, added in replace(detector, window=64, overlap=24).find(texts)]
-    assert found == [[Span("secret", start + 1, start + 41)] for start in range(20, 90)]
+    assert found == [[Span("secret", start + 2, start + 42)] for start in range(20, 90)]
 
 
 def test_reconciling_prefers_the_best_set_over_the_best_span():
