@@ -9,21 +9,36 @@ from tastebridge.operators.joins import split_join
 from tastebridge.operators.ratings import CELL
 from tastebridge.sources.scratch import materialize, release
 
+_FALLS, _STAYS = "spare < 0", "spare >= 0"
+
 
 def dense_core(cells: DataFrame, min_per_user: int, min_per_item: int) -> DataFrame:
     """The largest set of the distinct ``cells`` in which every user and item has at least its minimum of ratings.
 
-    Sparse users and sparse items are dropped in turn until a round drops nothing. Each round is stored, so the plan
-    stays short however long a chain of losses is.
+    The cells are stored once. Beside them, every user and item keeps the number of ratings that it can spare. The two
+    sides take turns: those who have just fallen short charge their ratings to the other side, until nobody falls. Each
+    turn stores only such numbers, and the plan stays short however long a chain of losses is.
     """
     cells = materialize(cells.select(*CELL, "rating"))
-    before, size = None, cells.count()
-    while size != before:
-        kept = cells
-        for axis, minimum in zip(CELL, (min_per_user, min_per_item)):
-            sparse = kept.groupBy(axis).count().filter(F.col("count") < minimum)
-            kept = split_join(kept, sparse, [axis], "left_anti")
-        spent, cells = cells, materialize(kept)
-        release(spent)
-        before, size = size, cells.count()
-    return cells
+    resting = _spare_ratings(cells, "user_id", min_per_user)
+    charged = _spare_ratings(_cells_of(cells, resting.filter(_STAYS)), "item_id", min_per_item)
+    while not (fallen := charged.filter(_FALLS)).isEmpty():
+        updated = _after_losing(resting.filter(_STAYS), _cells_of(cells, fallen))
+        release(resting)
+        resting, charged = charged, updated
+    return _cells_of(_cells_of(cells, resting.filter(_STAYS)), charged)
+
+
+def _spare_ratings(cells: DataFrame, axis: str, minimum: int) -> DataFrame:
+    """The *owners* on one axis: their id, and how many ratings they have to ``spare``."""
+    return materialize(cells.groupBy(axis).agg((F.count("*") - minimum).alias("spare")))
+
+
+def _cells_of(cells: DataFrame, owners: DataFrame) -> DataFrame:
+    return split_join(cells, owners, owners.columns[:1], "left_semi")
+
+
+def _after_losing(owners: DataFrame, lost: DataFrame) -> DataFrame:
+    axis = owners.columns[0]
+    charged = split_join(owners, lost.groupBy(axis).count(), [axis], "left")
+    return materialize(charged.select(axis, (F.col("spare") - F.zeroifnull("count")).alias("spare")))
