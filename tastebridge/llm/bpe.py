@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import json
+import sys
 from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -36,13 +38,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 100 <
 
     Null and empty texts have no tokens. Repeated rows and null ids each keep their row, and no rows give no rows. Of
     equal merges the leftmost comes first. The folded words that are broadcast never exceed ``broadcast_bytes``; no
-    result depends on it. Which characters are letters or digits is decided by the Unicode tables of the JVM.
+    result depends on it.
     """
 
     def folded(word: Column) -> Column:
         return encode_word(word.cast("binary"), vocabulary)
 
-    words = F.regexp_extract_all(text_or_empty("text"), F.lit(f"(?U){vocabulary.split_pattern}"), 0)
+    words = split_words(text_or_empty("text"), vocabulary.split_pattern)
     frequent = _frequent(docs.select(F.explode(words).alias("word")), broadcast_bytes)
     known = docs.sparkSession.sparkContext.broadcast(frequent.withColumn("ids", folded(F.col("word"))).toArrow())
 
@@ -56,6 +58,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 100 <
     return docs.select("doc_id", look_up(words).alias("runs")).select("doc_id", F.flatten(parts).alias("ids"))
 
 
+def split_words(text: Column, pattern: str) -> Column:
+    """The matches of a split ``pattern``, whose letters and numbers include those that are newer than the JVM.
+
+    Those come from Arrow's Unicode tables, and are only consulted for characters that the JVM takes for unassigned.
+    """
+    for category, ranges in _unicode_ranges().items():
+        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{ranges}]]]")
+    return F.regexp_extract_all(text, F.lit(f"(?U){pattern}"), 0)
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null if the array is, or if it holds a null or unknown id."""
     return concatenate(ids, vocabulary.pieces)
@@ -139,6 +151,20 @@ def _rank_map(vocabulary: Vocabulary) -> Callable[[Column, Column], Column]:
     return lambda left, right: maps[F.shiftleft(left, _BUCKET_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
 
 
+@cache
+def _unicode_ranges() -> dict[str, str]:
+    """The code points of the letters and of the numbers, each as the inside of a character class."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    is_surrogate = (codes >= 0xD800) & (codes <= 0xDFFF)
+    characters = pa.array(np.where(is_surrogate, 0, codes).view("<U1"))
+
+    def ranges(members: pa.Array) -> str:
+        edges = np.flatnonzero(np.diff(members.to_numpy(zero_copy_only=False), prepend=False, append=False))
+        return "".join(rf"\x{{{start:x}}}-\x{{{end - 1:x}}}" for start, end in edges.reshape(-1, 2))
+
+    return {r"\p{L}": ranges(pc.utf8_is_alpha(characters)), r"\p{N}": ranges(pc.utf8_is_numeric(characters))}
+
+
 def _literal(value: list | dict, data_type: str) -> Column:
     """A large constant, sent as one string that the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

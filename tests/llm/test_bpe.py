@@ -23,6 +23,8 @@ TEXTS = [
     "=" * 999 + " " * 301 + "a" * 20_001 + "\n" * 77 + "1234567890" * 40,
     prose(1, 300).replace(" ", "").replace(".", ""),
     prose(2, 30_000),
+    # Letters and a digit from Unicode 14 to 16. Taken for signs, they would swallow the apostrophe.
+    "\u0870's \U00031350'll \U00010d50'd \U00016ac1's",
 ]
 
 
@@ -50,6 +52,15 @@ def test_odd_rows_are_encoded_alike_whatever_is_broadcast(broadcast_bytes, confi
     assert bag(bpe.encode(docs, vocabulary, broadcast_bytes)) == bag(zip(doc_ids, expected_ids(vocabulary, texts)))
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_character_is_in_the_same_class_as_for_tiktoken(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    ranks = Vocabulary(SINGLE_BYTES).ranks
+    expected = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary(text)
+    (matches,) = documents([(1, text)]).select(bpe.split_words(F.col("text"), pattern)).first()
+    assert set(matches) ^ set(bytes(expected).decode()) == set()
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_ranks_in_any_order_merge_as_in_tiktoken(seed):
     draw = random.Random(seed)
