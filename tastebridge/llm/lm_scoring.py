@@ -7,6 +7,7 @@ document's own n-grams are left out of both models while it is scored, so that i
 The models grow with the corpus and are never gathered. The corpus is stored as blocks of tokens. Each block sends its
 distinct n-grams, already counted, to the shards that own them, and gets back their totals. However frequent an n-gram
 is, it thus costs one entry for each block. The totals go to the buckets that hold the blocks; no token is shuffled.
+Every shard also tells how many n-grams it owns, from which each block adds up the size of the vocabulary.
 
 With millions of blocks and shards, such packets would shrink to single n-grams, and the shard of a frequent one would
 hear from every block. Packets then travel through relays, each of which merges those of some thousand senders.
@@ -35,7 +36,7 @@ from tastebridge.sources.scratch import materialize
 
 _START, _END = np.uint64(1), np.uint64(2)
 _REQUESTS = "n int, shard long, block long, keys binary, counts binary"
-_REPLIES = "n int, shard long, block long, totals binary"
+_REPLIES = "n int, shard long, block long, totals binary, owned long"
 _SCORES = "n_tokens long, target_loss double, background_loss double, score double"
 # Up to eight consecutive blocks of a task form a stack, which is one file and is scored in one piece.
 _STACK = "block DIV 8 AS stack"
@@ -72,9 +73,8 @@ class NgramModels:
 
 
 class _Corpus(NamedTuple):
-    """The size of the shared vocabulary, and pairs of totals for target and background."""
+    """Pairs of totals for target and background."""
 
-    vocabulary: int
     documents: np.ndarray
     tokens: np.ndarray
 
@@ -99,7 +99,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, models: NgramMo
         )
     )
     sizes = np.array([_documents_and_tokens(table) for table in (targets, blocks)], float)
-    corpus = _Corpus(blocks.select(F.explode("words")).distinct().count(), *sizes.T)
+    corpus = _Corpus(*sizes.T)
     route = models.route(corpus.tokens[1])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,12 +187,13 @@ class _Block:
             in_target, target_counts = np.unique(keys[self.in_target[self.owners]], return_counts=True)
             counts = np.stack([np.zeros_like(overall), overall])
             counts[0, np.searchsorted(distinct, in_target)] = target_counts
-            yield _packets(n, self.number, distinct, counts, shards)
+            yield _packets(n, self.number, distinct, counts, shards, np.arange(shards))
 
     def scores(self, replies: pa.Table, models: NgramModels, corpus: _Corpus) -> pa.Table:
         sides = [(self.in_target, 1.0), (np.ones_like(self.in_target), corpus.tokens[0] / corpus.tokens[1])]
         chances, histories = [None, None], [None, None]
         replies = replies.filter(replies["block"].to_numpy() == self.number)
+        vocabulary = replies["owned"].to_numpy()[replies["n"].to_numpy() == 1].sum()
         for n, keys in self._ngrams(models.order):
             totals = _pairs(replies.filter(replies["n"].to_numpy() == n).sort_by("shard")["totals"])
             index, own = self._rank_and_own_count(keys)
@@ -200,7 +201,7 @@ class _Block:
                 count = scale * (totals[side][index] - own * counted[self.owners])
                 if n == 1:
                     others = scale * (corpus.tokens[side] - self.lengths * counted)[self.owners]
-                    chances[side] = (count + models.unigram_prior) / (others + models.unigram_prior * corpus.vocabulary)
+                    chances[side] = (count + models.unigram_prior) / (others + models.unigram_prior * vocabulary)
                 else:
                     smoothed = count + models.backoff_weight * chances[side]
                     chances[side] = smoothed / (histories[side] + models.backoff_weight)
@@ -220,15 +221,17 @@ class _Block:
         return rank, own
 
 
-def _packets(n: int, sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One request for each shard that owns some of the sorted keys. A shard owns a range, sent as differences."""
+def _packets(
+    n: int, sender: int, keys: np.ndarray, counts: np.ndarray, shards: int, asked: np.ndarray
+) -> pa.RecordBatch:
+    """One request, if need be empty, for each shard ``asked``. It owns a range of the sorted keys, sent as gaps."""
     owner = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    cuts = np.flatnonzero(np.diff(owner)) + 1
+    cuts = np.searchsorted(owner, asked[1:])
     return pa.record_batch(
         {
-            "n": np.full(len(cuts) + 1, n, np.int32),
-            "shard": owner[np.append(0, cuts)],
-            "block": np.full(len(cuts) + 1, sender),
+            "n": np.full(len(asked), n, np.int32),
+            "shard": asked,
+            "block": np.full(len(asked), sender),
             "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
             "counts": [_pack(part) for part in np.split(counts, cuts, axis=1)],
         }
@@ -245,10 +248,11 @@ class _Inbox:
         self._index, self.keys = pd.factorize(np.concatenate(keys).view(np.uint64), sort=sort)
         self.counts = np.stack([np.bincount(self._index, side).astype(np.int64) for side in _pairs(requests["counts"])])
 
-    def answer(self, totals: np.ndarray) -> pa.Table:
-        """Return the ``totals`` of the keys to each sender, in the order that it asked."""
+    def answer(self, totals: np.ndarray, owned: int) -> pa.Table:
+        """Tell each sender the ``totals`` in the order that it asked, and how many keys are ``owned`` by the shard."""
         parts = np.split(totals[:, self._index], self._cuts, axis=1)
-        return self._senders.append_column("totals", pa.array(map(_pack, parts)))
+        replies = self._senders.append_column("totals", pa.array(map(_pack, parts)))
+        return replies.append_column("owned", pa.repeat(owned, len(parts)))
 
 
 def _replies(requests: DataFrame, shards: int, onward: Sequence[int]) -> DataFrame:
@@ -259,14 +263,16 @@ def _replies(requests: DataFrame, shards: int, onward: Sequence[int]) -> DataFra
 
     def add_up(received: pa.Table) -> pa.Table:
         inbox = _Inbox(received, sort=False)
-        return inbox.answer(inbox.counts)
+        return inbox.answer(inbox.counts, len(inbox.keys))
 
     def pass_on(received: pa.Table) -> pa.Table:
-        inbox, (n, relay) = _Inbox(received, sort=True), (received[name][0].as_py() for name in ("n", "relay"))
-        return pa.table(_packets(n, relay, inbox.keys, inbox.counts, shards * onward[0]))
+        n, shard, relay = (received[name][0].as_py() for name in ("n", "shard", "relay"))
+        inbox, finer = _Inbox(received, sort=True), shard * onward[0] + np.arange(onward[0])
+        return pa.table(_packets(n, relay, inbox.keys, inbox.counts, shards * onward[0], finer))
 
     def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
-        return _Inbox(received, sort=True).answer(_pairs(replies.sort_by("finer")["totals"]))
+        totals = _pairs(replies.sort_by("finer")["totals"])
+        return _Inbox(received, sort=True).answer(totals, sum(replies["owned"].to_pylist()))
 
     def delivered(packets: DataFrame, *address: str) -> GroupedData:
         needed = min(shards * math.prod(onward) // _INBOXES_PER_TASK, MAX_TASKS)
@@ -277,7 +283,9 @@ def _replies(requests: DataFrame, shards: int, onward: Sequence[int]) -> DataFra
         return delivered(requests, "shard").applyInArrow(add_up, _REPLIES)
     relays = delivered(requests.withColumn("relay", F.pmod(F.xxhash64("block"), math.prod(onward))), "shard", "relay")
     answered = _replies(relays.applyInArrow(pass_on, _REQUESTS), shards * onward[0], onward[1:])
-    returned = answered.selectExpr("n", f"shard DIV {onward[0]} AS shard", "block AS relay", "shard AS finer", "totals")
+    returned = answered.selectExpr(
+        "n", f"shard DIV {onward[0]} AS shard", "block AS relay", "shard AS finer", "totals", "owned"
+    )
     return relays.cogroup(delivered(returned, "shard", "relay")).applyInArrow(hand_back, _REPLIES)
 
 
