@@ -29,6 +29,7 @@ _BUCKET_SHIFT = 5
 _SHORT_WORD_BYTES = 32
 _LONGEST_BROADCAST_WORD = 4096
 _WORDS_PER_STEP = 1 << 20
+_CODE_POINTS_PER_STEP = 1 << 14
 # Words are broadcast in whole tiers of frequency, of which there are this many for each doubling.
 _TIERS_PER_DOUBLING = 8
 
@@ -154,15 +155,19 @@ def _rank_map(vocabulary: Vocabulary) -> Callable[[Column, Column], Column]:
 @cache
 def _unicode_ranges() -> dict[str, str]:
     """The code points of the letters and of the numbers, each as the inside of a character class."""
-    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    is_surrogate = (codes >= 0xD800) & (codes <= 0xDFFF)
-    characters = pa.array(np.where(is_surrogate, 0, codes).view("<U1"))
 
-    def ranges(members: pa.Array) -> str:
-        edges = np.flatnonzero(np.diff(members.to_numpy(zero_copy_only=False), prepend=False, append=False))
+    def characters(first: int) -> pa.Array:
+        codes = np.arange(first, first + _CODE_POINTS_PER_STEP, dtype="<u4")
+        is_surrogate = (codes >= 0xD800) & (codes <= 0xDFFF)
+        return pa.array(np.where(is_surrogate, 0, codes).view("<U1"))
+
+    def ranges(is_member: Callable[[pa.Array], pa.Array]) -> str:
+        steps = map(characters, range(0, sys.maxunicode, _CODE_POINTS_PER_STEP))
+        members = np.concatenate([is_member(step) for step in steps])
+        edges = np.flatnonzero(np.diff(members, prepend=False, append=False))
         return "".join(rf"\x{{{start:x}}}-\x{{{end - 1:x}}}" for start, end in edges.reshape(-1, 2))
 
-    return {r"\p{L}": ranges(pc.utf8_is_alpha(characters)), r"\p{N}": ranges(pc.utf8_is_numeric(characters))}
+    return {r"\p{L}": ranges(pc.utf8_is_alpha), r"\p{N}": ranges(pc.utf8_is_numeric)}
 
 
 def _literal(value: list | dict, data_type: str) -> Column:
