@@ -38,8 +38,8 @@ _START, _END = np.uint64(1), np.uint64(2)
 _REQUESTS = "n int, shard long, block long, keys binary, counts binary"
 _REPLIES = "n int, shard long, block long, totals binary, owned long"
 _SCORES = "n_tokens long, target_loss double, background_loss double, score double"
-# Up to eight consecutive blocks of a task form a stack, which is one file and is scored in one piece.
-_STACK = "block DIV 8 AS stack"
+# Up to two consecutive blocks of a task form a stack, which is one file and is scored in one piece.
+_STACK = "block DIV 2 AS stack"
 _BYTES_PER_TOKEN = 4
 _INBOXES_PER_TASK = 2
 
