@@ -1,51 +1,70 @@
-"""Each user's items with the largest dot products, exactly, by way of a ball tree (Ram and Gray, KDD 2012).
+"""Each user's items with the largest dot products, exactly, without shuffling a row for each user and group of items.
 
-No item in a ball can score above ``user · centre + |user| · radius``. A first descent into the most promising balls
-gives each user a score that their last listed item will at least have. A second one enters every ball whose bound
-reaches that floor. Each level of the tree is a table, and a step down is a shuffle of the users still under way.
+Items are sorted by the length of their vectors, so all that follow one lie in a ball about the origin, and none of them
+can score above ``|user| · radius`` (Teflioudi et al., SIGMOD 2015). A user descends through these nested balls until
+that bound cannot displace their last listed item, their *floor*.
+
+Each level of the descent holds as many items as all before it. Its stored pages are read by every party of users, and a
+task multiplies them as matrices. Only scores that beat a floor leave the task. Where all vectors are equally long the
+bound skips nothing, and the time, but not the memory, is that of users times items.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastebridge.functions.numeric import dot_product, leading_columns, quantize_array
-from tastebridge.functions.vectors import as_matrix, vector_sum
-from tastebridge.models.clustering import k_means
+from tastebridge.functions.vectors import as_matrix
 from tastebridge.models.factorization import Vectors
-from tastebridge.operators.joins import split_join
-from tastebridge.operators.ranking import top_n, with_position
+from tastebridge.operators.joins import MAX_TASKS
+from tastebridge.operators.pages import packed, page_of
+from tastebridge.operators.ranking import with_position
 from tastebridge.operators.recommend import best_unrated
 from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize, read_stored
 
-_PROBED_BALLS = 3
-# A ball starts out this many times smaller than allowed, so that few clusters have to be cut for their size.
-_SLACK = 4
+# A page of items and a party of users, in units of ``tile_rows``.
+_PAGE_TILES = 8
+# The pages that one task holds.
+_SHELF_PAGES = 16
+_USERS_PER_PRODUCT = 512
 # Widens the bounds by more than any rounding error.
-_MARGIN = 1e-8
+_MARGIN = 1e-12
 
 
 def best_items(vectors: Vectors, rated: DataFrame, n: int, fan_out: int = 256) -> DataFrame:
     """``user_id, item_id, score, rank``: each user's ``n`` best items outside the distinct cells ``rated``.
 
-    Ties go to the smallest item. ``fan_out``, the most entries of one ball, changes only the cost.
+    Ties go to the smallest item. ``fan_out``, the items between one ball and the next, changes only the cost.
     """
-    tree = _BallTree.of(vectors.items, fan_out)
+    if fan_out < 1:
+        raise ValueError("a ball must hold at least one item more than the next")
     depths = rated.groupBy("user_id").agg(F.count("*").alias("depth"))
     users = vectors.users.join(depths, "user_id", "left").withColumn("depth", F.zeroifnull("depth") + n)
-    users = materialize(users.withColumn("floor", F.lit(-math.inf)))
-    last_listed = best_unrated(tree.probe(users), rated, n).filter(F.col("rank") == n).select("user_id", "score")
-    raised = users.join(last_listed, "user_id", "left").withColumn("floor", F.coalesce("score", "floor"))
-    return best_unrated(tree.search(materialize(raised.drop("score"))), rated, n)
+    users, page_rows = materialize(users), _PAGE_TILES * tile_rows(users.sparkSession)
+    items = vectors.items.withColumn("squares", dot_product(F.col("item_vector"), F.col("item_vector")))
+    items = with_position(items, [], [F.desc("squares"), "item_id"])
+    items = materialize(items.selectExpr("item_id", "item_vector", f"int(position DIV {page_rows}) AS page"))
+    pages = max(math.ceil(items.count() / page_rows), 1)
+
+    schema = StructType([users.schema["user_id"], items.schema["item_id"]]).add("score", "double")
+    best, start = read_stored(users.sparkSession, schema.add("rank", "integer")), 0
+    while start < pages:
+        best, end = materialize(best), min(max(2 * start, _SHELF_PAGES), pages)
+        floors = best.filter(F.col("rank") == n).selectExpr("user_id", "score AS floor", "item_id AS floor_item")
+        level = _shelved(items.filter(F.col("page").between(start, end - 1)), math.ceil((end - start) / _SHELF_PAGES))
+        found = _challengers(users.join(floors, "user_id", "left"), users.count(), level, fan_out)
+        best, start = best_unrated(best.drop("rank").union(found), rated, n), end
+    return best
 
 
 def nearest_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -60,82 +79,87 @@ def nearest_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
     return best_items(Vectors(users, items), nothing, 1).selectExpr("user_id", "item_id AS label")
 
 
-@dataclass(frozen=True)
-class _BallTree:
-    """Tables of ``ball, entry, centre, radius``: the ``inner`` levels from the root, and ``leaves`` of items."""
-
-    inner: list[DataFrame]
-    leaves: DataFrame
-
-    @classmethod
-    def of(cls, items: DataFrame, fan_out: int) -> _BallTree:
-        if fan_out < 2 * _SLACK:
-            raise ValueError(f"a ball must hold at least {2 * _SLACK} entries")
-        levels, entries = [], items.toDF("entry", "centre").withColumn("radius", F.lit(0.0))
-        while (count := entries.count()) > fan_out:
-            points = entries.withColumn("features", array_to_vector(F.col("centre")))
-            clustered = k_means(points, math.ceil(_SLACK * count / fan_out), iterations=5).drop("features")
-            ball = F.floor(F.col("position") / fan_out) * count + F.col("label")
-            placed = with_position(clustered, ["label"], ["entry"]).select(ball.alias("ball"), *entries.columns)
-            levels.append(materialize(placed))
-            entries = materialize(_enclosing_balls(levels[-1]))
-        leaves, *inner = [*levels, entries.select(F.lit(0).cast("long").alias("ball"), "*")]
-        return cls(inner[::-1], leaves)
-
-    def probe(self, users: DataFrame) -> DataFrame:
-        """``user_id, item_id, score`` from the few balls whose centres score best."""
-        visits = _at_root(users)
-        for level in self.inner:
-            offers = _step_down(visits, users.withColumn("depth", F.lit(_PROBED_BALLS)), level, F.lit(0.0))
-            visits = top_n(offers, ["user_id"], [F.desc("score"), "entry"], _PROBED_BALLS)
-        return self._items(visits, users)
-
-    def search(self, users: DataFrame) -> DataFrame:
-        """``user_id, item_id, score`` for at least each user's ``depth`` best items that reach their ``floor``."""
-        visits = _at_root(users)
-        for level in self.inner:
-            visits = _step_down(visits, users.withColumn("depth", F.lit(2**31 - 1)), level, F.col("radius"))
-        return self._items(visits, users)
-
-    def _items(self, visits: DataFrame, users: DataFrame) -> DataFrame:
-        return _step_down(visits, users, self.leaves, F.lit(0.0)).withColumnRenamed("entry", "item_id")
-
-
-def _at_root(users: DataFrame) -> DataFrame:
-    return users.select("user_id", F.lit(0).cast("long").alias("entry"))
-
-
-def _enclosing_balls(level: DataFrame) -> DataFrame:
-    totals = level.groupBy("ball").agg(vector_sum(F.col("centre")).alias("total"), F.count("*").alias("entries"))
-    middles = totals.select("ball", F.transform("total", lambda value: value / F.col("entries")).alias("middle"))
-    offset = F.zip_with("centre", "middle", lambda own, shared: own - shared)
-    reach = F.sqrt(dot_product(offset, offset)) + F.col("radius") + _MARGIN
-    radii = level.join(middles, "ball").groupBy("ball").agg(F.max(reach))
-    return middles.join(radii, "ball").toDF("entry", "centre", "radius")
-
-
-def _step_down(visits: DataFrame, users: DataFrame, level: DataFrame, radius: Column) -> DataFrame:
-    """``user_id, entry, score``: in each ball that a user visits, the ``depth`` best bounds that reach their ``floor``.
-
-    The visitors of a popular ball are divided into parties, each of which gets its own copy of the entries.
-    """
-
-    def score(visitors: pa.Table, entries: pa.Table) -> pa.Table:
-        entries = entries.sort_by("entry")
-        centres = as_matrix(entries["centre"])
-        vectors = as_matrix(visitors["user_vector"]) if len(visitors) else centres[:0]
-        reach = np.outer(np.linalg.norm(vectors, axis=1), entries["radius"].to_numpy())
-        bounds = quantize_array(vectors @ centres.T + reach)
-        bounds[bounds < visitors["floor"].to_numpy()[:, None] - _MARGIN] = -np.inf
-        rows, columns = leading_columns(bounds, visitors["depth"].to_numpy())
-        ids = {"user_id": visitors["user_id"].take(rows), "entry": entries["entry"].take(columns)}
-        return pa.table(ids | {"score": bounds[rows, columns]})
-
-    visits = materialize(visits.select("user_id", F.col("entry").alias("ball")))
-    parties = visits.groupBy("ball").agg(F.ceil(F.count("*") / (8 * tile_rows(users.sparkSession))).alias("parties"))
-    visitors = split_join(visits, parties, ["ball"]).join(users, "user_id")
-    visitors = visitors.select("ball", F.pmod(F.xxhash64("user_id"), "parties").alias("party"), *users.columns)
-    party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
-    entries = split_join(level, parties, ["ball"]).select("ball", party, "entry", "centre", radius.alias("radius"))
-    schema = StructType([users.schema["user_id"], level.schema["entry"]]).add("score", "double")
-    return visitors.groupBy("ball", "party").cogroup(entries.groupBy("ball", "party")).applyInArrow(score, schema)
+def _shelved(items: DataFrame, shelves: int) -> DataFrame:
+    """One stored row for each page, in so many partitions, each of which starts with its longest vectors."""
+    pages = packed(items.repartitionById(shelves, "page"), ["page"])
+    return materialize(pages.sortWithinPartitions("page")).drop("page").coalesce(shelves)
+
+
+def _challengers(users: DataFrame, count: int, pages: DataFrame, step: int) -> DataFrame:
+    """``user_id, item_id, score``: on each shelf, the ``depth`` best items that beat the floor of each of the users."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for _, run in groupby(tiles, lambda tile: tile["party"][0].as_py()):
+            party = None
+            for tile in run:
+                party = party or _Party(tile)
+                party.descend(tile["item_id"].flatten(), as_matrix(tile["item_vector"].flatten()), step)
+            yield from party.leaders().to_batches()
+
+    spark = users.sparkSession
+    tiles = count // tile_rows(spark) + 1
+    parties = max(math.ceil(tiles / _PAGE_TILES), min(tiles, spark.sparkContext.defaultParallelism))
+    dealt = users.withColumn("party", page_of("user_id", F.lit(parties)))
+    visitors = packed(dealt.repartitionById(min(parties, MAX_TASKS), "party"), ["party"])
+    schema = StructType([users.schema["user_id"]]).add("item_id", pages.schema["item_id"].dataType.elementType)
+    return visitors.crossJoin(pages.hint("shuffle_replicate_nl")).mapInArrow(search, schema.add("score", "double"))
+
+
+class _Party:
+    """Inside a task: some users, and the best items that they have met so far."""
+
+    def __init__(self, tile: pa.RecordBatch):
+        items = tile["item_id"].flatten()
+        self._users, self._depths = tile["user_id"].flatten(), tile["depth"].flatten().to_numpy()
+        self._vectors = as_matrix(tile["user_vector"].flatten())
+        self._lengths = np.linalg.norm(self._vectors, axis=1) * (1 + _MARGIN)
+        self._floors = np.array(tile["floor"].flatten().fill_null(-math.inf))
+        self._floor_items = np.array(tile["floor_item"].flatten().fill_null(items[0]))
+        self._found = [pa.table({"user": np.arange(0), "item_id": items[:0], "score": np.zeros(0)})]
+        self._unranked = 0
+
+    def descend(self, items: pa.Array, vectors: np.ndarray, step: int) -> None:
+        """Work through a page, ``step`` items at a time, with the users whose floor these can still beat."""
+        ids, lengths, everyone = np.array(items), np.linalg.norm(vectors, axis=1), np.arange(len(self._users))
+        for shell in np.split(np.argsort(-lengths), range(step, len(items), step)):
+            bounds, shell = quantize_array(self._lengths * lengths[shell[0]]), shell[np.argsort(ids[shell])]
+            hopeful, factors = everyone[self._beats(everyone, bounds, ids[shell[0]])], vectors[shell].T
+            for start in range(0, len(hopeful), _USERS_PER_PRODUCT):
+                users = hopeful[start : start + _USERS_PER_PRODUCT]
+                scores = self._vectors[users] @ factors
+                gains = self._beats(users, quantize_array(scores.max(axis=1)), ids[shell[0]])
+                if gains.any():
+                    self._admit(users[gains], quantize_array(scores[gains]), items.take(shell))
+            if 2 * self._unranked > len(self._found[0]):
+                self._rank()
+
+    def leaders(self) -> pa.Table:
+        self._rank()
+        return self._found[0].set_column(0, "user_id", self._users.take(self._found[0]["user"].to_numpy()))
+
+    def _beats(self, users: np.ndarray, scores: np.ndarray, items: np.ndarray) -> np.ndarray:
+        floors = self._floors[users]
+        return (scores > floors) | (scores == floors) & (items < self._floor_items[users])
+
+    def _admit(self, users: np.ndarray, scores: np.ndarray, items: pa.Array) -> None:
+        enters = self._beats(users[:, None], scores, np.array(items))
+        flooded = np.flatnonzero(enters.sum(axis=1) > self._depths[users])
+        rows, columns = leading_columns(scores[flooded], self._depths[users[flooded]])
+        enters[flooded] = False
+        enters[flooded[rows], columns] = True
+        rows, columns = np.nonzero(enters)
+        found = {"user": users[rows], "item_id": items.take(columns), "score": scores[rows, columns]}
+        self._found.append(pa.table(found))
+        self._unranked += len(rows)
+
+    def _rank(self) -> None:
+        """Cut each user's items to their depth, and raise the floors of those who have so many."""
+        order = [("user", "ascending"), ("score", "descending"), ("item_id", "ascending")]
+        found = pa.concat_tables(self._found).combine_chunks().sort_by(order)
+        users = found["user"].to_numpy()
+        spare = self._depths[users] - (np.arange(len(users)) - np.searchsorted(users, users) + 1)
+        last = found.filter(spare == 0)
+        self._floors[users[spare == 0]] = last["score"].to_numpy()
+        self._floor_items[users[spare == 0]] = last["item_id"].to_numpy()
+        self._found, self._unranked = [found.filter(spare >= 0)], 0

@@ -23,7 +23,7 @@ from tastebridge.plans.recommendations import RECOMMEND_MOST_RATED_SQL, factor_r
 from tastebridge.sources.dataset import read_table
 from tastebridge.sources.scratch import materialize
 from tests.samples import SPARSE, SPARSE_CASES, UNUSABLE, skewed_rows
-from tests.support import assert_rows, frame, rows_of, run_sql, write_dataset
+from tests.support import assert_rows, counting_rows, frame, rows_of, run_sql, write_dataset
 
 PRODUCT_MEAN_SQL = f"""
     SELECT user_id, item_id, mean, rating FROM {sql.usable("target_tests", "product_id", "customer_id")}
@@ -106,6 +106,17 @@ def test_the_ball_tree_finds_the_exact_lists_through_several_levels(tiny_tiles):
     assert_rows(found, top_by_brute_force(vectors, rated, 5))
 
 
+def test_unclustered_vectors_are_ranked_without_moving_a_row_for_each_user_and_ball(spark):
+    rng = np.random.default_rng(2)
+    sides = {"user": rng.normal(size=(300, 32)).tolist(), "item": rng.normal(size=(2000, 32)).tolist()}
+    named = {side: [(f"{side} {at}", vector) for at, vector in enumerate(rows)] for side, rows in sides.items()}
+    vectors = Vectors(*(frame(named[s], f"{s}_id STRING, {s}_vector ARRAY<DOUBLE>") for s in sides))
+    with counting_rows(spark) as moved:
+        found = rows_of(best_items(vectors, frame([], "user_id STRING, item_id STRING"), n=3))
+    assert_rows(found, top_by_brute_force(vectors, set(), 3))
+    assert moved["shuffled"] + moved["written"] < 10 * (300 + 2000)
+
+
 def test_factor_lists_are_the_exact_top_ten_and_owe_their_hits_to_the_vectors(spark, data_dir):
     rated = set(rows_of(run_sql(f"SELECT user_id, item_id FROM {sql.TRAINING}", data_dir)))
     liked = set(rows_of(run_sql(f"SELECT user_id, item_id FROM {sql.HELD_OUT} WHERE rating >= 4", data_dir)))
