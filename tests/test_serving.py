@@ -1,6 +1,7 @@
 """A saved model predicts as the fitted one does, from buckets that are never shuffled."""
 
 import random
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -98,3 +99,13 @@ def test_an_empty_model_and_an_empty_batch_give_no_predictions(spark, tmp_path):
     for training, cases in (([], SPARSE_CASES), (SPARSE, [])):
         Neighborhood().fit(frame(training)).save(tmp_path)
         assert_rows(NeighborhoodModel.load(spark, tmp_path).predict(frame(cases)), [])
+
+
+def test_saving_a_model_shuffles_each_edge_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    edges = materialize(spark.range(100_000).selectExpr("id AS src", "if(id < 500, 0, id DIV 20) AS dst", "1D AS sim"))
+    model = replace(Neighborhood().fit(frame(SPARSE)), graph=edges)
+    with counting_rows(spark) as moved:
+        model.save(tmp_path, buckets=3)
+    assert 100_000 < moved["shuffled"] < 120_000
+    assert_rows(NeighborhoodModel.load(spark, tmp_path).graph, edges)
