@@ -64,3 +64,14 @@ def test_neighbors_are_exact_when_a_page_holds_fewer_than_are_sought(tiny_tiles,
     monkeypatch.setattr(tiled_crowd, "_VISITS", (1, 3, None))
     ratings = blockbuster_ratings(60, 4, share=0.7)
     assert_rows(SimilarityGraph.of(Metric.PEARSON.matrix(frame(ratings))).nearest(5), DenseModel(ratings).nearest(5), 0)
+
+
+def test_pairs_that_no_case_hears_are_neither_shuffled_nor_stored(spark, configure):
+    configure({TILE_ROWS_SETTING: 400})
+    picks = [(user, item) for user in range(RATERS) for item in (-1, user % 10, 10 + user // 300)]
+    ratings = [(user, item, 1 + hash((user, item)) % 5) for user, item in picks]
+    cases = [(user, item, 3) for user in range(0, RATERS, 301) for item in (-1, 3)]
+    with counting_rows(spark) as moved:
+        scores = rows_of(Neighborhood().fit(frame(ratings)).predict(frame(cases)).select("user_id", "item_id", "score"))
+    assert_rows(scores, DenseModel(ratings).scores(cases), 1e-9)
+    assert moved["shuffled"] + moved["written"] < 25 * len(ratings)
