@@ -1,8 +1,10 @@
 """From a stream of rating events to a stream of changes, each with the rating that it replaces.
 
 The deciding event of every cell is kept in Spark's state store. A micro-batch gets and puts the keys of its own events
-and reads nothing else, so its cost does not depend on the length of the history. Sums that follow the current ratings
-can then be ordinary streaming aggregations of the changes.
+and reads nothing else. Sums that follow the current ratings can then be ordinary streaming aggregations of the changes.
+
+Every key costs a few round trips between Python and the store. Single cells therefore share a key with the others of
+their bucket, which bounds the round trips of a large batch; in return an event rewrites its whole bucket.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from collections.abc import Iterator, Sequence
 from itertools import islice, product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, StructType
 
@@ -24,8 +28,9 @@ from tastebridge.operators.events import is_withdrawal
 from tastebridge.operators.ratings import CELL, has_ids
 from tastebridge.session import tile_rows
 
-# Keys are grouped in shards, because Spark pays for every group. Running jobs depend on this number staying as it is.
+# Keys are grouped in shards, because Spark pays for every group. Running jobs depend on these two numbers.
 _SHARDS = 1024
+_BUCKETS = 32 * _SHARDS
 _EVENTS_PER_STEP = 100_000
 
 # Spark opens a processor in a helper process that does not see the files shipped with the application.
@@ -34,7 +39,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def rating_changes(events: DataFrame) -> DataFrame:
     """``user_id, item_id, old, new`` whenever the current rating of a cell changes; null stands for none."""
-    return _follow(events, CELL).select("user_id", F.inline("changed")).drop("differs")
+    events = _recent(events).withColumn("bucket", F.pmod(F.xxhash64(*CELL), _BUCKETS))
+    # In pandas, a single null would turn a column of integers into floats.
+    events = events.withColumns({name: F.coalesce(name, F.lit(-(2**63))) for name in ("instant", "event_id")})
+    output = StructType([*events.select(*CELL).schema.toNullable(), *StructType.fromDDL("old double, new double")])
+    processor = _DecidingBuckets(to_arrow_schema(events.schema.toNullable()))
+    shards = events.withColumn("shard", F.col("bucket") % _SHARDS).groupBy("shard")
+    return shards.transformWithStateInPandas(processor, output, "append", "none")
 
 
 def changes_in_profiles(events: DataFrame) -> DataFrame:
@@ -49,17 +60,23 @@ def changes_in_profiles(events: DataFrame) -> DataFrame:
 
 def _follow(events: DataFrame, scope: Sequence[str]) -> DataFrame:
     """``user_id, tile, changed, rated``: pages of the changed cells beside pages of all that share their ``scope``."""
-    rating = F.when(~is_withdrawal(), F.col("rating").cast("double")).alias("rating")
-    events = events.filter(has_ids()).select(*CELL, F.unix_micros("event_time").alias("instant"), "event_id", rating)
+    events = _recent(events)
     user, *event = events.schema.toNullable()
     cell = StructType([event[0], *StructType.fromDDL("old double, new double, differs boolean")])
     output = StructType([user]).add("tile", "long").add("changed", ArrayType(cell)).add("rated", ArrayType(cell))
     value = StructType().add("events", ArrayType(StructType(event)))
     processor = _DecidingEvents(events.select(*scope).schema, value, tile_rows(events.sparkSession))
-    sharded = events.mapInArrow(_latest, events.schema).withColumn("shard", F.pmod(F.xxhash64(*scope), _SHARDS))
+    sharded = events.withColumn("shard", F.pmod(F.xxhash64(*scope), _SHARDS))
     return sharded.groupBy("shard").transformWithState(processor, output, "append", "none")
 
 
+def _recent(events: DataFrame) -> DataFrame:
+    """``user_id, item_id, instant, event_id, rating`` of the events that may decide a cell; null withdraws a rating."""
+    rating = F.when(~is_withdrawal(), F.col("rating").cast("double")).alias("rating")
+    events = events.filter(has_ids()).select(*CELL, F.unix_micros("event_time").alias("instant"), "event_id", rating)
+    return events.mapInArrow(_latest, events.schema)
+
+
 def _latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop superseded events before the shuffle, so that a flood on one cell does not reach one task."""
     for batch in batches:
@@ -68,6 +85,49 @@ def _latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(places.group_by(CELL, use_threads=False).aggregate([("place", "max")])["place_max"].to_numpy())
 
 
+class _DecidingBuckets(StatefulProcessor):
+    """Maps each bucket to the latest events of its cells as one Arrow batch, withdrawals included."""
+
+    def __init__(self, schema: pa.Schema):
+        self._schema = schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        key, value = StructType().add("bucket", "long"), StructType().add("events", "binary")
+        self._known = handle.getMapState("deciding_events", key, value)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        step = []
+        for frame in rows:
+            step.append(pa.record_batch([pa.array(frame[f.name], f.type) for f in self._schema], schema=self._schema))
+            if sum(map(len, step)) >= _EVENTS_PER_STEP:
+                yield self._apply(step)
+                step = []
+        if step:
+            yield self._apply(step)
+
+    def _apply(self, arrivals: list[pa.RecordBatch]) -> pd.DataFrame:
+        keys = [(bucket,) for bucket in pa.Table.from_batches(arrivals)["bucket"].unique().to_pylist()]
+        values = (self._known.getValue(key)[0] for key in keys if self._known.containsKey(key))
+        stored = [pa.ipc.read_record_batch(pa.py_buffer(value), self._schema) for value in values]
+        events = pa.Table.from_batches([*arrivals, *stored]).combine_chunks().to_batches()[0]
+        events = events.append_column("is_stored", pa.array(np.arange(len(events)) >= sum(map(len, arrivals))))
+        events = events.sort_by([(name, "ascending") for name in ("bucket", *CELL, "instant", "event_id", "is_stored")])
+        buckets, users, items, ratings, is_stored = (
+            events[name].to_numpy(zero_copy_only=False) for name in ("bucket", *CELL, "rating", "is_stored")
+        )
+        last = np.flatnonzero(np.append((users[1:] != users[:-1]) | (items[1:] != items[:-1]), True))
+        deciding, buckets = events.select(self._schema.names).take(last), buckets[last]
+        for bucket in np.unique(buckets[~is_stored[last]]).tolist():
+            start, end = np.searchsorted(buckets, [bucket, bucket + 1])
+            self._known.updateValue((bucket,), (deciding[start:end].serialize().to_pybytes(),))
+
+        old, new = np.full(len(last), np.nan), ratings[last]
+        old[np.searchsorted(last, np.flatnonzero(is_stored))] = ratings[is_stored]
+        changed = (old != new) & ~(np.isnan(old) & np.isnan(new))
+        cells = {"user_id": users[last], "item_id": items[last], "old": old, "new": new}
+        return pd.DataFrame({name: column[changed] for name, column in cells.items()})
+
+
 class _DecidingEvents(StatefulProcessor):
     """Maps each key to the latest ``(item_id, instant, event_id, rating)`` of its cells, withdrawals included."""
 

@@ -204,3 +204,13 @@ def test_a_flood_of_events_on_one_cell_is_reduced_before_the_shuffle(spark, tmp_
         means = maintain_item_means(watch_table(spark, tmp_path / "events", "rating_events"), tmp_path).finish()
     assert_rows(means.drop("total"), [(2**60 + 3, 1, 4997 % 5)], 0)
     assert 0 < rows["shuffled"] < 10
+
+
+def test_a_large_batch_of_cells_writes_far_fewer_keys_to_the_state(spark, tmp_path):
+    cells = 120_000
+    columns = "id % 10 AS user_id", "id DIV 10 AS item_id", "1D + id % 5 AS rating", "timestamp(0) AS event_time"
+    spark.range(cells).selectExpr("id AS event_id", *columns).write.parquet(str(tmp_path / "events"))
+    job = maintain_item_means(watch_table(spark, tmp_path / "events", "rating_events"), tmp_path)
+    assert_rows(job.finish().groupBy("n", "mean").count(), [(10, 3, cells // 10)])
+    steps = [step for progress in job.query.recentProgress for step in progress.stateOperators]
+    assert 0 < sum(step.customMetrics["rocksdbPutCount"] for step in steps) < cells / 2
