@@ -16,6 +16,13 @@ def blockbuster_ratings(users: int, blockbusters: int, share: float = 0.8, seed:
     return [(user, item, rng.randint(2, 10) / 2) for user, item in picks]
 
 
+def club_ratings(clubs: int = 2, members: int = 500, items: int = 10, picks: int = 4, seed: int = 0) -> list[tuple]:
+    """The members of each club pick among its own items, some twice. By default their pairs far outnumber the cells."""
+    rng = random.Random(seed)
+    raters = [user for user in range(clubs * members) for _ in range(picks)]
+    return [(user, user // members * items + rng.randrange(items), rng.randint(2, 10) / 2) for user in raters]
+
+
 class DenseModel:
     def __init__(self, ratings: list[tuple]):
         users, items, values = zip(*ratings)
