@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastebridge.functions.numeric import clamp
@@ -14,9 +14,11 @@ from tastebridge.models.biases import Biases, light_biases
 from tastebridge.operators.edges import both_directions, top_k_edges
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.matrix import RatingMatrix
+from tastebridge.operators.patch import Patch, find_pairs, leading
 from tastebridge.operators.ratings import CELL, in_roles, swap_roles
 from tastebridge.operators.scoring import PREDICTION, as_cases, contributors
 from tastebridge.operators.similarity import similar_pairs
+from tastebridge.operators.vicinity import Vicinities
 from tastebridge.sources.scratch import materialize
 
 # A correlation over this many raters is trusted by half when an item's neighbours are chosen.
@@ -39,16 +41,18 @@ class InterpolationModel:
     def fit(cls, ratings: DataFrame, k: int = 10, ridge: float = 5.0) -> InterpolationModel:
         """Regress each item's deviations on those of its ``k`` most correlated items, all weights at once.
 
-        Spark sums the normal equations over the raters, so an item is solved from at most k² numbers however
-        popular it is.
+        An item's neighbours are chosen and weighed in the one task that gets its raters' profiles. Where those would
+        not fit, Spark sums the normal equations over the raters, so even a blockbuster is solved from k² numbers.
         """
         if k < 1 or ridge <= 0:
             raise ValueError("the neighbour count and the ridge penalty must be positive")
         matrix = RatingMatrix.of(ratings)
         biases = light_biases(matrix)
         deviations = RatingMatrix.of(in_roles(biases.residuals(matrix), "item_id", "user_id", "value"))
+        if Vicinities.pay_off(deviations) and (vicinities := Vicinities.of(deviations)):
+            return cls(biases, deviations, _weights_in(vicinities, k, ridge))
 
-        strength = F.abs("sim") * F.col("overlap") / (F.col("overlap") + _HALF_TRUST_OVERLAP)
+        strength = _strength(F.abs("sim"), F.col("overlap"))
         related = both_directions(similar_pairs(deviations, min_overlap=2).withColumn("sim", strength))
         slots = materialize(top_k_edges(related, k).selectExpr("dst AS src", "src AS dst", "rank AS slot"))
 
@@ -65,6 +69,37 @@ class InterpolationModel:
         return scored.withColumn("prediction", clamp(F.col("baseline") + F.zeroifnull("lift"))).select(*PREDICTION)
 
 
+def _strength(correlation: Column | np.ndarray, overlap: Column | np.ndarray) -> Column | np.ndarray:
+    return correlation * overlap / (overlap + _HALF_TRUST_OVERLAP)
+
+
+def _weights_in(vicinities: Vicinities, k: int, ridge: float) -> DataFrame:
+    """``src, dst, weight``. The matrix is transposed, so a patch's users are items, and its items their raters."""
+
+    def step(patch: Patch, items: np.ndarray, rows: pa.Table) -> list:
+        edges = patch.edges_from(items, min_overlap=2)
+        chosen = np.sort(leading(edges.src, _strength(np.abs(edges.sim), edges.overlap), k)[0])
+        item, neighbor = edges.src[chosen], edges.dst[chosen]
+        solved, first, system = np.unique(item, return_index=True, return_inverse=True)
+        slot = np.arange(len(item)) - first[system] + 1
+
+        owner, own = patch.cells_of(solved)
+        sample, theirs = patch.cells_on(patch.item[own])
+        found, edge = find_pairs((solved[owner[sample]], patch.user[theirs]), (item, neighbor))
+        samples = np.zeros((len(own), slot.max(initial=1) + 1))
+        samples[:, 0], samples[sample[found], slot[edge]] = patch.total[own], patch.total[theirs[found]]
+        grams = [x.T @ x for x in np.split(samples, np.flatnonzero(np.diff(owner, prepend=-1)))]
+        weights = _ridge_weights(np.array(grams)[1:], ridge)
+        return [patch.users.take(neighbor), patch.users.take(item), weights[system, slot - 1]]
+
+    return vicinities.among_co_raters(step, "user_id AS src", "user_id AS dst", "total AS weight")
+
+
+def _ridge_weights(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """For each matrix of summed products, the weights that regress slot 0 on the other slots."""
+    return np.linalg.solve(gram[:, 1:, 1:] + ridge * np.eye(gram.shape[1] - 1), gram[:, 1:, :1])[:, :, 0]
+
+
 def _normal_equations(deviations: RatingMatrix, slots: DataFrame) -> DataFrame:
     """For each item ``dst``, the ``sums`` of products between its own deviations (slot 0) and its neighbours'."""
     own = deviations.cells.select(*CELL, F.lit(0).alias("slot"), "total")
@@ -89,7 +124,7 @@ def _ridge_solver(k: int, ridge: float):
         row, column, value = (field.to_numpy() for field in sums.flatten().flatten())
         gram = np.zeros((len(sums), k + 1, k + 1))
         gram[item, row, column] = gram[item, column, row] = value
-        weights = np.linalg.solve(gram[:, 1:, 1:] + ridge * np.eye(k), gram[:, 1:, :1])
+        weights = _ridge_weights(gram, ridge)
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * k, weights.ravel())
 
     return solve
