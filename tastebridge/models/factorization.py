@@ -1,9 +1,13 @@
-"""Latent vectors for users and items with ids of any type, learned by alternating least squares."""
+"""Latent vectors for users and items with ids of any type, learned by alternating least squares.
+
+Ids are dealt into blocks by ``circles``. The cells of a block are stored once and stay in their bucket; a half-step
+moves only vectors, one copy to each block that reads it.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,20 +18,31 @@ from pyspark.sql.types import StructType
 
 from tastebridge.functions.numeric import dot_product
 from tastebridge.functions.vectors import as_matrix, as_vectors, vector_sum
+from tastebridge.operators.circles import OTHER_AXIS, Layout
+from tastebridge.operators.dense import index_in
 from tastebridge.operators.joins import split_join
+from tastebridge.operators.patch import distinct_pairs
 from tastebridge.operators.ratings import CELL
-from tastebridge.session import concurrently, tile_rows
+from tastebridge.session import concurrently
+from tastebridge.sources.buckets import MAX_BUCKETS, materialize_bucketed
 from tastebridge.sources.scratch import materialize, release
 
 _CELLS_PER_BLOCK = 20_000
+_CIRCLES_PER_BLOCK = 4
+_BLOCKS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """``user_id, user_vector`` and ``item_id, item_vector``."""
+    """``user_id, user_vector`` and ``item_id, item_vector``.
+
+    A fit to implicit feedback also offers ``picks``: ``user_id, item_vector, weight`` rows, whose weighted mean for a
+    user is that of the vectors of all their items, weighted by confidence.
+    """
 
     users: DataFrame
     items: DataFrame
+    picks: DataFrame | None = None
 
     def with_affinity(self, rows: DataFrame) -> DataFrame:
         """Add the dot product of each row's two vectors as ``affinity``; 0 if either is unknown."""
@@ -38,20 +53,53 @@ class Vectors:
 
 @dataclass(frozen=True)
 class _Side:
-    """The cells as ``id, other, value``, dealt into blocks by ``id``. A crowded id ``is_split`` over several."""
+    """The cells as ``id, other, value``, in the ``block`` of their ``id``. A crowded id ``is_split`` over several.
+
+    A cell's ``reader`` is its block on the other side, which needs the vector of its ``id``.
+    """
 
     cells: DataFrame
+    buckets: int
     has_split_ids: bool
 
     @classmethod
-    def of(cls, cells: DataFrame, axis: str, other: str) -> _Side:
-        cells = cells.select(F.col(axis).alias("id"), F.col(other).alias("other"), "value")
-        shards = cells.groupBy("id").agg(F.ceil(F.count("*") / tile_rows(cells.sparkSession)).alias("shards"))
-        crowded = materialize(shards.filter(F.col("shards") > 1))
-        shard = F.pmod(F.xxhash64("other"), "shards")
-        block = F.pmod(F.xxhash64("id", shard), F.lit(cells.count() // _CELLS_PER_BLOCK + 1))
-        dealt = split_join(cells, crowded, ["id"], "left").withColumns({"block": block, "is_split": shard.isNotNull()})
-        return cls(materialize(dealt.drop("shards")), not crowded.isEmpty())
+    def both(cls, cells: DataFrame) -> list[_Side]:
+        """Stored cells by user and by item."""
+        spark, layout = cells.sparkSession, Layout.of(cells)
+        blocks = cells.count() // _CELLS_PER_BLOCK + 1
+        buckets = min(max(blocks // _BLOCKS_PER_BUCKET, spark.sparkContext.defaultParallelism), blocks, MAX_BUCKETS)
+
+        def circles(axis: str) -> DataFrame:
+            found = layout.circles(axis, 4, "cells", _CELLS_PER_BLOCK / _CIRCLES_PER_BLOCK)
+            return found.select(axis, F.pmod("circle", F.lit(blocks)).alias("home"))
+
+        homes = dict(zip(CELL, concurrently(spark, circles, CELL))) if blocks > 1 else {}
+        for axis in CELL:
+            cells = split_join(cells, homes[axis], [axis]) if homes else cells.withColumn("home", F.lit(0))
+            block = ((F.col("home") + F.col("page")) % blocks).cast("int")
+            place = {f"{axis}_block": block, f"{axis}_is_split": F.col("pages").isNotNull()}
+            cells = layout.paged(cells, axis).withColumns(place).drop("home", "page", "pages")
+        cells = materialize(cells)
+
+        def side(axis: str) -> _Side:
+            other = OTHER_AXIS[axis]
+            own = cells.select(axis, other, "value", f"{axis}_block", f"{axis}_is_split", f"{other}_block")
+            own = own.toDF("id", "other", "value", "block", "is_split", "reader").repartition(buckets, "block")
+            return cls(materialize_bucketed(own, ["block"], buckets), buckets, not layout.crowded[axis].isEmpty())
+
+        return concurrently(spark, side, CELL)
+
+    def beside(self, fixed: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        """``id`` and ``columns``, from each block's cells in order, with the ``fixed`` ``vector`` of their other id."""
+
+        def apply(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+            cells = cells.sort_by([("id", "ascending"), ("other", "ascending")])
+            met = vectors["vector"].take(index_in(cells["other"], vectors["id"]))
+            return function(cells.append_column("vector", met))
+
+        copies = fixed.select(F.explode("readers").alias("block"), "id", "vector").repartition(self.buckets, "block")
+        schema = StructType([self.cells.schema["id"], *StructType.fromDDL(columns)])
+        return self.cells.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(apply, schema)
 
 
 @dataclass(frozen=True)
@@ -77,38 +125,41 @@ class Factorization:
         Every vector solves the normal equations of all its id's cells. Those of a crowded id are summed in many
         tasks and solved once, so how the work is split does not change the result.
         """
-        cells = materialize(cells)
-        by_user, by_item = concurrently(cells.sparkSession, lambda axes: _Side.of(cells, *axes), [CELL, CELL[::-1]])
+        by_user, by_item = _Side.both(materialize(cells))
         scale = math.sqrt(3 / self.rank) / 2**63
         start = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(index), "id") * scale for index in range(self.rank)))
-        users = items = materialize(by_user.cells.select("id").distinct().withColumn("vector", start))
+        users = by_user.cells.groupBy("id").agg(F.collect_set("reader").alias("readers")).withColumn("vector", start)
+        stored = []
         for _ in range(self.iterations):
-            spent = users, items
-            items = materialize(self._best_response(by_item, users))
-            users = materialize(self._best_response(by_user, items))
+            spent, stored = stored, []
+            items = self._best_response(by_item, users, stored)
+            users = self._best_response(by_user, items, stored)
             for vectors in spent:
                 release(vectors)
-        return Vectors(users.toDF("user_id", "user_vector"), items.toDF("item_id", "item_vector"))
-
-    def _best_response(self, side: _Side, fixed: DataFrame) -> DataFrame:
-        """``id, vector``: the least-squares vectors of one side, given those of the other."""
+        picks = by_user.beside(items, _weighted_means, "item_vector array<double>, weight double")
+        return Vectors(
+            users.selectExpr("id AS user_id", "vector AS user_vector"),
+            items.selectExpr("id AS item_id", "vector AS item_vector"),
+            picks.withColumnRenamed("id", "user_id") if self.implicit else None,
+        )
+
+    def _best_response(self, side: _Side, fixed: DataFrame, stored: list[DataFrame]) -> DataFrame:
+        """``id, readers, vector``: one side's least-squares vectors, given the other's. Adds to what is ``stored``."""
         solver = _LeastSquares(self.rank, self.regularization, _gram(fixed, self.rank) if self.implicit else None)
 
-        def solve_block(block: pa.Table) -> pa.Table:
-            return solver.solve_block(block)
-
         @F.arrow_udf("array<double>")
         def solve_sums(sums: pa.Array) -> pa.Array:
             return as_vectors(solver.solve(as_matrix(sums)))
 
-        schema = StructType([side.cells.schema["id"], *StructType.fromDDL("is_split boolean, vector array<double>")])
-        met = split_join(side.cells, fixed.toDF("other", "vector"), ["other"]).drop("other")
-        results = met.groupBy("block").applyInArrow(solve_block, schema)
+        columns = "is_split boolean, readers array<int>, vector array<double>"
+        results = materialize(side.beside(fixed, solver.solve_block, columns))
+        stored.append(results)
         if not side.has_split_ids:
             return results.drop("is_split")
-        results = materialize(results)
-        pooled = results.filter("is_split").groupBy("id").agg(vector_sum(F.col("vector")).alias("sums"))
-        return results.filter("NOT is_split").drop("is_split").union(pooled.select("id", solve_sums("sums")))
+        readers = F.array_distinct(F.flatten(F.collect_list("readers"))).alias("readers")
+        pooled = results.filter("is_split").groupBy("id").agg(readers, vector_sum(F.col("vector")).alias("vector"))
+        stored.append(materialize(pooled.withColumn("vector", solve_sums("vector"))))
+        return results.filter("NOT is_split").drop("is_split").union(stored[-1])
 
 
 @dataclass(frozen=True)
@@ -120,7 +171,7 @@ class _LeastSquares:
     unrated: np.ndarray | None
 
     def solve_block(self, cells: pa.Table) -> pa.Table:
-        """``id, is_split, vector``; for a split id, ``vector`` holds this block's share of its sums."""
+        """``id, is_split, readers, vector``; for a split id, ``vector`` holds this block's share of its sums."""
         ids, sums = self._normal_equations(cells.sort_by("id"))
         whole = ~ids["is_split"].to_numpy()
         solved = ids.filter(whole).append_column("vector", as_vectors(self.solve(sums[whole])))
@@ -134,13 +185,28 @@ class _LeastSquares:
 
     def _normal_equations(self, cells: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The ids of sorted cells, and for each in one row: its matrix, its right-hand side and its cell count."""
-        starts = np.flatnonzero(np.diff(cells["id"].combine_chunks().dictionary_encode().indices, prepend=-1))
+        starts = _starts(cells)
         counts = np.diff(starts, append=len(cells))
         vectors, values = as_matrix(cells["vector"]), cells["value"].to_numpy()[:, None]
         weighted, targets = (vectors, values) if self.unrated is None else (vectors * values, values + 1)
         matrices = [weighted[start : start + n].T @ vectors[start : start + n] for start, n in zip(starts, counts)]
         sums = [np.reshape(matrices, (len(starts), -1)), np.add.reduceat(vectors * targets, starts), counts[:, None]]
-        return cells.select(["id", "is_split"]).take(starts), np.hstack(sums)
+        owners, blocks, _ = distinct_pairs(np.repeat(np.arange(len(starts)), counts), cells["reader"].to_numpy())
+        readers = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(starts) + 1)), blocks.astype(np.int32))
+        return cells.select(["id", "is_split"]).take(starts).append_column("readers", readers), np.hstack(sums)
+
+
+def _starts(cells: pa.Table) -> np.ndarray:
+    """Where each id of sorted cells begins."""
+    return np.flatnonzero(np.diff(cells["id"].combine_chunks().dictionary_encode().indices, prepend=-1))
+
+
+def _weighted_means(cells: pa.Table) -> pa.Table:
+    """For each id of sorted cells, the mean of their vectors by ``value``, and the sum of those values."""
+    starts, values = _starts(cells), cells["value"].to_numpy()[:, None]
+    sums, weights = (np.add.reduceat(terms, starts) for terms in (as_matrix(cells["vector"]) * values, values))
+    means, weights = as_vectors(sums / weights), weights[:, 0].astype(float)
+    return pa.table({"id": cells["id"].take(starts), "item_vector": means, "weight": weights})
 
 
 def _gram(vectors: DataFrame, rank: int) -> np.ndarray:

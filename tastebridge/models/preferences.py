@@ -48,8 +48,11 @@ class PreferenceModel:
         sets similar users apart. Every user ends up with the closest of all centres, however many there are: by default
         √(users / 2). A cluster is named after its smallest user id.
         """
-        picks = split_join(self.matrix.cells, self.vectors.items, ["item_id"]).groupBy("user_id")
-        tastes = picks.agg(Summarizer.mean(array_to_vector(F.col("item_vector")), _confidence()).alias("taste"))
+        picks = self.vectors.picks
+        if picks is None:
+            picks = split_join(self.matrix.cells, self.vectors.items, ["item_id"]).withColumn("weight", _confidence())
+        taste = Summarizer.mean(array_to_vector(F.col("item_vector")), F.col("weight"))
+        tastes = picks.groupBy("user_id").agg(taste.alias("taste"))
         points = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes).drop("taste"))
         users = points.count()
         labelled = k_means(points, min(clusters or math.isqrt(users // 2), users), seed)
