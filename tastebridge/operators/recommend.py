@@ -12,6 +12,7 @@ from tastebridge.operators.ranking import first_available, first_per_key, top_n
 from tastebridge.operators.ratings import CELL, mean_ratings, swap_roles, usable
 from tastebridge.operators.scoring import tally, vote
 from tastebridge.operators.similarity import Metric, supported_neighbors
+from tastebridge.operators.vicinity import Vicinities
 from tastebridge.session import tile_rows
 from tastebridge.sources.scratch import materialize
 
@@ -28,8 +29,12 @@ def from_similar_users(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap
     mean plus the neighbours' weighted mean deviation on the item.
     """
     matrix = Metric.PEARSON.matrix(ratings)
-    neighbors = supported_neighbors(matrix, k, min_overlap, positive_only=True)
+    vicinities = Vicinities.of(matrix, steps=3) if Vicinities.pay_off(matrix) else None
+    neighbors = supported_neighbors(matrix, k, min_overlap, positive_only=True, vicinities=vicinities)
     neighbors = materialize(neighbors.selectExpr("src AS user_id", "dst AS rater", "sim"))
+    if vicinities:
+        return vicinities.best_items(mean_ratings(ratings, "user_id"), matrix.cells, n, neighbors)
+
     opinions = _neighbor_opinions(neighbors, matrix, n)
     lifts = opinions.groupBy(*CELL).agg(tally(vote(F.col("sim"))).alias("lift"))
     unrated = lifts.join(matrix.cells, list(CELL), "left_anti")
