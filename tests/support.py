@@ -124,8 +124,11 @@ def _same_row(left: tuple, right: tuple, tolerance: float) -> bool:
 
 
 @contextmanager
-def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """When the block ends, has the rows that this thread's jobs have ``read``, ``shuffled`` and ``written`` in it."""
+def counting_rows(spark: SparkSession, with_bytes: bool = False) -> Iterator[Counter]:
+    """When the block ends, has the rows that this thread's jobs have ``read``, ``shuffled`` and ``written`` in it.
+
+    ``with_bytes`` adds the ``shuffled_bytes``.
+    """
     context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -139,6 +142,8 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(scala_context.statusStore().lastStageAttempt, stages):
         rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        if with_bytes:
+            rows.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 class Stopped(Exception):
