@@ -36,8 +36,10 @@ def allocate(candidates: DataFrame, per_user: int, per_item: int) -> DataFrame:
 
 
 def _still_open(candidates: DataFrame, granted: DataFrame) -> DataFrame:
-    for end in CELL:
+    """A user's few grants ride along with their count, which spares shuffling the candidates a third time."""
+    by_user = granted.groupBy("user_id").agg(F.count("*").alias("count"), F.collect_list("item_id").alias("given"))
+    for end, taken in (("item_id", granted.groupBy("item_id").count()), ("user_id", by_user)):
         room = F.col(f"{end}_room") - F.zeroifnull("count")
-        candidates = split_join(candidates, granted.groupBy(end).count(), [end], "left").filter(room > 0)
+        candidates = split_join(candidates, taken, [end], "left").filter(room > 0)
         candidates = candidates.withColumn(f"{end}_room", room).drop("count")
-    return candidates.join(granted, list(CELL), "left_anti")
+    return candidates.filter(~F.array_contains("given", F.col("item_id")).eqNullSafe(True)).drop("given")
