@@ -10,7 +10,7 @@ from tastebridge.operators.blocs import bloc_effects
 from tastebridge.operators.evaluation import absolute_error
 from tastebridge.operators.joins import split_join
 from tastebridge.operators.ratings import CELL
-from tastebridge.operators.scoring import as_cases, cast_votes, contributors, outcome, summed, vote
+from tastebridge.operators.scoring import as_cases, cast_votes, outcome, summed, vote
 from tastebridge.sources.scratch import materialize
 
 _PEARSON = Neighborhood()
@@ -23,14 +23,19 @@ def rater_influence(training: DataFrame, held_out: DataFrame) -> DataFrame:
     user's mean or similarity depends on the rater, so leaving them out means subtracting their vote, not refitting.
     """
     model = _PEARSON.fit(training)
-    graph = model.graph.stored()
+    graph = model.graph
     cases = model.with_baseline(as_cases(held_out).groupBy(*CELL, "actual").agg(F.count("*").alias("repeats")))
     cases = materialize(cases)
-    totals = graph.votes(cases, model.matrix).groupBy(*CELL).agg(*summed(cast_votes()))
-    voted = materialize(split_join(cases, totals, CELL))
+    if graph.anchors is None:
+        found = materialize(graph.contributors(cases, model.matrix).select(*CELL, "rater", "n", "total", "sim"))
+        votes = found.withColumns(vote(F.col("sim")))
+    else:
+        graph = graph.stored()
+        found, votes = graph.contributors(cases, model.matrix), graph.votes(cases, model.matrix)
+    voted = materialize(split_join(cases, votes.groupBy(*CELL).agg(*summed(cast_votes())), CELL))
 
     effects = _effects(F.col("sim"))
-    listed = split_join(contributors(cases, model.matrix, graph.pairs, undirected=True), voted, CELL)
+    listed = split_join(found, voted, CELL)
     if graph.anchors is None:
         rows = listed.select("rater", *(effect.alias(name) for name, effect in effects.items()))
     else:
