@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastebridge.functions.dates import utc_day
 from tastebridge.functions.numeric import is_finite
 from tastebridge.operators.ranking import top_n
+from tastebridge.sources.scratch import materialize
 from tastebridge.sources.tables import Batch, KeyedTable
 from tastebridge.streaming.runner import StreamJob, first_deliveries, start_stateful_batches
 
 _LISTS = "window_start DATE, item_id BIGINT, n BIGINT, mean DOUBLE, rank INT"
+# So many consecutive windows of an item share one key in the state store. Running jobs depend on this number.
+_WINDOWS_PER_KEY = 7
 
 
 def maintain_trending_items(
@@ -26,16 +29,46 @@ def maintain_trending_items(
     schema = StructType.fromDDL(_LISTS)
     lists = KeyedTable(events.sparkSession, f"{folder}/trending_items", ["window_start", "rank"], schema=schema)
     rated = events.filter(F.col("item_id").isNotNull() & is_finite(F.col("rating")))
-    counts = (
-        first_deliveries(rated, "item_id", "rating", "event_time")
-        .groupBy(F.window("event_time", f"{days} days", "1 day"), "item_id")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
-        .select(utc_day(F.col("window.start")).alias("window_start"), "item_id", "n", "mean")
-    )
+    counts = _window_sums(first_deliveries(rated, "item_id", "rating", "event_time"), days)
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return top_n(rows, ["window_start"], [F.desc("n"), "item_id"], n)
 
     def apply(updated: DataFrame, batch: Batch) -> None:
-        listed = lists.read(matching=updated.select("window_start").distinct())
-        unchanged = listed.join(updated, ["window_start", "item_id"], "left_anti").drop("rank")
-        lists.merge(top_n(updated.union(unchanged), ["window_start"], [F.desc("n"), "item_id"], n), batch=batch)
+        # An updated item that is not among these has n others ahead of it, and so has any older entry of it.
+        leaders = materialize(ranked(_by_window(updated)).drop("rank"))
+        listed = lists.read(matching=leaders.select("window_start").distinct())
+        others = listed.join(leaders, ["window_start", "item_id"], "left_anti").drop("rank")
+        lists.merge(ranked(leaders.union(others)), batch=batch)
 
     return StreamJob(start_stateful_batches(counts, folder, apply, interval), lists)
+
+
+def _window_sums(events: DataFrame, days: int) -> DataFrame:
+    """For each item and ``run`` of consecutive windows, the number and the total of the ratings in each of those."""
+    if days < 1:
+        raise ValueError(f"a window must last at least one day, not {days}")
+    day = F.col("day")
+    runs = F.sequence(F.floor((day - (days - 1)) / _WINDOWS_PER_KEY), F.floor(day / _WINDOWS_PER_KEY))
+    sums = []
+    for at in range(_WINDOWS_PER_KEY):
+        rating = F.when((day - _first_day(at)).between(0, days - 1), F.col("rating"))
+        sums += [F.count(rating).alias(f"n_{at}"), F.sum(rating).alias(f"total_{at}")]
+    dated = events.withColumn("day", F.unix_date(utc_day(F.col("event_time"))))
+    return dated.withColumn("run", F.explode(runs)).groupBy("run", "item_id").agg(*sums)
+
+
+def _by_window(sums: DataFrame) -> DataFrame:
+    """``window_start, item_id, n, mean`` for the windows with events."""
+
+    def window(at: int) -> Column:
+        start, count = F.date_from_unix_date(_first_day(at)), F.col(f"n_{at}")
+        return F.struct(start.alias("window_start"), count.alias("n"), F.try_divide(f"total_{at}", count).alias("mean"))
+
+    windows = sums.select("item_id", F.inline(F.array(*map(window, range(_WINDOWS_PER_KEY)))))
+    return windows.filter(F.col("n") > 0).select("window_start", "item_id", "n", "mean")
+
+
+def _first_day(at: int) -> Column:
+    """The first day, counted from 1970, of the window ``at`` some place in its ``run``."""
+    return (F.col("run") * _WINDOWS_PER_KEY + at).cast("int")
