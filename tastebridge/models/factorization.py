@@ -1,7 +1,7 @@
 """Latent vectors for users and items with ids of any type, learned by alternating least squares.
 
-Ids are dealt into blocks by ``circles``. The cells of a block are stored once and stay in their bucket; a half-step
-moves only vectors, one copy to each block that reads it.
+Users are dealt into blocks by ``circles``, and items follow their raters. The cells of a block are stored once and stay
+in their bucket, and so do its vectors; a half-step moves one copy of a vector to each *other* block that reads it.
 """
 
 from __future__ import annotations
@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,28 @@ class Vectors:
         return joined.select(*rows.columns, affinity.alias("affinity"))
 
 
+@dataclass(frozen=True)
+class _Solved:
+    """One side's ``id, readers, vector``: the ``local`` ones in the bucket of their ``block``, and ``loose`` ones."""
+
+    local: DataFrame | None
+    loose: DataFrame | None
+
+    def all(self) -> DataFrame:
+        """Both kinds; a loose vector has the block -1."""
+        parts = [] if self.local is None else [self.local]
+        if self.loose is not None:
+            parts.append(self.loose.withColumn("block", F.lit(-1)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def at_readers(self, buckets: int) -> DataFrame:
+        """``block, id, vector`` for at least the blocks that read it, in so many ``buckets``."""
+        others = F.explode(F.array_remove("readers", F.col("block"))).alias("block")
+        sent = self.all().select(others, "id", "vector").repartition(buckets, "block")
+        # Spark unites frames that are partitioned alike bucket by bucket, without another shuffle.
+        return sent if self.local is None else sent.union(self.local.select(sent.columns))
+
+
 @dataclass(frozen=True)
 class _Side:
     """The cells as ``id, other, value``, in the ``block`` of their ``id``. A crowded id ``is_split`` over several.
@@ -69,17 +92,7 @@ class _Side:
         blocks = cells.count() // _CELLS_PER_BLOCK + 1
         buckets = min(max(blocks // _BLOCKS_PER_BUCKET, spark.sparkContext.defaultParallelism), blocks, MAX_BUCKETS)
 
-        def circles(axis: str) -> DataFrame:
-            found = layout.circles(axis, 4, "cells", _CELLS_PER_BLOCK / _CIRCLES_PER_BLOCK)
-            return found.select(axis, F.pmod("circle", F.lit(blocks)).alias("home"))
-
-        homes = dict(zip(CELL, concurrently(spark, circles, CELL))) if blocks > 1 else {}
-        for axis in CELL:
-            cells = split_join(cells, homes[axis], [axis]) if homes else cells.withColumn("home", F.lit(0))
-            block = ((F.col("home") + F.col("page")) % blocks).cast("int")
-            place = {f"{axis}_block": block, f"{axis}_is_split": F.col("pages").isNotNull()}
-            cells = layout.paged(cells, axis).withColumns(place).drop("home", "page", "pages")
-        cells = materialize(cells)
+        cells = materialize(_in_blocks(cells, layout, blocks))
 
         def side(axis: str) -> _Side:
             other = OTHER_AXIS[axis]
@@ -89,16 +102,17 @@ class _Side:
 
         return concurrently(spark, side, CELL)
 
-    def beside(self, fixed: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-        """``id`` and ``columns``, from each block's cells in order, with the ``fixed`` ``vector`` of their other id."""
+    def beside(self, fixed: _Solved, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        """``block, id`` and ``columns``, from each block's cells in order, with the ``vector`` of their other id."""
 
         def apply(cells: pa.Table, vectors: pa.Table) -> pa.Table:
             cells = cells.sort_by([("id", "ascending"), ("other", "ascending")])
             met = vectors["vector"].take(index_in(cells["other"], vectors["id"]))
-            return function(cells.append_column("vector", met))
+            results = function(cells.append_column("vector", met))
+            return results.add_column(0, "block", pa.repeat(cells["block"][0], len(results)))
 
-        copies = fixed.select(F.explode("readers").alias("block"), "id", "vector").repartition(self.buckets, "block")
-        schema = StructType([self.cells.schema["id"], *StructType.fromDDL(columns)])
+        schema = StructType([*self.cells.select("block", "id").schema, *StructType.fromDDL(columns)])
+        copies = fixed.at_readers(self.buckets)
         return self.cells.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(apply, schema)
 
 
@@ -129,7 +143,7 @@ class Factorization:
         scale = math.sqrt(3 / self.rank) / 2**63
         start = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(index), "id") * scale for index in range(self.rank)))
         users = by_user.cells.groupBy("id").agg(F.collect_set("reader").alias("readers")).withColumn("vector", start)
-        stored = []
+        users, stored = _Solved(None, users), []
         for _ in range(self.iterations):
             spent, stored = stored, []
             items = self._best_response(by_item, users, stored)
@@ -138,28 +152,29 @@ class Factorization:
                 release(vectors)
         picks = by_user.beside(items, _weighted_means, "item_vector array<double>, weight double")
         return Vectors(
-            users.selectExpr("id AS user_id", "vector AS user_vector"),
-            items.selectExpr("id AS item_id", "vector AS item_vector"),
-            picks.withColumnRenamed("id", "user_id") if self.implicit else None,
+            users.all().selectExpr("id AS user_id", "vector AS user_vector"),
+            items.all().selectExpr("id AS item_id", "vector AS item_vector"),
+            picks.drop("block").withColumnRenamed("id", "user_id") if self.implicit else None,
         )
 
-    def _best_response(self, side: _Side, fixed: DataFrame, stored: list[DataFrame]) -> DataFrame:
-        """``id, readers, vector``: one side's least-squares vectors, given the other's. Adds to what is ``stored``."""
-        solver = _LeastSquares(self.rank, self.regularization, _gram(fixed, self.rank) if self.implicit else None)
+    def _best_response(self, side: _Side, fixed: _Solved, stored: list[DataFrame]) -> _Solved:
+        """One side's least-squares vectors, given the other's. Adds to what is ``stored``."""
+        unrated = _gram(fixed.all(), self.rank) if self.implicit else None
+        solver = _LeastSquares(self.rank, self.regularization, unrated)
 
         @F.arrow_udf("array<double>")
         def solve_sums(sums: pa.Array) -> pa.Array:
             return as_vectors(solver.solve(as_matrix(sums)))
 
         columns = "is_split boolean, readers array<int>, vector array<double>"
-        results = materialize(side.beside(fixed, solver.solve_block, columns))
+        results = materialize_bucketed(side.beside(fixed, solver.solve_block, columns), ["block"], side.buckets)
         stored.append(results)
         if not side.has_split_ids:
-            return results.drop("is_split")
+            return _Solved(results.drop("is_split"), None)
         readers = F.array_distinct(F.flatten(F.collect_list("readers"))).alias("readers")
         pooled = results.filter("is_split").groupBy("id").agg(readers, vector_sum(F.col("vector")).alias("vector"))
         stored.append(materialize(pooled.withColumn("vector", solve_sums("vector"))))
-        return results.filter("NOT is_split").drop("is_split").union(stored[-1])
+        return _Solved(results.filter("NOT is_split").drop("is_split"), stored[-1])
 
 
 @dataclass(frozen=True)
@@ -196,6 +211,29 @@ class _LeastSquares:
         return cells.select(["id", "is_split"]).take(starts).append_column("readers", readers), np.hstack(sums)
 
 
+def _in_blocks(cells: DataFrame, layout: Layout, blocks: int) -> DataFrame:
+    """Add, for both axes, each cell's ``<axis>_block`` and whether its id is split: ``<axis>_is_split``.
+
+    A page of an item joins the block that holds most of its cells. Without such a majority it joins that of any one
+    rater, so that a block attracts items in proportion to its own cells.
+    """
+    if blocks > 1:
+        circles = layout.circles("user_id", 4, "cells", _CELLS_PER_BLOCK / _CIRCLES_PER_BLOCK)
+        cells = split_join(cells, circles.select("user_id", F.pmod("circle", F.lit(blocks)).alias("home")), ["user_id"])
+    else:
+        cells = cells.withColumn("home", F.lit(0))
+    is_split, home = F.col("pages").isNotNull(), ((F.col("home") + F.col("page")) % blocks).cast("int")
+    cells = layout.paged(cells, "user_id").withColumns({"user_id_block": home, "user_id_is_split": is_split})
+    cells, block = layout.paged(cells.drop("home", "page", "pages"), "item_id"), F.col("user_id_block")
+    if blocks > 1:
+        page = Window.partitionBy("item_id", "page")
+        cells = cells.repartition(layout.tasks, "item_id", "page")
+        cells = cells.withColumn("usual", F.mode(block, deterministic=True).over(page))
+        is_majority = 2 * F.count_if(block == F.col("usual")).over(page) > F.count("*").over(page)
+        block = F.when(is_majority, F.col("usual")).otherwise(F.min_by(block, F.xxhash64(*CELL)).over(page))
+    return cells.withColumns({"item_id_block": block, "item_id_is_split": is_split}).drop("usual", "page", "pages")
+
+
 def _starts(cells: pa.Table) -> np.ndarray:
     """Where each id of sorted cells begins."""
     return np.flatnonzero(np.diff(cells["id"].combine_chunks().dictionary_encode().indices, prepend=-1))

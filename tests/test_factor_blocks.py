@@ -40,3 +40,14 @@ def test_the_picks_of_a_split_user_add_up_to_their_weighted_item_vectors(monkeyp
     for user, vector, weight in rows_of(vectors.picks):
         found[user] += weight * np.array(vector)
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-9)
+
+
+def test_vectors_that_only_their_own_block_reads_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "_CELLS_PER_BLOCK", 4000)
+    in_clubs = [(user, item, value) for (user, item), value in CELLS.items() if item >= 0]
+    cells, costs = frame(in_clubs).withColumnRenamed("rating", "value"), []
+    for iterations in (1, 2):
+        with counting_rows(spark) as moved:
+            vectors = Factorization(rank=3, iterations=iterations).fit(cells)
+        costs.append(moved["shuffled"])
+    assert costs[1] - costs[0] < (vectors.users.count() + vectors.items.count()) / 4
