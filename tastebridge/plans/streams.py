@@ -9,7 +9,7 @@ from tastebridge.plans import sql
 from tastebridge.plans.cross_domain import MERGE_TARGET_PROFILE_SQL, best_target_match
 from tastebridge.plans.inputs import domains
 from tastebridge.sources.dataset import read_table
-from tastebridge.sources.replay import replay_lines, replay_table
+from tastebridge.sources.replay import replay_events, replay_lines, replay_table
 from tastebridge.sources.scratch import scratch_folder
 from tastebridge.sources.tables import StoredTable
 from tastebridge.streaming.files import ingest_lines
@@ -24,10 +24,6 @@ from tastebridge.streaming.transfer import maintain_target_profile
 from tastebridge.streaming.trending import maintain_trending_items
 
 
-def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(read_table(spark, data_dir, "rating_events"), ["received_at"])
-
-
 def _job_folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream").path
 
@@ -43,7 +39,7 @@ STREAM_RATING_FILES_SQL = f"SELECT * FROM {sql.means(sql.valid_lines('train'), '
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that stands for each user and item, with the event that set it."""
-    return maintain_current_ratings(_event_stream(spark, data_dir), _job_folder(spark)).finish()
+    return maintain_current_ratings(replay_events(spark, data_dir), _job_folder(spark)).finish()
 
 
 STREAM_CURRENT_RATINGS_SQL = f"SELECT user_id, item_id, rating, event_id, event_time FROM {sql.CURRENT_RATINGS}"
@@ -51,7 +47,7 @@ STREAM_CURRENT_RATINGS_SQL = f"SELECT user_id, item_id, rating, event_id, event_
 
 def stream_item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's number of current ratings and their mean."""
-    return maintain_item_means(_event_stream(spark, data_dir), _job_folder(spark)).finish().drop("total")
+    return maintain_item_means(replay_events(spark, data_dir), _job_folder(spark)).finish().drop("total")
 
 
 STREAM_ITEM_MEANS_SQL = f"SELECT * FROM {sql.means(sql.CURRENT_RATINGS, 'item_id')}"
@@ -59,7 +55,7 @@ STREAM_ITEM_MEANS_SQL = f"SELECT * FROM {sql.means(sql.CURRENT_RATINGS, 'item_id
 
 def stream_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of current ratings and their mean."""
-    return maintain_user_means(_event_stream(spark, data_dir), _job_folder(spark)).finish().drop("total")
+    return maintain_user_means(replay_events(spark, data_dir), _job_folder(spark)).finish().drop("total")
 
 
 STREAM_USER_MEANS_SQL = f"SELECT * FROM {sql.means(sql.CURRENT_RATINGS, 'user_id')}"
@@ -67,7 +63,7 @@ STREAM_USER_MEANS_SQL = f"SELECT * FROM {sql.means(sql.CURRENT_RATINGS, 'user_id
 
 def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine similarity of each pair of items over their common current raters."""
-    pairs = maintain_item_similarities(_event_stream(spark, data_dir), _job_folder(spark)).finish()
+    pairs = maintain_item_similarities(replay_events(spark, data_dir), _job_folder(spark)).finish()
     return pairs.select("src", "dst", "overlap", "sim").filter("sim IS NOT NULL")
 
 
@@ -81,7 +77,7 @@ def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _job_folder(spark)
     Neighborhood(item_based=True).fit(read_table(spark, data_dir, "train_ratings")).save(f"{folder}/model")
     model = NeighborhoodModel.load(spark, f"{folder}/model")
-    return log_predictions(_event_stream(spark, data_dir), model, folder).finish()
+    return log_predictions(replay_events(spark, data_dir), model, folder).finish()
 
 
 STREAM_PREDICTIONS_SQL = f"""
@@ -92,7 +88,7 @@ STREAM_PREDICTIONS_SQL = f"""
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily coverage and error of the training means on arriving ratings."""
     training = read_table(spark, data_dir, "train_ratings")
-    report = report_daily_errors(_event_stream(spark, data_dir), training, _job_folder(spark)).finish()
+    report = report_daily_errors(replay_events(spark, data_dir), training, _job_folder(spark)).finish()
     return report.select("event_day", "cases", "user_cases", "user_mae", "item_cases", "item_mae")
 
 
@@ -108,7 +104,7 @@ STREAM_DAILY_ERROR_SQL = f"""
 
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-rated items of every sliding week."""
-    return maintain_trending_items(_event_stream(spark, data_dir), _job_folder(spark), days=7, n=10).finish()
+    return maintain_trending_items(replay_events(spark, data_dir), _job_folder(spark), days=7, n=10).finish()
 
 
 STREAM_TRENDING_ITEMS_SQL = f"""

@@ -6,9 +6,10 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastebridge.sources.dataset import read_table, watch_table
 from tastebridge.sources.rating_files import write_line_folders
 from tastebridge.sources.scratch import scratch_folder
 
@@ -25,6 +26,18 @@ def replay_table(rows: DataFrame, order: Sequence[str], batches: int = DEFAULT_B
     return _replay(rows, order, batches, "parquet", rows.columns)
 
 
+def replay_events(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """A data set's event log as a stream, in about ``batches`` batches.
+
+    A log with a file for each batch is read where it lies, oldest file first. Any other is copied in order of arrival.
+    """
+    events = read_table(spark, data_dir, "rating_events")
+    files = len(events.inputFiles())
+    if files < max(batches, 2):
+        return replay_table(events, ["received_at"], batches)
+    return watch_table(spark, f"{data_dir}/rating_events.parquet", "rating_events", math.ceil(files / batches))
+
+
 def replay_lines(lines: DataFrame, order: Sequence[str], batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The column ``line`` as a stream of text files, in about ``batches`` batches along ``order``."""
     return _replay(lines, order, batches, "text", ["line"])
