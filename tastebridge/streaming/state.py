@@ -4,7 +4,8 @@ The deciding event of every cell is kept in Spark's state store. A micro-batch g
 and reads nothing else. Sums that follow the current ratings can then be ordinary streaming aggregations of the changes.
 
 Every key costs a few round trips between Python and the store. Single cells therefore share a key with the others of
-their bucket, which bounds the round trips of a large batch; in return an event rewrites its whole bucket.
+their bucket, which bounds the round trips of a large batch; in return an event rewrites its whole bucket. Spark also
+hands rows to a processor one by one, so the events of those cells travel in packets, many to a row.
 """
 
 from __future__ import annotations
@@ -39,13 +40,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def rating_changes(events: DataFrame) -> DataFrame:
     """``user_id, item_id, old, new`` whenever the current rating of a cell changes; null stands for none."""
-    events = _recent(events).withColumn("bucket", F.pmod(F.xxhash64(*CELL), _BUCKETS))
-    # In pandas, a single null would turn a column of integers into floats.
+    events = _candidates(events).withColumn("bucket", F.pmod(F.xxhash64(*CELL), _BUCKETS))
+    # An event without a time or an id loses against all that have one.
     events = events.withColumns({name: F.coalesce(name, F.lit(-(2**63))) for name in ("instant", "event_id")})
     output = StructType([*events.select(*CELL).schema.toNullable(), *StructType.fromDDL("old double, new double")])
-    processor = _DecidingBuckets(to_arrow_schema(events.schema.toNullable()))
-    shards = events.withColumn("shard", F.col("bucket") % _SHARDS).groupBy("shard")
-    return shards.transformWithStateInPandas(processor, output, "append", "none")
+    schema = to_arrow_schema(events.schema.toNullable())
+    packets = events.mapInArrow(lambda batches: _packets(batches, schema), "shard long, events binary")
+    return packets.groupBy("shard").transformWithStateInPandas(_DecidingBuckets(schema), output, "append", "none")
 
 
 def changes_in_profiles(events: DataFrame) -> DataFrame:
@@ -70,10 +71,14 @@ def _follow(events: DataFrame, scope: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").transformWithState(processor, output, "append", "none")
 
 
-def _recent(events: DataFrame) -> DataFrame:
+def _candidates(events: DataFrame) -> DataFrame:
     """``user_id, item_id, instant, event_id, rating`` of the events that may decide a cell; null withdraws a rating."""
     rating = F.when(~is_withdrawal(), F.col("rating").cast("double")).alias("rating")
-    events = events.filter(has_ids()).select(*CELL, F.unix_micros("event_time").alias("instant"), "event_id", rating)
+    return events.filter(has_ids()).select(*CELL, F.unix_micros("event_time").alias("instant"), "event_id", rating)
+
+
+def _recent(events: DataFrame) -> DataFrame:
+    events = _candidates(events)
     return events.mapInArrow(_latest, events.schema)
 
 
@@ -85,6 +90,30 @@ def _latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(places.group_by(CELL, use_threads=False).aggregate([("place", "max")])["place_max"].to_numpy())
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    step, size = [], 0
+    for batch in batches:
+        step.append(batch)
+        size += len(batch)
+        if size >= _EVENTS_PER_STEP:
+            yield step
+            step, size = [], 0
+    if size:
+        yield step
+
+
+def _packets(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``shard, events``: the latest events of a step that fall to each shard, as one Arrow batch."""
+    for step in _in_steps(_latest(batches)):
+        events = pa.Table.from_batches(step).cast(schema).combine_chunks().to_batches()[0]
+        owners = events["bucket"].to_numpy() % _SHARDS
+        order = np.argsort(owners, kind="stable")
+        shards, starts, sizes = np.unique(owners[order], return_index=True, return_counts=True)
+        events = events.take(order)
+        packed = [events.slice(start, size).serialize().to_pybytes() for start, size in zip(starts, sizes)]
+        yield pa.record_batch({"shard": shards, "events": packed})
+
+
 class _DecidingBuckets(StatefulProcessor):
     """Maps each bucket to the latest events of its cells as one Arrow batch, withdrawals included."""
 
@@ -96,13 +125,8 @@ class _DecidingBuckets(StatefulProcessor):
         self._known = handle.getMapState("deciding_events", key, value)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        step = []
-        for frame in rows:
-            step.append(pa.record_batch([pa.array(frame[f.name], f.type) for f in self._schema], schema=self._schema))
-            if sum(map(len, step)) >= _EVENTS_PER_STEP:
-                yield self._apply(step)
-                step = []
-        if step:
+        packets = (pa.py_buffer(packet) for frame in rows for packet in frame["events"])
+        for step in _in_steps(pa.ipc.read_record_batch(packet, self._schema) for packet in packets):
             yield self._apply(step)
 
     def _apply(self, arrivals: list[pa.RecordBatch]) -> pd.DataFrame:
