@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,22 +55,19 @@ class Vectors:
 class _Solved:
     """One side's ``id, readers, vector``: the ``local`` ones in the bucket of their ``block``, and ``loose`` ones."""
 
-    local: DataFrame | None
-    loose: DataFrame | None
+    local: DataFrame
+    loose: DataFrame | None = None
 
     def all(self) -> DataFrame:
         """Both kinds; a loose vector has the block -1."""
-        parts = [] if self.local is None else [self.local]
-        if self.loose is not None:
-            parts.append(self.loose.withColumn("block", F.lit(-1)))
-        return reduce(DataFrame.unionByName, parts)
+        return self.local if self.loose is None else self.local.unionByName(self.loose.withColumn("block", F.lit(-1)))
 
     def at_readers(self, buckets: int) -> DataFrame:
         """``block, id, vector`` for at least the blocks that read it, in so many ``buckets``."""
         others = F.explode(F.array_remove("readers", F.col("block"))).alias("block")
         sent = self.all().select(others, "id", "vector").repartition(buckets, "block")
         # Spark unites frames that are partitioned alike bucket by bucket, without another shuffle.
-        return sent if self.local is None else sent.union(self.local.select(sent.columns))
+        return sent.union(self.local.select(sent.columns))
 
 
 @dataclass(frozen=True)
@@ -102,8 +98,11 @@ class _Side:
 
         return concurrently(spark, side, CELL)
 
-    def beside(self, fixed: _Solved, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-        """``block, id`` and ``columns``, from each block's cells in order, with the ``vector`` of their other id."""
+    def beside(self, copies: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+        """``block, id`` and ``columns``, from each block's cells in order, with the ``vector`` of their other id.
+
+        ``copies`` holds those as ``block, id, vector``.
+        """
 
         def apply(cells: pa.Table, vectors: pa.Table) -> pa.Table:
             cells = cells.sort_by([("id", "ascending"), ("other", "ascending")])
@@ -112,7 +111,6 @@ class _Side:
             return results.add_column(0, "block", pa.repeat(cells["block"][0], len(results)))
 
         schema = StructType([*self.cells.select("block", "id").schema, *StructType.fromDDL(columns)])
-        copies = fixed.at_readers(self.buckets)
         return self.cells.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(apply, schema)
 
 
@@ -142,35 +140,38 @@ class Factorization:
         by_user, by_item = _Side.both(materialize(cells))
         scale = math.sqrt(3 / self.rank) / 2**63
         start = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(index), "id") * scale for index in range(self.rank)))
-        users = by_user.cells.groupBy("id").agg(F.collect_set("reader").alias("readers")).withColumn("vector", start)
-        users, stored = _Solved(None, users), []
+        # A starting vector follows from its id, so each block makes those that it reads.
+        users = by_user.cells.select("id").distinct().withColumn("vector", start)
+        copies = by_item.cells.select("block", "other").toDF("block", "id").distinct().withColumn("vector", start)
+        stored = []
         for _ in range(self.iterations):
             spent, stored = stored, []
-            items = self._best_response(by_item, users, stored)
-            users = self._best_response(by_user, items, stored)
+            solved = self._best_response(by_item, users, copies, stored)
+            items, item_copies = solved.all(), solved.at_readers(by_user.buckets)
+            solved = self._best_response(by_user, items, item_copies, stored)
+            users, copies = solved.all(), solved.at_readers(by_item.buckets)
             for vectors in spent:
                 release(vectors)
-        picks = by_user.beside(items, _weighted_means, "item_vector array<double>, weight double")
+        picks = by_user.beside(item_copies, _weighted_means, "item_vector array<double>, weight double")
         return Vectors(
-            users.all().selectExpr("id AS user_id", "vector AS user_vector"),
-            items.all().selectExpr("id AS item_id", "vector AS item_vector"),
+            users.selectExpr("id AS user_id", "vector AS user_vector"),
+            items.selectExpr("id AS item_id", "vector AS item_vector"),
             picks.drop("block").withColumnRenamed("id", "user_id") if self.implicit else None,
         )
 
-    def _best_response(self, side: _Side, fixed: _Solved, stored: list[DataFrame]) -> _Solved:
-        """One side's least-squares vectors, given the other's. Adds to what is ``stored``."""
-        unrated = _gram(fixed.all(), self.rank) if self.implicit else None
-        solver = _LeastSquares(self.rank, self.regularization, unrated)
+    def _best_response(self, side: _Side, fixed: DataFrame, copies: DataFrame, stored: list[DataFrame]) -> _Solved:
+        """One side's least-squares vectors, given the other's and their ``copies``. Adds to what is ``stored``."""
+        solver = _LeastSquares(self.rank, self.regularization, _gram(fixed, self.rank) if self.implicit else None)
 
         @F.arrow_udf("array<double>")
         def solve_sums(sums: pa.Array) -> pa.Array:
             return as_vectors(solver.solve(as_matrix(sums)))
 
         columns = "is_split boolean, readers array<int>, vector array<double>"
-        results = materialize_bucketed(side.beside(fixed, solver.solve_block, columns), ["block"], side.buckets)
+        results = materialize_bucketed(side.beside(copies, solver.solve_block, columns), ["block"], side.buckets)
         stored.append(results)
         if not side.has_split_ids:
-            return _Solved(results.drop("is_split"), None)
+            return _Solved(results.drop("is_split"))
         readers = F.array_distinct(F.flatten(F.collect_list("readers"))).alias("readers")
         pooled = results.filter("is_split").groupBy("id").agg(readers, vector_sum(F.col("vector")).alias("vector"))
         stored.append(materialize(pooled.withColumn("vector", solve_sums("vector"))))

@@ -51,3 +51,12 @@ def test_vectors_that_only_their_own_block_reads_are_not_shuffled(spark, monkeyp
             vectors = Factorization(rank=3, iterations=iterations).fit(cells)
         costs.append(moved["shuffled"])
     assert costs[1] - costs[0] < (vectors.users.count() + vectors.items.count()) / 4
+
+
+def test_starting_vectors_are_made_where_they_are_read(spark):
+    cells, sizes = frame([(*cell, value) for cell, value in CELLS.items()]).withColumnRenamed("rating", "value"), []
+    for rank in (2, 34):
+        with counting_rows(spark, with_bytes=True) as moved:
+            Factorization(rank=rank, iterations=1).fit(cells)
+        sizes.append(moved["shuffled_bytes"])
+    assert sizes[1] - sizes[0] < 240 * 32
