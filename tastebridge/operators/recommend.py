@@ -31,11 +31,11 @@ def from_similar_users(ratings: DataFrame, n: int = 10, k: int = 20, min_overlap
     matrix = Metric.PEARSON.matrix(ratings)
     vicinities = Vicinities.of(matrix, steps=3) if Vicinities.pay_off(matrix) else None
     neighbors = supported_neighbors(matrix, k, min_overlap, positive_only=True, vicinities=vicinities)
-    neighbors = materialize(neighbors.selectExpr("src AS user_id", "dst AS rater", "sim"))
+    neighbors = neighbors.selectExpr("src AS user_id", "dst AS rater", "sim")
     if vicinities:
-        return vicinities.best_items(mean_ratings(ratings, "user_id"), matrix.cells, n, neighbors)
+        return vicinities.best_items(mean_ratings(ratings, "user_id"), None, n, neighbors)
 
-    opinions = _neighbor_opinions(neighbors, matrix, n)
+    opinions = _neighbor_opinions(materialize(neighbors), matrix, n)
     lifts = opinions.groupBy(*CELL).agg(tally(vote(F.col("sim"))).alias("lift"))
     unrated = lifts.join(matrix.cells, list(CELL), "left_anti")
     scores = split_join(unrated, mean_ratings(ratings, "user_id"), ["user_id"])
